@@ -1,0 +1,63 @@
+"""The keyed table of first-paid claims, with ranks, running numbers and cell totals."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lagbook.functions.measures import sums
+from lagbook.operators.constraints import enforce
+from lagbook.session import shuffle_partitions
+from lagbook.sources.schemas import DATE, INT, LONG, schema_of
+from lagbook.sources.stored import SnapshotTable
+from lagbook.sources.workspace import materialize
+
+SCHEMA = schema_of(
+    submission_id=LONG,
+    request_id=LONG,
+    policy_id=LONG,
+    participant_id=LONG,
+    cohort=DATE,
+    check_month=DATE,
+    cohort_rank=INT,
+    check_rank=INT,
+    cell_count=LONG,
+    claim_number=LONG,
+)
+KEY = ("cohort_rank", "claim_number")
+REQUIRED = ("submission_id", "request_id", "cohort", "check_month", "check_rank", *KEY)
+
+
+def number_claims(claims: DataFrame) -> DataFrame:
+    """Number first-paid claims by cohort and check month, and add their cell's ranks and total.
+
+    No task sorts more than a slice of a cell. Each cell is cut into slices by a hash of the
+    submission, and the sizes of the cells and slices before it give each slice its first number.
+    """
+    cell = ["cohort", "check_month"]
+    hashed = F.pmod(F.xxhash64("submission_id"), F.lit(shuffle_partitions(claims.sparkSession)))
+    sliced = claims.select(*SCHEMA.names[:6], "weight", hashed.alias("slice"))
+    sliced = materialize(sliced, "sliced-claims")
+    slices = sliced.groupBy(*cell, "slice").agg(F.count("*").alias("rows"), *sums("weight"))
+
+    rows = F.col("rows")
+    cells = slices.groupBy(*cell).agg(*sums("rows", "weight"))
+    cells = cells.select(
+        *cell,
+        F.dense_rank().over(Window.orderBy("cohort")).alias("cohort_rank"),
+        F.dense_rank().over(Window.orderBy("check_month")).alias("check_rank"),
+        F.col("weight").alias("cell_count"),
+        (F.sum(rows).over(Window.orderBy(*cell)) - rows).alias("before_cell"),
+    )
+    in_cell = Window.partitionBy(*cell).orderBy("slice")
+    offsets = slices.withColumn("before_slice", F.sum(rows).over(in_cell) - rows).join(cells, cell)
+
+    in_slice = Window.partitionBy(*cell, "slice").orderBy("submission_id")
+    number = F.col("before_cell") + F.col("before_slice") + F.row_number().over(in_slice)
+    numbered = sliced.join(offsets, [*cell, "slice"]).withColumn("claim_number", number)
+    return numbered.select(*SCHEMA.names)
+
+
+def load_claims(numbered: DataFrame, path: str) -> DataFrame:
+    """Store numbered claims and read them back, or refuse them and keep the table as it was."""
+    table = SnapshotTable(numbered.sparkSession, path, SCHEMA)
+    table.write(numbered, check=lambda written: enforce(written, REQUIRED, KEY))
+    return table.read()

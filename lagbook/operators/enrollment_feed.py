@@ -1,0 +1,82 @@
+"""Uploaded enrollment lines: parsing them, loading them and merging them into the reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lagbook.functions.months import is_calendar_month
+from lagbook.sources.schemas import LONG, TABLES, TEXT, TIERS, schema_of
+from lagbook.sources.stored import AppendTable, KeyedTable
+
+ACCEPTED = "accepted"
+REPORT_KEY = ("policy_id", "report_year", "report_month")
+
+# A line such as "3-2025,41,12,,15": a month, then four tiers that may be empty. Spaces are matched
+# possessively, so that no line can make the matcher backtrack.
+_LINE = r"\A *+[0-9]{1,2}-[0-9]{4} *+(?:, *+(?:-?[0-9]{1,9})? *+){4}\z"
+
+
+def parse_lines(feed: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add a ``status`` to each line and, to the accepted ones, the numbers of a report.
+
+    The status is ``malformed``, ``bad_month``, ``unknown_policy`` or ``accepted``, the first
+    that applies. No text can fail the job.
+    """
+    text = F.when(F.col("raw_line").rlike(_LINE), F.replace("raw_line", F.lit(" ")))
+    fields = F.col("fields")
+    numbers = {
+        "report_year": F.substring_index(fields[0], "-", -1).try_cast("int"),
+        "report_month": F.substring_index(fields[0], "-", 1).try_cast("int"),
+        **{tier: fields[place].try_cast("int") for place, tier in enumerate(TIERS, start=1)},
+    }
+    status = (
+        F.when(fields.isNull(), "malformed")
+        .when(~is_calendar_month(numbers["report_year"], numbers["report_month"]), "bad_month")
+        .when(F.col("is_known").isNull(), "unknown_policy")
+        .otherwise(ACCEPTED)
+    )
+    known = policies.select("policy_id", F.lit(True).alias("is_known"))
+    lines = feed.withColumn("fields", F.split(text, ",")).join(known, "policy_id", "left")
+    is_accepted = F.col("status") == ACCEPTED
+    return lines.withColumn("status", status).select(
+        *feed.columns,
+        "status",
+        *(F.when(is_accepted, number).alias(name) for name, number in numbers.items()),
+    )
+
+
+def latest_reports(feed: DataFrame, policies: DataFrame) -> DataFrame:
+    """For each policy and month, the accepted line uploaded last, as an enrollment report."""
+    accepted = parse_lines(feed, policies).where(F.col("status") == ACCEPTED)
+    upload = F.struct("received_at", "line_id", *TIERS)
+    winners = accepted.groupBy(*REPORT_KEY).agg(F.max(upload).alias("upload"))
+    return winners.select(*REPORT_KEY, "upload.*").select(*TABLES["enrollment_reports"].names)
+
+
+def stored_reports(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored table of enrollment reports that :func:`latest_reports` can be upserted into."""
+    return KeyedTable(spark, path, TABLES["enrollment_reports"], REPORT_KEY)
+
+
+class FeedLoader:
+    """Loads feeds into a table of ``accepted`` reports and a ``quarantine`` of all other lines.
+
+    A third table, ``lines``, records every line ever seen. It is written first and the other two
+    are filled from it, so a load can be repeated or resumed without adding a line twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        report, line = TABLES["enrollment_reports"], TABLES["enrollment_feed"]
+        record = StructType([*report, *schema_of(line_id=LONG, raw_line=TEXT, status=TEXT)])
+        rejected = StructType([*line, *schema_of(status=TEXT)])
+        self.lines = AppendTable(spark, f"{folder}/lines", record)
+        self.accepted = AppendTable(spark, f"{folder}/accepted", report)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejected)
+
+    def load(self, feed: DataFrame, policies: DataFrame) -> None:
+        unseen = feed.distinct().join(self.lines.read(), "line_id", "left_anti")
+        self.lines.append(parse_lines(unseen, policies))
+        version = self.lines.latest_version()
+        is_accepted = F.col("status") == ACCEPTED
+        for table, belongs in ((self.accepted, is_accepted), (self.quarantine, ~is_accepted)):
+            table.append(self.lines.read(after=table.latest_version()).where(belongs), version)

@@ -1,0 +1,70 @@
+"""The triangle as it was known in the past, and how it has moved since."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lagbook.defaults import HORIZON
+from lagbook.functions.measures import sums
+from lagbook.functions.months import first_valuation_after, valuation_at
+from lagbook.operators.payments import CHECK_ORDER, claim_months, dated_payments, earliest_checks
+from lagbook.operators.triangle import with_periods
+from lagbook.sources.schemas import DATE, INT, LONG, schema_of
+from lagbook.sources.stored import PartitionedTable
+
+
+def triangles_as_known(
+    payments: DataFrame,
+    submissions: DataFrame,
+    claims: DataFrame,
+    valuations: Sequence[date],
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """The incremental triangle at each valuation, from the checks cut and recorded before it.
+
+    Payments are read once however many valuations there are. Each submission is reduced to the
+    spans of valuations over which its first payment stayed the same, and only the month-sized
+    totals of those spans are repeated per valuation.
+    """
+    valuations = sorted(set(valuations))
+    known_at = F.greatest("check_date", "recorded_at")
+    rows = dated_payments(payments).withColumns(
+        {"known_from": first_valuation_after(known_at, valuations), "weight": F.lit(1)}
+    )
+    news = earliest_checks(rows.where(F.col("known_from") < len(valuations)), ["known_from"])
+
+    over_time = Window.partitionBy("submission_id").orderBy("known_from")
+    check = F.struct(*CHECK_ORDER)
+    leading = news.withColumn("leads", check == F.min(check).over(over_time)).where("leads")
+    same_check = Window.partitionBy("submission_id", *CHECK_ORDER).orderBy("known_from")
+    spans = leading.withColumns(
+        {
+            "known_until": F.lead("known_from", default=len(valuations)).over(over_time) - 1,
+            "claim_count": F.sum("weight").over(same_check),
+        }
+    )
+    totals = (
+        claim_months(spans.join(submissions, "submission_id", "left_semi"), claims)
+        .where(F.col("period").between(1, horizon))
+        .groupBy("cohort", "period", "known_from", "known_until")
+        .agg(*sums("claim_count"))
+    )
+    each = totals.withColumn("valuation", F.explode(F.sequence("known_from", "known_until")))
+    valuation_date = valuation_at("valuation", valuations).alias("valuation_date")
+    return each.groupBy(valuation_date, "cohort", "period").agg(*sums("claim_count"))
+
+
+def stored_history(spark: SparkSession, path: str) -> PartitionedTable:
+    """A stored table of :func:`triangles_as_known`, divided by valuation date."""
+    schema = schema_of(valuation_date=DATE, cohort=DATE, period=INT, claim_count=LONG)
+    return PartitionedTable(spark, path, schema, "valuation_date")
+
+
+def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counts of two incremental triangles side by side, 0 where one lacks the cell."""
+    both = before.withColumnRenamed("claim_count", "count_before").join(
+        after.withColumnRenamed("claim_count", "count_after"), ["cohort", "check_month"], "full"
+    )
+    return with_periods(both).select("cohort", "period", "count_before", "count_after").fillna(0)

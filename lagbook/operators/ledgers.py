@@ -1,0 +1,152 @@
+"""The report's two inputs, cells and lives, kept up to date without being rebuilt.
+
+A ledger stores one *entry* per submission or policy, and month-sized *totals* over them. Each
+update stores the entries that it withdraws next to those that it adds, and then moves the totals
+by their difference. The totals follow from the stored update alone, so a stop between the two
+writes is made good by the next update.
+"""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lagbook.defaults import UNKNOWN_TERM_EXTRA
+from lagbook.functions.measures import sums
+from lagbook.functions.months import month_start
+from lagbook.operators import exposure
+from lagbook.operators.payment_changes import apply_changes, latest_changes, touched_submissions
+from lagbook.operators.payments import earliest_checks, first_paid_claims
+from lagbook.sources.schemas import DATE, LONG, TIME, schema_of
+from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
+from lagbook.sources.workspace import materialize
+
+
+class Ledger(ABC):
+    """Stored entries and their totals. Subclasses say how entries merge and what they add."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, entry: StructType, total: StructType
+    ):
+        self.entries = KeyedTable(spark, f"{folder}/entries", entry, [key])
+        self.totals = SnapshotTable(spark, f"{folder}/totals", total)
+
+    @abstractmethod
+    def _merge(self, entries: DataFrame) -> DataFrame:
+        """Combine entries that have the same key."""
+
+    @abstractmethod
+    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
+        """The totals after adding ``sign`` times each entry."""
+
+    def _absorb(self, arrivals: DataFrame, version: int | None) -> None:
+        self.entries.merge(arrivals, self._merge, version)
+        self._settle()
+
+    def _settle(self) -> None:
+        sign = F.when(F.col(REMOVED), -1).otherwise(1)
+        for version in range(self.totals.latest_version() + 1, self.entries.latest_version() + 1):
+            moved = self._moved(self.totals.read(), self.entries.changes(version), sign)
+            self.totals.write(moved, version)
+
+
+class ClaimLedger(Ledger):
+    """Each submission's first payment, and the claim count of each cell."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        entry = schema_of(
+            submission_id=LONG,
+            cohort=DATE,
+            check_date=TIME,
+            request_id=LONG,
+            policy_id=LONG,
+            weight=LONG,
+        )
+        total = schema_of(cohort=DATE, check_month=DATE, claim_count=LONG)
+        super().__init__(spark, folder, "submission_id", entry, total)
+
+    def cells(self) -> DataFrame:
+        """The incremental triangle. A cell that has lost all its claims has no row."""
+        return self.totals.read()
+
+    def add_payments(
+        self,
+        payments: DataFrame,
+        submissions: DataFrame,
+        claims: DataFrame,
+        version: int | None = None,
+    ) -> None:
+        """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
+        self._absorb(first_paid_claims(payments, submissions, claims), version)
+
+    def apply_changes(
+        self, changes: DataFrame, payments: DataFrame, submissions: DataFrame, claims: DataFrame
+    ) -> None:
+        """Choose first payments anew for just the submissions that ``changes`` touch.
+
+        ``payments`` is the table that the ledger stood for before these changes. It is needed
+        because voiding a first check promotes the next one, which the ledger does not hold.
+        """
+        latest = materialize(latest_changes(changes), "latest-changes")
+        touched = materialize(touched_submissions(payments, latest), "touched-submissions")
+        their_payments = payments.join(touched, "submission_id", "left_semi")
+        self.entries.upsert(
+            first_paid_claims(apply_changes(their_payments, latest), submissions, claims),
+            removed=self.entries.read().join(touched, "submission_id", "left_semi"),
+        )
+        self._settle()
+
+    def _merge(self, entries: DataFrame) -> DataFrame:
+        return earliest_checks(entries, ["cohort"])
+
+    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
+        moves = entries.select("cohort", month_start("check_date"), sign * F.col("weight"))
+        cells = totals.union(moves).groupBy("cohort", "check_month").agg(*sums("claim_count"))
+        return cells.where(F.col("claim_count") != 0)
+
+
+class ExposureLedger(Ledger):
+    """Each policy's summary of reports, and the lives of each effective month."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, unknown_term_extra: int = UNKNOWN_TERM_EXTRA
+    ):
+        entry = schema_of(
+            policy_id=LONG,
+            effective_month=DATE,
+            end_date=DATE,
+            reports=LONG,
+            complete_reports=LONG,
+            reported=LONG,
+            latest_month=DATE,
+            latest_members=LONG,
+            total_enrollment=LONG,
+        )
+        total = schema_of(
+            effective_month=DATE, reports=LONG, complete_reports=LONG, total_enrollment=LONG
+        )
+        super().__init__(spark, folder, "policy_id", entry, total)
+        self.unknown_term_extra = unknown_term_extra
+
+    def lives(self) -> DataFrame:
+        """``lives`` per ``effective_month``, null where no report is complete."""
+        lives = F.when(F.col("complete_reports") > 0, F.col("total_enrollment"))
+        return self.totals.read().select("effective_month", lives.alias("lives"))
+
+    def add_reports(
+        self, reports: DataFrame, policies: DataFrame, version: int | None = None
+    ) -> None:
+        """Take in new enrollment reports. Giving a ``version`` a second time changes nothing."""
+        summaries = exposure.summarize_reports(exposure.dated_reports(reports))
+        known = summaries.join(exposure.contract_terms(policies), "policy_id")
+        self._absorb(exposure.project_summaries(known, self.unknown_term_extra), version)
+
+    def _merge(self, entries: DataFrame) -> DataFrame:
+        merged = exposure.merge_summaries(entries, ["effective_month", "end_date"])
+        return exposure.project_summaries(merged, self.unknown_term_extra)
+
+    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
+        measures = totals.columns[1:]
+        moves = entries.select("effective_month", *(sign * F.col(name) for name in measures))
+        return totals.union(moves).groupBy("effective_month").agg(*sums(*measures))

@@ -1,0 +1,89 @@
+"""The report as seven stored stages, for runs that must be audited or resumed."""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lagbook.functions.measures import RATE
+from lagbook.operators import exposure, triangle
+from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.report import ReportOptions, lay_out, rated_cells
+from lagbook.sources.schemas import DATE, INT, LONG, report_schema, schema_of
+from lagbook.sources.stored import SnapshotTable
+
+_SCHEMAS = {
+    "enrollment": schema_of(
+        policy_id=LONG,
+        effective_month=DATE,
+        report_date=DATE,
+        enrollment=LONG,
+        months_in_contract=INT,
+        end_date=DATE,
+        months_remaining=INT,
+    ),
+    "exposure": schema_of(effective_month=DATE, lives=LONG),
+    "claims": schema_of(
+        submission_id=LONG, policy_id=LONG, cohort=DATE, check_month=DATE, weight=LONG
+    ),
+    "cells": schema_of(cohort=DATE, check_month=DATE, claim_count=LONG),
+    "calendar": schema_of(cohort=DATE, period=INT, calendar_month=DATE),
+    "aligned": schema_of(
+        cohort=DATE, period=INT, claim_count=LONG, cumulative_count=LONG, lives=LONG, frequency=RATE
+    ),
+}
+
+
+class StagedReport:
+    """One run of the report in ``folder``. Running it again makes only the missing stages."""
+
+    def __init__(self, spark: SparkSession, folder: str, options: ReportOptions):
+        schemas = {**_SCHEMAS, "report": report_schema(options.horizon)}
+        self.options = options
+        self.stages = {
+            name: SnapshotTable(spark, f"{folder}/{name}", schema)
+            for name, schema in schemas.items()
+        }
+
+    def __getitem__(self, stage: str) -> DataFrame:
+        return self.stages[stage].read()
+
+    def run(
+        self,
+        reports: DataFrame,
+        policies: DataFrame,
+        payments: DataFrame,
+        submissions: DataFrame,
+        claims: DataFrame,
+    ) -> None:
+        steps: dict[str, Callable[[], DataFrame]] = {
+            "enrollment": lambda: exposure.enrollment_base(reports, policies),
+            "exposure": self._exposure,
+            "claims": lambda: first_paid_claims(payments, submissions, claims),
+            "cells": lambda: triangle.incremental_counts(self["claims"]),
+            "calendar": lambda: triangle.development_calendar(self["cells"], self.options.horizon),
+            "aligned": self._aligned,
+            "report": lambda: lay_out(self["aligned"], self.options),
+        }
+        for name, step in steps.items():
+            if not self.stages[name].exists():
+                self.stages[name].write(step())
+
+    def control_counts(self) -> DataFrame:
+        """Each stage's ``row_count`` as read back from its files."""
+        counts = (
+            self[name].agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"))
+            for name in self.stages
+        )
+        return reduce(DataFrame.union, counts)
+
+    def _exposure(self) -> DataFrame:
+        summaries = exposure.summarize_reports(self["enrollment"], ["effective_month", "end_date"])
+        projected = exposure.project_summaries(summaries, self.options.unknown_term_extra)
+        return exposure.cohort_exposure(projected)
+
+    def _aligned(self) -> DataFrame:
+        calendar = self["calendar"].withColumnRenamed("calendar_month", "check_month")
+        rated = rated_cells(self["cells"], self["exposure"], self.options)
+        return rated.join(calendar, ["cohort", "check_month"])
