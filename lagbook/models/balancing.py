@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lagbook.functions.measures import or_zero
 from lagbook.sources.workspace import materialize
 
-_TIME_PASSES = 500
+_SEGMENT_GROUPS = 256
+_SWEEPS = 2000
 
 
 @dataclass(frozen=True)
@@ -42,42 +43,33 @@ class BalancedFit:
         return self.cells.select(F.inline(F.array(*rows))).distinct()
 
 
-def balance_factors(cells: DataFrame, tolerance: float = 1e-9, max_passes: int = 100) -> BalancedFit:
+def balance_factors(cells: DataFrame, tolerance: float = 1e-10, max_passes: int = 30) -> BalancedFit:
     """Fit ``member_months`` times a segment, a year and a season factor to ``claim_count``.
 
     ``cells`` has one row per ``segment`` and ``calendar_month``, with positive member-months.
     Given the time factors, each segment's factor follows from its own rows, so segments stay in
-    Spark however many there are. A pass brings back one row per calendar month, on which the
-    years and seasons are balanced against each other.
+    Spark however many there are. A pass brings back monthly totals for a fixed number of groups
+    of segments, and balancing those gives the next time factors. With few segments each is alone
+    in its group, and the second pass only confirms the balance.
     """
     cells = materialize(cells, "rating-cells")
+    year, season = F.year("calendar_month"), F.month("calendar_month")
     fitted = _with_factors(cells, F.lit(1.0), F.lit(1.0))
     for passes in range(1, max_passes + 1):
-        months = (
-            fitted.groupBy(F.year("calendar_month"), F.month("calendar_month"))
-            .agg(
-                F.sum("claim_count"),
-                F.sum("fitted_count"),
-                F.max("year_factor"),
-                F.max("season_factor"),
-            )
-            .collect()
+        group = F.pmod(F.xxhash64("segment", F.lit(passes)), _SEGMENT_GROUPS)
+        totals = fitted.groupBy(group, year, season, "year_factor", "season_factor").agg(
+            F.sum("claim_count"), F.sum("fitted_count")
         )
-        year, season, actual, expected, by_year, by_season = np.reshape(months, (-1, 6)).T
-        gap = max(np.abs(_ratios(k, actual, expected) - 1).max(initial=0) for k in (year, season))
+        *levels, by_year, by_season, actual, expected = np.reshape(totals.collect(), (-1, 7)).T
+        gap, corrections = _balance(levels, actual, expected, tolerance / 10)
         if gap <= tolerance or passes == max_passes:
             break
-        for _ in range(_TIME_PASSES):
-            for level, factor in ((year, by_year), (season, by_season)):
-                correction = _ratios(level, actual, expected)
-                factor *= correction
-                expected *= correction
         fitted = _with_factors(
             cells,
-            _lookup(F.year("calendar_month"), year, by_year),
-            _lookup(F.month("calendar_month"), season, by_season),
+            _lookup(year, levels[1], by_year * corrections[1]),
+            _lookup(season, levels[2], by_season * corrections[2]),
         )
-    return BalancedFit(fitted, bool(gap <= tolerance), float(gap), passes)
+    return BalancedFit(fitted, gap <= tolerance, gap, passes)
 
 
 def _with_factors(cells: DataFrame, year_factor: Column, season_factor: Column) -> DataFrame:
@@ -90,12 +82,32 @@ def _with_factors(cells: DataFrame, year_factor: Column, season_factor: Column)
     return rated.withColumn("fitted_count", exposure * F.col("segment_factor"))
 
 
-def _ratios(level: np.ndarray, actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """For each month, the actual over the expected total of its level; 1 if both are zero."""
-    _, index = np.unique(level, return_inverse=True)
-    actuals, expectations = np.bincount(index, actual), np.bincount(index, expected)
-    ratios = np.divide(actuals, expectations, out=np.ones(len(actuals)), where=expectations > 0)
-    return ratios[index]
+def _balance(
+    levels: list[np.ndarray], actual: np.ndarray, expected: np.ndarray, tolerance: float
+) -> tuple[float, np.ndarray]:
+    """Scale ``expected`` by one dimension after another until its totals match ``actual``.
+
+    Returns the largest relative gap beforehand, and each row's scaling for each dimension.
+    """
+    indexes = [np.unique(level, return_inverse=True)[1] for level in levels]
+
+    def ratios(index: np.ndarray) -> np.ndarray:
+        actuals, fits = np.bincount(index, actual), np.bincount(index, expected)
+        return np.divide(actuals, fits, out=np.ones(len(fits)), where=fits > 0)[index]
+
+    def gap() -> float:
+        return max(float(np.abs(ratios(index) - 1).max(initial=0)) for index in indexes)
+
+    gap_before = gap()
+    corrections = np.ones((len(levels), len(actual)))
+    for _ in range(_SWEEPS):
+        if gap() <= tolerance:
+            break
+        for correction, index in zip(corrections, indexes):
+            step = ratios(index)
+            correction *= step
+            expected = expected * step
+    return gap_before, corrections
 
 
 def _lookup(key: Column, level: np.ndarray, factor: np.ndarray) -> Column:

@@ -31,6 +31,8 @@ def bootstrap_ultimates(
 ) -> DataFrame:
     """Each cohort's ``ultimate`` count with its mean, spread and percentiles over the replicates.
 
+    A replicate's ultimate is the count actually paid plus the outstanding count of its own
+    completed triangle, so no range reaches below what is paid and a mature cohort has none.
     All draws are hashes, so a rerun or a retried task gives the same result.
     """
     spark = claims.sparkSession
@@ -45,15 +47,16 @@ def bootstrap_ultimates(
     completed = chain_ladder(ladder(resampled, as_of, by=["replicate"]), ["replicate"])
 
     is_actual = F.col("replicate") == _ACTUAL_BOOK
-    outcome = F.when(~is_actual, F.col("ultimate"))
-    quantiles = F.percentile(outcome, [p / 100 for p in percentiles])
+    paid = F.max(F.when(is_actual, F.col("paid")))
+    outstanding = F.when(~is_actual, F.col("outstanding"))
+    quantiles = F.percentile(outstanding, [p / 100 for p in percentiles])
     return completed.groupBy("cohort", "latest_period").agg(
-        F.max(F.when(is_actual, F.col("paid"))).alias("paid_count"),
+        paid.alias("paid_count"),
         F.max(F.when(is_actual, F.col("ultimate"))).alias("ultimate"),
-        F.count(outcome).alias("replicates"),
-        F.avg(outcome).alias("mean_ultimate"),
-        F.stddev(outcome).alias("standard_error"),
-        *(quantiles[place].alias(f"p{p:02d}_ultimate") for place, p in enumerate(percentiles)),
+        F.count(outstanding).alias("replicates"),
+        (paid + F.avg(outstanding)).alias("mean_ultimate"),
+        F.stddev(outstanding).alias("standard_error"),
+        *((paid + quantiles[i]).alias(f"p{p:02d}_ultimate") for i, p in enumerate(percentiles)),
     )
 
 

@@ -1,5 +1,6 @@
 """Grouping policies by how quickly their claims are paid."""
 
+import json
 import math
 from datetime import date
 
@@ -44,10 +45,17 @@ def cluster_patterns(patterns: DataFrame, clusters: int = 3) -> DataFrame:
     fractions = [part / clusters for part in range(1, clusters)]
     cuts = patterns.agg(F.percentile_approx(speed, fractions)).first()[0] or []
     cluster = sum(((speed > cut).cast("int") for cut in cuts), F.lit(0))
-    centers = _centers(patterns, cluster)
+    means = F.array(*(F.avg(F.col("pattern")[place]) for place in range(PERIODS)))
+
+    def centers_of(assignment: Column) -> dict[int, list[float]]:
+        assigned = patterns.withColumn("cluster", assignment)
+        return dict(sorted(assigned.groupBy("cluster").agg(means).collect()))
+
+    centers = centers_of(cluster)
     for _ in range(_MAX_PASSES if len(centers) > 1 else 0):
-        cluster, previous = _nearest(centers), centers
-        centers = _centers(patterns, cluster)
+        previous = list(centers.values())
+        cluster = _nearest(previous)
+        centers = centers_of(cluster)
         if all(math.dist(center, previous[name]) < _SETTLED for name, center in centers.items()):
             break
     fastest_first = sorted(centers, key=lambda name: -sum(centers[name]))
@@ -59,14 +67,11 @@ def _added_up(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _centers(patterns: DataFrame, cluster: Column) -> dict[int, list[float]]:
-    means = F.array(*(F.avg(F.col("pattern")[place]) for place in range(PERIODS)))
-    return dict(patterns.withColumn("cluster", cluster).groupBy("cluster").agg(means).collect())
-
+def _nearest(centers: list[list[float]]) -> Column:
+    """The index of the center that is nearest to each pattern."""
 
-def _nearest(centers: dict[int, list[float]]) -> Column:
-    def option(name: int) -> Column:
-        squares = F.zip_with("pattern", F.lit(centers[name]), lambda a, b: (a - b) * (a - b))
-        return F.struct(_added_up(squares).alias("distance"), F.lit(name).alias("name"))
+    def distance(center: Column) -> Column:
+        return _added_up(F.zip_with("pattern", center, lambda a, b: (a - b) * (a - b)))
 
-    return F.array_min(F.array(*map(option, centers)))["name"]
+    distances = F.transform(F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"), distance)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

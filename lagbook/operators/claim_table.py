@@ -33,7 +33,7 @@ def number_claims(claims: DataFrame) -> DataFrame:
     submission, and the sizes of the cells and slices before it give each slice its first number.
     """
     cell = ["cohort", "check_month"]
-    hashed = F.pmod(F.xxhash64("submission_id"), F.lit(shuffle_partitions(claims.sparkSession)))
+    hashed = F.pmod(F.hash("submission_id"), F.lit(shuffle_partitions(claims.sparkSession)))
     sliced = claims.select(*SCHEMA.names[:6], "weight", hashed.alias("slice"))
     sliced = materialize(sliced, "sliced-claims")
     slices = sliced.groupBy(*cell, "slice").agg(F.count("*").alias("rows"), *sums("weight"))

@@ -1,9 +1,12 @@
 """Claims seen by the person who makes them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagbook.operators.payments import incurred_claims
+from lagbook.functions.measures import money_total, sums
+from lagbook.operators.payments import dated_payments, incurred_claims
 
 
 def top_claimants(claims: DataFrame, top: int = 3) -> DataFrame:
@@ -54,3 +57,26 @@ def claim_episodes(submissions: DataFrame, claims: DataFrame, max_gap_days: int
         )
         .drop("episode")
     )
+
+
+def excess_layers(payments: DataFrame, submissions: DataFrame, deductibles: Sequence[int]) -> DataFrame:
+    """For each deductible, the claimants who exceed it and the amount paid above it.
+
+    A claimant is one person on one policy, and all their checks count, refunds included.
+    """
+    bills = dated_payments(payments).groupBy("submission_id", "policy_id").agg(*sums("amount"))
+    people = (
+        bills.join(submissions, "submission_id")
+        .where(F.col("policy_id").isNotNull() & F.col("participant_id").isNotNull())
+        .groupBy("policy_id", "participant_id")
+        .agg(money_total("amount").alias("paid"))
+    )
+    paid, deductible = F.col("paid"), F.col("deductible")
+    layers = people.withColumn("deductible", F.explode(F.lit(sorted(set(deductibles)))))
+    excess = money_total(F.when(paid > deductible, paid - deductible))
+    return layers.groupBy("deductible").agg(
+        F.count("*").alias("claimants"),
+        F.count_if(paid > deductible).alias("claimants_above"),
+        excess.alias("excess_amount"),
+        F.try_divide(excess.cast("double"), F.sum(paid)).alias("excess_share"),
+    )

@@ -1,6 +1,6 @@
 """Uploaded enrollment lines: parsing them, loading them and merging them into the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,41 +16,53 @@ REPORT_KEY = ("policy_id", "report_year", "report_month")
 _LINE = r"\A *+[0-9]{1,2}-[0-9]{4} *+(?:, *+(?:-?[0-9]{1,9})? *+){4}\z"
 
 
+def _read_numbers(feed: DataFrame) -> DataFrame:
+    """Add a report's year, month and tiers to each line; all are null if it is malformed."""
+    text = F.when(F.col("raw_line").rlike(_LINE), F.replace("raw_line", F.lit(" ")))
+    fields = F.col("fields")
+    numbers = {
+        "report_year": F.substring_index(fields[0], "-", -1),
+        "report_month": F.substring_index(fields[0], "-", 1),
+        **{tier: fields[place] for place, tier in enumerate(TIERS, start=1)},
+    }
+    return feed.withColumn("fields", F.split(text, ",")).select(
+        *feed.columns, *(number.try_cast("int").alias(name) for name, number in numbers.items())
+    )
+
+
+def _names_a_month() -> Column:
+    return is_calendar_month(F.col("report_year"), F.col("report_month"))
+
+
 def parse_lines(feed: DataFrame, policies: DataFrame) -> DataFrame:
     """Add a ``status`` to each line and, to the accepted ones, the numbers of a report.
 
     The status is ``malformed``, ``bad_month``, ``unknown_policy`` or ``accepted``, the first
     that applies. No text can fail the job.
     """
-    text = F.when(F.col("raw_line").rlike(_LINE), F.replace("raw_line", F.lit(" ")))
-    fields = F.col("fields")
-    numbers = {
-        "report_year": F.substring_index(fields[0], "-", -1).try_cast("int"),
-        "report_month": F.substring_index(fields[0], "-", 1).try_cast("int"),
-        **{tier: fields[place].try_cast("int") for place, tier in enumerate(TIERS, start=1)},
-    }
+    known = policies.select("policy_id", F.lit(True).alias("is_known"))
+    lines = _read_numbers(feed).join(known, "policy_id", "left")
     status = (
-        F.when(fields.isNull(), "malformed")
-        .when(~is_calendar_month(numbers["report_year"], numbers["report_month"]), "bad_month")
+        F.when(F.col("report_year").isNull(), "malformed")
+        .when(~_names_a_month(), "bad_month")
         .when(F.col("is_known").isNull(), "unknown_policy")
         .otherwise(ACCEPTED)
     )
-    known = policies.select("policy_id", F.lit(True).alias("is_known"))
-    lines = feed.withColumn("fields", F.split(text, ",")).join(known, "policy_id", "left")
-    is_accepted = F.col("status") == ACCEPTED
+    numbers = ("report_year", "report_month", *TIERS)
     return lines.withColumn("status", status).select(
         *feed.columns,
         "status",
-        *(F.when(is_accepted, number).alias(name) for name, number in numbers.items()),
+        *(F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in numbers),
     )
 
 
 def latest_reports(feed: DataFrame, policies: DataFrame) -> DataFrame:
     """For each policy and month, the accepted line uploaded last, as an enrollment report."""
-    accepted = parse_lines(feed, policies).where(F.col("status") == ACCEPTED)
     upload = F.struct("received_at", "line_id", *TIERS)
-    winners = accepted.groupBy(*REPORT_KEY).agg(F.max(upload).alias("upload"))
-    return winners.select(*REPORT_KEY, "upload.*").select(*TABLES["enrollment_reports"].names)
+    dated = _read_numbers(feed).where(_names_a_month())
+    winners = dated.groupBy(*REPORT_KEY).agg(F.max(upload).alias("upload"))
+    known = winners.join(policies, "policy_id", "left_semi").select(*REPORT_KEY, "upload.*")
+    return known.select(*TABLES["enrollment_reports"].names)
 
 
 def stored_reports(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,19 +1,16 @@
 """Quick answers from sketches and samples, each with a known error."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lagbook.defaults import HORIZON
-from lagbook.functions.labels import ALL
 from lagbook.functions.measures import sums
 from lagbook.functions.months import each_month, month_start
 from lagbook.operators.payments import dated_payments, first_paid_claims
 from lagbook.operators.triangle import develop
-from lagbook.operators.waiting import PERCENTILES
 from lagbook.sources.schemas import DATE, schema_of
 
 SKETCH_SCHEMA = schema_of(check_month=DATE, claimants=BinaryType())
@@ -22,6 +19,7 @@ SKETCH_SCHEMA = schema_of(check_month=DATE, claimants=BinaryType())
 _SKETCH_BITS = 15
 # A frequent-items sketch of this size miscounts by less than 0.04% of its rows.
 _TRACKED_POLICIES = 10_000
+_MERGE_GROUPS = 512
 
 
 def claimant_sketches(payments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -52,32 +50,28 @@ def rolling_claimants(sketches: DataFrame, months: int = 12) -> DataFrame:
     return sketched.withColumnRenamed("window_end", "check_month")
 
 
-def lag_quantiles(lags: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles of payment lags by claim type and for ``ALL``, within 0.01% in rank."""
-    quantiles = F.percentile_approx("lag_days", [p / 100 for p in percentiles], 10_000)
-    groups = lags.rollup("claim_type").agg(
-        F.count("*").alias("paid_claims"), quantiles.alias("days")
-    )
-    return groups.select(
-        F.coalesce("claim_type", F.lit(ALL)).alias("claim_type"),
-        "paid_claims",
-        *(F.col("days")[place].alias(f"p{p}_days") for place, p in enumerate(percentiles)),
-    )
-
-
 def dominant_policies(payments: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Policies with about ``min_share`` or more of a year's checks, from frequent-items sketches.
 
-    Only the sketches are shuffled. With the default, every policy at 0.5% or more is found and
-    none below 0.4%.
+    Only the sketches are shuffled. They are merged in two steps, so that no task receives one from
+    every other. With the default, every policy at 0.5% or more is found and none below 0.4%.
     """
     checks = payments.where(F.col("check_date").isNotNull() & F.col("policy_id").isNotNull())
-    most = math.ceil(1 / min_share)
-    years = checks.groupBy(F.year("check_date").alias("check_year")).agg(
+    checks = checks.select(
+        F.year("check_date").alias("check_year"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
+        "policy_id",
+    )
+    groups = checks.groupBy("check_year", "merge_group").agg(
         F.count("*").alias("checks"),
-        F.expr(f"approx_top_k(policy_id, {most}, {_TRACKED_POLICIES})").alias("leaders"),
+        F.expr(f"approx_top_k_accumulate(policy_id, {_TRACKED_POLICIES})").alias("sketch"),
+    )
+    years = groups.groupBy("check_year").agg(
+        *sums("checks"),
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_POLICIES})").alias("sketch"),
     )
-    leaders = years.select("check_year", "checks", F.inline("leaders"))
+    most = 2 * math.ceil(1 / min_share)
+    leaders = years.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
     return leaders.where(F.col("count") >= F.col("checks") * min_share).select(
         "check_year", F.col("item").alias("policy_id"), F.col("count").alias("estimated_checks")
     )

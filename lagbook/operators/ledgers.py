@@ -18,6 +18,7 @@ from lagbook.functions.months import month_start
 from lagbook.operators import exposure
 from lagbook.operators.payment_changes import apply_changes, latest_changes, touched_submissions
 from lagbook.operators.payments import earliest_checks, first_paid_claims
+from lagbook.sources.lookup import thin_to
 from lagbook.sources.schemas import DATE, LONG, TIME, schema_of
 from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
 from lagbook.sources.workspace import materialize
@@ -78,6 +79,8 @@ class ClaimLedger(Ledger):
         version: int | None = None,
     ) -> None:
         """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
+        if self.entries.exists():
+            submissions, claims = _linked_to(payments, submissions, claims)
         self._absorb(first_paid_claims(payments, submissions, claims), version)
 
     def apply_changes(
@@ -90,11 +93,11 @@ class ClaimLedger(Ledger):
         """
         latest = materialize(latest_changes(changes), "latest-changes")
         touched = materialize(touched_submissions(payments, latest), "touched-submissions")
-        their_payments = payments.join(touched, "submission_id", "left_semi")
-        self.entries.upsert(
-            first_paid_claims(apply_changes(their_payments, latest), submissions, claims),
-            removed=self.entries.read().join(touched, "submission_id", "left_semi"),
-        )
+        changed = apply_changes(thin_to(payments, touched, ["submission_id"]), latest)
+        submissions, claims = _linked_to(touched, submissions, claims)
+        submissions = submissions.join(touched, "submission_id", "left_semi")
+        chosen_anew = first_paid_claims(changed, submissions, claims)
+        self.entries.upsert(chosen_anew, removed=self.entries.lookup(touched))
         self._settle()
 
     def _merge(self, entries: DataFrame) -> DataFrame:
@@ -106,6 +109,14 @@ class ClaimLedger(Ledger):
         return cells.where(F.col("claim_count") != 0)
 
 
+def _linked_to(
+    batch: DataFrame, submissions: DataFrame, claims: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Submissions and claims without most of those that the batch does not name."""
+    key = ["submission_id"]
+    return thin_to(submissions, batch, key), thin_to(claims, batch, ["claim_id"], key)
+
+
 class ExposureLedger(Ledger):
     """Each policy's summary of reports, and the lives of each effective month."""
 
@@ -138,6 +149,8 @@ class ExposureLedger(Ledger):
         self, reports: DataFrame, policies: DataFrame, version: int | None = None
     ) -> None:
         """Take in new enrollment reports. Giving a ``version`` a second time changes nothing."""
+        if self.entries.exists():
+            policies = thin_to(policies, reports, ["policy_id"])
         summaries = exposure.summarize_reports(exposure.dated_reports(reports))
         known = summaries.join(exposure.contract_terms(policies), "policy_id")
         self._absorb(exposure.project_summaries(known, self.unknown_term_extra), version)

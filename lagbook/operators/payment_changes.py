@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagbook.sources.lookup import thin_to
 from lagbook.sources.schemas import TABLES
 from lagbook.sources.stored import KeyedTable
 
@@ -32,7 +33,8 @@ def apply_changes(payments: DataFrame, latest: DataFrame) -> DataFrame:
 
 def touched_submissions(payments: DataFrame, latest: DataFrame) -> DataFrame:
     """The submissions that a changed request is taken from or given to."""
-    before = payments.join(latest, "request_id", "left_semi").select("submission_id")
+    links = thin_to(payments, latest, ["request_id"]).select("request_id", "submission_id")
+    before = links.distinct().join(latest, "request_id", "left_semi").select("submission_id")
     return before.union(latest.select("submission_id")).dropna().distinct()
 
 

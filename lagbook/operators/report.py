@@ -14,7 +14,7 @@ from lagbook.functions.labels import month_label
 from lagbook.operators import triangle
 from lagbook.operators.exposure import cohort_exposure, project_policies
 from lagbook.operators.payments import first_paid_claims
-from lagbook.operators.scope import filter_scope, scoped_counts
+from lagbook.operators.scope import count_listings, filter_scope, scoped_counts
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,15 @@ def report_from_cells(
     return lay_out(aligned, options, by)
 
 
+def cells_in_scope(
+    paid: DataFrame, listings: DataFrame, options: ReportOptions, by: Sequence[str] = ()
+) -> DataFrame:
+    """The incremental cells of the first-paid claims on the listed policies."""
+    count = F.col("claim_count" if options.dedupe_scope else "listed_count")
+    cells = scoped_counts(paid, listings, by)
+    return cells.select(*by, "cohort", "check_month", count.alias("claim_count"))
+
+
 def frequency_triangle(
     reports: DataFrame,
     policies: DataFrame,
@@ -87,26 +96,22 @@ def frequency_triangle(
     scope: DataFrame | None = None,
     predicate: Column | str | None = None,
     parameters: Mapping[str, Any] | None = None,
-    by: Sequence[str] = (),
     **options: Any,
 ) -> DataFrame:
     """The whole report, as one lazy plan: ``claim_incurred_date``, ``lives`` and the periods.
 
-    With a ``scope``, only claims on its policies that pass ``predicate`` are counted, and ``by``
-    may name scope columns to get one report for each of their values. A predicate or ``by``
+    With a ``scope``, only claims on its policies that pass ``predicate`` are counted. A predicate
     without a scope applies to ``policies``. ``options`` are the fields of :class:`ReportOptions`.
     """
     settings = ReportOptions(**options)
     paid = first_paid_claims(payments, submissions, claims)
-    if scope is None and predicate is None and not by:
+    if scope is None and predicate is None:
         cells = triangle.incremental_counts(paid)
     else:
         chosen = filter_scope(policies if scope is None else scope, predicate, parameters)
-        cells = scoped_counts(paid, chosen, by)
-        if not settings.dedupe_scope:
-            cells = cells.withColumn("claim_count", F.col("listed_count"))
+        cells = cells_in_scope(paid, count_listings(chosen), settings)
     exposure = cohort_exposure(project_policies(reports, policies, settings.unknown_term_extra))
-    report = report_from_cells(cells, exposure, settings, by)
+    report = report_from_cells(cells, exposure, settings)
     log.info("the frequency report has %d columns", column_count(report))
     return report
 

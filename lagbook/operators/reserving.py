@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.defaults import HORIZON
-from lagbook.functions.measures import total
+from lagbook.functions.measures import MONEY_TOTAL, total
 from lagbook.functions.months import periods_ended
 from lagbook.operators.triangle import develop, rows_in_horizon, with_periods
 
@@ -52,6 +52,15 @@ def _growth(over_periods: Column) -> Column:
     return F.coalesce(F.product(F.when(over_periods, F.col("factor"))), F.lit(1.0))
 
 
+def _projected(steps: DataFrame) -> DataFrame:
+    """The steps from each cohort's latest period on, with the total ``projected`` through each."""
+    ahead = steps.where(F.col("latest_period").between(1, F.col("period")))
+    along_cohort = Window.partitionBy("cohort").orderBy("period")
+    grown = F.product("factor").over(along_cohort.rowsBetween(Window.unboundedPreceding, -1))
+    projected = F.first("paid").over(along_cohort) * F.coalesce(grown, F.lit(1.0))
+    return ahead.withColumn("projected", projected)
+
+
 def development_factors(steps: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each period's growth ``factor``, its product ``to_ultimate`` and the ``completion``."""
     observed = steps.where(F.col("next_paid").isNotNull()).select("period", "factor")
@@ -123,15 +132,7 @@ def standard_errors(steps: DataFrame) -> DataFrame:
     variance = F.try_divide(
         F.sum(scatter).over(same_period), F.count(scatter).over(same_period) - 1
     )
-    latest = F.col("latest_period")
-    ahead = steps.withColumn("variance", variance).where(latest.between(1, F.col("period")))
-
-    along_cohort = Window.partitionBy("cohort").orderBy("period")
-    grown = F.product(factor).over(along_cohort.rowsBetween(Window.unboundedPreceding, -1))
-    ahead = ahead.withColumn(
-        "projected", F.first(paid).over(along_cohort) * F.coalesce(grown, F.lit(1.0))
-    ).where(F.col("projected") > 0)
-
+    ahead = _projected(steps.withColumn("variance", variance)).where(F.col("projected") > 0)
     thinness = F.try_divide(F.lit(1), "projected") + F.try_divide(F.lit(1), "volume")
     relative_variance = total(F.col("variance") / factor**2 * thinness)
     ultimate = F.max_by("projected", "period")
@@ -157,6 +158,44 @@ def actual_versus_expected(steps: DataFrame, months: int = 12, horizon: int = HO
     )
 
 
+def unpaid_liability(steps: DataFrame, members: DataFrame) -> DataFrame:
+    """Complete a :func:`ladder` of amounts, and spread each ultimate over the month's members."""
+    exposed = members.withColumnRenamed("calendar_month", "cohort")
+    exposure = F.when(F.col("member_months") > 0, F.col("member_months"))
+    cohorts = chain_ladder(steps).join(exposed, "cohort", "left")
+    return cohorts.select(
+        "cohort",
+        "latest_period",
+        F.col("paid").cast(MONEY_TOTAL).alias("paid_amount"),
+        F.col("ultimate").alias("ultimate_amount"),
+        F.col("outstanding").alias("unpaid_amount"),
+        (F.col("ultimate") / exposure).alias("cost_per_member_month"),
+    )
+
+
+def run_off(steps: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The outstanding claims by the calendar month in which the ladder expects them to be paid."""
+    ahead = _projected(steps).where(F.col("period") < horizon)
+    return ahead.groupBy(F.add_months("cohort", "period").alias("check_month")).agg(
+        F.count("*").alias("cohorts"),
+        F.sum(F.col("projected") * (F.col("factor") - 1)).alias("expected_count"),
+    )
+
+
+def calendar_effects(steps: DataFrame) -> DataFrame:
+    """Each past month's development over all cohorts, against what the factors would give.
+
+    The chain ladder assumes that calendar months are alike. A ratio far from 1 shows a month in
+    which processing stalled or a backlog was cleared.
+    """
+    observed = steps.where(F.col("next_paid").isNotNull())
+    months = observed.groupBy(F.add_months("cohort", "period").alias("check_month")).agg(
+        F.sum(F.col("next_paid") - F.col("paid")).alias("actual"),
+        F.sum(F.col("paid") * (F.col("factor") - 1)).alias("expected"),
+    )
+    return months.withColumn("ratio", F.try_divide("actual", "expected"))
+
+
 def tail_factors(steps: DataFrame, horizon: int = HORIZON, last_period: int = 59) -> DataFrame:
     """Extend the factors from ``horizon`` to ``last_period`` along an inverse power curve.
 

@@ -1,13 +1,13 @@
 """The published reports of users' saved queries."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
-from lagbook.operators.report import frequency_triangle
-from lagbook.operators.scope import saved_scopes
+from lagbook.operators.exposure import cohort_exposure, project_policies
+from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.report import ReportOptions, cells_in_scope, report_from_cells
+from lagbook.operators.scope import saved_listings
 from lagbook.sources.schemas import LONG, report_schema
 from lagbook.sources.stored import PartitionedTable
 
@@ -15,8 +15,9 @@ from lagbook.sources.stored import PartitionedTable
 class SavedReports:
     """One file per saved query, in date order. Publishing a query replaces only its own."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = report_schema(query_id=LONG, user_id=LONG)
+    def __init__(self, spark: SparkSession, path: str, options: ReportOptions):
+        self.options = options
+        schema = report_schema(options.horizon, query_id=LONG, user_id=LONG)
         self.table = PartitionedTable(spark, path, schema, "query_id")
 
     def publish(
@@ -28,20 +29,14 @@ class SavedReports:
         payments: DataFrame,
         submissions: DataFrame,
         claims: DataFrame,
-        as_of: date | None = None,
     ) -> DataFrame:
-        """Run all the ``saved`` queries in one pass over the claims, and read their reports back."""
+        """Run all ``saved`` queries in one pass over the claims, and read their reports back."""
         query_ids = [row.query_id for row in saved.select("query_id").collect()]
-        rows = frequency_triangle(
-            reports,
-            policies,
-            payments,
-            submissions,
-            claims,
-            scope=saved_scopes(saved, lists, policies),
-            by=["query_id", "user_id"],
-            as_of=as_of,
-        )
+        by = ["query_id", "user_id"]
+        paid = first_paid_claims(payments, submissions, claims)
+        cells = cells_in_scope(paid, saved_listings(saved, lists, policies), self.options, by)
+        lives = cohort_exposure(project_policies(reports, policies, self.options.unknown_term_extra))
+        rows = report_from_cells(cells, lives, self.options, by)
         order = ["query_id", labelled_month("claim_incurred_date")]
         self.table.replace(query_ids, rows.repartition("query_id").sortWithinPartitions(*order))
         return self.table.read().where(F.col("query_id").isin(query_ids)).orderBy(*order)

@@ -50,39 +50,41 @@ def apply_scope(
     return listed.select(*by, *claims.columns)
 
 
+def count_listings(scope: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each list and policy of a scope, with its number of ``listings``."""
+    return scope.groupBy(*by, "policy_id").agg(F.count("*").alias("listings"))
+
+
 def scoped_counts(
     claims: DataFrame,
-    scope: DataFrame,
+    listings: DataFrame,
     by: Sequence[str] = (),
     per: Sequence[str] = ("cohort", "check_month"),
 ) -> DataFrame:
-    """Count the claims of :func:`apply_scope` for each list and ``per`` without listing them.
+    """Count the claims on the policies of :func:`count_listings`, for each list and ``per``.
 
-    ``claim_count`` takes each policy once and ``listed_count`` once per listing. Both sides are
+    ``claim_count`` takes each policy once and ``listed_count`` once per listing. Claims are
     totalled before the join, so a policy brings one row per cell however many claims it has.
     """
     totals = claims.groupBy("policy_id", *per).agg(*sums("weight"))
-    listings = scope.groupBy(*by, "policy_id").agg(F.count("*").alias("listings"))
-    listed = totals.join(listings, "policy_id")
-    return listed.groupBy(*by, *per).agg(
+    listed = totals.join(listings, "policy_id").groupBy(*by, *per)
+    return listed.agg(
         F.sum("weight").alias("claim_count"),
         F.sum(F.col("weight") * F.col("listings")).alias("listed_count"),
     )
 
 
-def saved_scopes(saved: DataFrame, lists: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each saved query's listed policies that exist and pass the filters it has set.
-
-    The result has ``query_id``, ``user_id`` and ``policy_id``, and keeps the list's repeats.
-    """
+def saved_listings(saved: DataFrame, lists: DataFrame, policies: DataFrame) -> DataFrame:
+    """The listings of each saved query whose policy exists and passes the filters that are set."""
     filters = saved.withColumn("wanted_segment", tidy("segment")).drop("segment")
     segment, start, end = map(F.col, ("wanted_segment", "effective_from", "effective_to"))
     effective = F.col("effective_date")
     return (
-        lists.join(policies, "policy_id")
+        count_listings(lists, ["query_id"])
         .join(filters, "query_id")
+        .join(policies, "policy_id")
         .where(segment.isNull() | (tidy("segment") == segment))
         .where(start.isNull() | (effective >= start))
         .where(end.isNull() | (effective <= end))
-        .select("query_id", "user_id", "policy_id")
+        .select("query_id", "user_id", "policy_id", "listings")
     )

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagbook.functions.labels import category
+from lagbook.functions.labels import ALL, category
 from lagbook.functions.months import each_month, local_time, month_start
 from lagbook.operators.payments import first_check_dates, incurred_claims
 
@@ -30,23 +30,37 @@ def payment_lags(payments: DataFrame, submissions: DataFrame, claims: DataFrame)
     )
 
 
-def lag_percentiles(lags: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """The mean and exact nearest-rank percentiles of :func:`payment_lags` in each cohort."""
-    cohort = Window.partitionBy("cohort")
-    tallies = lags.groupBy("cohort", "lag_days").count()
+def _percentiles(tallies: DataFrame, key: str, percentiles: Sequence[int]) -> DataFrame:
+    """The mean and nearest-rank percentiles from a ``count`` per ``key`` and ``lag_days``."""
+    group = Window.partitionBy(key)
     tallies = tallies.withColumns(
         {
-            "so_far": F.sum("count").over(cohort.orderBy("lag_days")),
-            "paid_claims": F.sum("count").over(cohort),
+            "so_far": F.sum("count").over(group.orderBy("lag_days")),
+            "paid_claims": F.sum("count").over(group),
         }
     )
     lag, so_far, paid = F.col("lag_days"), F.col("so_far"), F.col("paid_claims")
-    return tallies.groupBy("cohort", "paid_claims").agg(
+    return tallies.groupBy(key, "paid_claims").agg(
         (F.sum(lag * F.col("count")) / paid).alias("mean_days"),
         *(F.min(F.when(so_far * 100 >= paid * p, lag)).alias(f"p{p}_days") for p in percentiles),
     )
 
 
+def lags_by_cohort(lags: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """The mean and exact percentiles of :func:`payment_lags` in each cohort."""
+    return _percentiles(lags.groupBy("cohort", "lag_days").count(), "cohort", percentiles)
+
+
+def lags_by_claim_type(lags: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of :func:`payment_lags` for each claim type and for ``ALL``.
+
+    A tally of whole days is smaller than a quantile sketch would be, and it has no error.
+    """
+    tallies = lags.groupBy("claim_type", "lag_days").count()
+    with_total = tallies.withColumn("claim_type", F.explode(F.array("claim_type", F.lit(ALL))))
+    return _percentiles(with_total, "claim_type", percentiles).drop("mean_days")
+
+
 def with_first_check(submissions: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``first_check`` to submissions; it is null for those that are unpaid."""
     return submissions.join(first_check_dates(payments), "submission_id", "left")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.operators import claimants, payments
-from lagbook.operators.scope import apply_scope, scoped_counts
+from lagbook.operators.scope import apply_scope, count_listings, scoped_counts
 from lagbook.sources.book import Book
 
+_DEDUCTIBLES = (10_000, 25_000, 50_000, 100_000, 250_000, 500_000)
+
 
 def first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first check of every submission: the event that makes a claim count."""
@@ -35,7 +37,8 @@ def deduplicated_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per saved list and cohort with each policy taken once, beside the inflated count."""
     book = Book(spark, data_dir)
     paid = payments.first_paid_claims(*book.claim_tables)
-    return scoped_counts(paid, book["query_scopes"], by=["query_id"], per=["cohort"])
+    listings = count_listings(book["query_scopes"], ["query_id"])
+    return scoped_counts(paid, listings, by=["query_id"], per=["cohort"])
 
 
 def top_claimants(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
@@ -48,3 +51,9 @@ def claim_episodes(spark: SparkSession, data_dir: str, *, max_gap_days: int = 30
     """Each person's claims grouped into episodes of care, to count occurrences and not bills."""
     book = Book(spark, data_dir)
     return claimants.claim_episodes(book["submissions"], book["claims"], max_gap_days)
+
+
+def stop_loss_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claimants pierce each per-person deductible and by how much, to price cover by."""
+    book = Book(spark, data_dir)
+    return claimants.excess_layers(book["payment_requests"], book["submissions"], _DEDUCTIBLES)

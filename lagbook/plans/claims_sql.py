@@ -70,3 +70,16 @@ SELECT u.participant_id, first_date, max(incurred_date) AS last_date, count(*) A
 FROM used u ASOF JOIN starts s
     ON u.participant_id = s.participant_id AND incurred_date >= first_date
 GROUP BY ALL"""
+
+STOP_LOSS_LAYERS_SQL = """
+WITH people AS (
+    SELECT coalesce(sum(amount), 0) AS paid
+    FROM payment_requests JOIN submissions USING (submission_id)
+    WHERE check_date IS NOT NULL AND policy_id IS NOT NULL AND participant_id IS NOT NULL
+    GROUP BY policy_id, participant_id
+)
+SELECT deductible, count(*) AS claimants, count(*) FILTER (paid > deductible) AS claimants_above,
+       sum(greatest(paid - deductible, 0))::DECIMAL(22, 2) AS excess_amount,
+       excess_amount::DOUBLE / nullif(sum(paid), 0) AS excess_share
+FROM people, unnest([10000, 25000, 50000, 100000, 250000, 500000]) t(deductible)
+GROUP BY deductible"""

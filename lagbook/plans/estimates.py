@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.operators import estimates
-from lagbook.operators.waiting import payment_lags
+from lagbook.operators.waiting import lags_by_claim_type, payment_lags
 from lagbook.sources.book import Book
 from lagbook.sources.stored import SnapshotTable
 from lagbook.sources.workspace import new_folder
@@ -22,7 +22,7 @@ def approx_rolling_claimants(
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the days from event to first check, by kind of claim and for the whole book."""
-    return estimates.lag_quantiles(payment_lags(*Book(spark, data_dir).claim_tables))
+    return lags_by_claim_type(payment_lags(*Book(spark, data_dir).claim_tables))
 
 
 def approx_dominant_policies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from lagbook.defaults import EXTRACT_TIME, HORIZON
 from lagbook.functions.labels import labelled_month
 from lagbook.operators import report
+from lagbook.operators.enrollment import earned_exposure
+from lagbook.operators.payments import first_paid_claims
 from lagbook.operators.saved_reports import SavedReports
 from lagbook.operators.staged_report import StagedReport
-from lagbook.operators.triangle import to_long
+from lagbook.operators.triangle import incremental_counts, to_long
 from lagbook.sources.book import Book
 from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.workspace import new_folder
 
 _IN_SEGMENT = "lower(trim(segment)) = lower(trim(:segment))"
+_SERVICES = MappingProxyType({"segment": "services"})
 
 
 def frequency_triangle(
@@ -37,7 +41,7 @@ def scoped_frequency_triangle(
     *,
     scope: str | DataFrame = "policies",
     predicate: str | Column | None = _IN_SEGMENT,
-    parameters: Mapping[str, Any] | None = None,
+    parameters: Mapping[str, Any] | None = _SERVICES,
     dedupe_scope: bool = False,
     as_of: datetime = EXTRACT_TIME,
 ) -> DataFrame:
@@ -51,7 +55,7 @@ def scoped_frequency_triangle(
         *book.report_tables,
         scope=book[scope] if isinstance(scope, str) else scope,
         predicate=predicate,
-        parameters=parameters or {"segment": "services"},
+        parameters=parameters,
         dedupe_scope=dedupe_scope,
         as_of=as_of,
     )
@@ -68,7 +72,8 @@ def saved_query_triangles(
 ) -> DataFrame:
     """Publish the report of every saved query, or of one that ``user_id`` owns, and return it."""
     book = Book(spark, data_dir)
-    published = SavedReports(spark, work_dir or new_folder(spark, "saved-reports"))
+    folder = work_dir or new_folder(spark, "saved-reports")
+    published = SavedReports(spark, folder, report.ReportOptions(as_of))
     chosen = book["saved_queries"]
     if query_id is not None:
         is_owner = F.col("user_id").eqNullSafe(user_id)
@@ -77,7 +82,7 @@ def saved_query_triangles(
             raise LookupError(f"user {user_id} has no saved query {query_id}")
     elif user_id is not None:
         chosen = chosen.where(F.col("user_id") == user_id)
-    return published.publish(chosen, book["query_scopes"], *book.report_tables, as_of=as_of)
+    return published.publish(chosen, book["query_scopes"], *book.report_tables)
 
 
 def strict_exposure_triangle(
@@ -96,6 +101,23 @@ def legacy_carry_triangle(
     return report.frequency_triangle(*tables, as_of=as_of, carry_first_cohort=True)
 
 
+def earned_frequency_triangle(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The report on the members in force in each incurred month, which makes its rows comparable.
+
+    The standard report divides a month's claims by the policies that happen to start in it.
+    """
+    book = Book(spark, data_dir)
+    in_force = earned_exposure(*book.exposure_tables, as_of).select(
+        F.col("calendar_month").alias("effective_month"),
+        (F.col("reported_members") + F.col("carried_members")).alias("lives"),
+    )
+    cells = incremental_counts(first_paid_claims(*book.claim_tables))
+    options = report.ReportOptions(as_of, strict_exposure=True)
+    return report.report_from_cells(cells, in_force, options)
+
+
 def staged_report_run(
     spark: SparkSession,
     data_dir: str,

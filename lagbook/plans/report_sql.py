@@ -9,15 +9,16 @@ from lagbook.plans.common_sql import (
     per_thousand,
     wide,
 )
+from lagbook.plans.exposure_sql import EARNED_EXPOSURE_SQL
 
 RATE_OR_COUNT = f"""
 CASE WHEN effective_month IS NULL THEN filled_count::DECIMAL(18, 2)
      ELSE coalesce({per_thousand("filled_count", "lives")}, 0) END"""
 
 
-def _report(counts: str, value: str = RATE_OR_COUNT, by: str = "") -> str:
+def _report(counts: str, value: str = RATE_OR_COUNT, by: str = "", exposure: str = EXPOSURE) -> str:
     return f"""
-WITH {FIRSTS}, {EXPOSURE}, {PERIODS},
+WITH {FIRSTS}, {exposure}, {PERIODS},
 counts AS ({counts}),
 shown AS (
     SELECT {by} cohort, lives, k, CASE WHEN {has_ended("cohort", "k")} THEN {value} END AS cell
@@ -33,6 +34,16 @@ STRICT_EXPOSURE_TRIANGLE_SQL = _report(
     filled("firsts", "cohort"), per_thousand("filled_count", "lives")
 )
 
+_IN_FORCE = f"""
+exposure AS (
+    SELECT calendar_month AS effective_month, reported_members + carried_members AS lives
+    FROM ({EARNED_EXPOSURE_SQL})
+)"""
+
+EARNED_FREQUENCY_TRIANGLE_SQL = _report(
+    filled("firsts", "cohort"), per_thousand("filled_count", "lives"), exposure=_IN_FORCE
+)
+
 _IN_SERVICES = """(
     SELECT f.* FROM firsts f JOIN policies USING (policy_id)
     WHERE lower(trim(segment, ' ')) = 'services')"""

@@ -9,6 +9,7 @@ from lagbook.defaults import EXTRACT_TIME
 from lagbook.models.bootstrap import bootstrap_ultimates
 from lagbook.operators import reserving
 from lagbook.operators.enrollment import monthly_members
+from lagbook.operators.views import paid_cells
 from lagbook.plans.claims import claim_months
 from lagbook.plans.triangles import incremental_counts
 from lagbook.sources.book import Book
@@ -73,3 +74,24 @@ def bootstrap_ultimate_ranges(
 ) -> DataFrame:
     """Percentile ranges for each ultimate claim count, from resampling policies many times."""
     return bootstrap_ultimates(claim_months(spark, data_dir), as_of, replicates, seed=seed)
+
+
+def unpaid_claim_liability(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The money still to be paid for each incurred month, and its final cost per member-month."""
+    book = Book(spark, data_dir)
+    steps = reserving.ladder(paid_cells(*book.claim_tables), as_of, value="paid_amount")
+    return reserving.unpaid_liability(steps, monthly_members(book["enrollment_reports"]))
+
+
+def claim_run_off(spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """First payments to expect in each coming month on claims already incurred, to staff by."""
+    return reserving.run_off(_count_ladder(spark, data_dir, as_of))
+
+
+def calendar_month_effects(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Months in which claims were paid faster or slower than usual, which distort the factors."""
+    return reserving.calendar_effects(_count_ladder(spark, data_dir, as_of))

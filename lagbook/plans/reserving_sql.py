@@ -1,6 +1,7 @@
 """The reserving jobs in DuckDB SQL."""
 
 from lagbook.plans.common_sql import AS_OF, FIRSTS, PERIODS, REPORTS, has_ended
+from lagbook.plans.views_sql import PAID
 
 _COUNTS = f"{FIRSTS}, events AS (SELECT cohort, period AS step, 1 AS amount FROM firsts)"
 
@@ -13,7 +14,7 @@ cumulative AS (
     FROM events, periods GROUP BY cohort, k HAVING bool_or(step BETWEEN 1 AND 28)
 ),
 pairs AS (
-    SELECT a.k, a.c, b.c AS next_c
+    SELECT a.cohort, a.k, a.c, b.c AS next_c
     FROM cumulative a JOIN cumulative b ON b.cohort = a.cohort AND b.k = a.k + 1 AND b.known
 ),
 factors AS (
@@ -90,3 +91,29 @@ line AS (
 SELECT k::INT AS period, 1 + exp(a) * pow(k, b) AS fitted_factor,
        product(1 + exp(a) * pow(k, b)) OVER (ORDER BY k) AS tail_factor
 FROM line, range(28, 60) t(k)"""
+
+UNPAID_CLAIM_LIABILITY_SQL = f"""
+WITH {_ladder(PAID + ", events AS (SELECT * FROM paid)")}, {REPORTS},
+members AS (
+    SELECT report_date AS cohort, sum(enrollment) AS total FROM dated GROUP BY ALL HAVING total > 0
+)
+SELECT cohort, latest AS latest_period, paid::DECIMAL(22, 2) AS paid_amount,
+       paid * growth AS ultimate_amount, paid * growth - paid AS unpaid_amount,
+       paid * growth / total AS cost_per_member_month
+FROM grown LEFT JOIN members USING (cohort)"""
+
+CLAIM_RUN_OFF_SQL = f"""
+WITH {_ladder()},
+ahead AS (
+    SELECT (cohort + to_months(k))::DATE AS check_month,
+           paid * (f - 1) * coalesce((SELECT product(e.f) FROM factors e
+                                      WHERE e.k >= latest AND e.k < s.k), 1) AS expected
+    FROM diagonal JOIN factors s ON k >= latest
+)
+SELECT check_month, count(*) AS cohorts, sum(expected) AS expected_count FROM ahead GROUP BY ALL"""
+
+CALENDAR_MONTH_EFFECTS_SQL = f"""
+WITH {_ladder()}
+SELECT (cohort + to_months(k))::DATE AS check_month, sum(next_c - c)::BIGINT AS actual,
+       sum(c * (f - 1)) AS expected, actual / nullif(expected, 0) AS ratio
+FROM pairs JOIN factors USING (k) GROUP BY 1"""

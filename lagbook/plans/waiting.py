@@ -11,7 +11,7 @@ from lagbook.sources.book import Book
 
 def payment_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the days from event to first check, for each incurred month."""
-    return waiting.lag_percentiles(waiting.payment_lags(*Book(spark, data_dir).claim_tables))
+    return waiting.lags_by_cohort(waiting.payment_lags(*Book(spark, data_dir).claim_tables))
 
 
 def time_to_payment_curve(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lagbook.sources.files import Folder
+from lagbook.sources.lookup import rows_of
 from lagbook.sources.workspace import cached
 
 REMOVED = "is_removed"
@@ -154,9 +155,9 @@ class KeyedTable(SnapshotTable):
         arrivals = self._fitted(arrivals)
         if not self.exists():
             self.upsert(arrivals, version=version)
-            return
-        with cached(arrivals), cached(self.read().join(arrivals, self.keys, "left_semi")) as stored:
-            self.upsert(combine(stored.unionByName(arrivals)), stored, version)
+        elif version is None or version > self.latest_version():
+            with cached(arrivals), cached(self.lookup(arrivals)) as stored:
+                self.upsert(combine(stored.unionByName(arrivals)), stored, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote and removed, told apart by the ``REMOVED`` column."""
@@ -164,22 +165,27 @@ class KeyedTable(SnapshotTable):
         return self._load_changes(next(found))
 
     def read(self, before: int | None = None) -> DataFrame:
+        return self._current(before, lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``. The rest of the table is scanned, not shuffled."""
+        return self._current(None, lambda rows: rows_of(rows, wanted, self.keys))
+
+    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         copy, upserts = self._layers(before)
+        base = narrow(self._load(copy))
         if not upserts:
-            return self._load(copy)
-        changes = reduce(
-            DataFrame.union,
-            (self._load_changes(v).withColumn("version", F.lit(v.number)) for v in upserts),
-        )
-        untouched = self._load(copy).join(changes.select(*self.keys), self.keys, "left_anti")
+            return base
+        layers = (self._load_changes(v).withColumn("version", F.lit(v.number)) for v in upserts)
+        changes = narrow(reduce(DataFrame.union, layers))
+        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(upserts) > 1:
             recency = F.col("version") * 2 + F.when(F.col(REMOVED), 0).otherwise(1)
             values = [name for name in [*self.schema.names, REMOVED] if name not in self.keys]
             changes = changes.groupBy(*self.keys).agg(
                 *(F.max_by(name, recency).alias(name) for name in values)
             )
-        current = changes.where(~F.col(REMOVED)).select(*self.schema.names)
-        return current.unionByName(untouched)
+        return changes.where(~F.col(REMOVED)).select(*self.schema.names).unionByName(untouched)
 
     def _layers(self, before: int | None = None) -> tuple[list[_Version], list[_Version]]:
         """The last full copy, if any, and the upserts since."""

@@ -4,6 +4,7 @@ Each job is one streaming aggregate. Rows are combined before they reach the sta
 flood of copies or a hot key costs one row per task, and a batch emits only the keys it changed.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,21 +20,28 @@ from lagbook.streaming.live import LiveTable, start
 _PAYMENT = ("request_id", "submission_id", "policy_id", "check_date", "amount")
 
 
-def _upserted(updates: DataFrame, key: str, folder: str, every: str | None) -> LiveTable:
-    """Keep the latest row of each key of a streaming aggregate in a stored table."""
-    table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, [key])
+def _stored(
+    updates: DataFrame,
+    table: AppendTable | KeyedTable,
+    write: Callable[..., None],
+    folder: str,
+    every: str | None,
+) -> LiveTable:
+    """Start ``write``, a method of ``table``, on each batch of a streaming aggregate."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.latest_version() >= batch_id:
-            _advance_state(batch)
-        table.upsert(batch, version=batch_id)
+        if table.latest_version() < batch_id:
+            write(batch, version=batch_id)
+        else:
+            # A replayed batch is stored already, but Spark saves its state only by running it.
+            batch.write.format("noop").mode("append").save()
 
     return LiveTable(start(updates, on_batch, folder, every), table.read)
 
 
-def _advance_state(batch: DataFrame) -> None:
-    """Run a replayed batch whose rows are stored already: Spark saves state only as it runs."""
-    batch.write.format("noop").mode("append").save()
+def _upserted(updates: DataFrame, key: str, folder: str, every: str | None) -> LiveTable:
+    table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, [key])
+    return _stored(updates, table, table.upsert, folder, every)
 
 
 def live_distinct_payments(payments: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -48,13 +56,7 @@ def live_distinct_payments(payments: DataFrame, folder: str, every: str | None =
     )
     new = seen.where("is_new").select(*_PAYMENT)
     table = AppendTable(payments.sparkSession, f"{folder}/table", new.schema)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.latest_version() >= batch_id:
-            _advance_state(batch)
-        table.append(batch, batch_id)
-
-    return LiveTable(start(new, on_batch, folder, every), table.read)
+    return _stored(new, table, table.append, folder, every)
 
 
 def live_check_volume(

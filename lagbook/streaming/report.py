@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
 from lagbook.operators.ledgers import ClaimLedger, ExposureLedger
-from lagbook.operators.payments import earliest_checks, first_payments
+from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks, first_payments
 from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
+from lagbook.sources.lookup import thin_to
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
 from lagbook.sources.stored import KeyedTable, SnapshotTable
 from lagbook.streaming.live import LiveTable, start
@@ -28,6 +29,11 @@ _FIRST_PAYMENT = schema_of(
 )
 
 
+def _checks(payments: DataFrame) -> DataFrame:
+    """Narrow the stream at its source, since nothing is pushed down from within a batch."""
+    return dated_payments(payments).select("submission_id", *CHECK_ORDER)
+
+
 def live_first_payments(
     payments: DataFrame, submissions: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
@@ -37,10 +43,11 @@ def live_first_payments(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = first_payments(batch, submissions)
+        known = thin_to(submissions, batch, table.keys) if table.exists() else submissions
+        arrivals = first_payments(batch, known)
         table.merge(arrivals, lambda rows: earliest_checks(rows, ["participant_id"]), batch_id)
 
-    return LiveTable(start(payments, on_batch, folder, every), table.read)
+    return LiveTable(start(_checks(payments), on_batch, folder, every), table.read)
 
 
 def live_cells(
@@ -56,7 +63,7 @@ def live_cells(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add_payments(batch, submissions, claims, batch_id)
 
-    return LiveTable(start(payments, on_batch, folder, every), ledger.cells)
+    return LiveTable(start(_checks(payments), on_batch, folder, every), ledger.cells)
 
 
 def live_exposure(
@@ -104,10 +111,11 @@ def live_report(
     def refuse_zero_lives() -> None:
         if options.strict_exposure or options.allow_zero_lives:
             return
-        if row := published.read().where(F.col("lives") == 0).first():
-            raise ZeroDivisionError(f"{ZERO_LIVES}: {row.claim_incurred_date}")
+        empty = exposure.lives().where(F.col("lives") == 0)
+        if cell := paid.cells().join(empty, F.col("cohort") == F.col("effective_month")).first():
+            raise ZeroDivisionError(f"{ZERO_LIVES}: {cell.cohort}")
 
-    both = payments.withColumn("is_payment", F.lit(True)).unionByName(
+    both = _checks(payments).withColumn("is_payment", F.lit(True)).unionByName(
         reports.withColumn("is_payment", F.lit(False)), allowMissingColumns=True
     )
     return LiveTable(start(both, on_batch, folder, every), read, refuse_zero_lives)

@@ -1,5 +1,6 @@
 """Building small books, and comparing Spark results with DuckDB's."""
 
+import importlib
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lagbook.plans import JOBS
 from lagbook.sources.schemas import TABLES
 
 Rows = Sequence[Sequence]
@@ -34,7 +36,10 @@ def add_file(book: Path | str, table: str, rows: Rows) -> None:
     folder = Path(book) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     target = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), target)
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    hidden = target.with_name(f".{target.name}")
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    hidden.rename(target)
 
 
 def write_book(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -95,3 +100,9 @@ def assert_matches_sql(result: DataFrame, book: str, sql: str) -> None:
         columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def stated_sql(job_name: str) -> str | None:
+    """The statement that gives a job's exact result, if it has one."""
+    statements = importlib.import_module(f"{JOBS[job_name].__module__}_sql")
+    return getattr(statements, f"{job_name.upper()}_SQL", None)
