@@ -12,6 +12,7 @@ from typing import Any, get_args, get_origin
 from lagbook.plans import JOBS
 from lagbook.session import build_session
 
+_FORMATS = ("parquet", "orc", "csv", "json")
 _PARSERS: dict[type, Callable[[str], Any]] = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
@@ -44,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("book", help="the folder that holds the input tables")
         command.add_argument("--output", help="a new folder for the result; without it, a preview")
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+        command.add_argument("--format", default="parquet", choices=_FORMATS)
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 _add_job_option(command, option)

@@ -43,7 +43,9 @@ class BalancedFit:
         return self.cells.select(F.inline(F.array(*rows))).distinct()
 
 
-def balance_factors(cells: DataFrame, tolerance: float = 1e-10, max_passes: int = 30) -> BalancedFit:
+def balance_factors(
+    cells: DataFrame, tolerance: float = 1e-10, max_passes: int = 30
+) -> BalancedFit:
     """Fit ``member_months`` times a segment, a year and a season factor to ``claim_count``.
 
     ``cells`` has one row per ``segment`` and ``calendar_month``, with positive member-months.

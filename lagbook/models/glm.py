@@ -53,7 +53,9 @@ def fit_probability(
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit(rows: DataFrame, features: Sequence[Column], information: float, **settings: str) -> Column:
+def _fit(
+    rows: DataFrame, features: Sequence[Column], information: float, **settings: str
+) -> Column:
     """Fit a ridge model and return its linear predictor."""
     numbers = [feature.cast("double") for feature in features]
     estimator = GeneralizedLinearRegression(

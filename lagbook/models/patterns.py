@@ -23,9 +23,8 @@ def development_patterns(claims: DataFrame, before: date, min_claims: int = 10)
     Only cohorts ``before`` the given day count, and only policies with ``min_claims`` claims.
     """
     period, weight = F.col("period"), F.col("weight")
-    kept = claims.where(
-        F.col("policy_id").isNotNull() & (F.col("cohort") < local_time(before)) & (period <= PERIODS)
-    )
+    is_mature = F.col("cohort") < local_time(before)
+    kept = claims.where(F.col("policy_id").isNotNull() & is_mature & (period <= PERIODS))
     shares = [total(F.when(period <= k, weight)) / F.sum(weight) for k in range(1, PERIODS + 1)]
     patterns = kept.groupBy("policy_id").agg(
         F.sum(weight).alias("claim_count"), F.array(*shares).alias("pattern")
@@ -73,5 +72,6 @@ def _nearest(centers: list[list[float]]) -> Column:
     def distance(center: Column) -> Column:
         return _added_up(F.zip_with("pattern", center, lambda a, b: (a - b) * (a - b)))
 
-    distances = F.transform(F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"), distance)
+    literal = F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
+    distances = F.transform(literal, distance)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

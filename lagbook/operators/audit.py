@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.defaults import HORIZON
-from lagbook.functions.measures import money_total, total
-from lagbook.functions.months import contract_end, development_period
+from lagbook.functions.measures import money_total, sums, total
+from lagbook.functions.months import contract_end, development_period, is_calendar_month
+from lagbook.operators.exposure import tier_total
 from lagbook.operators.payments import CHECK_ORDER, dated_payments
+from lagbook.sources.schemas import TIERS
 
 
 def _with_links(rows: DataFrame, submissions: DataFrame, claims: DataFrame) -> DataFrame:
@@ -94,6 +96,27 @@ def reconcile_payments(
     )
 
 
+def reconcile_enrollment(reports: DataFrame, policies: DataFrame) -> DataFrame:
+    """Total all enrollment reports by ``outcome``: counted in some month's lives, or why not.
+
+    ``members`` adds up whichever tiers are filled, to show how much exposure each reason costs.
+    """
+    is_dated = is_calendar_month(F.col("report_year"), F.col("report_month")).eqNullSafe(True)
+    tallies = reports.groupBy(
+        "policy_id", is_dated.alias("is_dated"), tier_total().isNotNull().alias("is_complete")
+    ).agg(F.count("*").alias("report_rows"), sum(map(total, TIERS)).alias("members"))
+    known = policies.select("policy_id", F.col("effective_date").isNotNull().alias("has_start"))
+    outcome = (
+        F.when(~F.col("is_dated"), "no_month")
+        .when(F.col("has_start").isNull(), "no_policy")
+        .when(~F.col("has_start"), "no_effective_date")
+        .when(~F.col("is_complete"), "missing_tier")
+        .otherwise("in_lives")
+    )
+    by_outcome = tallies.join(known, "policy_id", "left").groupBy(outcome.alias("outcome"))
+    return by_outcome.agg(*sums("report_rows", "members"))
+
+
 def claims_outside_contract(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """First-paid claims whose event is not known to lie within the term of the paying policy."""
     terms = policies.select(

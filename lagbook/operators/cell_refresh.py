@@ -1,0 +1,67 @@
+"""Keeping stored cells right while the payments behind them are corrected, moved and voided."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lagbook.operators import payment_changes
+from lagbook.operators.ledgers import ClaimLedger, linked_to
+from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.triangle import with_periods
+from lagbook.sources.lookup import thin_to
+from lagbook.sources.stored import KeyedTable
+from lagbook.sources.workspace import materialize
+
+
+class CellRefresher:
+    """The first payments and cells of a payment table, stored in ``folder`` and kept up to date.
+
+    Each changed request's latest state is stored too. Batches of changes may therefore overlap,
+    repeat or come out of order, and ``payments`` itself never has to be rewritten.
+    """
+
+    def __init__(self, payments: DataFrame, submissions: DataFrame, claims: DataFrame, folder: str):
+        spark = payments.sparkSession
+        self.payments, self.submissions, self.claims = payments, submissions, claims
+        self.ledger = ClaimLedger(spark, folder)
+        self.requests = KeyedTable(
+            spark, f"{folder}/requests", payment_changes.STATE_SCHEMA, ["request_id"]
+        )
+
+    def refresh(self, changes: DataFrame) -> None:
+        """Apply a batch of changes, after storing the cells as they were if this is the first."""
+        if not self.ledger.totals.exists():
+            self.ledger.add_payments(self.payments, self.submissions, self.claims, version=0)
+        version = max(self.requests.latest_version(), 0) + 1
+        states = payment_changes.latest_changes(changes)
+        self.requests.merge(states, payment_changes.latest_states, version)
+        # A batch that was stored just before a stop is caught up with here as well.
+        for pending in range(self.ledger.entries.latest_version() + 1, version + 1):
+            self._choose_anew(pending)
+
+    def movements(self) -> DataFrame:
+        """Each cell's count before any change and now, 0 where it had or has no claims."""
+        before = self.ledger.totals.read(before=1).withColumnRenamed("claim_count", "count_before")
+        after = self.ledger.cells().withColumnRenamed("claim_count", "count_after")
+        both = with_periods(before.join(after, ["cohort", "check_month"], "full"))
+        return both.select("cohort", "period", "count_before", "count_after").fillna(0)
+
+    def _choose_anew(self, version: int) -> None:
+        """Go back to all rows of the touched submissions: a voided check promotes the next one."""
+        changed = self.requests.changes(version)
+        touched = materialize(self._touched_submissions(changed), "touched-submissions")
+        payments = thin_to(self.payments, touched, ["submission_id"])
+        states = self.requests.read(before=version + 1)
+        submissions, claims = linked_to(touched, self.submissions, self.claims)
+        entries = first_paid_claims(
+            payment_changes.apply_changes(payments, states),
+            submissions.join(touched, "submission_id", "left_semi"),
+            claims,
+        )
+        self.ledger.replace(touched, entries, version)
+
+    def _touched_submissions(self, changed: DataFrame) -> DataFrame:
+        """Where the changed requests stand in the table, stood until now, and stand from now."""
+        link = ["request_id", "submission_id"]
+        in_table = thin_to(self.payments, changed, ["request_id"]).select(*link).distinct()
+        links = in_table.join(changed, "request_id", "left_semi").union(changed.select(*link))
+        return links.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()

@@ -59,7 +59,9 @@ def claim_episodes(submissions: DataFrame, claims: DataFrame, max_gap_days: int
     )
 
 
-def excess_layers(payments: DataFrame, submissions: DataFrame, deductibles: Sequence[int]) -> DataFrame:
+def excess_layers(
+    payments: DataFrame, submissions: DataFrame, deductibles: Sequence[int]
+) -> DataFrame:
     """For each deductible, the claimants who exceed it and the amount paid above it.
 
     A claimant is one person on one policy, and all their checks count, refunds included.

@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.defaults import UNKNOWN_TERM_EXTRA
@@ -28,15 +28,16 @@ from lagbook.operators.skew import join_splittable
 from lagbook.sources.schemas import TIERS
 
 
-def dated_reports(reports: DataFrame) -> DataFrame:
-    """Reports that name a real month, with ``report_date`` and ``enrollment`` added.
+def tier_total() -> Column:
+    """A report's members over all four tiers, or null if any tier is."""
+    return reduce(add, (F.col(tier).cast("long") for tier in TIERS))
 
-    ``enrollment`` is the total of the four tiers, and null if any of them is.
-    """
+
+def dated_reports(reports: DataFrame) -> DataFrame:
+    """Reports that name a real month, with that ``report_date`` and their total ``enrollment``."""
     year, month = F.col("report_year"), F.col("report_month")
-    enrollment = reduce(add, (F.col(tier).cast("long") for tier in TIERS))
     return reports.where(is_calendar_month(year, month)).withColumns(
-        {"report_date": calendar_month(year, month), "enrollment": enrollment}
+        {"report_date": calendar_month(year, month), "enrollment": tier_total()}
     )
 
 

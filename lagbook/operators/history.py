@@ -1,4 +1,4 @@
-"""The triangle as it was known in the past, and how it has moved since."""
+"""The triangle as it was known in the past."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,7 +10,6 @@ from lagbook.defaults import HORIZON
 from lagbook.functions.measures import sums
 from lagbook.functions.months import first_valuation_after, valuation_at
 from lagbook.operators.payments import CHECK_ORDER, claim_months, dated_payments, earliest_checks
-from lagbook.operators.triangle import with_periods
 from lagbook.sources.schemas import DATE, INT, LONG, schema_of
 from lagbook.sources.stored import PartitionedTable
 
@@ -60,11 +59,3 @@ def stored_history(spark: SparkSession, path: str) -> PartitionedTable:
     """A stored table of :func:`triangles_as_known`, divided by valuation date."""
     schema = schema_of(valuation_date=DATE, cohort=DATE, period=INT, claim_count=LONG)
     return PartitionedTable(spark, path, schema, "valuation_date")
-
-
-def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The counts of two incremental triangles side by side, 0 where one lacks the cell."""
-    both = before.withColumnRenamed("claim_count", "count_before").join(
-        after.withColumnRenamed("claim_count", "count_after"), ["cohort", "check_month"], "full"
-    )
-    return with_periods(both).select("cohort", "period", "count_before", "count_after").fillna(0)

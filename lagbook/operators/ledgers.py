@@ -16,12 +16,10 @@ from lagbook.defaults import UNKNOWN_TERM_EXTRA
 from lagbook.functions.measures import sums
 from lagbook.functions.months import month_start
 from lagbook.operators import exposure
-from lagbook.operators.payment_changes import apply_changes, latest_changes, touched_submissions
 from lagbook.operators.payments import earliest_checks, first_paid_claims
 from lagbook.sources.lookup import thin_to
 from lagbook.sources.schemas import DATE, LONG, TIME, schema_of
 from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
-from lagbook.sources.workspace import materialize
 
 
 class Ledger(ABC):
@@ -33,6 +31,11 @@ class Ledger(ABC):
         self.entries = KeyedTable(spark, f"{folder}/entries", entry, [key])
         self.totals = SnapshotTable(spark, f"{folder}/totals", total)
 
+    def replace(self, keys: DataFrame, entries: DataFrame, version: int | None = None) -> None:
+        """Withdraw whatever is stored for ``keys``, and put ``entries`` in its place."""
+        self.entries.upsert(entries, removed=self.entries.lookup(keys), version=version)
+        self._settle()
+
     @abstractmethod
     def _merge(self, entries: DataFrame) -> DataFrame:
         """Combine entries that have the same key."""
@@ -80,26 +83,9 @@ class ClaimLedger(Ledger):
     ) -> None:
         """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
         if self.entries.exists():
-            submissions, claims = _linked_to(payments, submissions, claims)
+            submissions, claims = linked_to(payments, submissions, claims)
         self._absorb(first_paid_claims(payments, submissions, claims), version)
 
-    def apply_changes(
-        self, changes: DataFrame, payments: DataFrame, submissions: DataFrame, claims: DataFrame
-    ) -> None:
-        """Choose first payments anew for just the submissions that ``changes`` touch.
-
-        ``payments`` is the table that the ledger stood for before these changes. It is needed
-        because voiding a first check promotes the next one, which the ledger does not hold.
-        """
-        latest = materialize(latest_changes(changes), "latest-changes")
-        touched = materialize(touched_submissions(payments, latest), "touched-submissions")
-        changed = apply_changes(thin_to(payments, touched, ["submission_id"]), latest)
-        submissions, claims = _linked_to(touched, submissions, claims)
-        submissions = submissions.join(touched, "submission_id", "left_semi")
-        chosen_anew = first_paid_claims(changed, submissions, claims)
-        self.entries.upsert(chosen_anew, removed=self.entries.lookup(touched))
-        self._settle()
-
     def _merge(self, entries: DataFrame) -> DataFrame:
         return earliest_checks(entries, ["cohort"])
 
@@ -109,7 +95,7 @@ class ClaimLedger(Ledger):
         return cells.where(F.col("claim_count") != 0)
 
 
-def _linked_to(
+def linked_to(
     batch: DataFrame, submissions: DataFrame, claims: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Submissions and claims without most of those that the batch does not name."""

@@ -3,47 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagbook.sources.lookup import thin_to
-from lagbook.sources.schemas import TABLES
+from lagbook.operators.skew import join_splittable
+from lagbook.sources.schemas import FLAG, LONG, MONEY, TABLES, TIME, schema_of
 from lagbook.sources.stored import KeyedTable
 
 _DELETE = "D"
-_VALUES = ("submission_id", "policy_id", "check_date", "amount", "recorded_at")
+_VALUES = {
+    "submission_id": LONG,
+    "policy_id": LONG,
+    "check_date": TIME,
+    "amount": MONEY,
+    "recorded_at": TIME,
+}
 
+# The state that a change leaves its request in. The values of a deleted request are null.
+STATE_SCHEMA = schema_of(request_id=LONG, change_id=LONG, deleted=FLAG, **_VALUES)
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The state that each request's highest change leaves: ``deleted``, or its new values.
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Each request's state with the highest ``change_id``.
 
     This is one aggregate, so it serves a table and a stream alike. Rows that share a change id
     are copies, which makes it safe to pick each column on its own.
     """
+    latest = (F.max_by(name, "change_id").alias(name) for name in STATE_SCHEMA.names[1:])
+    return states.groupBy("request_id").agg(*latest)
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The state that each request's highest change leaves. Any op but a delete sets the row."""
     deleted = F.col("op").eqNullSafe(_DELETE)
-    return changes.groupBy("request_id").agg(
-        F.max("change_id").alias("change_id"),
-        F.max_by(deleted, "change_id").alias("deleted"),
-        *(F.max_by(F.when(~deleted, F.col(name)), "change_id").alias(name) for name in _VALUES),
-    )
+    values = {name: F.when(~deleted, F.col(name)) for name in _VALUES}
+    return latest_states(changes.withColumns({"deleted": deleted, **values}))
 
 
 def apply_changes(payments: DataFrame, latest: DataFrame) -> DataFrame:
     """The payment table after :func:`latest_changes`, each replacing all rows of its request."""
-    unchanged = payments.join(latest, "request_id", "left_anti")
+    unchanged = join_splittable(payments, latest.select("request_id"), "request_id", "left_anti")
     return unchanged.unionByName(latest.where("NOT deleted").select(*payments.columns))
 
 
-def touched_submissions(payments: DataFrame, latest: DataFrame) -> DataFrame:
-    """The submissions that a changed request is taken from or given to."""
-    links = thin_to(payments, latest, ["request_id"]).select("request_id", "submission_id")
-    before = links.distinct().join(latest, "request_id", "left_semi").select("submission_id")
-    return before.union(latest.select("submission_id")).dropna().distinct()
-
-
 def stored_payments(spark: SparkSession, path: str) -> KeyedTable:
     """A stored payment table that :func:`merge_changes` can update."""
     return KeyedTable(spark, path, TABLES["payment_requests"], ["request_id"])
 
 
 def merge_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Apply a batch of changes to a stored payment table, all at once or not at all."""
+    """Apply the newest batch of changes to a stored payment table, all at once or not at all."""
     latest = latest_changes(changes)
     table.upsert(latest.where("NOT deleted"), removed=latest.where("deleted"))

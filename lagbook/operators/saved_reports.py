@@ -35,8 +35,8 @@ class SavedReports:
         by = ["query_id", "user_id"]
         paid = first_paid_claims(payments, submissions, claims)
         cells = cells_in_scope(paid, saved_listings(saved, lists, policies), self.options, by)
-        lives = cohort_exposure(project_policies(reports, policies, self.options.unknown_term_extra))
-        rows = report_from_cells(cells, lives, self.options, by)
+        projected = project_policies(reports, policies, self.options.unknown_term_extra)
+        rows = report_from_cells(cells, cohort_exposure(projected), self.options, by)
         order = ["query_id", labelled_month("claim_incurred_date")]
         self.table.replace(query_ids, rows.repartition("query_id").sortWithinPartitions(*order))
         return self.table.read().where(F.col("query_id").isin(query_ids)).orderBy(*order)

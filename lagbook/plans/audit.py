@@ -37,6 +37,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_payments(*Book(spark, data_dir).claim_tables)
 
 
+def enrollment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every enrollment report: counted in the lives, or left out and why."""
+    return audit.reconcile_enrollment(*Book(spark, data_dir).exposure_tables)
+
+
 def claims_outside_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted claims whose event lies outside the term of the policy that paid them."""
     book = Book(spark, data_dir)

@@ -66,6 +66,18 @@ SELECT outcome, count(*) AS payment_rows, count(DISTINCT submission_id) AS submi
        coalesce(sum(amount), 0)::DECIMAL(22, 2) AS amount
 FROM judged GROUP BY outcome"""
 
+ENROLLMENT_RECONCILIATION_SQL = """
+SELECT CASE WHEN (report_month BETWEEN 1 AND 12 AND report_year BETWEEN 1 AND 9999) IS NOT TRUE
+            THEN 'no_month'
+            WHEN p.policy_id IS NULL THEN 'no_policy'
+            WHEN effective_date IS NULL THEN 'no_effective_date'
+            WHEN list_count([tier1, tier2, tier3, tier4]) < 4 THEN 'missing_tier'
+            ELSE 'in_lives' END AS outcome,
+       count(*) AS report_rows,
+       coalesce(sum(list_sum([tier1, tier2, tier3, tier4])), 0)::BIGINT AS members
+FROM enrollment_reports e LEFT JOIN policies p ON p.policy_id = e.policy_id
+GROUP BY outcome"""
+
 CLAIMS_OUTSIDE_CONTRACT_SQL = f"""
 WITH {FIRSTS}, {REPORTS},
 judged AS (

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.functions.months import month_starts
 from lagbook.operators import history
+from lagbook.operators.cell_refresh import CellRefresher
 from lagbook.operators.claim_table import load_claims, number_claims
 from lagbook.operators.enrollment_feed import FeedLoader, latest_reports, stored_reports
-from lagbook.operators.ledgers import ClaimLedger
 from lagbook.operators.payment_changes import merge_changes, stored_payments
 from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
@@ -22,7 +22,9 @@ from lagbook.sources.schemas import TIERS
 from lagbook.sources.workspace import new_folder
 
 
-def claim_count_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def claim_count_load(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Load the keyed table of first-paid claims, with ranks, running numbers and cell totals."""
     numbered = number_claims(first_paid_claims(*Book(spark, data_dir).claim_tables))
     return load_claims(numbered, work_dir or new_folder(spark, "claim-table"))
@@ -69,11 +71,9 @@ def triangle_cell_refresh(
 ) -> DataFrame:
     """Update stored cells from the payment changes, and show each cell before and after them."""
     book = Book(spark, data_dir)
-    ledger = ClaimLedger(spark, work_dir or new_folder(spark, "claim-ledger"))
-    if not ledger.totals.exists():
-        ledger.add_payments(*book.claim_tables, version=0)
-    ledger.apply_changes(book["payment_changes"], *book.claim_tables)
-    return history.compare_cells(ledger.totals.read(before=1), ledger.cells())
+    cells = CellRefresher(*book.claim_tables, work_dir or new_folder(spark, "refreshed-cells"))
+    cells.refresh(book["payment_changes"])
+    return cells.movements()
 
 
 def valuation_snapshots(

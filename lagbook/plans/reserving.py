@@ -85,7 +85,9 @@ def unpaid_claim_liability(
     return reserving.unpaid_liability(steps, monthly_members(book["enrollment_reports"]))
 
 
-def claim_run_off(spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+def claim_run_off(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
     """First payments to expect in each coming month on claims already incurred, to staff by."""
     return reserving.run_off(_count_ladder(spark, data_dir, as_of))
 

@@ -32,7 +32,7 @@ def frequency_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triangle_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangle's size and the claims outside its periods, to judge the horizon by."""
+    """The triangle's size and the claims outside its periods, to choose the horizon by."""
     return triangle.triangle_extent(incremental_counts(spark, data_dir))
 
 

@@ -50,9 +50,12 @@ class _VersionedTable:
         """Whether any write has been completed."""
         return self.latest_version() >= 0
 
-    def _newest_first(self, before: int | None = None) -> Iterator[_Version]:
+    def _listed(self) -> list[_Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        for version in sorted((_Version(int(m[1]), m[2], m[0]) for m in matches), reverse=True):
+        return sorted(_Version(int(match[1]), match[2], match[0]) for match in matches)
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Version]:
+        for version in reversed(self._listed()):
             wanted = before is None or version.number < before
             if wanted and self._folder.holds(f"{version.name}/{_MARKER}"):
                 yield version
@@ -104,6 +107,15 @@ class SnapshotTable(_VersionedTable):
         newest = next(self._newest_first(before), None)
         return self._load([newest] if newest else [])
 
+    def superseded(self) -> list[str]:
+        """The folders, complete or not, that only a read of an earlier version could need.
+
+        A retention job may remove them once no such reader is left.
+        """
+        copies = (version.number for version in self._newest_first() if version.kind == _ROWS)
+        current = next(copies, -1)
+        return [self._path(version) for version in self._listed() if version.number < current]
+
 
 class KeyedTable(SnapshotTable):
     """A table that is changed by key, at a cost that depends on the changes alone.

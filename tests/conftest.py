@@ -72,7 +72,7 @@ def make_book(spark, tmp_path_factory):
     """Build a book from the worked example, with the given tables in place of its own."""
 
     def make(**tables):
-        return Book(spark, write_book(tmp_path_factory.mktemp("book"), {**WORKED_EXAMPLE, **tables}))
+        return Book(spark, write_book(tmp_path_factory.mktemp("book"), WORKED_EXAMPLE | tables))
 
     return make
 

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lagbook import ReportOptions
+from lagbook import Book, ReportOptions
+from lagbook.operators.cell_refresh import CellRefresher
 from lagbook.operators.claim_table import load_claims
 from lagbook.operators.constraints import ConstraintError
 from lagbook.operators.enrollment_feed import FeedLoader
@@ -94,7 +95,7 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_book, tmp
     assert_matches_sql(job(spark, awkward_book, work_dir=str(tmp_path)), awkward_book, sql)
 
 
-def test_a_refresh_promotes_moves_and_removes_and_rewrites_no_other_claim(spark, make_book, tmp_path):
+def test_a_refresh_promotes_moves_and_removes_only_touched_claims(spark, make_book, tmp_path):
     changes = [(1, "D", 11), (2, "U", 71, 4, 4, "2020-02-20")]
     book = make_book(payment_changes=changes)
     cells = loads.triangle_cell_refresh(spark, book.folder, work_dir=str(tmp_path))
@@ -110,6 +111,20 @@ def test_a_refresh_promotes_moves_and_removes_and_rewrites_no_other_claim(spark,
     assert ledger.cells().count() == 4
 
 
+def test_changes_may_come_in_batches_out_of_order_and_across_a_stop(
+    spark, awkward_book, tmp_path, stop_before_commit
+):
+    book = Book(spark, awkward_book)
+    cells = CellRefresher(*book.claim_tables, str(tmp_path))
+    first, second, third = (book["payment_changes"].where(f"change_id % 3 = {n}") for n in range(3))
+    cells.refresh(first)
+    stop_before_commit(tmp_path / "entries")
+    with pytest.raises(InterruptedError):
+        cells.refresh(second)
+    cells.refresh(third)
+    assert_matches_sql(cells.movements(), awkward_book, loads_sql.TRIANGLE_CELL_REFRESH_SQL)
+
+
 def test_history_makes_only_missing_dates_and_a_rerun_only_its_own(spark, make_book, tmp_path):
     book = make_book(payment_requests=[(12, 1, 1, "2020-03-05", None, "2020-03-06")])
 
@@ -138,6 +153,7 @@ def test_rerunning_one_saved_query_replaces_only_its_report(spark, make_book, tm
     emptied = make_book(**tables, query_scopes=[(7, 4)]).folder
     with pytest.raises(LookupError):
         report.saved_query_triangles(spark, emptied, query_id=7, user_id=52, work_dir=str(tmp_path))
-    assert report.saved_query_triangles(spark, emptied, query_id=8, work_dir=str(tmp_path)).isEmpty()
+    rerun = report.saved_query_triangles(spark, emptied, query_id=8, work_dir=str(tmp_path))
+    assert rerun.isEmpty()
     stored = SavedReports(spark, str(tmp_path), ReportOptions()).table.read()
     assert tuples(stored.groupBy("query_id").count()) == [(7, 4)]

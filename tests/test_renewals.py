@@ -25,6 +25,6 @@ def test_long_chains_loops_with_tails_and_a_hub(make_book):
     priors |= dict.fromkeys(range(2000, 2400), chain[150])
     priors |= {policy: rng.randrange(3000, 3210) for policy in range(3000, 3200)}
     priors |= {policy: rng.randrange(4000, 4200) for policy in range(4000, 4200)}
-    book = make_book(policies=[(policy, None, None, None, prior) for policy, prior in priors.items()])
+    book = make_book(policies=[(policy, None, None, None, priors[policy]) for policy in priors])
     expected = [(policy, *walk(priors, policy)) for policy in priors]
     assert_same_rows(renewal_lineage(book["policies"]).collect(), expected)

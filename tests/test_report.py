@@ -76,7 +76,7 @@ def test_nothing_leaks_from_a_first_cohort_with_two_cells(make_book):
 
 def test_a_period_shows_only_after_its_month_has_ended(make_book):
     book = make_book()
-    shorter = {label: (lives, cells.rpartition(" ")[0]) for label, (lives, cells) in EXPECTED.items()}
+    shorter = {row: (lives, cells.rpartition(" ")[0]) for row, (lives, cells) in EXPECTED.items()}
     assert run(book, datetime(2020, 6, 1)) == shorter
     assert run(book, datetime(2020, 6, 1, 0, 0, 1)) == EXPECTED
 

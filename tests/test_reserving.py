@@ -1,9 +1,10 @@
 """Reserving methods on a triangle small enough to work by hand, and the bootstrap."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lagbook.models.bootstrap import bootstrap_ultimates
 from lagbook.operators import reserving
@@ -36,10 +37,9 @@ def test_factors_and_ultimates(steps):
 def test_standard_errors(steps):
     variance = 10 * (2 - 5 / 3) ** 2 + 20 * (1.5 - 5 / 3) ** 2
     march = 55 * (variance / (5 / 3) ** 2 * (1 / 30 + 1 / 30)) ** 0.5
-    assert_same_rows(
-        reserving.standard_errors(steps).collect(),
-        [(date(2020, 1, 1), 22.0, 0.0), (date(2020, 2, 1), 33.0, 0.0), (date(2020, 3, 1), 55.0, march)],
-    )
+    expected = [(1, 22.0, 0.0), (2, 33.0, 0.0), (3, 55.0, march)]
+    found = reserving.standard_errors(steps).withColumn("cohort", F.month("cohort"))
+    assert_same_rows(found.collect(), expected)
 
 
 def outstanding_by_resampling(book, latest_periods, replicates=300):

@@ -45,6 +45,7 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path, r
     assert held(table) == [(1, "a")]
     table.write(rows("(3, 'c')"))
     assert held(table) == [(3, "c")] and tuples(table.read(before=1)) == [(1, "a")]
+    assert tuples(spark.read.parquet(*table.superseded())) == [(1, "a")]
 
 
 @pytest.mark.parametrize("fold_after", [2, 16])
@@ -58,6 +59,9 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, rows, fold_afte
     table.upsert(rows("(9, 'replayed')"), version=3)
     assert held(table) == [(1, "a"), (1, "a"), (2, "w"), (3, "z"), (4, None)]
     assert tuples(table.lookup(rows("(3, ''), (5, ''), (7, '')"))) == [(3, "z")]
+    in_use = " ".join(table.read().inputFiles())
+    assert not any(folder in in_use for folder in table.superseded())
+    assert len(table.superseded()) == (2 if fold_after == 2 else 0)
 
 
 def test_a_replayed_append_adds_nothing(spark, tmp_path, rows):
@@ -103,8 +107,8 @@ def test_a_table_that_breaks_its_schema_is_reported_and_still_checked(spark, mak
         findings = {row[0]: row[1:] for row in constraint_check(spark, book.folder).collect()}
     assert findings["claims"] == (3, 1, 1, 0, 0)
     assert findings["payment_requests"] == (14, 0, 1, 1, 1)
-    for warning in ("claim_id is string, not bigint", "notes is missing", "surplus is not declared"):
-        assert f"claims: column {warning}" in caplog.text
+    for fault in ("claim_id is string, not bigint", "notes is missing", "surplus is not declared"):
+        assert f"claims: column {fault}" in caplog.text
 
 
 def test_working_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
