@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.measures import total
+from lagbook.sources.lookup import thin_to
 
 
 class ConstraintError(ValueError):
@@ -41,22 +42,22 @@ def _any_null(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in columns))
 
 
-def _key_findings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    variants = rows.groupBy(*rows.columns).count()
-    keys = variants.groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-    size = F.col("rows")
-    return keys.agg(
-        F.sum(size).alias("row_count"),
-        F.sum(F.when(_any_null(key), size)).alias("null_key_rows"),
-        F.count_if(~_any_null(key) & (size > 1)).alias("repeated_keys"),
-        F.sum(size - F.col("variants")).alias("surplus_copies"),
-    )
-
-
-def _orphans(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
-    links = rows.where(F.col(link).isNotNull()).groupBy(link).count()
-    broken = links.join(targets.toDF(link), link, "left_anti")
-    return broken.select(F.col("count").alias("orphan_rows"))
+def _findings(rows: DataFrame, expected: Expectation, targets: DataFrame) -> list[DataFrame]:
+    """Rows that add up to one table's ``_FINDINGS``; there is at least one."""
+    key, link, count = expected.key, expected.link, F.col("count")
+    keys = rows.groupBy(*key).count()
+    # Only a row whose key repeats can be a copy, so the others need not be shuffled whole.
+    variants = thin_to(rows, keys.where(count > 1), key).groupBy(*rows.columns).count()
+    unmatched = rows.groupBy(link).count().join(targets.toDF(link), link, "left_anti")
+    return [
+        keys.agg(
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(_any_null(key), count)).alias("null_key_rows"),
+            F.count_if(~_any_null(key) & (count > 1)).alias("repeated_keys"),
+        ),
+        variants.select((count - 1).alias("surplus_copies")),
+        unmatched.select(F.when(F.col(link).isNotNull(), count).alias("orphan_rows")),
+    ]
 
 
 def check_tables(
@@ -66,11 +67,10 @@ def check_tables(
     findings = []
     for name, expected in expectations.items():
         targets = tables[expected.target].select(*expectations[expected.target].key)
-        own = _key_findings(tables[name], expected.key)
-        orphans = _orphans(tables[name], expected.link, targets)
-        both = own.unionByName(orphans, allowMissingColumns=True)
-        findings.append(both.withColumn("table_name", F.lit(name)))
-    by_table = reduce(DataFrame.union, findings).groupBy("table_name")
+        for rows in _findings(tables[name], expected, targets):
+            findings.append(rows.withColumn("table_name", F.lit(name)))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    by_table = reduce(union, findings).groupBy("table_name")
     return by_table.agg(*(total(finding).alias(finding) for finding in _FINDINGS))
 
 

@@ -7,8 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State here never expires, so it is kept on disk, and each batch saves only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,7 @@ def start(
     on_batch: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to ``on_batch``, resuming from a checkpoint in ``folder``.
 
@@ -46,19 +53,19 @@ def start(
     ``on_batch`` should write it to a stored table with the id as the version.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(updates.sparkSession):
+    writer = updates.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    with _state_defaults(updates.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state that never expires off the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A stream copies them on starting."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,7 +1,7 @@
 """Watching the payment and change streams.
 
 Each job is one streaming aggregate. Rows are combined before they reach the state store, so a
-flood of copies or a hot key costs one row per task, and a batch emits only the keys it changed.
+flood of copies or a hot key costs one row per task.
 """
 
 from collections.abc import Callable
@@ -10,24 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.functions.measures import money_total
+from lagbook.functions.measures import MONEY_TOTAL, money_total, sums
 from lagbook.functions.months import local_time
 from lagbook.operators.payment_changes import latest_changes
 from lagbook.operators.payments import dated_payments
-from lagbook.sources.stored import AppendTable, KeyedTable
+from lagbook.sources.schemas import DATE, LONG, schema_of
+from lagbook.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from lagbook.streaming.live import LiveTable, start
 
 _PAYMENT = ("request_id", "submission_id", "policy_id", "check_date", "amount")
+_VOLUME = schema_of(window_start=DATE, check_count=LONG, paid_amount=MONEY_TOTAL, late_count=LONG)
 
 
 def _stored(
     updates: DataFrame,
-    table: AppendTable | KeyedTable,
+    table: AppendTable | SnapshotTable,
     write: Callable[..., None],
     folder: str,
     every: str | None,
+    mode: str = "update",
 ) -> LiveTable:
-    """Start ``write``, a method of ``table``, on each batch of a streaming aggregate."""
+    """Have ``write`` put each batch of a streaming aggregate into ``table``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if table.latest_version() < batch_id:
@@ -36,7 +39,7 @@ def _stored(
             # A replayed batch is stored already, but Spark saves its state only by running it.
             batch.write.format("noop").mode("append").save()
 
-    return LiveTable(start(updates, on_batch, folder, every), table.read)
+    return LiveTable(start(updates, on_batch, folder, every, mode), table.read)
 
 
 def _upserted(updates: DataFrame, key: str, folder: str, every: str | None) -> LiveTable:
@@ -60,23 +63,36 @@ def live_distinct_payments(payments: DataFrame, folder: str, every: str | None =
 
 
 def live_check_volume(
-    payments: DataFrame, folder: str, late_after_hours: int = 168, every: str | None = None
+    payments: DataFrame,
+    folder: str,
+    weeks: int = 4,
+    late_after_hours: int = 168,
+    every: str | None = None,
 ) -> LiveTable:
-    """Checks, amounts and late recordings in four-week windows that start every Monday."""
-    # Windows are laid out from 1 January 1970, and the first Monday came four days later.
-    window = F.window("check_date", "28 days", "7 days", "4 days")
+    """Checks, amounts and late recordings in windows of ``weeks`` that start every Monday.
+
+    The state holds single weeks, and the overlapping windows are added up from those after each
+    batch. A sliding window over the payments would process every row once per window.
+    """
+    monday = F.next_day(F.date_sub("check_date", 7), "Monday")
     allowance = F.make_dt_interval(hours=F.lit(late_after_hours))
-    volume = (
+    weekly = (
         payments.where(F.col("check_date").isNotNull())
-        .groupBy(window)
+        .groupBy(monday.alias("week"))
         .agg(
             F.count("*").alias("check_count"),
             money_total("amount").alias("paid_amount"),
             F.count_if(F.col("recorded_at") > F.col("check_date") + allowance).alias("late_count"),
         )
     )
-    start_day = F.col("window.start").cast("date").alias("window_start")
-    return _upserted(volume.select(start_day, *volume.columns[1:]), "window_start", folder, every)
+    table = SnapshotTable(payments.sparkSession, f"{folder}/table", _VOLUME)
+
+    def publish(all_weeks: DataFrame, version: int) -> None:
+        starts = F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
+        windows = all_weeks.withColumn("window_start", F.explode(starts)).groupBy("window_start")
+        table.write(windows.agg(*sums(*_VOLUME.names[1:])), version)
+
+    return _stored(weekly, table, publish, folder, every, "complete")
 
 
 def live_overdue_submissions(
