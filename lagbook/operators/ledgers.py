@@ -23,7 +23,7 @@ from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
 
 
 class Ledger(ABC):
-    """Stored entries and their totals. Subclasses say how entries merge and what they add."""
+    """Stored entries and their totals. Subclasses say what an entry adds to the totals."""
 
     def __init__(
         self, spark: SparkSession, folder: str, key: str, entry: StructType, total: StructType
@@ -36,18 +36,10 @@ class Ledger(ABC):
         self.entries.upsert(entries, removed=self.entries.lookup(keys), version=version)
         self._settle()
 
-    @abstractmethod
-    def _merge(self, entries: DataFrame) -> DataFrame:
-        """Combine entries that have the same key."""
-
     @abstractmethod
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         """The totals after adding ``sign`` times each entry."""
 
-    def _absorb(self, arrivals: DataFrame, version: int | None) -> None:
-        self.entries.merge(arrivals, self._merge, version)
-        self._settle()
-
     def _settle(self) -> None:
         sign = F.when(F.col(REMOVED), -1).otherwise(1)
         for version in range(self.totals.latest_version() + 1, self.entries.latest_version() + 1):
@@ -84,10 +76,9 @@ class ClaimLedger(Ledger):
         """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
         if self.entries.exists():
             submissions, claims = linked_to(payments, submissions, claims)
-        self._absorb(first_paid_claims(payments, submissions, claims), version)
-
-    def _merge(self, entries: DataFrame) -> DataFrame:
-        return earliest_checks(entries, ["cohort"])
+        arrivals = first_paid_claims(payments, submissions, claims)
+        self.entries.merge(arrivals, earliest_checks, version)
+        self._settle()
 
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         moves = entries.select("cohort", month_start("check_date"), sign * F.col("weight"))
@@ -118,7 +109,6 @@ class ExposureLedger(Ledger):
             reported=LONG,
             latest_month=DATE,
             latest_members=LONG,
-            total_enrollment=LONG,
         )
         total = schema_of(
             effective_month=DATE, reports=LONG, complete_reports=LONG, total_enrollment=LONG
@@ -138,14 +128,12 @@ class ExposureLedger(Ledger):
         if self.entries.exists():
             policies = thin_to(policies, reports, ["policy_id"])
         summaries = exposure.summarize_reports(exposure.dated_reports(reports))
-        known = summaries.join(exposure.contract_terms(policies), "policy_id")
-        self._absorb(exposure.project_summaries(known, self.unknown_term_extra), version)
-
-    def _merge(self, entries: DataFrame) -> DataFrame:
-        merged = exposure.merge_summaries(entries, ["effective_month", "end_date"])
-        return exposure.project_summaries(merged, self.unknown_term_extra)
+        arrivals = summaries.join(exposure.contract_terms(policies), "policy_id")
+        self.entries.merge(arrivals, exposure.merge_summaries, version)
+        self._settle()
 
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         measures = totals.columns[1:]
-        moves = entries.select("effective_month", *(sign * F.col(name) for name in measures))
+        projected = exposure.project_summaries(entries, self.unknown_term_extra)
+        moves = projected.select("effective_month", *(sign * F.col(name) for name in measures))
         return totals.union(moves).groupBy("effective_month").agg(*sums(*measures))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.defaults import HORIZON
@@ -34,18 +34,20 @@ def policy_triangles(claims: DataFrame, as_of: date | None, horizon: int = HORIZ
     """
     period = F.col("period")
     counted = claims.where(F.col("policy_id").isNotNull() & (period <= horizon))
-    columns = dict(enumerate(period_columns(horizon), start=1))
+    columns = list(enumerate(period_columns(horizon), start=1))
     rows = counted.groupBy("policy_id", "cohort").agg(
         F.min(F.when(period >= 1, period)).alias("first_period"),
-        *(F.sum(F.when(period <= k, F.col("weight"))).alias(name) for k, name in columns.items()),
+        *(F.expr(f"sum(if(period <= {k}, weight, 0)) AS {name}") for k, name in columns),
+    )
+    shown = (
+        f"CASE WHEN {k} > ended THEN NULL WHEN {k} < first_period THEN 0 ELSE {name} END AS {name}"
+        for k, name in columns
+    )
+    return (
+        rows.where(F.col("first_period").isNotNull())
+        .withColumn("ended", periods_ended("cohort", as_of))
+        .selectExpr("policy_id", "cohort", *shown)
     )
-    first, ended = F.col("first_period"), F.col("periods_ended")
-
-    def shown(k: int, name: str) -> Column:
-        return F.when(ended >= k, F.when(first <= k, F.col(name)).otherwise(0)).alias(name)
-
-    rows = rows.where(first.isNotNull()).withColumn("periods_ended", periods_ended("cohort", as_of))
-    return rows.select("policy_id", "cohort", *(shown(k, name) for k, name in columns.items()))
 
 
 def segment_triangles(

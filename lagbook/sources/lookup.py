@@ -30,8 +30,9 @@ def thin_to(
         for ours, theirs in zip(keys, batch_keys or keys)
     ]
     word, bit = slot(keys)
-    bitmap = batch.select(*alike).groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_marked = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    words = batch.select(*alike).groupBy(word.alias("bitmap_word"))
+    bitmap = words.agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_marked = (F.col("bitmap_word") == word) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
     return table.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 

@@ -1,8 +1,8 @@
 """Parquet tables that jobs keep between runs.
 
 Every write goes to a new numbered folder, which counts only once a marker file is put in it.
-A stop therefore leaves the table as it was, a reader never sees half a write, and writing a
-version number again, as a replayed micro-batch does, changes nothing. Nothing is overwritten or
+A stop therefore leaves the table as it was, a reader never sees half a write, and writing the
+latest version again, as a replayed micro-batch does, changes nothing. Nothing is overwritten or
 deleted. A table has one writer at a time.
 """
 
@@ -50,6 +50,19 @@ class _VersionedTable:
         """Whether any write has been completed."""
         return self.latest_version() >= 0
 
+    def is_replay(self, version: int | None) -> bool:
+        """Whether ``version`` is the one written last.
+
+        An older one is an error. It means that a stream has lost its checkpoint, and passing
+        over its batches would silently lose rows.
+        """
+        if version is None:
+            return False
+        latest = self.latest_version()
+        if version < latest:
+            raise ValueError(f"{self._folder.path} is at version {latest}, past {version}")
+        return version == latest
+
     def _listed(self) -> list[_Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
         return sorted(_Version(int(match[1]), match[2], match[0]) for match in matches)
@@ -60,13 +73,9 @@ class _VersionedTable:
             if wanted and self._folder.holds(f"{version.name}/{_MARKER}"):
                 yield version
 
-    def _new_version(self, number: int | None, kind: str = _ROWS) -> _Version | None:
-        """Where to write version ``number`` (by default the next), or None if it is written."""
-        newest = next(self._newest_first(), _Version(-1, _ROWS, ""))
+    def _new_version(self, number: int | None = None, kind: str = _ROWS) -> _Version:
         if number is None:
-            number = newest.number + 1
-        if (number, kind) <= (newest.number, newest.kind):
-            return None
+            number = self.latest_version() + 1
         return _Version(number, kind, f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
 
     def _path(self, version: _Version) -> str:
@@ -75,6 +84,10 @@ class _VersionedTable:
     def _commit(self, version: _Version) -> None:
         self._folder.write_text(f"{version.name}/{_MARKER}")
 
+    def _store(self, rows: DataFrame, version: _Version) -> None:
+        rows.write.parquet(self._path(version))
+        self._commit(version)
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
@@ -96,11 +109,13 @@ class SnapshotTable(_VersionedTable):
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the table. ``check`` sees the written rows first and refuses them by raising."""
-        if target := self._new_version(version):
-            self._fitted(rows).write.parquet(self._path(target))
-            if check:
-                check(self._load([target]))
-            self._commit(target)
+        if self.is_replay(version):
+            return
+        target = self._new_version(version)
+        self._fitted(rows).write.parquet(self._path(target))
+        if check:
+            check(self._load([target]))
+        self._commit(target)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before version ``before``; empty if it was never written."""
@@ -118,7 +133,7 @@ class SnapshotTable(_VersionedTable):
 
 
 class KeyedTable(SnapshotTable):
-    """A table that is changed by key, at a cost that depends on the changes alone.
+    """A table that is changed by key without being rewritten each time.
 
     Changes are stored beside the last full copy and applied on reading. After ``fold_after``
     of them a new full copy is written, which keeps reads cheap.
@@ -143,16 +158,15 @@ class KeyedTable(SnapshotTable):
 
         Both have the table's columns and at most one row per key.
         """
-        target = self._new_version(version, _CHANGES)
-        if not target:
+        if self.is_replay(version):
             return
         changes = self._fitted(rows).withColumn(REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.union(self._fitted(removed).withColumn(REMOVED, F.lit(True)))
-        changes.write.parquet(self._path(target))
-        self._commit(target)
+        target = self._new_version(version, _CHANGES)
+        self._store(changes, target)
         if len(self._layers()[1]) >= self.fold_after:
-            self.write(self.read(), target.number)
+            self._store(self.read(), self._new_version(target.number))
 
     def merge(
         self,
@@ -162,14 +176,18 @@ class KeyedTable(SnapshotTable):
     ) -> None:
         """Upsert ``arrivals``, one row per key, combined with the stored rows of their keys.
 
-        ``combine`` takes both kinds of row and returns one for each key.
+        ``combine`` takes both kinds of row and returns one for each key. Columns that it leaves
+        out get the arrival's values.
         """
         arrivals = self._fitted(arrivals)
         if not self.exists():
             self.upsert(arrivals, version=version)
-        elif version is None or version > self.latest_version():
+        elif not self.is_replay(version):
             with cached(arrivals), cached(self.lookup(arrivals)) as stored:
-                self.upsert(combine(stored.unionByName(arrivals)), stored, version)
+                merged = combine(stored.unionByName(arrivals))
+                if rest := [name for name in arrivals.columns if name not in merged.columns]:
+                    merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
+                self.upsert(merged, stored, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote and removed, told apart by the ``REMOVED`` column."""
@@ -185,7 +203,11 @@ class KeyedTable(SnapshotTable):
 
     def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         copy, upserts = self._layers(before)
-        base = narrow(self._load(copy))
+        if upserts and not copy:
+            # The first upsert is often a backfill, and as large as a full copy.
+            base = narrow(self._load_changes(upserts.pop()).where(~F.col(REMOVED)).drop(REMOVED))
+        else:
+            base = narrow(self._load(copy))
         if not upserts:
             return base
         layers = (self._load_changes(v).withColumn("version", F.lit(v.number)) for v in upserts)
@@ -200,7 +222,7 @@ class KeyedTable(SnapshotTable):
         return changes.where(~F.col(REMOVED)).select(*self.schema.names).unionByName(untouched)
 
     def _layers(self, before: int | None = None) -> tuple[list[_Version], list[_Version]]:
-        """The last full copy, if any, and the upserts since."""
+        """The last full copy, if any, and the upserts since, newest first."""
         upserts = []
         for version in self._newest_first(before):
             if version.kind == _ROWS:
@@ -217,9 +239,8 @@ class AppendTable(_VersionedTable):
     """A table that only grows, by one whole batch at a time."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        if target := self._new_version(version):
-            self._fitted(rows).write.parquet(self._path(target))
-            self._commit(target)
+        if not self.is_replay(version):
+            self._store(self._fitted(rows), self._new_version(version))
 
     def read(self, after: int = -1) -> DataFrame:
         """All rows, or only those of the batches after version ``after``."""
@@ -239,7 +260,7 @@ class PartitionedTable(_VersionedTable):
 
     def replace(self, parts: Sequence, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``parts``, which are values of the column."""
-        target = self._new_version(None)
+        target = self._new_version()
         self._fitted(rows).write.partitionBy(self.column).parquet(self._path(target))
         self._folder.write_text(f"{target.name}/{_PARTS}", json.dumps([str(p) for p in parts]))
         self._commit(target)

@@ -33,11 +33,11 @@ def _stored(
     """Have ``write`` put each batch of a streaming aggregate into ``table``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.latest_version() < batch_id:
-            write(batch, version=batch_id)
-        else:
-            # A replayed batch is stored already, but Spark saves its state only by running it.
+        if table.is_replay(batch_id):
+            # The batch is stored already, but Spark saves its state only by running it.
             batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, version=batch_id)
 
     return LiveTable(start(updates, on_batch, folder, every, mode), table.read)
 

@@ -44,8 +44,7 @@ def live_first_payments(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         known = thin_to(submissions, batch, table.keys) if table.exists() else submissions
-        arrivals = first_payments(batch, known)
-        table.merge(arrivals, lambda rows: earliest_checks(rows, ["participant_id"]), batch_id)
+        table.merge(first_payments(batch, known), earliest_checks, batch_id)
 
     return LiveTable(start(_checks(payments), on_batch, folder, every), table.read)
 

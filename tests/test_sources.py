@@ -64,10 +64,12 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, rows, fold_afte
     assert len(table.superseded()) == (2 if fold_after == 2 else 0)
 
 
-def test_a_replayed_append_adds_nothing(spark, tmp_path, rows):
+def test_a_replayed_append_adds_nothing_and_an_older_one_is_refused(spark, tmp_path, rows):
     table = AppendTable(spark, tmp_path, SCHEMA)
     for version in (0, 1, 1):
         table.append(rows(f"({version}, 'a')"), version)
+    with pytest.raises(ValueError, match="at version 1, past 0"):
+        table.append(rows("(9, 'b')"), 0)
     assert held(table) == [(0, "a"), (1, "a")]
     assert tuples(table.read(after=0)) == [(1, "a")]
 

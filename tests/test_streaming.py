@@ -1,6 +1,6 @@
 """Streams reach the batch result through any batching, stop and replay."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.plans import JOBS, streams
 from lagbook.streaming.payments import live_overdue_submissions
+from lagbook.streaming.report import live_cells
 from tests.books import awkward_tables
 from tests.support import add_file, assert_matches_sql, stated_sql, tuples, write_book
 
@@ -66,6 +67,15 @@ def test_only_zero_lives_in_the_final_state_fail_the_live_report(spark, make_boo
     assert tuples(report.select("lives", "p2")) == [(None, 1), (100, 10), (None, 2), (None, 1)]
 
 
+def test_a_claim_redated_between_runs_moves_with_its_next_payment(spark, make_book, tmp_path):
+    book = make_book(claims=[(1, "2020-01-10")], payment_requests=[(11, 1, 1, "2020-03-05")])
+    streams.stream_triangle_cells(spark, book.folder, work_dir=str(tmp_path))
+    add_file(book.folder, "payment_requests", [(12, 1, 1, "2020-04-05")])
+    redated = make_book(claims=[(1, "2020-02-10")])["claims"]
+    live = live_cells(book.stream("payment_requests"), book["submissions"], redated, str(tmp_path))
+    assert tuples(live.finish()) == [(date(2020, 2, 1), date(2020, 3, 1), 1)]
+
+
 def test_a_running_stream_withdraws_an_entry_when_a_timely_check_arrives(make_book, tmp_path):
     book = make_book(
         submissions=[(1, 7, "mail", "2020-01-01 10:00"), (2, 8, "mail", "2020-01-01 10:00")],
