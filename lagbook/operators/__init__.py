@@ -1 +1 @@
-"""The steps that jobs are made of. They take DataFrames and know nothing of input paths."""
+"""The steps that jobs are made of. They take DataFrames, return DataFrames and keep no state."""

@@ -6,7 +6,7 @@ from lagbook.operators import estimates
 from lagbook.operators.waiting import lags_by_claim_type, payment_lags
 from lagbook.sources.book import Book
 from lagbook.sources.stored import SnapshotTable
-from lagbook.sources.workspace import new_folder
+from lagbook.sources.workspace import job_folder
 
 
 def approx_rolling_claimants(
@@ -14,7 +14,7 @@ def approx_rolling_claimants(
 ) -> DataFrame:
     """Distinct people paid per month and per rolling year, from stored monthly sketches."""
     book = Book(spark, data_dir)
-    folder = work_dir or new_folder(spark, "claimant-sketches")
+    folder = job_folder(spark, work_dir, "claimant-sketches")
     sketches = SnapshotTable(spark, folder, estimates.SKETCH_SCHEMA)
     sketches.write(estimates.claimant_sketches(book["payment_requests"], book["submissions"]))
     return estimates.rolling_claimants(sketches.read())

@@ -12,7 +12,7 @@ from lagbook.operators import experience, renewals
 from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.stored import SnapshotTable
-from lagbook.sources.workspace import new_folder
+from lagbook.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def balanced_frequency_factors(
         fit.largest_gap,
     )
     factors = fit.factors().withColumn("is_balanced", F.lit(fit.is_balanced))
-    folder = work_dir or new_folder(spark, "rating")
+    folder = job_folder(spark, work_dir, "rating")
     SnapshotTable(spark, f"{folder}/factors", factors.schema).write(factors)
     return fit.cells.select(
         "segment", "calendar_month", "member_months", "claim_count", "fitted_count"

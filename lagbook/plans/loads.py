@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.functions.months import month_starts
-from lagbook.operators import history
-from lagbook.operators.cell_refresh import CellRefresher
-from lagbook.operators.claim_table import load_claims, number_claims
-from lagbook.operators.enrollment_feed import FeedLoader, latest_reports, stored_reports
-from lagbook.operators.payment_changes import merge_changes, stored_payments
 from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.schemas import TIERS
-from lagbook.sources.workspace import new_folder
+from lagbook.sources.workspace import job_folder
+from lagbook.stores import history
+from lagbook.stores.cell_refresh import CellRefresher
+from lagbook.stores.claim_table import load_claims, number_claims
+from lagbook.stores.enrollment_feed import FeedLoader, latest_reports, stored_reports
+from lagbook.stores.payment_changes import merge_changes, stored_payments
 
 
 def claim_count_load(
@@ -27,7 +27,7 @@ def claim_count_load(
 ) -> DataFrame:
     """Load the keyed table of first-paid claims, with ranks, running numbers and cell totals."""
     numbered = number_claims(first_paid_claims(*Book(spark, data_dir).claim_tables))
-    return load_claims(numbered, work_dir or new_folder(spark, "claim-table"))
+    return load_claims(numbered, job_folder(spark, work_dir, "claim-table"))
 
 
 def enrollment_feed_load(
@@ -35,7 +35,7 @@ def enrollment_feed_load(
 ) -> DataFrame:
     """Load the good enrollment lines, quarantine the rest, and return each line's outcome."""
     book = Book(spark, data_dir)
-    loader = FeedLoader(spark, work_dir or new_folder(spark, "enrollment-feed"))
+    loader = FeedLoader(spark, job_folder(spark, work_dir, "enrollment-feed"))
     loader.load(book["enrollment_feed"], book["policies"])
     return loader.lines.read().select(
         "line_id", "policy_id", "status", "report_year", "report_month", *TIERS
@@ -47,7 +47,7 @@ def enrollment_feed_upsert(
 ) -> DataFrame:
     """Merge the feed into a stored copy of the reports, the latest upload for a month winning."""
     book = Book(spark, data_dir)
-    table = stored_reports(spark, work_dir or new_folder(spark, "enrollment-reports"))
+    table = stored_reports(spark, job_folder(spark, work_dir, "enrollment-reports"))
     if not table.exists():
         table.write(book["enrollment_reports"])
     table.upsert(latest_reports(book["enrollment_feed"], book["policies"]))
@@ -59,7 +59,7 @@ def payment_changes_merge(
 ) -> DataFrame:
     """Apply inserted, corrected and deleted requests to a stored copy of the payment table."""
     book = Book(spark, data_dir)
-    table = stored_payments(spark, work_dir or new_folder(spark, "payment-requests"))
+    table = stored_payments(spark, job_folder(spark, work_dir, "payment-requests"))
     if not table.exists():
         table.write(book["payment_requests"])
     merge_changes(table, book["payment_changes"])
@@ -71,7 +71,7 @@ def triangle_cell_refresh(
 ) -> DataFrame:
     """Update stored cells from the payment changes, and show each cell before and after them."""
     book = Book(spark, data_dir)
-    cells = CellRefresher(*book.claim_tables, work_dir or new_folder(spark, "refreshed-cells"))
+    cells = CellRefresher(*book.claim_tables, job_folder(spark, work_dir, "refreshed-cells"))
     cells.refresh(book["payment_changes"])
     return cells.movements()
 
@@ -89,7 +89,7 @@ def valuation_snapshots(
 
     Only the dates that the history lacks are made, and ``rerun`` is made again.
     """
-    table = history.stored_history(spark, work_dir or new_folder(spark, "triangle-history"))
+    table = history.stored_history(spark, job_folder(spark, work_dir, "triangle-history"))
     due = {*table.missing(month_starts(first_valuation, as_of, step=3)), rerun} - {None}
     if due:
         tables = Book(spark, data_dir).claim_tables

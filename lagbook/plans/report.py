@@ -13,12 +13,12 @@ from lagbook.functions.labels import labelled_month
 from lagbook.operators import report
 from lagbook.operators.enrollment import earned_exposure
 from lagbook.operators.payments import first_paid_claims
-from lagbook.operators.saved_reports import SavedReports
-from lagbook.operators.staged_report import StagedReport
 from lagbook.operators.triangle import incremental_counts, to_long
 from lagbook.sources.book import Book
 from lagbook.sources.spreadsheet import export_report, import_report
-from lagbook.sources.workspace import new_folder
+from lagbook.sources.workspace import job_folder
+from lagbook.stores.saved_reports import SavedReports
+from lagbook.stores.staged_report import StagedReport
 
 _IN_SEGMENT = "lower(trim(segment)) = lower(trim(:segment))"
 _SERVICES = MappingProxyType({"segment": "services"})
@@ -72,7 +72,7 @@ def saved_query_triangles(
 ) -> DataFrame:
     """Publish the report of every saved query, or of one that ``user_id`` owns, and return it."""
     book = Book(spark, data_dir)
-    folder = work_dir or new_folder(spark, "saved-reports")
+    folder = job_folder(spark, work_dir, "saved-reports")
     published = SavedReports(spark, folder, report.ReportOptions(as_of))
     chosen = book["saved_queries"]
     if query_id is not None:
@@ -129,7 +129,7 @@ def staged_report_run(
 
     Given the ``work_dir`` of a run that stopped, it resumes after the last complete stage.
     """
-    folder = work_dir or new_folder(spark, "staged-report")
+    folder = job_folder(spark, work_dir, "staged-report")
     staged = StagedReport(spark, folder, report.ReportOptions(as_of))
     staged.run(*Book(spark, data_dir).report_tables)
     return staged.control_counts()
@@ -143,7 +143,7 @@ def report_export_unpivot(
     export_dir: str | None = None,
 ) -> DataFrame:
     """Export the report as a CSV file and load that file back as one row per filled cell."""
-    folder = export_dir or new_folder(spark, "report-export")
+    folder = job_folder(spark, export_dir, "report-export")
     export_report(frequency_triangle(spark, data_dir, as_of=as_of), folder)
     return to_long(import_report(spark, folder), "frequency").select(
         labelled_month("claim_incurred_date").alias("cohort"), "period", "lives", "frequency"

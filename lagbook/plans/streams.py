@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.operators.report import ReportOptions
 from lagbook.sources.book import Book
-from lagbook.sources.workspace import new_folder
+from lagbook.sources.workspace import job_folder
 from lagbook.streaming import payments, report
 
 
@@ -32,7 +32,7 @@ def stream_frequency_triangle(
         book.stream("payment_requests", files_per_batch),
         book["submissions"],
         book["claims"],
-        work_dir or new_folder(spark, "live-report"),
+        job_folder(spark, work_dir, "live-report"),
         ReportOptions(as_of),
     ).finish()
 
@@ -47,7 +47,7 @@ def stream_first_payments(
     """Keep each submission's first check current, also when an earlier one comes late."""
     book = Book(spark, data_dir)
     arriving = book.stream("payment_requests", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-first-payments")
+    folder = job_folder(spark, work_dir, "live-first-payments")
     return report.live_first_payments(arriving, book["submissions"], folder).finish()
 
 
@@ -61,7 +61,7 @@ def stream_triangle_cells(
     """Keep the cell counts current, moving a claim when an earlier check turns up."""
     book = Book(spark, data_dir)
     arriving = book.stream("payment_requests", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-cells")
+    folder = job_folder(spark, work_dir, "live-cells")
     return report.live_cells(arriving, book["submissions"], book["claims"], folder).finish()
 
 
@@ -75,7 +75,7 @@ def stream_cohort_exposure(
     """Keep projected lives current, each newer month replacing its policy's projection."""
     book = Book(spark, data_dir)
     arriving = book.stream("enrollment_reports", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-exposure")
+    folder = job_folder(spark, work_dir, "live-exposure")
     return report.live_exposure(arriving, book["policies"], folder).finish()
 
 
@@ -88,7 +88,7 @@ def stream_payment_dedup(
 ) -> DataFrame:
     """Land each distinct payment once, though rows are copied or resent months later."""
     arriving = Book(spark, data_dir).stream("payment_requests", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-distinct-payments")
+    folder = job_folder(spark, work_dir, "live-distinct-payments")
     return payments.live_distinct_payments(arriving, folder).finish()
 
 
@@ -101,7 +101,7 @@ def stream_check_volume(
 ) -> DataFrame:
     """Check volume and late recording in sliding four-week windows, an early sign of a shift."""
     arriving = Book(spark, data_dir).stream("payment_requests", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-check-volume")
+    folder = job_folder(spark, work_dir, "live-check-volume")
     return payments.live_check_volume(arriving, folder).finish()
 
 
@@ -118,7 +118,7 @@ def stream_overdue_submissions(
     return payments.live_overdue_submissions(
         book.stream("submissions", files_per_batch),
         book.stream("payment_requests", files_per_batch),
-        work_dir or new_folder(spark, "live-overdue"),
+        job_folder(spark, work_dir, "live-overdue"),
         as_of,
     ).finish()
 
@@ -132,5 +132,5 @@ def stream_payment_changes(
 ) -> DataFrame:
     """Follow the change feed and hold each changed request's latest state, deletions included."""
     arriving = Book(spark, data_dir).stream("payment_changes", files_per_batch)
-    folder = work_dir or new_folder(spark, "live-request-states")
+    folder = job_folder(spark, work_dir, "live-request-states")
     return payments.live_request_states(arriving, folder).finish()

@@ -1,5 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -31,6 +34,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lagbook/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job keeps its results: the ``chosen`` folder, or else a new one, which is logged."""
+    if chosen:
+        return chosen
+    folder = new_folder(spark, purpose)
+    log.info("results are kept in %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.operators import payment_changes
-from lagbook.operators.ledgers import ClaimLedger, linked_to
 from lagbook.operators.payments import first_paid_claims
 from lagbook.operators.triangle import with_periods
 from lagbook.sources.lookup import thin_to
 from lagbook.sources.stored import KeyedTable
 from lagbook.sources.workspace import materialize
+from lagbook.stores import payment_changes
+from lagbook.stores.ledgers import ClaimLedger, linked_to
 
 
 class CellRefresher:

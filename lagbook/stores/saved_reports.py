@@ -31,6 +31,7 @@ class SavedReports:
         claims: DataFrame,
     ) -> DataFrame:
         """Run all ``saved`` queries in one pass over the claims, and read their reports back."""
+        # Users save queries by hand, so their number does not grow with the book.
         query_ids = [row.query_id for row in saved.select("query_id").collect()]
         by = ["query_id", "user_id"]
         paid = first_paid_claims(payments, submissions, claims)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lagbook.functions.measures import MONEY_TOTAL, money_total, sums
 from lagbook.functions.months import local_time
-from lagbook.operators.payment_changes import latest_changes
 from lagbook.operators.payments import dated_payments
 from lagbook.sources.schemas import DATE, LONG, schema_of
 from lagbook.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from lagbook.stores.payment_changes import latest_changes
 from lagbook.streaming.live import LiveTable, start
 
 _PAYMENT = ("request_id", "submission_id", "policy_id", "check_date", "amount")

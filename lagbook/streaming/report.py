@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
-from lagbook.operators.ledgers import ClaimLedger, ExposureLedger
 from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks, first_payments
 from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.sources.lookup import thin_to
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
 from lagbook.sources.stored import KeyedTable, SnapshotTable
+from lagbook.stores.ledgers import ClaimLedger, ExposureLedger
 from lagbook.streaming.live import LiveTable, start
 
 _FIRST_PAYMENT = schema_of(

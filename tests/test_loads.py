@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagbook import Book, ReportOptions
-from lagbook.operators.cell_refresh import CellRefresher
-from lagbook.operators.claim_table import load_claims
 from lagbook.operators.constraints import ConstraintError
-from lagbook.operators.enrollment_feed import FeedLoader
-from lagbook.operators.ledgers import ClaimLedger
-from lagbook.operators.saved_reports import SavedReports
-from lagbook.operators.staged_report import StagedReport
 from lagbook.plans import loads, loads_sql, report, report_sql
+from lagbook.stores.cell_refresh import CellRefresher
+from lagbook.stores.claim_table import load_claims
+from lagbook.stores.enrollment_feed import FeedLoader
+from lagbook.stores.ledgers import ClaimLedger
+from lagbook.stores.saved_reports import SavedReports
+from lagbook.stores.staged_report import StagedReport
 from tests.books import FEED_LINES, WORKED_EXAMPLE
 from tests.support import add_file, assert_matches_sql, assert_same_rows, connect, tuples
 

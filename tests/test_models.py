@@ -1,6 +1,7 @@
 """Models score the right rows, beat a naive forecast on held-out data, and never see the future."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lagbook.models.balancing import balance_factors
 from lagbook.plans import JOBS, experience, forecasts, forecasts_sql
 from lagbook.plans.experience_sql import RATING_CELLS_SQL
+from lagbook.sources.schemas import TABLES
 from tests.books import awkward_tables
 from tests.support import assert_same_rows, frame, sql_frame, write_book
 
@@ -69,6 +71,42 @@ def test_a_stray_latest_report_does_not_set_the_forecast(spark, make_book):
     assert (row.flat, row.predicted) == (900, pytest.approx(100))
 
 
+@pytest.fixture(scope="module")
+def planted_book(tmp_path_factory):
+    """Policies of three kinds, each with its own claim rate, channel and wait for a check."""
+    rng = random.Random(5)
+    kinds = [(" Retail", 1, "portal", 0), ("mining", 2, "FAX ", 92), (None, 4, "", 215)]
+    tables = {name: [] for name in TABLES}
+    for policy in range(30):
+        segment, per_month, channel, wait = kinds[policy % 3]
+        year = 2022 + policy // 10
+        tables["policies"].append((policy, date(year, 1, 1), 12, segment))
+        for month in range(1, 13):
+            tables["enrollment_reports"].append((policy, year, month, 70, 10, 10, 10))
+            for _ in range(per_month):
+                number, day = len(tables["claims"]), datetime(year, month, 10)
+                check = day + timedelta(days=wait + rng.randint(0, 25))
+                tables["claims"].append((number, day.date()))
+                tables["submissions"].append((number, None, channel, day))
+                tables["payment_requests"] += [(number, number, policy, check), (0, number)]
+    return write_book(tmp_path_factory.mktemp("planted"), tables)
+
+
+def test_planted_rates_carry_over_to_new_policies(spark, planted_book):
+    units = frame(forecasts.claim_count_model(spark, planted_book))
+    assert len(units) == 120 and np.allclose(units.predicted, units.actual, rtol=0.1)
+
+
+def test_planted_slow_channels_are_told_from_the_quick_one(spark, planted_book):
+    rows = frame(forecasts.slow_payment_classifier(spark, planted_book))
+    assert rows.slow.nunique() == 2 and ((rows.probability > 0.5) == rows.slow).all()
+
+
+def test_planted_payment_speeds_become_the_three_clusters(spark, planted_book):
+    rows = frame(forecasts.development_pattern_clusters(spark, planted_book))
+    assert len(rows) == 30 and (rows.cluster_number == rows.policy_id % 3 + 1).all()
+
+
 def without_claims_of_2024(tables):
     return {"claims": [row for row in tables["claims"] if row[1] and row[1].year < 2024]}
 
