@@ -37,7 +37,7 @@ def cluster_patterns(patterns: DataFrame, clusters: int = 3) -> DataFrame:
 
     Patterns differ mostly in speed, so the clusters start as equal slices by speed. Unlike a
     random start, that cannot spend a cluster on a few outliers. Each pass is one aggregate that
-    returns only the centers.
+    returns only the centers. An empty cluster starts again from the worst-fitting pattern.
     """
     patterns = materialize(patterns, "patterns")
     speed = _added_up(F.col("pattern"))
@@ -51,9 +51,10 @@ def cluster_patterns(patterns: DataFrame, clusters: int = 3) -> DataFrame:
         return dict(sorted(assigned.groupBy("cluster").agg(means).collect()))
 
     centers = centers_of(cluster)
-    for _ in range(_MAX_PASSES if len(centers) > 1 else 0):
-        previous = list(centers.values())
-        cluster = _nearest(previous)
+    for _ in range(_MAX_PASSES if centers else 0):
+        previous = _replenished(list(centers.values()), patterns, clusters)
+        distances = _distances(previous)
+        cluster = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
         centers = centers_of(cluster)
         if all(math.dist(center, previous[name]) < _SETTLED for name, center in centers.items()):
             break
@@ -66,12 +67,20 @@ def _added_up(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    """The index of the center that is nearest to each pattern."""
+def _distances(centers: list[list[float]]) -> Column:
+    """The squared distance from a pattern to each of the centers."""
 
     def distance(center: Column) -> Column:
         return _added_up(F.zip_with("pattern", center, lambda a, b: (a - b) * (a - b)))
 
-    literal = F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
-    distances = F.transform(literal, distance)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.transform(F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"), distance)
+
+
+def _replenished(centers: list[list[float]], patterns: DataFrame, wanted: int) -> list[list[float]]:
+    while len(centers) < wanted:
+        misfit = F.array_min(_distances(centers))
+        worst = patterns.where(misfit > _SETTLED**2).agg(F.max_by("pattern", misfit)).first()[0]
+        if worst is None:
+            break
+        centers = [*centers, worst]
+    return centers

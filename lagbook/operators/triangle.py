@@ -86,10 +86,11 @@ def frequency_rates(
         frequency = F.when(F.col("is_listed"), frequency).otherwise(undivided)
     rates = cells.join(lives, "cohort", "left").withColumn("frequency", frequency)
     if not (strict_exposure or allow_zero_lives):
-        # Guarding the check month means that no later cut by period can skip the guard.
+        # The guard sits in the check month and in a filter, so that the optimizer can skip it
+        # neither by cutting periods first nor by pruning the column.
         failure = F.raise_error(F.concat(F.lit(f"{ZERO_LIVES}: "), F.col("cohort").cast("string")))
         guarded = F.when(F.col("lives") == 0, failure).otherwise(F.col("check_month"))
-        rates = rates.withColumn("check_month", guarded)
+        rates = rates.withColumn("check_month", guarded).dropna(subset="check_month")
     return rates.drop("is_listed")
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagbook.models.balancing import balance_factors
+from lagbook.models.patterns import cluster_patterns
 from lagbook.plans import JOBS, experience, forecasts, forecasts_sql
 from lagbook.plans.experience_sql import RATING_CELLS_SQL
 from lagbook.sources.schemas import TABLES
@@ -177,6 +178,14 @@ def test_clusters_are_tight_and_ordered_by_speed(spark, sample_book):
     assert distances[np.arange(len(own)), own].sum() < 0.3 * len(own) * patterns.var(axis=0).sum()
 
 
+def test_no_cluster_stays_empty_when_most_patterns_are_the_same(spark):
+    patterns = spark.range(100).selectExpr(
+        "id", "array_repeat(CASE WHEN id < 5 THEN 0.1D WHEN id < 10 THEN 0.6D ELSE 1D END, 12)"
+    )
+    sizes = cluster_patterns(patterns.toDF("id", "pattern")).groupBy("cluster_number").count()
+    assert dict(sizes.collect()) == {1: 90, 2: 5, 3: 5}
+
+
 def test_a_lone_pattern_is_cluster_one(spark, awkward_book):
     assert list(clustered(spark, awkward_book)[1]) == [0]
 

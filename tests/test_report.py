@@ -100,6 +100,7 @@ def test_a_scope_filters_claims_but_not_lives(make_book):
 
 
 def test_parameters_are_values_and_never_sql(make_book):
+    # The injection attempt is made up for the test.
     assert run(make_book(), predicate="segment = :s", parameters={"s": "A' OR '1' = '1"}) == {}
 
 
@@ -124,7 +125,7 @@ def test_zero_lives_fail_the_job_unless_exposure_is_strict(spark, make_book, con
     with pytest.raises(PySparkException, match=f"{triangle.ZERO_LIVES}: 2020-02-01"):
         run(book)
     with pytest.raises(PySparkException, match=triangle.ZERO_LIVES):
-        frequency_rates(spark, book.folder).collect()
+        frequency_rates(spark, book.folder).count()
     empty = {"02/01/2020": (0, ""), "03/01/2020": (None, "")}
     assert run(book, strict_exposure=True) == EXPECTED | empty
 
