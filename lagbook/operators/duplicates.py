@@ -1,54 +1,81 @@
-"""Finding bills that were paid twice, without ever pairing up checks."""
+"""Finding bills that were paid twice, without ever pairing up checks.
+
+A *bill* is a submission and an amount. Each of a bill's check days has a queue of the requests
+that have a check near it, in the order of their ids. A check's matches are the requests ahead of
+it in its own day's queue. A check joins only the queues of nearby days, so the work is linear in
+the number of checks however often a bill was paid.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagbook.operators import skew
 from lagbook.operators.payments import dated_payments
-from lagbook.operators.skew import HOT_GROUP_ROWS, hot_keys, line_up, line_up_in_pieces
 from lagbook.sources.workspace import materialize
 
 _BILL = ["submission_id", "amount"]
 _CHECK = ["submission_id", "request_id", "check_date", "amount"]
+_QUEUE = [*_BILL, "day"]
+_ENTRY = [*_QUEUE, "request_id"]
 
 
 def duplicate_suspects(
-    payments: DataFrame, within_days: int = 30, hot_rows: int = HOT_GROUP_ROWS
+    payments: DataFrame, within_days: int = 30, hot_rows: int = skew.HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Checks for which a lower request paid the same amount on the same submission nearby.
+    """Checks whose bill a lower request also paid, ``within_days`` before or after.
 
-    Each request is entered once on every check day of its bill that lies ``within_days`` of one
-    of its own. A check's matches are then the requests ahead of it on its day. The work is linear
-    in the number of checks, since a check reaches at most ``2 * within_days + 1`` days.
+    Each comes with the lowest such request and the number of such requests. Bills with about
+    ``hot_rows`` rows or more are cut into ranges of requests for many tasks.
     """
     rows = dated_payments(payments).where(F.col("amount") > 0).select(*_CHECK).dropna()
-    hot = hot_keys(rows, "submission_id", hot_rows)
-    checks = materialize(_candidates(rows, hot), "duplicate-candidates")
-    checks = checks.withColumn("day", F.unix_date(F.col("check_date").cast("date")))
+    rows = rows.withColumn("day", F.unix_date(F.col("check_date").cast("date")))
+    bill = F.xxhash64(*_BILL)
+    hot = skew.hot_keys(rows.select(bill.alias("bill")), "bill", hot_rows)
+    checks = materialize(_contested_checks(rows.where(~bill.isin(hot))), "contested-checks")
+    matches = _matches(checks, _BILL, skew.fold_earlier_rows, within_days)
+    if hot:
+        large = rows.where(bill.isin(hot))
+        pieces = skew.cut_into_pieces(large.select(*_ENTRY).distinct(), _BILL, ["request_id"])
+        checks = checks.union(large.distinct())
+        matches = matches.union(
+            _matches(pieces, [*_BILL, skew.PIECE], skew.fold_across_pieces, within_days)
+        )
+    return checks.join(matches, _ENTRY).select(*_CHECK, "matched_request_id", "match_count")
 
-    bill_day = [*_BILL, "day"]
-    nearby = Window.partitionBy(*_BILL).orderBy("day").rangeBetween(-within_days, within_days)
-    days = checks.select(*bill_day).distinct()
-    reach = days.withColumn("near_days", F.collect_list("day").over(nearby))
-    entries = (
-        checks.join(reach, bill_day)
-        .select(*_BILL, F.explode("near_days").alias("day"), "request_id")
-        .distinct()
-    )
-    queues = (line_up_in_pieces if hot else line_up)(entries, bill_day, ["request_id"])
-    return checks.join(queues.where(F.col("position") > 1), [*bill_day, "request_id"]).select(
-        *_CHECK,
-        F.col("leader.request_id").alias("matched_request_id"),
-        (F.col("position") - 1).alias("match_count"),
-    )
 
+def _contested_checks(rows: DataFrame) -> DataFrame:
+    """Distinct checks, less the great majority whose bill has only one request."""
+    bill = Window.partitionBy(*_BILL)
+    is_contested = F.min("request_id").over(bill) < F.max("request_id").over(bill)
+    contested = rows.withColumn("is_contested", is_contested).where("is_contested")
+    return contested.select(*rows.columns).distinct()
 
-def _candidates(rows: DataFrame, hot: list[int]) -> DataFrame:
-    """Distinct checks, less the great majority whose bill has only one request.
 
-    Hot submissions skip the test, which would gather a bill's rows in one task.
+def _matches(
+    checks: DataFrame, together: list[str], fold: Callable[..., DataFrame], within_days: int
+) -> DataFrame:
+    """The matches of each request and day that has any.
+
+    Checks that are equal in ``together`` go to one task and enter their queues only there, so
+    the multiplied rows are never shuffled.
     """
-    is_hot = F.col("submission_id").isin(hot)
-    bill = Window.partitionBy(*_BILL)
-    is_contested = F.min("request_id").over(bill) < F.max("request_id").over(bill)
-    contested = rows.where(~is_hot).withColumn("is_contested", is_contested).where("is_contested")
-    return contested.select(*_CHECK).distinct().union(rows.where(is_hot).distinct())
+    nearby = Window.partitionBy(*_BILL).orderBy("day").rangeBetween(-within_days, within_days)
+    # Days are distinct here, so a list holds at most 2 * within_days + 1 of them.
+    near_days = F.collect_list("day").over(nearby)
+    reach = checks.select(*_QUEUE).distinct().withColumn("near_days", near_days)
+    each_day = F.explode("near_days").alias("day")
+    entries = (
+        checks.join(reach, _QUEUE)
+        .repartition(*together)
+        .select(*together, "request_id", F.col("day").alias("own"), each_day)
+        .groupBy(*together, "day", "request_id")
+        .agg(F.bool_or(F.col("day") == F.col("own")).alias("has_check"))
+    )
+    ahead = {
+        "matched_request_id": (skew.MIN, F.col("request_id")),
+        "match_count": (skew.SUM, F.lit(1)),
+    }
+    matched = fold(entries, _QUEUE, ["request_id"], ahead).where("has_check AND match_count > 0")
+    return matched.select(*_ENTRY, *ahead)

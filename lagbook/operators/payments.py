@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagbook.functions.measures import or_zero
 from lagbook.functions.months import development_period, month_start
-from lagbook.operators.skew import HOT_GROUP_ROWS, hot_keys, line_up, line_up_in_pieces
+from lagbook.operators import skew
 
 # The ids settle ties between checks cut at the same time. A null policy sorts first.
 CHECK_ORDER = ("check_date", "request_id", "policy_id")
@@ -74,7 +75,7 @@ def first_paid_claims(payments: DataFrame, submissions: DataFrame, claims: DataF
 
 
 def payment_sequence(
-    payments: DataFrame, submissions: DataFrame, hot_rows: int = HOT_GROUP_ROWS
+    payments: DataFrame, submissions: DataFrame, hot_rows: int = skew.HOT_GROUP_ROWS
 ) -> DataFrame:
     """Number each known submission's checks and give the days since the one before.
 
@@ -88,20 +89,22 @@ def payment_sequence(
         matched = rows.join(known, key, "left_semi")
         return matched.groupBy(*key, *CHECK_ORDER).agg(F.count("*").alias("weight"))
 
-    hot = hot_keys(dated, "submission_id", hot_rows)
+    earlier = {"checks_before": (skew.SUM, F.lit(1)), "previous": (skew.MAX, F.col("check_date"))}
+    hot = skew.hot_keys(dated, "submission_id", hot_rows)
     is_hot = F.col("submission_id").isin(hot)
     ordinary = checks_of(dated.where(~is_hot).repartition(*key), submissions)
-    checks = line_up(ordinary, key, CHECK_ORDER)
+    checks = skew.fold_earlier_rows(ordinary, key, CHECK_ORDER, earlier)
     if hot:
         # There is at most one hot id per shuffle partition, which bounds the broadcast.
         large = checks_of(dated.where(is_hot), F.broadcast(submissions.where(is_hot)))
-        checks = checks.unionByName(line_up_in_pieces(large, key, CHECK_ORDER))
+        pieces = skew.cut_into_pieces(large, key, CHECK_ORDER)
+        checks = checks.union(skew.fold_across_pieces(pieces, key, CHECK_ORDER, earlier))
     return checks.select(
         "submission_id",
-        F.col("position").cast("int").alias("check_number"),
+        (or_zero("checks_before") + 1).cast("int").alias("check_number"),
         "request_id",
         "policy_id",
         "check_date",
         "weight",
-        F.datediff("check_date", "previous.check_date").alias("days_since_previous"),
+        F.datediff("check_date", "previous").alias("days_since_previous"),
     )

@@ -4,18 +4,36 @@ Most operators meet a hot key by aggregating before they shuffle. These helpers
 whose result keeps every row of the group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.session import shuffle_partitions
 from lagbook.sources.workspace import materialize
 
 HOT_GROUP_ROWS = 20_000
+PIECE = "piece"
+
+# The sample is just thick enough to hold this many rows of the smallest hot group.
 _SIGHTINGS = 100
 
 
+class Fold(NamedTuple):
+    """An ``aggregate`` that can be applied to its own results, and a way to ``combine`` two."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
+MIN = Fold(F.min, F.least)
+MAX = Fold(F.max, F.greatest)
+
+Measures = Mapping[str, tuple[Fold, Column]]
+
+
 def join_splittable(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -40,49 +58,46 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_GROUP_ROWS) -> list:
     return [row[key] for row in largest.take(shuffle_partitions(rows.sparkSession))]
 
 
-def line_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sort each group by ``order``, nulls first, and tell each row where it stands.
+def fold_earlier_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
+) -> DataFrame:
+    """Give each row the ``measures`` of the rows before it in its group; null if there are none.
 
-    Adds ``position``, counted from 1, and the structs ``previous`` and ``leader``, which hold the
-    ``order`` columns of the row before and of the group's first row. No two rows of a group may
-    be equal in ``order``. Each group is sorted by one task.
+    Rows go by ``order``, nulls first, and no two in a group may tie. One task sorts each group.
     """
-    group = Window.partitionBy(*keys).orderBy(*order)
-    place = F.struct(*order)
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
-        {
-            "position": F.row_number().over(group).cast("long"),
-            "previous": F.lag(place).over(group),
-            "leader": F.first(place).over(group),
-        }
+        {name: fold.aggregate(value).over(earlier) for name, (fold, value) in measures.items()}
     )
 
 
-def line_up_in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """:func:`line_up` for groups of any size.
+def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``PIECE`` number that cuts each group into consecutive ranges of ``order``.
 
-    Range partitioning cuts each group into consecutive pieces of even size, however its values
-    are spread. The pieces are lined up separately, and one summary row per piece carries the
-    counts and the neighbouring rows across the cuts.
+    Range partitioning makes the pieces even, however the values are spread. It draws the cuts
+    anew on each evaluation, so they are stored.
     """
-    # The cuts are drawn anew on each evaluation, so they are stored before being used twice.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    pieces = materialize(ranged.withColumn("piece", F.spark_partition_id()), "pieces")
-    piece = [*keys, "piece"]
-    place = F.struct(*order)
+    return materialize(ranged.withColumn(PIECE, F.spark_partition_id()), "pieces")
+
+
+def fold_across_pieces(
+    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
+) -> DataFrame:
+    """:func:`fold_earlier_rows` for groups of any size, once they are :func:`cut_into_pieces`.
+
+    The pieces are folded separately, and one summary row per piece carries the measures across
+    the cuts.
+    """
+    piece = [*keys, PIECE]
     summaries = pieces.groupBy(*piece).agg(
-        F.count("*").alias("size"), F.min(place).alias("head"), F.max(place).alias("tail")
-    )
-    group = Window.partitionBy(*keys).orderBy("piece")
-    carried = summaries.select(
-        *piece,
-        (F.sum("size").over(group) - F.col("size")).alias("rows_before"),
-        F.lag("tail").over(group).alias("tail_before"),
-        F.first("head").over(group).alias("group_head"),
+        *(fold.aggregate(value).alias(name) for name, (fold, value) in measures.items())
     )
-    return line_up(pieces.join(carried, piece), piece, order).select(
-        *rows.columns,
-        (F.col("rows_before") + F.col("position")).alias("position"),
-        F.coalesce("previous", "tail_before").alias("previous"),
-        F.col("group_head").alias("leader"),
+    carry = {f"carried_{name}": (fold, F.col(name)) for name, (fold, _) in measures.items()}
+    carried = fold_earlier_rows(summaries, keys, [PIECE], carry).drop(*measures)
+    combined = (
+        fold.combine(F.col(f"carried_{name}"), F.col(name)).alias(name)
+        for name, (fold, _) in measures.items()
     )
+    within = fold_earlier_rows(pieces, piece, order, measures)
+    return within.join(carried, piece).select(*pieces.columns, *combined).drop(PIECE)

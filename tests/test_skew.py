@@ -32,9 +32,17 @@ def test_only_hot_keys_are_listed(lopsided):
     assert len(skew.hot_keys(lopsided, "key", min_rows=1)) == 8
 
 
-def test_lining_up_in_pieces_agrees_with_one_window(lopsided):
-    whole = skew.line_up(lopsided, ["key"], ["day", "id"])
-    in_pieces = skew.line_up_in_pieces(lopsided, ["key"], ["day", "id"])
+def test_folding_in_pieces_agrees_with_one_window(lopsided):
+    measures = {
+        "rows": (skew.SUM, F.lit(1)),
+        "rare": (skew.SUM, F.expr("if(id % 30000 = 3, id, NULL)")),
+        "least": (skew.MIN, F.hash("id")),
+        "greatest": (skew.MAX, F.col("day")),
+    }
+    whole = skew.fold_earlier_rows(lopsided, ["key"], ["day", "id"], measures)
+    pieces = skew.cut_into_pieces(lopsided, ["key"], ["day", "id"])
+    assert max(size for _, size in pieces.groupBy(skew.PIECE).count().collect()) < 20_000
+    in_pieces = skew.fold_across_pieces(pieces, ["key"], ["day", "id"], measures)
     assert in_pieces.count() == 90_000 and in_pieces.exceptAll(whole).isEmpty()
 
 
@@ -49,6 +57,13 @@ def test_hot_submissions_get_the_same_duplicate_matches(spark, awkward_book):
     assert_matches_sql(suspects, awkward_book, DUPLICATE_PAYMENT_SUSPECTS_SQL)
 
 
+@pytest.mark.parametrize("days", [0, 90])
+def test_duplicates_at_other_distances(spark, awkward_book, days):
+    suspects = duplicate_suspects(Book(spark, awkward_book)["payment_requests"], days)
+    sql = DUPLICATE_PAYMENT_SUSPECTS_SQL.replace("<= 30", f"<= {days}")
+    assert_matches_sql(suspects, awkward_book, sql)
+
+
 def test_a_bill_paid_a_hundred_thousand_times_is_not_paired_up(spark):
     payments = spark.range(100_000).selectExpr(
         "id AS request_id",
