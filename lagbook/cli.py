@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("book", help="the folder that holds the input tables")
+        command.add_argument("book", help="the folder of the input tables, or catalog:DATABASE")
         command.add_argument("--output", help="a new folder for the result; without it, a preview")
         command.add_argument("--format", default="parquet", choices=_FORMATS)
         for option in inspect.signature(job).parameters.values():

@@ -5,6 +5,8 @@ state of the contract. The policy's own record and that of the policy it renews
 rate as far as their size makes them credible.
 """
 
+from statistics import median
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from lagbook.sources.workspace import materialize
 
 # Claims count if they are first paid within this many development months.
 _MATURITY = 12
+# A month whose rate is this many times above or below the usual one is a shock.
+_SHOCK = 2.0
 _TRAITS = ("segment", "year", "season", "family_share", "filings", "cover")
 
 
@@ -93,12 +97,31 @@ def _manual_rate(past: DataFrame, year: int) -> Column:
         *glm.indicators("cover", ["outside", "partial"]),
         # Two or three rows in a month are resends that inflate exposure; more are divisions.
         *glm.indicators("filings", [2, 3]),
+        *_shock_months(tallies),
         F.col("year") - year,
         F.col("family_share") * 10,
     ]
     return glm.fit_rate(tallies, features, "actual", "member_months")
 
 
+def _shock_months(tallies: DataFrame) -> list[Column]:
+    """One feature for each extraordinary month, so that it bends neither the trend nor a season.
+
+    The month must also be five standard deviations out, or a small book would be all shocks.
+    """
+    months = tallies.groupBy("year", "season").agg(*sums("actual", "member_months")).collect()
+    usual = median([month.actual / month.member_months for month in months] or [0])
+    shocks = []
+    for year, season, actual, member_months in months:
+        expected = usual * member_months
+        is_far = not expected / _SHOCK <= actual <= expected * _SHOCK
+        if is_far and abs(actual - expected) > 5 * (expected + 1) ** 0.5:
+            # A large feature needs only a small coefficient, which the ridge barely holds back.
+            is_this_month = (F.col("year") == year) & (F.col("season") == season)
+            shocks.append(F.when(is_this_month, 10).otherwise(0))
+    return shocks
+
+
 def _credibility_ballast(records: DataFrame) -> float:
     """The expected claims at which a policy's record counts for half.
 

@@ -1,6 +1,6 @@
 """Predicting when a submission gets its first check."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import mul
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lagbook.functions.labels import category
 from lagbook.functions.measures import sums, total
-from lagbook.functions.months import local_time, month_starts
+from lagbook.functions.months import local_time
 from lagbook.models import glm
 from lagbook.operators.waiting import open_at_month_starts, with_first_check
 from lagbook.sources.workspace import materialize
@@ -104,9 +104,8 @@ def _monthly_payment_rates(known: DataFrame, cutoff: date) -> tuple[Column, Data
 
     Only months that ended by the cutoff are used, so no later check informs a rate.
     """
-    last_month = month_starts(date(cutoff.year - 1, 1, 1), cutoff)[-2]
     tallies = (
-        open_at_month_starts(known, None, last_month, _KIND)
+        open_at_month_starts(known, None, cutoff - timedelta(days=1), _KIND)
         .groupBy(*_KIND, _age_band(F.col("age_days")).alias("band"))
         .agg(total(F.when(F.col("is_paid_in_month"), F.col("count"))).alias("paid"), *sums("count"))
     )

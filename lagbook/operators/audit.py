@@ -118,7 +118,10 @@ def reconcile_enrollment(reports: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def claims_outside_contract(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """First-paid claims whose event is not known to lie within the term of the paying policy."""
+    """First-paid claims whose event is not known to lie within the term of the paying policy.
+
+    Nothing is grouped by policy after the join, so adaptive execution can split a hot one.
+    """
     terms = policies.select(
         "policy_id",
         F.lit(True).alias("is_known"),

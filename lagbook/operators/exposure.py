@@ -57,7 +57,10 @@ def contract_terms(policies: DataFrame) -> DataFrame:
 
 
 def enrollment_base(reports: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every dated report of a known policy, with its contract dates and the months left."""
+    """Every dated report of a known policy, with its contract dates and the months left.
+
+    Nothing is grouped by policy after the join, so adaptive execution can split a hot one.
+    """
     joined = dated_reports(reports).join(contract_terms(policies), "policy_id")
     return joined.select(
         "policy_id",

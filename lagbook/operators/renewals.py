@@ -19,7 +19,8 @@ def renewal_lineage(policies: DataFrame) -> DataFrame:
     and the number is ``ENDLESS``. Policies share an anchor exactly if links connect them.
 
     Each policy keeps a walk towards its anchor, and each pass doubles every unfinished walk. The
-    number of passes is thus the logarithm of the longest chain.
+    number of passes is thus the logarithm of the longest chain. A pass is one join between stored
+    tables, in which adaptive execution can split a policy that very many walks have reached.
     """
     known = policies.select(F.col("policy_id").alias("known_prior"))
     is_new = F.col("known_prior").isNull()

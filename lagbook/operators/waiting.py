@@ -91,9 +91,9 @@ def open_at_month_starts(
 ) -> DataFrame:
     """Tally rows of :func:`with_first_check` at each month's start at which they were open.
 
-    The month starts run from ``first``, if given, to ``last``. A row has the ``valuation_date``,
-    the ``age_days`` then, whether the first check came in that month, and the ``count``. Alike
-    submissions are tallied before they are repeated for every month.
+    The months run from that of ``first``, if given, to that of ``last``. A row has the
+    ``valuation_date``, the ``age_days`` then, whether the first check came in that month, and the
+    ``count``. Alike submissions are tallied before they are repeated for every month.
     """
     opens = F.add_months(month_start("received_at"), 1)
     if first:

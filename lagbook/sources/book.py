@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from lagbook.sources.schemas import TABLES, schema_differences
 
+CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Book:
-    """Tables kept as ``<folder>/<name>.parquet``, each a single file or a folder of files.
+    """The tables at a ``location``, read with their declared schemas.
 
-    Tables are read with their declared schemas, so opening one starts no Spark job.
+    The location is either a folder, in which ``<name>.parquet`` is a file or a folder of files, or
+    ``catalog:<database>`` for tables in a catalog. Opening a table starts no Spark job.
     """
 
     spark: SparkSession
-    folder: str
+    location: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if table := self._catalog_name(name):
+            return self.spark.table(table).to(TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     @property
@@ -38,18 +43,21 @@ class Book:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if table := self._catalog_name(name):
+            return reader.table(table).to(TABLES[name])
         # A file stream refuses the plain path of a single file, but accepts a pattern for it.
-        return reader.parquet(self._path("{" + name + "}"))
+        return reader.schema(TABLES[name]).parquet(self._path("{" + name + "}"))
 
     def inspect(self, name: str) -> tuple[DataFrame, list[str]]:
         """A table that may not fit its declared schema, and the ways in which it does not.
 
         Missing columns, and values that cannot take the declared type, are read as null.
         """
-        found = self.spark.read.parquet(self._path(name))
+        table = self._catalog_name(name)
+        found = self.spark.table(table) if table else self.spark.read.parquet(self._path(name))
         fitted = {}
         for field in TABLES[name]:
             value = F.col(field.name) if field.name in found.columns else F.lit(None)
@@ -57,5 +65,9 @@ class Book:
                 fitted[field.name] = value.cast("string").try_cast(field.dataType)
         return found.withColumns(fitted), schema_differences(found.schema, TABLES[name])
 
+    def _catalog_name(self, name: str) -> str | None:
+        location = str(self.location)
+        return f"{location.removeprefix(CATALOG)}.{name}" if location.startswith(CATALOG) else None
+
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.location}/{name}.parquet"

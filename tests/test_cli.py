@@ -11,7 +11,7 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, make_book, tmp
     output = tmp_path / "report"
     cli.main(
         [
-            *("scoped_frequency_triangle", make_book().folder),
+            *("scoped_frequency_triangle", make_book().location),
             *("--predicate", "segment = :wanted", "--parameters", '{"wanted": "B"}'),
             *("--as-of", "2020-05-15", "--format", "csv", "--output", str(output)),
         ]

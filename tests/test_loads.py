@@ -32,7 +32,7 @@ def test_claims_are_numbered_without_gaps_in_the_order_of_their_cells(spark, req
 
 
 def test_a_load_with_nulls_or_repeated_keys_is_refused(spark, make_book, tmp_path):
-    good = loads.claim_count_load(spark, make_book().folder, work_dir=str(tmp_path))
+    good = loads.claim_count_load(spark, make_book().location, work_dir=str(tmp_path))
     with pytest.raises(ConstraintError, match="1 rows have a null"):
         load_claims(good.withColumn("request_id", F.nullif("request_id", F.lit(11))), str(tmp_path))
     with pytest.raises(ConstraintError, match="2 values .* are repeated"):
@@ -63,7 +63,7 @@ def test_feed_lines_are_loaded_or_quarantined_exactly_once(
     stop_before_commit(tmp_path / "quarantine")
     with pytest.raises(InterruptedError):
         loader.load(book["enrollment_feed"], book["policies"])
-    add_file(book.folder, "enrollment_feed", [(99, 404, "1-2025,1,1,1,1", "2026-01-17")])
+    add_file(book.location, "enrollment_feed", [(99, 404, "1-2025,1,1,1,1", "2026-01-17")])
     for _ in range(2):
         loader.load(book["enrollment_feed"], book["policies"])
 
@@ -98,7 +98,7 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_book, tmp
 def test_a_refresh_promotes_moves_and_removes_only_touched_claims(spark, make_book, tmp_path):
     changes = [(1, "D", 11), (2, "U", 71, 4, 4, "2020-02-20")]
     book = make_book(payment_changes=changes)
-    cells = loads.triangle_cell_refresh(spark, book.folder, work_dir=str(tmp_path))
+    cells = loads.triangle_cell_refresh(spark, book.location, work_dir=str(tmp_path))
     assert sorted(tuples(cells.where("count_before <> count_after"))) == [
         (date(2020, 1, 1), 1, 1, 0),
         (date(2020, 1, 1), 3, 3, 4),
@@ -129,12 +129,12 @@ def test_history_makes_only_missing_dates_and_a_rerun_only_its_own(spark, make_b
     book = make_book(payment_requests=[(12, 1, 1, "2020-03-05", None, "2020-03-06")])
 
     def backfill(as_of, rerun=None):
-        options = {"first_valuation": date(2020, 1, 1), "work_dir": str(tmp_path)}
-        history = loads.valuation_snapshots(spark, book.folder, as_of=as_of, rerun=rerun, **options)
+        options = {"first_valuation": date(2020, 1, 1), "rerun": rerun, "work_dir": str(tmp_path)}
+        history = loads.valuation_snapshots(spark, book.location, as_of=as_of, **options)
         return {row.valuation_date.month: row.period for row in history.collect()}
 
     assert backfill(datetime(2020, 7, 1)) == {4: 3, 7: 3}
-    add_file(book.folder, "payment_requests", [(11, 1, 1, "2020-01-25", None, "2020-01-26")])
+    add_file(book.location, "payment_requests", [(11, 1, 1, "2020-01-25", None, "2020-01-26")])
     assert backfill(datetime(2020, 10, 1)) == {4: 3, 7: 3, 10: 1}
     assert backfill(datetime(2020, 10, 1), rerun=date(2020, 4, 1)) == {4: 1, 7: 3, 10: 1}
 
@@ -145,12 +145,12 @@ def test_rerunning_one_saved_query_replaces_only_its_report(spark, make_book, tm
         "claims": [(1, "2019-12-10"), *WORKED_EXAMPLE["claims"][1:]],
     }
     book = make_book(**tables, query_scopes=[(7, 1), (7, 3), (8, 4)])
-    report.saved_query_triangles(spark, book.folder, work_dir=str(tmp_path))
+    report.saved_query_triangles(spark, book.location, work_dir=str(tmp_path))
     (published,) = tmp_path.glob("*/query_id=7/*.parquet")
     labels = pq.ParquetFile(published).read()["claim_incurred_date"].to_pylist()
     assert labels == ["12/01/2019", "01/01/2020", "02/01/2020", "03/01/2020"]
 
-    emptied = make_book(**tables, query_scopes=[(7, 4)]).folder
+    emptied = make_book(**tables, query_scopes=[(7, 4)]).location
     with pytest.raises(LookupError):
         report.saved_query_triangles(spark, emptied, query_id=7, user_id=52, work_dir=str(tmp_path))
     rerun = report.saved_query_triangles(spark, emptied, query_id=8, work_dir=str(tmp_path))

@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lagbook import Book
 from lagbook.models.balancing import balance_factors
+from lagbook.models.claim_counts import policy_months, predict_claim_counts
 from lagbook.models.patterns import cluster_patterns
 from lagbook.plans import JOBS, experience, forecasts, forecasts_sql
 from lagbook.plans.experience_sql import RATING_CELLS_SQL
@@ -68,7 +70,7 @@ def test_the_enrollment_forecast_beats_the_flat_projection(spark, sample_book):
 def test_a_stray_latest_report_does_not_set_the_forecast(spark, make_book):
     sizes = [100, 100, 100, 100, 100, 900, 100]
     book = make_book(enrollment_reports=[(1, 2025, m, n, 0, 0, 0) for m, n in enumerate(sizes, 1)])
-    (row,) = forecasts.enrollment_forecast(spark, book.folder).collect()
+    (row,) = forecasts.enrollment_forecast(spark, book.location).collect()
     assert (row.flat, row.predicted) == (900, pytest.approx(100))
 
 
@@ -98,6 +100,14 @@ def test_planted_rates_carry_over_to_new_policies(spark, planted_book):
     assert len(units) == 120 and np.allclose(units.predicted, units.actual, rtol=0.1)
 
 
+def test_one_month_of_tenfold_claims_does_not_bend_the_forecast(spark, planted_book):
+    exposure_tables = Book(spark, planted_book).exposure_tables
+    units = policy_months(JOBS["claim_months"](spark, planted_book), *exposure_tables)
+    surge = F.when(F.col("calendar_month") == date(2023, 3, 1), 10).otherwise(1)
+    rows = frame(predict_claim_counts(units.withColumn("actual", F.col("actual") * surge), 2024))
+    assert np.allclose(rows.predicted, rows.actual, rtol=0.25)
+
+
 def test_planted_slow_channels_are_told_from_the_quick_one(spark, planted_book):
     rows = frame(forecasts.slow_payment_classifier(spark, planted_book))
     assert rows.slow.nunique() == 2 and ((rows.probability > 0.5) == rows.slow).all()

@@ -4,8 +4,6 @@ import re
 
 import pytest
 
-from lagbook import Book
-from lagbook.operators.payments import first_paid_claims
 from lagbook.plans import JOBS
 
 # Jobs that are one lazy plan, with the most shuffles that each may use.
@@ -68,20 +66,6 @@ def test_top_claimants_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("top_claimants"))
 
 
-def test_tables_bucketed_by_submission_need_no_shuffle(
-    spark, awkward_book, configure, tmp_path, capsys
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    keys = {"payment_requests": "submission_id", "submissions": "submission_id"}
-    keys["claims"] = "claim_id"
-    for name, key in keys.items():
-        writer = Book(spark, awkward_book)[name].write.bucketBy(8, key)
-        writer.saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
-    first_paid_claims(*(spark.table(f"bucketed_{name}") for name in keys)).explain()
-    plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
-
-
 def test_building_the_report_starts_no_job(spark, sample_book):
     context = spark.sparkContext
     context.setJobGroup("building", "building the report's plan")

@@ -125,7 +125,7 @@ def test_zero_lives_fail_the_job_unless_exposure_is_strict(spark, make_book, con
     with pytest.raises(PySparkException, match=f"{triangle.ZERO_LIVES}: 2020-02-01"):
         run(book)
     with pytest.raises(PySparkException, match=triangle.ZERO_LIVES):
-        frequency_rates(spark, book.folder).count()
+        frequency_rates(spark, book.location).count()
     empty = {"02/01/2020": (0, ""), "03/01/2020": (None, "")}
     assert run(book, strict_exposure=True) == EXPECTED | empty
 

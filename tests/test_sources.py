@@ -103,10 +103,10 @@ def test_an_export_is_one_ordered_file_that_tells_empty_from_zero(spark, tmp_pat
 
 def test_a_table_that_breaks_its_schema_is_reported_and_still_checked(spark, make_book, caplog):
     book = make_book()
-    (stored,) = Path(book.folder, "claims.parquet").iterdir()
+    (stored,) = Path(book.location, "claims.parquet").iterdir()
     pq.write_table(pa.table({"claim_id": ["1", "1", "x"], "surplus": [1, 2, 3]}), stored)
     with caplog.at_level(logging.WARNING):
-        findings = {row[0]: row[1:] for row in constraint_check(spark, book.folder).collect()}
+        findings = {row[0]: row[1:] for row in constraint_check(spark, book.location).collect()}
     assert findings["claims"] == (3, 1, 1, 0, 0)
     assert findings["payment_requests"] == (14, 0, 1, 1, 1)
     for fault in ("claim_id is string, not bigint", "notes is missing", "surplus is not declared"):

@@ -61,16 +61,16 @@ def test_batches_a_crash_and_a_replay_give_the_batch_result(
 def test_only_zero_lives_in_the_final_state_fail_the_live_report(spark, make_book, tmp_path):
     book = make_book(enrollment_reports=[(3, 2020, 2, 0, 0, 0, 0)])
     with pytest.raises(ZeroDivisionError, match=f"{ZERO_LIVES}: 2020-02-01"):
-        streams.stream_frequency_triangle(spark, book.folder, work_dir=str(tmp_path))
-    add_file(book.folder, "enrollment_reports", [(3, 2020, 3, 100, 0, 0, 0)])
-    report = streams.stream_frequency_triangle(spark, book.folder, work_dir=str(tmp_path))
+        streams.stream_frequency_triangle(spark, book.location, work_dir=str(tmp_path))
+    add_file(book.location, "enrollment_reports", [(3, 2020, 3, 100, 0, 0, 0)])
+    report = streams.stream_frequency_triangle(spark, book.location, work_dir=str(tmp_path))
     assert tuples(report.select("lives", "p2")) == [(None, 1), (100, 10), (None, 2), (None, 1)]
 
 
 def test_a_claim_redated_between_runs_moves_with_its_next_payment(spark, make_book, tmp_path):
     book = make_book(claims=[(1, "2020-01-10")], payment_requests=[(11, 1, 1, "2020-03-05")])
-    streams.stream_triangle_cells(spark, book.folder, work_dir=str(tmp_path))
-    add_file(book.folder, "payment_requests", [(12, 1, 1, "2020-04-05")])
+    streams.stream_triangle_cells(spark, book.location, work_dir=str(tmp_path))
+    add_file(book.location, "payment_requests", [(12, 1, 1, "2020-04-05")])
     redated = make_book(claims=[(1, "2020-02-10")])["claims"]
     live = live_cells(book.stream("payment_requests"), book["submissions"], redated, str(tmp_path))
     assert tuples(live.finish()) == [(date(2020, 2, 1), date(2020, 3, 1), 1)]
@@ -87,8 +87,8 @@ def test_a_running_stream_withdraws_an_entry_when_a_timely_check_arrives(make_bo
     try:
         live.query.processAllAvailable()
         assert sorted(tuples(live.read())) == [(1, 7, deadline), (2, 8, deadline)]
-        add_file(book.folder, "payment_requests", [(11, 1, 1, deadline)])
-        add_file(book.folder, "submissions", [(3, 9, "fax", "2020-03-01")])
+        add_file(book.location, "payment_requests", [(11, 1, 1, deadline)])
+        add_file(book.location, "submissions", [(3, 9, "fax", "2020-03-01")])
         live.query.processAllAvailable()
     finally:
         overdue = live.finish()
