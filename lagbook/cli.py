@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write or preview its result."""
     options = vars(build_parser().parse_args(arguments))
     job, book, output, form = (options.pop(name) for name in ("job", "book", "output", "format"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

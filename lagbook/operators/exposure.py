@@ -186,16 +186,20 @@ def exposure_restatement(
 ) -> DataFrame:
     """Each effective month's lives as known at past ``valuations``, against its lives now.
 
-    The present is treated as one more valuation, so all of them come from one pass.
+    The present is treated as one more valuation. Reports are summarized once, by the valuation
+    that first knew of them, and only those summaries are repeated for the later ones.
     """
     valuations = sorted(set(valuations))
     now = len(valuations)
     known_from = first_valuation_after(F.col("received_at"), valuations)
-    known = dated_reports(reports).withColumn(
-        "valuation", F.explode(F.sequence(known_from, F.lit(now)))
+    dated = dated_reports(reports).withColumn("known_from", known_from)
+    known = summarize_reports(dated, ["known_from"]).withColumn(
+        "valuation", F.explode(F.sequence("known_from", F.lit(now)))
     )
     terms = contract_terms(policies).where(F.col("effective_month").isNotNull())
-    projected = project_summaries(summarize_reports(known, ["valuation"]).join(terms, "policy_id"))
+    # A policy has few rows by now, so one partitioning can serve both merge steps and the join.
+    summaries = merge_summaries(known.repartition("policy_id"), ["valuation"])
+    projected = project_summaries(summaries.join(terms, "policy_id"))
     lives_now = F.max_by("lives", "valuation").over(Window.partitionBy("effective_month"))
     compared = cohort_exposure(projected, ["valuation"]).withColumn("lives_now", lives_now)
     return compared.where(F.col("valuation") < now).select(

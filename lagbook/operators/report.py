@@ -61,6 +61,7 @@ def lay_out(aligned: DataFrame, options: ReportOptions, by: Sequence[str] = ())
     """Fill, mask and pivot rated cells that have periods into labelled rows, in date order."""
     keys = [*by, "cohort", "lives"]
     dense = triangle.fill_forward(aligned, "frequency", keys, options.horizon)
+    # Rows that are to stay empty for want of lives must not keep the zeros of the fill.
     is_shown = F.coalesce(F.col("lives") != 0, F.lit(not options.strict_exposure))
     dense = dense.withColumn("frequency", F.when(is_shown, F.col("frequency")))
     masked = triangle.mask_immature(dense, "frequency", options.as_of)

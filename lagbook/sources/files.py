@@ -20,9 +20,11 @@ class Folder:
         return [entry.getPath().getName() for entry in self._files.listStatus(root)]
 
     def holds(self, name: str) -> bool:
+        """Whether there is an entry at the relative path ``name``."""
         return self._files.exists(self._hadoop_path(self.path, name))
 
     def write_text(self, name: str, text: str = "") -> None:
+        """Write a small new file."""
         stream = self._files.create(self._hadoop_path(self.path, name), False)
         try:
             stream.write(text.encode())
@@ -30,6 +32,7 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        """Read a small file."""
         stream = self._files.open(self._hadoop_path(self.path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -15,11 +15,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from lagbook.sources.files import Folder
 from lagbook.sources.lookup import rows_of
-from lagbook.sources.workspace import cached
 
 REMOVED = "is_removed"
 
@@ -27,7 +26,10 @@ _MARKER = "_COMMITTED"
 _PARTS = "_PARTS"
 _ROWS = "rows"
 _CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_ROWS})-\w+")
+_STAGING = "staging"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_ROWS}|{_STAGING})-\w+")
+# A column of the changes that is higher for the one that wins.
+_RECENCY = "recency"
 
 
 class _Version(NamedTuple):
@@ -160,11 +162,15 @@ class KeyedTable(SnapshotTable):
         """
         if self.is_replay(version):
             return
-        changes = self._fitted(rows).withColumn(REMOVED, F.lit(False))
-        if removed is not None:
-            changes = changes.union(self._fitted(removed).withColumn(REMOVED, F.lit(True)))
         target = self._new_version(version, _CHANGES)
-        self._store(changes, target)
+
+        def tagged(some: DataFrame, is_removed: bool) -> DataFrame:
+            recency = 2 * target.number + (not is_removed)
+            tags = {REMOVED: F.lit(is_removed), _RECENCY: F.lit(recency).cast("long")}
+            return self._fitted(some).withColumns(tags)
+
+        changes = tagged(rows, False)
+        self._store(changes if removed is None else changes.union(tagged(removed, True)), target)
         if len(self._layers()[1]) >= self.fold_after:
             self._store(self.read(), self._new_version(target.number))
 
@@ -179,22 +185,23 @@ class KeyedTable(SnapshotTable):
         ``combine`` takes both kinds of row and returns one for each key. Columns that it leaves
         out get the arrival's values.
         """
-        arrivals = self._fitted(arrivals)
         if not self.exists():
             self.upsert(arrivals, version=version)
         elif not self.is_replay(version):
-            with cached(arrivals), cached(self.lookup(arrivals)) as stored:
-                merged = combine(stored.unionByName(arrivals))
-                if rest := [name for name in arrivals.columns if name not in merged.columns]:
-                    merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
-                self.upsert(merged, stored, version)
+            arrivals = self._staged(arrivals, version)
+            stored = self._staged(self.lookup(arrivals), version)
+            merged = combine(stored.union(arrivals))
+            if rest := [name for name in arrivals.columns if name not in merged.columns]:
+                merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
+            self.upsert(merged, stored, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote and removed, told apart by the ``REMOVED`` column."""
         found = (v for v in self._newest_first() if (v.number, v.kind) == (version, _CHANGES))
-        return self._load_changes(next(found))
+        return self._load_changes([next(found)]).drop(_RECENCY)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table with all its upserts applied, or only those before version ``before``."""
         return self._current(before, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -203,23 +210,30 @@ class KeyedTable(SnapshotTable):
 
     def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         copy, upserts = self._layers(before)
+        # Before the first fold, the first upsert stands in for the copy. It is often a backfill.
         if upserts and not copy:
-            # The first upsert is often a backfill, and as large as a full copy.
-            base = narrow(self._load_changes(upserts.pop()).where(~F.col(REMOVED)).drop(REMOVED))
+            base = narrow(self._live(self._load_changes([upserts.pop()])))
         else:
             base = narrow(self._load(copy))
         if not upserts:
             return base
-        layers = (self._load_changes(v).withColumn("version", F.lit(v.number)) for v in upserts)
-        changes = narrow(reduce(DataFrame.union, layers))
+        changes = narrow(self._load_changes(upserts))
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(upserts) > 1:
-            recency = F.col("version") * 2 + F.when(F.col(REMOVED), 0).otherwise(1)
-            values = [name for name in [*self.schema.names, REMOVED] if name not in self.keys]
+            values = [name for name in changes.columns if name not in self.keys]
             changes = changes.groupBy(*self.keys).agg(
-                *(F.max_by(name, recency).alias(name) for name in values)
+                *(F.max_by(name, _RECENCY).alias(name) for name in values)
             )
-        return changes.where(~F.col(REMOVED)).select(*self.schema.names).unionByName(untouched)
+        return self._live(changes).unionByName(untouched)
+
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(REMOVED)).select(*self.schema.names)
+
+    def _staged(self, rows: DataFrame, version: int | None) -> DataFrame:
+        """Compute rows once, into a folder that is never marked and so never part of the table."""
+        staging = self._new_version(version, _STAGING)
+        self._fitted(rows).write.parquet(self._path(staging))
+        return self._load([staging])
 
     def _layers(self, before: int | None = None) -> tuple[list[_Version], list[_Version]]:
         """The last full copy, if any, and the upserts since, newest first."""
@@ -230,15 +244,17 @@ class KeyedTable(SnapshotTable):
             upserts.append(version)
         return [], upserts
 
-    def _load_changes(self, version: _Version) -> DataFrame:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(self._path(version))
+    def _load_changes(self, versions: Iterable[_Version]) -> DataFrame:
+        tags = [StructField(REMOVED, BooleanType()), StructField(_RECENCY, LongType())]
+        reader = self.spark.read.schema(StructType([*self.schema, *tags]))
+        return reader.parquet(*map(self._path, versions))
 
 
 class AppendTable(_VersionedTable):
     """A table that only grows, by one whole batch at a time."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add a batch of rows, all of them or none."""
         if not self.is_replay(version):
             self._store(self._fitted(rows), self._new_version(version))
 
@@ -271,6 +287,7 @@ class PartitionedTable(_VersionedTable):
         return [part for part in parts if str(part) not in made]
 
     def read(self) -> DataFrame:
+        """The rows of every part, each from the last write that covered it."""
         part = F.col(self.column).cast("string")
         pieces = (self._load([v]).where(part.isin(parts)) for v, parts in self._current_parts())
         return reduce(DataFrame.unionByName, pieces, self._load([]))

@@ -86,6 +86,7 @@ class FeedLoader:
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejected)
 
     def load(self, feed: DataFrame, policies: DataFrame) -> None:
+        """Take in the lines of ``feed`` that were not seen before; copies count once."""
         unseen = feed.distinct().join(self.lines.read(), "line_id", "left_anti")
         self.lines.append(parse_lines(unseen, policies))
         version = self.lines.latest_version()

@@ -57,6 +57,7 @@ class StagedReport:
         submissions: DataFrame,
         claims: DataFrame,
     ) -> None:
+        """Store each stage that is not complete yet, reading the stored ones before it."""
         steps: dict[str, Callable[[], DataFrame]] = {
             "enrollment": lambda: exposure.enrollment_base(reports, policies),
             "exposure": self._exposure,

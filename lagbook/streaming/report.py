@@ -114,7 +114,7 @@ def live_report(
         if cell := paid.cells().join(empty, F.col("cohort") == F.col("effective_month")).first():
             raise ZeroDivisionError(f"{ZERO_LIVES}: {cell.cohort}")
 
-    both = _checks(payments).withColumn("is_payment", F.lit(True)).unionByName(
-        reports.withColumn("is_payment", F.lit(False)), allowMissingColumns=True
-    )
+    checks = _checks(payments).withColumn("is_payment", F.lit(True))
+    filings = reports.withColumn("is_payment", F.lit(False))
+    both = checks.unionByName(filings, allowMissingColumns=True)
     return LiveTable(start(both, on_batch, folder, every), read, refuse_zero_lives)

@@ -11,9 +11,10 @@ from tests.support import write_book
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler or a class loader
         # for each session.

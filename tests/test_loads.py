@@ -125,7 +125,9 @@ def test_changes_may_come_in_batches_out_of_order_and_across_a_stop(
     assert_matches_sql(cells.movements(), awkward_book, loads_sql.TRIANGLE_CELL_REFRESH_SQL)
 
 
-def test_history_makes_only_missing_dates_and_a_rerun_only_its_own(spark, make_book, tmp_path):
+def test_history_makes_only_missing_dates_and_a_rerun_only_its_own(
+    spark, make_book, tmp_path, stop_before_commit
+):
     book = make_book(payment_requests=[(12, 1, 1, "2020-03-05", None, "2020-03-06")])
 
     def backfill(as_of, rerun=None):
@@ -135,6 +137,9 @@ def test_history_makes_only_missing_dates_and_a_rerun_only_its_own(spark, make_b
 
     assert backfill(datetime(2020, 7, 1)) == {4: 3, 7: 3}
     add_file(book.location, "payment_requests", [(11, 1, 1, "2020-01-25", None, "2020-01-26")])
+    stop_before_commit(tmp_path)
+    with pytest.raises(InterruptedError):
+        backfill(datetime(2020, 10, 1), rerun=date(2020, 7, 1))
     assert backfill(datetime(2020, 10, 1)) == {4: 3, 7: 3, 10: 1}
     assert backfill(datetime(2020, 10, 1), rerun=date(2020, 4, 1)) == {4: 1, 7: 3, 10: 1}
 
