@@ -1,5 +1,6 @@
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from lagbook.sources.files import Folder
 from tests.books import WORKED_EXAMPLE, awkward_tables
 from tests.support import write_book
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -95,25 +98,36 @@ def stop_before_commit():
         yield lambda table: armed.add(str(table))
 
 
-@pytest.fixture(scope="module")
-def background():
-    pool = ThreadPoolExecutor(5)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
+def _can_overlap(test):
+    needs_quiet = {"configure", "capsys", "caplog"} & set(test.fixturenames)
+    takes_request = "request" in inspect.signature(test.obj).parameters
+    return test.get_closest_marker("side_by_side") and not needs_quiet and not takes_request
 
 
-@pytest.fixture
-def side_by_side(request, background):
-    """Run ``check`` on the parameters of all selected cases of a test at once; wait for this one.
+def _arguments(test, request):
+    given = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+    given["tmp_path"] = request.getfixturevalue("tmp_path_factory").mktemp("test")
+    names = inspect.signature(test.obj).parameters
+    return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 
-    Small jobs spend their time planning on one core, so several together finish much sooner.
-    """
-    pool, outcomes = background
 
-    def run(check):
-        for case in request.session.items:
-            if case.function is request.function and case.nodeid not in outcomes:
-                outcomes[case.nodeid] = pool.submit(check, **case.callspec.params)
-        outcomes[request.node.nodeid].result()
+@pytest.fixture(autouse=True)
+def run_side_by_side(request):
+    """On reaching a module's first ``side_by_side`` test, run all of them on a few threads.
 
-    return run
+    Small jobs spend their time planning on one core, so several together finish much sooner. The
+    tests share their fixtures, apart from ``tmp_path``, and each still reports its own outcome.
+    """
+    if _can_overlap(request.node) and _OUTCOME not in request.node.stash:
+        tests = [t for t in request.session.items if t.module is request.module and _can_overlap(t)]
+        with ThreadPoolExecutor(5) as pool:
+            for test in tests:
+                test.stash[_OUTCOME] = pool.submit(test.obj, **_arguments(test, request))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -7,6 +7,8 @@ from lagbook.plans import JOBS
 from lagbook.sources.schemas import TABLES
 from tests.support import assert_matches_sql, stated_sql
 
+pytestmark = pytest.mark.side_by_side
+
 BUCKET_KEYS = {
     "payment_requests": "submission_id",
     "submissions": "submission_id",

@@ -1,12 +1,12 @@
 """Every job with an exact result gives the same columns, types and rows as its SQL."""
 
-from functools import partial
-
 import pytest
 
 from lagbook.plans import JOBS
 from tests.support import assert_matches_sql, stated_sql
 
+pytestmark = pytest.mark.side_by_side
+
 EXACT_JOBS = [name for name in JOBS if stated_sql(name)]
 
 # Jobs that act on an intermediate result, or that give rows even without input.
@@ -37,15 +37,15 @@ def check(spark, book, zone, name):
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_book(spark, sample_book, side_by_side, name):
-    side_by_side(partial(check, spark, sample_book, "UTC"))
+def test_on_the_sample_book(spark, sample_book, name):
+    check(spark, sample_book, "UTC", name)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_in_a_zone_that_skips_midnights(spark, awkward_book, side_by_side, name):
-    side_by_side(partial(check, spark, awkward_book, "America/Asuncion"))
+def test_on_awkward_rows_in_a_zone_that_skips_midnights(spark, awkward_book, name):
+    check(spark, awkward_book, "America/Asuncion", name)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_NO_ROWS)
-def test_on_an_empty_book(spark, empty_book, side_by_side, name):
-    side_by_side(partial(check, spark, empty_book, "UTC"))
+def test_on_an_empty_book(spark, empty_book, name):
+    check(spark, empty_book, "UTC", name)

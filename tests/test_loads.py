@@ -19,6 +19,8 @@ from lagbook.stores.staged_report import StagedReport
 from tests.books import FEED_LINES, WORKED_EXAMPLE
 from tests.support import add_file, assert_matches_sql, assert_same_rows, connect, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize("book", ["awkward_book", "sample_book"])
 def test_claims_are_numbered_without_gaps_in_the_order_of_their_cells(spark, request, book):

@@ -18,6 +18,8 @@ from lagbook.sources.schemas import TABLES
 from tests.books import awkward_tables
 from tests.support import assert_same_rows, frame, sql_frame, write_book
 
+pytestmark = pytest.mark.side_by_side
+
 UNITS_OF_2024 = f"FROM ({forecasts_sql.POLICY_MONTHS_SQL}) WHERE year(calendar_month) = 2024"
 
 

@@ -13,6 +13,8 @@ from lagbook.operators.scope import apply_scope
 from lagbook.plans.triangles import frequency_rates
 from tests.books import WORKED_EXAMPLE
 
+pytestmark = pytest.mark.side_by_side
+
 AS_OF = datetime(2020, 6, 15)
 
 # January's lives are (100 + 110 + 110 * 10) + (30 + 30 * 12). March has none, so it shows counts.

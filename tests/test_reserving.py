@@ -13,6 +13,8 @@ from lagbook.plans.claims_sql import CLAIM_MONTHS_SQL
 from lagbook.plans.reserving_sql import CHAIN_LADDER_ULTIMATES_SQL
 from tests.support import assert_same_rows, frame, sql_frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture
 def steps(spark):

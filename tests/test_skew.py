@@ -15,6 +15,8 @@ from lagbook.plans.claims_sql import PAYMENT_SEQUENCE_SQL
 from lagbook.sources.lookup import rows_of, thin_to
 from tests.support import assert_matches_sql, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture
 def lopsided(spark):

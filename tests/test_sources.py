@@ -19,6 +19,8 @@ from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.stored import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.support import tuples
 
+pytestmark = pytest.mark.side_by_side
+
 SCHEMA = schema_of(id=LONG, text=TEXT)
 
 

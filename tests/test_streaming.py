@@ -1,7 +1,6 @@
 """Streams reach the batch result through any batching, stop and replay."""
 
 from datetime import date, datetime
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +12,8 @@ from lagbook.streaming.report import live_cells
 from tests.books import awkward_tables
 from tests.support import add_file, assert_matches_sql, stated_sql, tuples, write_book
 
+pytestmark = pytest.mark.side_by_side
+
 # Each job's streamed tables, and the stored table at which the test makes it crash.
 STREAMS = {
     "stream_frequency_triangle": (["payment_requests", "enrollment_reports"], "exposure/totals"),
@@ -26,13 +27,16 @@ STREAMS = {
 }
 
 
-def check_interrupted_stream(spark, folder, stop_before_commit, name):
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_a_crash_and_a_replay_give_the_batch_result(
+    spark, tmp_path, stop_before_commit, name
+):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     streamed, crashing_table = STREAMS[name]
     tables = awkward_tables()
     first_third = {table: tables[table][::3] for table in streamed}
-    book, work = write_book(folder / name / "book", tables | first_third), folder / name / "work"
+    book, work = write_book(tmp_path / "book", tables | first_third), tmp_path / "work"
 
     def catch_up():
         return JOBS[name](session, book, files_per_batch=1, work_dir=str(work))
@@ -51,13 +55,6 @@ def check_interrupted_stream(spark, folder, stop_before_commit, name):
     assert (work / "checkpoint" / "commits" / "2").exists()
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_a_crash_and_a_replay_give_the_batch_result(
-    spark, tmp_path, stop_before_commit, side_by_side, name
-):
-    side_by_side(partial(check_interrupted_stream, spark, tmp_path, stop_before_commit))
-
-
 def test_only_zero_lives_in_the_final_state_fail_the_live_report(spark, make_book, tmp_path):
     book = make_book(enrollment_reports=[(3, 2020, 2, 0, 0, 0, 0)])
     with pytest.raises(ZeroDivisionError, match=f"{ZERO_LIVES}: 2020-02-01"):
