@@ -24,11 +24,12 @@ _UNSHOWN = frozenset(
     "audio canvas colgroup datalist defs desc iframe metadata noembed noframes noscript rp script"
     " style template title video".split()
 )
-_OWN_LINE = BLOCKS | {"caption", "option", "textarea"}
+_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea"}
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
-# A wider table arranges a page and not data, so its cells are set one below the other.
-_WIDEST_TABLE = 240
+# A table that is wider or nested deeper arranges a page and not data, so its cells are set one
+# below the other.
+_WIDEST_TABLE, _DEEPEST_TABLE = 240, 8
 _DEEPEST_INDENT = 40
 
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
@@ -78,13 +79,14 @@ class _Lines:
 
 
 class _Context(NamedTuple):
-    """What an element inherits: where its text goes, how it is set, and its list's numbering."""
+    """What an element inherits: where its text goes, how it is set, and what it lies within."""
 
     lines: _Lines
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
     numbers: Iterator[int] | None = None
+    tables: int = 0
 
 
 class _Cell(NamedTuple):
@@ -167,15 +169,16 @@ class _Renderer:
             numbers = count(_integer(element, "start", 1)) if tag == "ol" else None
             context = context._replace(in_list=True, numbers=numbers)
         elif tag == "li" and breaks:
-            lines.marker = f"{next(context.numbers)}. " if context.numbers else "- "
-            lines.indent = (indent + " " * len(lines.marker))[:_DEEPEST_INDENT]
+            marker = f"{next(context.numbers)}. " if context.numbers else "- "
+            lines.marker = (lines.marker + marker)[-_DEEPEST_INDENT:]
+            lines.indent = (indent + " " * len(marker))[:_DEEPEST_INDENT]
         elif tag in _INDENTS:
             lines.indent = (indent + _INDENTS[tag])[:_DEEPEST_INDENT]
         elif tag == "details" and "open" not in element.attributes:
             children = [child for child in children if _tag(child) == "summary"][:1]
 
-        if tag == "table":
-            yield from self._table(element, context)
+        if tag == "table" and context.tables < _DEEPEST_TABLE:
+            yield from self._table(element, context._replace(tables=context.tables + 1))
         else:
             yield from ((child, context) for child in children)
         lines.indent = indent

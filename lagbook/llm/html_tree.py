@@ -61,6 +61,10 @@ class _Builder:
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
+    @property
+    def current_tag(self) -> str:
+        return self._open[-1].tag
+
     def text(self, text: str) -> None:
         if text:
             self._open[-1].children.append(text)
@@ -76,7 +80,7 @@ class _Builder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close(["p"], _SCOPES)
-        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+        if tag in HEADINGS and self.current_tag in HEADINGS:
             self._close_from(len(self._open) - 1)
         self._push(Element(tag, attributes))
         if tag in _VOID or (self_closing and self._innermost(["svg", "math"])):
@@ -107,7 +111,7 @@ class _Builder:
         if part in CELLS:
             parents.append("tr")
         self._close_from(self._innermost(parents) + 1)
-        if part in CELLS and self._open[-1].tag != "tr":
+        if part in CELLS and self.current_tag != "tr":
             self._push(Element("tr"))
 
     def _push(self, element: Element) -> None:
@@ -155,7 +159,7 @@ def parse_html(html: str) -> tuple[Element, list[str]]:
             builder.end(tag)
             continue
         builder.start(tag, _attributes(attributes), attributes.endswith("/"))
-        if tag in _RAW_ENDS:
+        if tag in _RAW_ENDS and builder.current_tag == tag:
             end = _RAW_ENDS[tag].search(html, position)
             raw = html[position : end.start() if end else len(html)]
             builder.text(_decoded(raw) if tag == "textarea" else raw)
