@@ -35,7 +35,7 @@ def gram_buckets(text: str, bits: int) -> Iterator[np.ndarray]:
         for size in range(2, GRAM_SIZES.stop):
             grams = (grams[:-1] + characters[size - 1 :]) * BASE
             if size in GRAM_SIZES:
-                found.append(grams)
+                found.append(grams[:_CHARACTERS_PER_STEP])
         yield (np.concatenate(found) >> (64 - bits)).view(np.int64)
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores from character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-Each n-gram that a text holds enters a logistic regression with the logarithm of how much more
-often toxic texts hold it than others do.
+An n-gram that a text holds ``n`` times counts ``1 + ln(n)``. It enters a logistic regression with
+that count times the logarithm of how much more it counts in toxic texts than in others.
 """
 
 import math
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.llm.hashing import distinct
 from lagbook.llm.joins import stored_side
 from lagbook.llm.linear import (
     Features,
@@ -41,6 +40,10 @@ def _grams(text: str) -> Iterator[np.ndarray]:
     return gram_buckets(f" {' '.join(text.casefold().split())} ", _BITS)
 
 
+def _damped(times: np.ndarray) -> np.ndarray:
+    return 1 + np.log(times)
+
+
 @dataclass(frozen=True)
 class GramRatios:
     """The hash buckets of the telling n-grams, and the log-count ratio of each."""
@@ -50,8 +53,10 @@ class GramRatios:
 
     def __call__(self, text: str) -> Features:
         stretches = (self._indices.take(grams) for grams in _grams(text))
-        present = distinct(np.concatenate([found[found >= 0] for found in stretches]))
-        return present, self.ratios[present] * math.sqrt(_TYPICAL_LENGTH / (len(text) + _PADDING))
+        times = sum(np.bincount(at[at >= 0], minlength=len(self.buckets)) for at in stretches)
+        present = np.flatnonzero(times)
+        scale = math.sqrt(_TYPICAL_LENGTH / (len(text) + _PADDING))
+        return present, _damped(times[present]) * self.ratios[present] * scale
 
     @cached_property
     def _indices(self) -> np.ndarray:
@@ -122,12 +127,18 @@ def drop_toxic(
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts hold each n-gram."""
-    counts = np.zeros((2, 1 << _BITS), np.int32)
+    """What each n-gram counts in a task's clean texts and in its toxic ones."""
+    counts, times = np.zeros((2, 1 << _BITS)), np.zeros(1 << _BITS, np.int32)
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-            stretches = [distinct(grams) for grams in _grams(text.as_py())]
-            counts[label, np.concatenate(stretches)] += 1
+            stretches = []
+            for grams in _grams(text.as_py()):
+                buckets, found = np.unique(grams, return_counts=True)
+                times[buckets] += found
+                stretches.append(buckets)
+            present = np.concatenate(stretches)
+            counts[label, present] += _damped(times[present])
+            times[present] = 0
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -135,7 +146,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_grams(examples: DataFrame, how_many: int) -> GramRatios:
     """The n-grams with the largest likelihood-ratio statistic against having no leaning."""
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
-    partial = examples.mapInArrow(_count_grams, "bucket long, clean int, toxic int")
+    partial = examples.mapInArrow(_count_grams, "bucket long, clean double, toxic double")
     counts = materialize(partial.groupBy("bucket").agg(*sums), "gram-counts")
     all_clean, all_toxic = counts.agg(*sums).first()
     if not all_clean or not all_toxic:
