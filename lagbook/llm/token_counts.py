@@ -28,7 +28,7 @@ class CountCache:
         return self._spark.range(0).select(F.lit(b""), "id").toDF("digest", "n_tokens")
 
     def append(self, entries: DataFrame) -> None:
-        entries.distinct().write.mode("append").parquet(self.path)
+        entries.hint("rebalance").write.mode("append").parquet(self.path)
 
 
 def count_tokens(
@@ -47,12 +47,26 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     digests = materialize(texts.select("doc_id", "digest", n_bytes), "digests")
 
-    row = F.xxhash64("digest", "doc_id")
-    first_rows = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = first_rows.join(cache.read(), "digest", "left_anti").select(row)
+    first_rows = (
+        digests.groupBy("digest", "doc_id")
+        .count()
+        .groupBy("digest")
+        .agg(F.min(F.struct("count", "doc_id")).alias("first"))
+    )
+    misses = first_rows.join(cache.read(), "digest", "left_anti").select("digest", "first.*")
+    misses = materialize(misses, "misses")
     if not misses.isEmpty():
-        unseen = keep_rows(texts, row, misses)
+        unseen = _one_text_each(texts, misses)
         cache.append(unseen.select("digest", tokenizer.count("text").alias("n_tokens")))
 
     counts = cache.read().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return join_splittable(digests, counts, "digest", "left").drop("digest")
+
+
+def _one_text_each(texts: DataFrame, misses: DataFrame) -> DataFrame:
+    """The row that each miss names. Only those that are exact repeats need a shuffle to be one."""
+    row, is_repeated = F.xxhash64("digest", "doc_id"), F.col("count") > 1
+    single = keep_rows(texts, row, misses.where(~is_repeated).select(row))
+    if misses.where(is_repeated).isEmpty():
+        return single
+    return single.union(keep_rows(texts, row, misses.where(is_repeated).select(row)).distinct())
