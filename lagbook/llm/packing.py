@@ -120,13 +120,13 @@ def place_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     lanes = n_documents // lane_documents + 1
     waves = n_documents // lanes // (2 * open_bins) + 1
-    ticket = F.xxhash64("piece")
     queued = (
         pieces.select(F.struct("*").alias("piece"))
-        .withColumn("lane", F.pmod(ticket, F.lit(lanes)).cast("int"))
+        .withColumn("ticket", F.xxhash64("piece"))
+        .withColumn("lane", F.pmod("ticket", F.lit(lanes)).cast("int"))
         .repartitionById(lanes, "lane")
         .sortWithinPartitions(
-            "lane", F.shiftrightunsigned(ticket, 32) % waves, F.desc("piece.length"), ticket
+            "lane", F.shiftrightunsigned("ticket", 32) % waves, F.desc("piece.length"), "ticket"
         )
     )
 
