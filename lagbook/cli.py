@@ -13,8 +13,15 @@ from lagbook.plans import JOBS
 from lagbook.session import build_session
 
 _FORMATS = ("parquet", "orc", "csv", "json")
+
+
+def _moment(text: str) -> datetime:
+    """A time in ISO form, or ``now`` for the local time at which the job starts."""
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
 _PARSERS: dict[type, Callable[[str], Any]] = {
-    datetime: datetime.fromisoformat,
+    datetime: _moment,
     date: date.fromisoformat,
     int: int,
     float: float,
@@ -29,17 +36,20 @@ def _add_job_option(parser: argparse.ArgumentParser, option: inspect.Parameter)
         kind = get_args(kind)[0]
     if kind is bool:
         how = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) is Sequence:
+        how = {"type": _PARSERS[get_args(kind)[0]], "nargs": "+"}
     else:
         how = {"type": _PARSERS[get_origin(kind) or kind]}
     flag = "--" + option.name.replace("_", "-")
-    parser.add_argument(flag, default=option.default, help="default: %(default)s", **how)
+    hint = "an ISO time or 'now'; " if kind is datetime else ""
+    parser.add_argument(flag, default=option.default, help=f"{hint}default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One command for each job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="lagbook", description="Claim-development jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -52,13 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and write or preview its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, book, output, form = (options.pop(name) for name in ("job", "book", "output", "format"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lagbook").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), book, **options)
+    result = jobs[job](build_session(), book, **options)
     if output:
         result.write.format(form).option("header", True).save(output)
     else:
