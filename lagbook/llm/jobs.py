@@ -64,6 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(
     spark: SparkSession,
     data_dir: str,
+    *,
     limit: int = 4096,
     cache_dir: str | None = None,
     tokenizer_dir: str | None = None,
@@ -77,7 +78,9 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     documents = corpus_table(spark, data_dir, "documents")
     pieces = cut_documents(documents, Tokenizer.load(PACKING_TOKENIZER, tokenizer_dir))
@@ -85,7 +88,7 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return place_pieces(checksummed, documents.count())
 
 
-def shard_plan(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+def shard_plan(spark: SparkSession, data_dir: str, *, shards: int = 24) -> DataFrame:
     """Each document's place in shards of even bytes, cut by language, source and id.
 
     Equal texts share a shard unless they outweigh one. The ``law`` is always ``bytes``. As a tree
