@@ -64,8 +64,10 @@ def policy_months(claims: DataFrame, reports: DataFrame, policies: DataFrame) ->
 def predict_claim_counts(units: DataFrame, year: int) -> DataFrame:
     """Predict the :func:`policy_months` of ``year`` from those of earlier years alone."""
     units = materialize(units.where(F.col("year") <= year), "policy-months")
-    past = units.where(F.col("year") < year)
-    expected = F.col("member_months") * _manual_rate(past, year)
+    is_past = F.col("year") < year
+    units = _manual_rates(units.where(is_past), year).score(units, "manual_rate")
+    past = units.where(is_past)
+    expected = F.col("member_months") * F.col("manual_rate")
 
     records = past.groupBy("policy_id").agg(*sums("actual"), F.sum(expected).alias("expected"))
     records = materialize(records, "policy-records")
@@ -89,10 +91,9 @@ def predict_claim_counts(units: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _manual_rate(past: DataFrame, year: int) -> Column:
+def _manual_rates(past: DataFrame, year: int) -> glm.Model:
     tallies = materialize(past.groupBy(*_TRAITS).agg(*sums("actual", "member_months")), "tallies")
     features = [
-        *glm.indicators("segment", glm.common_levels(tallies, "segment", "member_months")),
         *glm.indicators("season", range(1, 13)),
         *glm.indicators("cover", ["outside", "partial"]),
         # Two or three rows in a month are resends that inflate exposure; more are divisions.
@@ -101,7 +102,7 @@ def _manual_rate(past: DataFrame, year: int) -> Column:
         F.col("year") - year,
         F.col("family_share") * 10,
     ]
-    return glm.fit_rate(tallies, features, "actual", "member_months")
+    return glm.fit_rate(tallies, features, ["segment"], "actual", "member_months")
 
 
 def _shock_months(tallies: DataFrame) -> list[Column]:

@@ -1,23 +1,63 @@
-"""Generalized linear models that are fitted on tallies and scored as column expressions.
+"""Generalized linear models that are fitted on tallies and scored by joins and expressions.
 
 With categorical features, rows that look alike can be totalled first without changing the fit.
-The iterations then run over a table whose size does not depend on the number of claims.
+Features with a fixed set of values become coefficients of a ridge regression. Hand-typed
+categories may have any number of levels, so each has a table of effects instead, which never
+reaches the driver. Those are estimated before the regression and again after it.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.functions.measures import total
+from lagbook.functions.measures import or_zero, total
+from lagbook.sources.workspace import materialize
 
-# Each coefficient is held towards zero as if by this many events without any effect.
+MAX_ITERATIONS = 50
+
+# Each coefficient and effect is held towards zero as if by this many events without any effect.
 _PRIOR_EVENTS = 5.0
-# Rarer values of a category than this many share the baseline.
-_MAX_LEVELS = 100
+
+
+class _Family(NamedTuple):
+    name: str
+    link: Callable[[Column], Column]
+    mean: Callable[[Column], Column]
+    variance: Callable
+
+
+_POISSON = _Family("poisson", F.log, F.exp, lambda rate: rate)
+_BINOMIAL = _Family(
+    "binomial", lambda p: F.log(p / (1 - p)), lambda x: 1 / (1 + F.exp(-x)), lambda p: p * (1 - p)
+)
+
+
+@dataclass(frozen=True)
+class Model:
+    """A linear ``predictor``, and for each category a table of its levels and their effects."""
+
+    family: _Family
+    predictor: Column
+    effects: Mapping[str, DataFrame]
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted rate or probability. A level that was never seen has no effect."""
+        predicted = self.family.mean(self.predictor + F.col("offset"))
+        return self.with_offset(rows).withColumn(name, predicted).drop("offset")
+
+    def with_offset(self, rows: DataFrame) -> DataFrame:
+        """Add the sum of the effects of each row's levels."""
+        rows = rows.withColumn("offset", F.lit(0.0))
+        for category, effects in self.effects.items():
+            rows = rows.join(effects, category, "left")
+            rows = rows.withColumn("offset", F.col("offset") + or_zero("effect")).drop("effect")
+        return rows
 
 
 def indicators(column: str, levels: Iterable) -> list[Column]:
@@ -25,44 +65,82 @@ def indicators(column: str, levels: Iterable) -> list[Column]:
     return [F.col(column).eqNullSafe(level) for level in levels]
 
 
-def common_levels(tallies: DataFrame, column: str, weight: str) -> list:
-    """The values of ``column`` that carry the most weight."""
-    sizes = tallies.groupBy(column).agg(F.sum(weight).alias("size"))
-    return [row[column] for row in sizes.orderBy(F.desc("size"), column).take(_MAX_LEVELS)]
-
-
-def fit_rate(tallies: DataFrame, features: Sequence[Column], events: str, exposure: str) -> Column:
-    """A Poisson regression, returned as the expected events per unit of exposure."""
-    all_events, all_exposure = tallies.agg(total(events), total(exposure)).first()
-    if all_events == 0:
-        return F.lit(0.5 / (all_exposure + 1))
-    rows = tallies.withColumns({"label": F.col(events), "offset": F.log(exposure)})
-    return F.exp(_fit(rows, features, all_events, family="poisson", offsetCol="offset"))
+def fit_rate(
+    tallies: DataFrame,
+    features: Sequence[Column],
+    categories: Sequence[str],
+    events: str,
+    exposure: str,
+) -> Model:
+    """A Poisson regression for the expected events per unit of exposure."""
+    return _fit(_POISSON, tallies, features, categories, events, exposure)
 
 
 def fit_probability(
-    tallies: DataFrame, features: Sequence[Column], events: str, trials: str
-) -> Column:
-    """A logistic regression, returned as the probability of the event in one trial."""
-    all_events, all_trials = tallies.agg(total(events), total(trials)).first()
-    if all_events in (0, all_trials):
-        return F.lit((all_events + 0.5) / (all_trials + 1))
-    rows = tallies.withColumn("label", F.col(events) / F.col(trials))
-    information = all_events * (1 - all_events / all_trials)
-    log_odds = _fit(rows, features, information, family="binomial", weightCol=trials)
-    return 1 / (1 + F.exp(-log_odds))
+    tallies: DataFrame,
+    features: Sequence[Column],
+    categories: Sequence[str],
+    events: str,
+    trials: str,
+) -> Model:
+    """A logistic regression for the probability of the event in one trial."""
+    return _fit(_BINOMIAL, tallies, features, categories, events, trials)
 
 
 def _fit(
-    rows: DataFrame, features: Sequence[Column], information: float, **settings: str
+    family: _Family,
+    tallies: DataFrame,
+    features: Sequence[Column],
+    categories: Sequence[str],
+    events: str,
+    size: str,
+) -> Model:
+    all_events, all_size = tallies.agg(total(events), total(size)).first()
+    model = Model(family, family.link(F.lit((all_events + 0.5) / (all_size + 1))), {})
+    information = all_size and all_size * family.variance(all_events / all_size)
+    if not information:
+        return model
+
+    def with_fresh_effects(model: Model) -> Model:
+        for category in categories:
+            others = {name: table for name, table in model.effects.items() if name != category}
+            effects = _effects(replace(model, effects=others), tallies, category, events, size)
+            model = replace(model, effects={**others, category: effects})
+        return model
+
+    model = with_fresh_effects(model)
+    rows = model.with_offset(tallies).withColumn("label", F.col(events) / F.col(size))
+    predictor = _regress(rows, features, family, size, _PRIOR_EVENTS / information)
+    return with_fresh_effects(replace(model, predictor=predictor))
+
+
+def _effects(model: Model, tallies: DataFrame, category: str, events: str, size: str) -> DataFrame:
+    """How far each level departs from what ``model`` expects of it, as far as that is credible."""
+    expected = F.sum(F.col("expected") * F.col(size)) / F.sum(size)
+    information = F.sum(size) * model.family.variance(expected)
+    credibility = information / (information + _PRIOR_EVENTS)
+    believed = expected + credibility * (F.sum(events) / F.sum(size) - expected)
+    effect = model.family.link(believed) - model.family.link(expected)
+    levels = model.score(tallies, "expected").groupBy(category)
+    return materialize(levels.agg(effect.alias("effect")), "level-effects")
+
+
+def _regress(
+    rows: DataFrame, features: Sequence[Column], family: _Family, weight: str, penalty: float
 ) -> Column:
-    """Fit a ridge model and return its linear predictor."""
+    """Fit a ridge model beside the rows' offsets and return its linear predictor."""
     numbers = [feature.cast("double") for feature in features]
     estimator = GeneralizedLinearRegression(
-        regParam=_PRIOR_EVENTS / information, tol=1e-3, **settings
+        family=family.name,
+        weightCol=weight,
+        offsetCol="offset",
+        regParam=penalty,
+        tol=1e-3,
+        maxIter=MAX_ITERATIONS,
     )
-    model = estimator.fit(rows.withColumn("features", array_to_vector(F.array(*numbers))))
-    if not math.isfinite(model.intercept):
-        raise ArithmeticError("the regression did not converge")
-    terms = (float(weight) * number for weight, number in zip(model.coefficients, numbers))
-    return sum(terms, F.lit(model.intercept))
+    rows = materialize(rows, "regression-rows")
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.array(*numbers))))
+    if fitted.summary.numIterations >= MAX_ITERATIONS or not math.isfinite(fitted.intercept):
+        raise ArithmeticError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+    terms = (float(slope) * number for slope, number in zip(fitted.coefficients, numbers))
+    return sum(terms, F.lit(fitted.intercept))

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from lagbook.sources.workspace import materialize
 
 PERIODS = 12
 
-_MAX_PASSES = 50
 _SETTLED = 1e-3
 
 
@@ -32,12 +32,13 @@ def development_patterns(claims: DataFrame, before: date, min_claims: int = 10)
     return patterns.where(F.col("claim_count") >= min_claims)
 
 
-def cluster_patterns(patterns: DataFrame, clusters: int = 3) -> DataFrame:
+def cluster_patterns(patterns: DataFrame, clusters: int = 3, max_passes: int = 500) -> DataFrame:
     """Give each pattern a ``cluster_number`` by k-means, 1 being the fastest payers.
 
     Patterns differ mostly in speed, so the clusters start as equal slices by speed. Unlike a
     random start, that cannot spend a cluster on a few outliers. Each pass is one aggregate that
     returns only the centers. An empty cluster starts again from the worst-fitting pattern.
+    Centers that still move after ``max_passes`` are an error.
     """
     patterns = materialize(patterns, "patterns")
     speed = _added_up(F.col("pattern"))
@@ -51,7 +52,9 @@ def cluster_patterns(patterns: DataFrame, clusters: int = 3) -> DataFrame:
         return dict(sorted(assigned.groupBy("cluster").agg(means).collect()))
 
     centers = centers_of(cluster)
-    for _ in range(_MAX_PASSES if centers else 0):
+    for passes in count() if centers else ():
+        if passes == max_passes:
+            raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
         previous = _replenished(list(centers.values()), patterns, clusters)
         distances = _distances(previous)
         cluster = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

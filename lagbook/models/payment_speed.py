@@ -11,6 +11,7 @@ from lagbook.functions.labels import category
 from lagbook.functions.measures import sums, total
 from lagbook.functions.months import local_time
 from lagbook.models import glm
+from lagbook.operators.skew import join_splittable
 from lagbook.operators.waiting import open_at_month_starts, with_first_check
 from lagbook.sources.workspace import materialize
 
@@ -52,12 +53,9 @@ def predict_slow_payments(
     tallies = past.agg(F.count_if("slow").alias("events"), F.count("*").alias("trials"))
     tallies = materialize(tallies, "tallies")
     features = glm.indicators("delay_band", range(_DELAY_BANDS))
-    for name in _KIND:
-        features += glm.indicators(name, glm.common_levels(tallies, name, "trials"))
-    probability = glm.fit_probability(tallies, features, "events", "trials")
-    return labelled.where(~is_past).select(
-        "submission_id", "slow", probability.alias("probability")
-    )
+    model = glm.fit_probability(tallies, features, _KIND, "events", "trials")
+    scored = model.score(labelled.where(~is_past), "probability")
+    return scored.select("submission_id", "slow", "probability")
 
 
 def forecast_open_claims(
@@ -90,7 +88,7 @@ def forecast_open_claims(
             (1 - reduce(mul, stays_open[:months])).alias("probability"),
         )
 
-    waiting = known.where(is_open).join(by_kind, _KIND, "left")
+    waiting = join_splittable(known.where(is_open), by_kind, _KIND, "left")
     return waiting.select("submission_id", F.inline(F.array(*map(outlook, horizons))))
 
 

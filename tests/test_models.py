@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagbook import Book
+from lagbook.models import glm
 from lagbook.models.balancing import balance_factors
 from lagbook.models.claim_counts import policy_months, predict_claim_counts
 from lagbook.models.patterns import cluster_patterns
+from lagbook.models.payment_speed import predict_slow_payments
 from lagbook.plans import JOBS, experience, forecasts, forecasts_sql
 from lagbook.plans.experience_sql import RATING_CELLS_SQL
 from lagbook.sources.schemas import TABLES
@@ -115,6 +117,49 @@ def test_planted_slow_channels_are_told_from_the_quick_one(spark, planted_book):
     assert rows.slow.nunique() == 2 and ((rows.probability > 0.5) == rows.slow).all()
 
 
+def test_the_rarest_of_three_hundred_channels_inform_the_classifier(spark):
+    received = spark.range(60_000).selectExpr(
+        "id AS submission_id",
+        "make_timestamp_ntz(int(2023 + id % 2), 8, 1, 0, 0, 0) AS received_at",
+        "if(id < 40000, id div 2 % 100, 100 + id div 2 % 200) AS number",
+        "string(number) AS channel",
+        "'surgery' AS claim_type",
+        "0 AS delay_band",
+        "if(number < 200, received_at, NULL) AS first_check",
+    )
+    rows = frame(predict_slow_payments(received, date(2024, 7, 1), date(2025, 7, 1)))
+    assert rows.slow.sum() == 5000 and ((rows.probability > 0.5) == rows.slow).all()
+
+
+def units_of_three_hundred_segments(spark):
+    """Each year has new policies. Only the smallest segments depart from the usual rate."""
+    return spark.range(600).selectExpr(
+        "id AS policy_id",
+        "CAST(NULL AS BIGINT) AS prior_policy_id",
+        "int(2023 + id % 2) AS year",
+        "make_date(year, 1, 1) AS calendar_month",
+        "string(id div 2) AS segment",
+        "if(id < 400, 20000L, 10000L) AS member_months",
+        "if(id < 400, 200L, 500L) AS actual",
+        *("1 AS season", "0D AS family_share", "1 AS filings", "'full' AS cover"),
+    )
+
+
+def test_the_rarest_of_three_hundred_segments_inform_the_count_model(spark):
+    rows = frame(predict_claim_counts(units_of_three_hundred_segments(spark), 2024))
+    assert len(rows) == 300 and np.allclose(rows.predicted, rows.actual, rtol=0.05)
+
+
+def test_running_out_of_passes_is_an_error(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    patterns = spark.range(100).selectExpr("array_repeat(pow(id / 100, 4), 12) AS pattern")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_patterns(patterns, max_passes=1)
+    monkeypatch.setattr(glm, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        predict_claim_counts(units_of_three_hundred_segments(spark), 2024)
+
+
 def test_planted_payment_speeds_become_the_three_clusters(spark, planted_book):
     rows = frame(forecasts.development_pattern_clusters(spark, planted_book))
     assert len(rows) == 30 and (rows.cluster_number == rows.policy_id % 3 + 1).all()
@@ -209,7 +254,7 @@ def test_factors_reproduce_the_fit_and_balance_every_total(spark, request, tmp_p
     cells = scored(result, book, RATING_CELLS_SQL)
     months = pd.to_datetime(cells.calendar_month).dt
     levels = {"segment": cells.segment, "year": months.year, "season": months.month}
-    factors = frame(spark.read.parquet(f"{tmp_path}/factors/*")).set_index(["kind", "level"])
+    factors = frame(spark.read.parquet(f"{tmp_path}/factors/0*")).set_index(["kind", "level"])
     product = cells.member_months
     for kind, level in levels.items():
         totals = cells.groupby(level)[["claim_count", "fitted_count"]].sum()
