@@ -1,19 +1,17 @@
 """Ranges for chain-ladder ultimates, from resampling policies.
 
 Claims of one employer resemble each other, so whole policies are resampled and never single
-claims. Policies are dealt at random into a fixed number of blocks, and each replicate draws that
-many blocks with replacement. This is the random-groups form of the cluster bootstrap: it has the
-same expected variance as drawing policies one by one, but the claims are read only once and the
-replicates cost the same for a book of any size.
+claims. Each replicate takes each policy a Poisson-distributed number of times, once on average.
+Such draws need no coordination, so every task weighs its own policies and sums before the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.functions.measures import sums
 from lagbook.operators.reserving import chain_ladder, ladder
 from lagbook.operators.triangle import incremental_counts
 from lagbook.session import shuffle_partitions
@@ -25,7 +23,6 @@ def bootstrap_ultimates(
     claims: DataFrame,
     as_of: date | None,
     replicates: int = 200,
-    blocks: int = 512,
     percentiles: Sequence[int] = (5, 25, 50, 75, 95),
     seed: int = 0,
 ) -> DataFrame:
@@ -35,14 +32,14 @@ def bootstrap_ultimates(
     completed triangle, so no range reaches below what is paid and a mature cohort has none.
     All draws are hashes, so a rerun or a retried task gives the same result.
     """
-    spark = claims.sparkSession
-    block = F.pmod(F.xxhash64("policy_id", F.lit(seed)), F.lit(blocks))
-    cells = incremental_counts(claims.withColumn("block", block), ["block"])
-    # The cells are few but multiply by the replicates, so they must not be merged into one task.
-    spread = cells.repartition(shuffle_partitions(spark), "cohort")
-    drawn = spread.join(_draws(spark, replicates, blocks, seed), "block")
+    cells = incremental_counts(claims, ["policy_id"])
+    # The rows are about to multiply by the replicates. Ranges share that work evenly, and give
+    # each task few different cells to keep sums for.
+    partitions = shuffle_partitions(claims.sparkSession)
+    spread = cells.repartitionByRange(partitions, "cohort", "check_month", "policy_id")
+    drawn = spread.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
     resampled = incremental_counts(
-        drawn.withColumn("weight", F.col("claim_count") * F.col("draws")), ["replicate"]
+        drawn.withColumn("weight", F.col("claim_count") * _draws(seed)), ["replicate"]
     )
     completed = chain_ladder(ladder(resampled, as_of, by=["replicate"]), ["replicate"])
 
@@ -60,15 +57,16 @@ def bootstrap_ultimates(
     )
 
 
-def _draws(spark: SparkSession, replicates: int, blocks: int, seed: int) -> DataFrame:
-    """How often each replicate draws each block. The actual book draws each exactly once.
+def _draws(seed: int) -> Column:
+    """How often a replicate takes a policy: a hash, looked up in the Poisson distribution.
 
-    Blocks that are not drawn keep a row, so a cohort that loses all its claims counts as zero.
+    The actual book takes each policy once. A policy that is not taken keeps its rows, so that a
+    cohort that loses all its claims counts as zero.
     """
-    slots = spark.range((replicates + 1) * blocks).select(
-        F.floor(F.col("id") / blocks).alias("replicate"), (F.col("id") % blocks).alias("block")
-    )
-    at_random = F.pmod(F.xxhash64("replicate", "block", F.lit(seed)), F.lit(blocks))
-    pick = F.when(F.col("replicate") == _ACTUAL_BOOK, F.col("block")).otherwise(at_random)
-    rows = slots.withColumn("draws", F.lit(0)).union(slots.select("replicate", pick, F.lit(1)))
-    return rows.groupBy("replicate", "block").agg(*sums("draws"))
+    uniform = F.shiftrightunsigned(F.xxhash64("policy_id", "replicate", F.lit(seed)), 32)
+    draws, below, times = F.when(F.col("replicate") == _ACTUAL_BOOK, 1), 0.0, 0
+    while round(below) < 1 << 32:
+        below += (1 << 32) / math.e / math.factorial(times)
+        draws = draws.when(uniform < round(below), times)
+        times += 1
+    return draws

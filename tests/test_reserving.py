@@ -62,16 +62,16 @@ def outstanding_by_resampling(book, latest_periods, replicates=300):
         yield paid[np.arange(len(latest)), latest - 1] * (growth - 1)
 
 
-def test_bootstrap_ranges_agree_with_drawing_policies_one_by_one(spark, sample_book):
-    ranges = frame(JOBS["bootstrap_ultimate_ranges"](spark, sample_book))
+def test_bootstrap_ranges_agree_with_drawing_policies_one_by_one(spark, large_book):
+    ranges = frame(JOBS["bootstrap_ultimate_ranges"](spark, large_book))
     ranges = ranges.set_index("cohort").sort_index()
-    point = sql_frame(sample_book, CHAIN_LADDER_ULTIMATES_SQL).set_index("cohort").sort_index()
+    point = sql_frame(large_book, CHAIN_LADDER_ULTIMATES_SQL).set_index("cohort").sort_index()
     assert list(ranges.index) == list(point.index)
     assert np.allclose(ranges.ultimate, point.ultimate) and (ranges.replicates == 200).all()
     assert (np.diff(ranges.filter(regex=r"paid_count|p\d\d_"), axis=1) >= 0).all()
     assert (ranges[ranges.latest_period == 28].standard_error == 0).all()
 
-    one_by_one = np.array(list(outstanding_by_resampling(sample_book, point.latest_period)))
+    one_by_one = np.array(list(outstanding_by_resampling(large_book, point.latest_period)))
     young = (ranges.latest_period <= 6).to_numpy()
     assert np.allclose(ranges.standard_error[young], one_by_one.std(axis=0)[young], rtol=0.25)
     assert ranges.ultimate.between(ranges.p05_ultimate, ranges.p95_ultimate)[young].all()
