@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.measures import total
-from lagbook.sources.lookup import thin_to
 
 
 class ConstraintError(ValueError):
@@ -43,19 +42,23 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def _findings(rows: DataFrame, expected: Expectation, targets: DataFrame) -> list[DataFrame]:
-    """Rows that add up to one table's ``_FINDINGS``; there is at least one."""
+    """Rows that add up to one table's ``_FINDINGS``, from one scan for keys and one for links."""
     key, link, count = expected.key, expected.link, F.col("count")
-    keys = rows.groupBy(*key).count()
-    # Only a row whose key repeats can be a copy, so the others need not be shuffled whole.
-    variants = thin_to(rows, keys.where(count > 1), key).groupBy(*rows.columns).count()
+    # Texts can be long, so they are compared by their digests.
+    values = (
+        F.unhex(F.sha2(name, 256)) if kind == "string" and name not in key else F.col(name)
+        for name, kind in rows.dtypes
+    )
+    variants = rows.groupBy(*values).count()
+    keys = variants.groupBy(*key).agg(F.sum(count).alias("count"), F.count("*").alias("variants"))
     unmatched = rows.groupBy(link).count().join(targets.toDF(link), link, "left_anti")
     return [
         keys.agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(_any_null(key), count)).alias("null_key_rows"),
             F.count_if(~_any_null(key) & (count > 1)).alias("repeated_keys"),
+            F.sum(count - F.col("variants")).alias("surplus_copies"),
         ),
-        variants.select((count - 1).alias("surplus_copies")),
         unmatched.select(F.when(F.col(link).isNotNull(), count).alias("orphan_rows")),
     ]
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lagbook.operators.constraints import REPORT_INPUTS
 from lagbook.plans import JOBS
 
 # Jobs that are one lazy plan, with the most shuffles that each may use.
@@ -62,6 +63,14 @@ def test_the_report_reads_only_the_columns_and_rows_it_needs(plan_of):
         assert pushed in plan
 
 
+def test_the_input_check_scans_a_table_twice_and_once_for_each_link_to_it(plan_of):
+    plan = plan_of("constraint_check")
+    scans = re.findall(r"FileScan parquet.*?/(\w+)\.parquet", plan)
+    targets = [expected.target for expected in REPORT_INPUTS.values()]
+    assert all(1 <= scans.count(name) <= 2 + targets.count(name) for name in REPORT_INPUTS)
+    assert "Broadcast" not in plan
+
+
 def test_top_claimants_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("top_claimants"))
 
