@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.functions.measures import money_total, sums
-from lagbook.operators.payments import dated_payments, incurred_claims
+from lagbook.operators.payments import dated_payments, distinct_payments, incurred_claims
 
 
 def top_claimants(claims: DataFrame, top: int = 3) -> DataFrame:
@@ -59,20 +59,35 @@ def claim_episodes(submissions: DataFrame, claims: DataFrame, max_gap_days: int
     )
 
 
-def excess_layers(
-    payments: DataFrame, submissions: DataFrame, deductibles: Sequence[int]
+def yearly_claimants(
+    payments: DataFrame, submissions: DataFrame, claims: DataFrame, policies: DataFrame
 ) -> DataFrame:
-    """For each deductible, the claimants who exceed it and the amount paid above it.
+    """What was ``paid`` for each person in each year of each policy, net of refunds.
 
-    A claimant is one person on one policy, and all their checks count, refunds included.
+    A payment counts once however often it was recorded. It belongs to the policy year of its
+    event, or of its first check if the event is undated, and outside the term to the nearest
+    year within. A policy without an effective date goes by calendar years.
     """
-    bills = dated_payments(payments).groupBy("submission_id", "policy_id").agg(*sums("amount"))
-    people = (
-        bills.join(submissions, "submission_id")
-        .where(F.col("policy_id").isNotNull() & F.col("participant_id").isNotNull())
-        .groupBy("policy_id", "participant_id")
-        .agg(money_total("amount").alias("paid"))
+    bills = (
+        distinct_payments(dated_payments(payments).where(F.col("policy_id").isNotNull()))
+        .groupBy("submission_id", "policy_id")
+        .agg(*sums("amount"), F.min("check_date").cast("date").alias("first_check"))
+        .join(submissions.where(F.col("participant_id").isNotNull()), "submission_id")
+        .join(incurred_claims(claims), "submission_id", "left")
+        .join(policies, "policy_id", "left")
     )
+    event, start = F.coalesce("incurred_date", "first_check"), F.col("effective_date")
+    years = F.year(event) - F.year(start)
+    anniversaries = years - (event < F.add_months(start, 12 * years)).cast("int")
+    last_year = F.floor((F.col("months_in_contract") - 1) / 12)
+    within_term = F.greatest(F.least(anniversaries, last_year), F.lit(0))
+    year = F.when(start.isNull(), F.year(event)).otherwise(within_term).alias("policy_year")
+    people = bills.groupBy("policy_id", "participant_id", year)
+    return people.agg(money_total("amount").alias("paid"))
+
+
+def excess_layers(people: DataFrame, deductibles: Sequence[int]) -> DataFrame:
+    """For each deductible, the :func:`yearly_claimants` who exceed it and the amount above it."""
     paid, deductible = F.col("paid"), F.col("deductible")
     layers = people.withColumn("deductible", F.explode(F.lit(sorted(set(deductibles)))))
     excess = money_total(F.when(paid > deductible, paid - deductible))

@@ -16,6 +16,13 @@ from lagbook.operators import skew
 
 # The ids settle ties between checks cut at the same time. A null policy sorts first.
 CHECK_ORDER = ("check_date", "request_id", "policy_id")
+# Rows that agree in these are copies or resends of one payment.
+PAYMENT = ("request_id", "submission_id", "policy_id", "check_date", "amount")
+
+
+def distinct_payments(payments: DataFrame) -> DataFrame:
+    """Each payment once, however often it was recorded: the money that really moved."""
+    return payments.select(*PAYMENT).distinct()
 
 
 def dated_payments(payments: DataFrame) -> DataFrame:

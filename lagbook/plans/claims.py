@@ -1,5 +1,7 @@
 """The claim-level detail behind the triangle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.operators import claimants, payments
@@ -53,7 +55,13 @@ def claim_episodes(spark: SparkSession, data_dir: str, *, max_gap_days: int = 30
     return claimants.claim_episodes(book["submissions"], book["claims"], max_gap_days)
 
 
-def stop_loss_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many claimants pierce each per-person deductible and by how much, to price cover by."""
+def stop_loss_layers(
+    spark: SparkSession, data_dir: str, *, deductibles: Sequence[int] = _DEDUCTIBLES
+) -> DataFrame:
+    """How many claimants pierce each per-person deductible and by how much, to price cover by.
+
+    A deductible applies afresh in each policy year, to distinct payments net of refunds.
+    """
     book = Book(spark, data_dir)
-    return claimants.excess_layers(book["payment_requests"], book["submissions"], _DEDUCTIBLES)
+    people = claimants.yearly_claimants(*book.claim_tables, book["policies"])
+    return claimants.excess_layers(people, deductibles)

@@ -72,11 +72,24 @@ FROM used u ASOF JOIN starts s
 GROUP BY ALL"""
 
 STOP_LOSS_LAYERS_SQL = """
-WITH people AS (
-    SELECT coalesce(sum(amount), 0) AS paid
-    FROM payment_requests JOIN submissions USING (submission_id)
+WITH bills AS (
+    SELECT *, coalesce(incurred_date,
+                       (min(check_date) OVER (PARTITION BY submission_id, policy_id))::DATE) AS day
+    FROM (SELECT DISTINCT * EXCLUDE (recorded_at) FROM payment_requests)
+    JOIN submissions USING (submission_id)
+    LEFT JOIN claims ON claim_id = submission_id
+    LEFT JOIN policies USING (policy_id)
     WHERE check_date IS NOT NULL AND policy_id IS NOT NULL AND participant_id IS NOT NULL
-    GROUP BY policy_id, participant_id
+),
+dated AS (
+    SELECT *, CASE WHEN effective_date IS NULL THEN year(day) ELSE len([
+        n FOR n IN range(1, 30) IF effective_date + to_years(n::INT) <= day
+            AND (months_in_contract IS NULL OR 12 * n < months_in_contract)]) END AS policy_year
+    FROM bills
+),
+people AS (
+    SELECT coalesce(sum(amount), 0) AS paid
+    FROM dated GROUP BY policy_id, participant_id, policy_year
 )
 SELECT deductible, count(*) AS claimants, count(*) FILTER (paid > deductible) AS claimants_above,
        sum(greatest(paid - deductible, 0))::DECIMAL(22, 2) AS excess_amount,

@@ -1,14 +1,15 @@
 """Estimates of the claims that are still to be paid."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.models.bootstrap import bootstrap_ultimates
-from lagbook.operators import reserving
+from lagbook.operators import liability, reserving
 from lagbook.operators.enrollment import monthly_members
+from lagbook.operators.payments import distinct_payments
 from lagbook.operators.views import paid_cells
 from lagbook.plans.claims import claim_months
 from lagbook.plans.triangles import incremental_counts
@@ -76,13 +77,42 @@ def bootstrap_ultimate_ranges(
     return bootstrap_ultimates(claim_months(spark, data_dir), as_of, replicates, seed=seed)
 
 
+def _money_cells(book: Book) -> DataFrame:
+    payments, submissions, claims = book.claim_tables
+    return paid_cells(distinct_payments(payments), submissions, claims)
+
+
 def unpaid_claim_liability(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = EXTRACT_TIME,
+    last_period: int = liability.LAST_PERIOD,
 ) -> DataFrame:
-    """The money still to be paid for each incurred month, and its final cost per member-month."""
+    """The money still to be paid for each incurred month, and its final cost per member-month.
+
+    It is valued at the start of the month of ``as_of``, from each distinct payment dated before
+    then, in any period and net of refunds. A fitted tail carries it on to ``last_period``.
+    """
     book = Book(spark, data_dir)
-    steps = reserving.ladder(paid_cells(*book.claim_tables), as_of, value="paid_amount")
-    return reserving.unpaid_liability(steps, monthly_members(book["enrollment_reports"]))
+    valuation = date(as_of.year, as_of.month, 1)
+    valued = liability.value_liability(_money_cells(book), [valuation], last_period)
+    members = monthly_members(book["enrollment_reports"])
+    return liability.with_member_cost(valued.drop("valuation_date"), members)
+
+
+def liability_roll_forward(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = 2021,
+    last_year: int = EXTRACT_TIME.year - 1,
+) -> DataFrame:
+    """Each year's reserve from opening to closing: new claims, re-estimates and payments.
+
+    Every 1 January is valued as :func:`unpaid_claim_liability` would have valued it then.
+    """
+    return liability.roll_forward(_money_cells(Book(spark, data_dir)), first_year, last_year)
 
 
 def claim_run_off(

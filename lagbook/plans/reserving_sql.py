@@ -1,13 +1,12 @@
 """The reserving jobs in DuckDB SQL."""
 
 from lagbook.plans.common_sql import AS_OF, FIRSTS, PERIODS, REPORTS, has_ended
-from lagbook.plans.views_sql import PAID
 
 _COUNTS = f"{FIRSTS}, events AS (SELECT cohort, period AS step, 1 AS amount FROM firsts)"
 
 
-def _ladder(events: str = _COUNTS, as_of: str = AS_OF) -> str:
-    return f"""{events}, {PERIODS},
+def _ladder(as_of: str = AS_OF) -> str:
+    return f"""{_COUNTS}, {PERIODS},
 cumulative AS (
     SELECT cohort, k, coalesce(sum(amount) FILTER (step <= k), 0) AS c,
            {has_ended("cohort", "k", as_of)} AS known
@@ -92,15 +91,65 @@ SELECT k::INT AS period, 1 + exp(a) * pow(k, b) AS fitted_factor,
        product(1 + exp(a) * pow(k, b)) OVER (ORDER BY k) AS tail_factor
 FROM line, range(28, 60) t(k)"""
 
+_VALUED = """
+money AS (
+    SELECT y::INT AS y, date_trunc('month', incurred_date)::DATE AS cohort,
+           date_diff('month', cohort, make_date(y, 1, 1))::INT AS latest,
+           date_diff('month', cohort, date_trunc('month', check_date)) + 1 AS step,
+           coalesce(sum(amount), 0) AS amount
+    FROM (SELECT DISTINCT * EXCLUDE (recorded_at) FROM payment_requests)
+    JOIN submissions USING (submission_id) JOIN claims ON claim_id = submission_id
+    JOIN range(2021, 2027) t(y) ON year(check_date) < y AND year(incurred_date) < y
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT y, cohort, k, coalesce(sum(amount) FILTER (step <= k), 0) AS c,
+           coalesce(sum(amount) FILTER (step <= k + 1), 0) AS next_c, k < latest AS is_observed
+    FROM (SELECT *, unnest(range(1, latest + 1)) AS k FROM money) GROUP BY y, cohort, latest, k
+),
+observed AS (
+    SELECT y, k, CASE WHEN sum(c) > 0 THEN sum(next_c)::DOUBLE / sum(c)::DOUBLE ELSE 1 END AS f
+    FROM pairs SEMI JOIN (FROM pairs WHERE k <= 12 AND c > 0) USING (y, cohort)
+    WHERE is_observed GROUP BY y, k
+),
+curves AS (
+    SELECT y, covar_pop(ln(k), excess) / var_pop(ln(k)) AS b, avg(excess) - b * avg(ln(k)) AS a
+    FROM (SELECT *, ln(CASE WHEN f > 1 THEN f - 1 END) AS excess FROM observed WHERE f > 1)
+    GROUP BY y HAVING count(*) > 1
+),
+factors AS (
+    FROM observed UNION ALL
+    SELECT y, k, 1 + exp(a) * pow(k, b)
+    FROM (FROM curves, range(1, 120) t(k) WHERE b < -1) ANTI JOIN observed USING (y, k)
+),
+valued AS (
+    SELECT *, paid * coalesce(
+        (SELECT product(f) FROM factors WHERE factors.y = m.y AND k >= latest), 1) AS ultimate
+    FROM (SELECT y, cohort, latest, sum(amount) AS paid FROM money GROUP BY ALL) m
+)"""
+
 UNPAID_CLAIM_LIABILITY_SQL = f"""
-WITH {_ladder(PAID + ", events AS (SELECT * FROM paid)")}, {REPORTS},
+WITH {_VALUED}, {REPORTS},
 members AS (
     SELECT report_date AS cohort, sum(enrollment) AS total FROM dated GROUP BY ALL HAVING total > 0
 )
 SELECT cohort, latest AS latest_period, paid::DECIMAL(22, 2) AS paid_amount,
-       paid * growth AS ultimate_amount, paid * growth - paid AS unpaid_amount,
-       paid * growth / total AS cost_per_member_month
-FROM grown LEFT JOIN members USING (cohort)"""
+       ultimate AS ultimate_amount, ultimate - paid AS unpaid_amount,
+       ultimate / total AS cost_per_member_month
+FROM valued LEFT JOIN members USING (cohort) WHERE y = 2026"""
+
+LIABILITY_ROLL_FORWARD_SQL = f"""
+WITH {_VALUED},
+years AS (
+    SELECT y, year(cohort)::INT AS incurred_year, sum(paid) AS paid, sum(ultimate - paid) AS unpaid
+    FROM valued GROUP BY ALL
+)
+SELECT c.y - 1 AS calendar_year, c.incurred_year, coalesce(o.unpaid, 0) AS opening_liability,
+       c.paid - coalesce(o.paid, 0) + c.unpaid - opening_liability AS incurred_amount,
+       (c.paid - coalesce(o.paid, 0))::DECIMAL(22, 2) AS paid_in_year,
+       c.unpaid AS closing_liability
+FROM years c LEFT JOIN years o ON o.y = c.y - 1 AND o.incurred_year = c.incurred_year
+WHERE c.y > 2021"""
 
 CLAIM_RUN_OFF_SQL = f"""
 WITH {_ladder()},
