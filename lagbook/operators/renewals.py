@@ -22,16 +22,7 @@ def renewal_lineage(policies: DataFrame) -> DataFrame:
     number of passes is thus the logarithm of the longest chain. A pass is one join between stored
     tables, in which adaptive execution can split a policy that very many walks have reached.
     """
-    known = policies.select(F.col("policy_id").alias("known_prior"))
-    is_new = F.col("known_prior").isNull()
-    walks = policies.join(known, F.col("prior_policy_id") == F.col("known_prior"), "left").select(
-        "policy_id",
-        F.coalesce("known_prior", "policy_id").alias("ahead"),
-        F.col("policy_id").alias("lowest"),
-        F.when(is_new, 0).otherwise(1).cast("long").alias("steps"),
-        is_new.alias("is_finished"),
-    )
-    finished = []
+    walks, finished = first_steps(policies), []
     while True:
         progress = Observation()
         unfinished = F.count_if(~F.col("is_finished")).alias("unfinished")
@@ -47,6 +38,19 @@ def renewal_lineage(policies: DataFrame) -> DataFrame:
         walks = _double(walks.where("NOT is_finished"), everyone)
 
 
+def first_steps(policies: DataFrame) -> DataFrame:
+    """Each policy's walk of one step, or a finished one if it renews no known policy."""
+    known = policies.select(F.col("policy_id").alias("known_prior"))
+    is_new = F.col("known_prior").isNull()
+    return policies.join(known, F.col("prior_policy_id") == F.col("known_prior"), "left").select(
+        "policy_id",
+        F.coalesce("known_prior", "policy_id").alias("ahead"),
+        F.col("policy_id").alias("lowest"),
+        F.when(is_new, 0).otherwise(1).cast("long").alias("steps"),
+        is_new.alias("is_finished"),
+    )
+
+
 def _double(unfinished: DataFrame, everyone: DataFrame) -> DataFrame:
     """Extend each walk by the walk of the policy ``ahead`` of it.
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +25,21 @@ class Folder:
         """Whether there is an entry at the relative path ``name``."""
         return self._files.exists(self._hadoop_path(self.path, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under the relative path ``name``."""
+        return self._files.getContentSummary(self._hadoop_path(self.path, name)).getLength()
+
     def write_text(self, name: str, text: str = "") -> None:
-        """Write a small new file."""
-        stream = self._files.create(self._hadoop_path(self.path, name), False)
+        """Write a small new file. It gets its name only once it is whole."""
+        target = self._hadoop_path(self.path, name)
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def read_text(self, name: str) -> str:
         """Read a small file."""

@@ -1,41 +1,43 @@
-"""Finding a batch's rows in a table that is far larger than the batch."""
+"""Finding a batch's rows in tables that are far larger than the batch."""
 
-from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap has at most this many 64-bit words, whatever the number of keys: 32 MB of bits.
-_WORDS = 2**22
+from lagbook.sources.workspace import materialize
 
+# So many 64-bit keys take 16 MB. The keys of a larger batch are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
 
-def thin_to(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_keys: Sequence[str] = ()
-) -> DataFrame:
-    """Drop most rows of ``table`` whose ``keys`` are not in ``batch``, without shuffling it.
+_BIN_BITS = 12
+_MAX_RANGES = 32
 
-    Rows that match are all kept, so an exact join can follow and shuffle only what is left. The
-    batch's keys are hashed into a bitmap of bounded size, which is broadcast. A batch of a million
-    keys lets 0.4% of the other rows through, and a larger one merely lets more through.
-    """
 
-    def slot(columns: Sequence[str]) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*columns)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-        return F.pmod(F.shiftright(hashed, 6), _WORDS), bit
+class BatchKeys:
+    """The distinct values of a batch's integer ``column``, and a few ranges that hold them all."""
 
-    # Equal numbers of different types hash differently.
-    alike = [
-        F.col(theirs).cast(table.schema[ours].dataType).alias(ours)
-        for ours, theirs in zip(keys, batch_keys or keys)
-    ]
-    word, bit = slot(keys)
-    words = batch.select(*alike).groupBy(word.alias("bitmap_word"))
-    bitmap = words.agg(F.bit_or(bit).alias("bitmap_bits"))
-    is_marked = (F.col("bitmap_word") == word) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
-    return table.join(F.broadcast(bitmap), is_marked, "left_semi")
+    def __init__(self, batch: DataFrame, column: str):
+        keys = materialize(batch.select(column).toDF("batch_key").dropna().distinct(), "keys")
+        ends = F.min("batch_key").alias("low"), F.max("batch_key").alias("high")
+        count, low, high = keys.agg(F.count("*"), *ends).first()
+        self._keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+        self.ranges: list[tuple[int, int]] = []
+        if count:
+            width_bits = max(0, (high - low).bit_length() - _BIN_BITS)
+            bins = sorted(keys.groupBy(F.shiftright("batch_key", width_bits)).agg(*ends).collect())
+            widest_gaps = sorted(range(1, len(bins)), key=lambda i: bins[i - 1].high - bins[i].low)
+            cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(bins)]
+            self.ranges = [(bins[start].low, bins[stop - 1].high) for start, stop in pairwise(cuts)]
 
+    def rows_of(self, table: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows of ``table`` whose ``column`` is one of the keys.
 
-def rows_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows of ``table`` whose ``keys`` are in ``batch``."""
-    return thin_to(table, batch, keys).join(batch, list(keys), "left_semi").select(*table.columns)
+        The ranges are plain filters that reach the scan, which skips the files, row groups and
+        pages outside them. That pays wherever a table is stored in order of the column.
+        """
+        key = F.col(column)
+        in_ranges = reduce(or_, (key.between(*ends) for ends in self.ranges), F.lit(False))
+        return table.where(in_ranges).join(self._keys, key == F.col("batch_key"), "left_semi")

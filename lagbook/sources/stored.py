@@ -1,41 +1,49 @@
 """Parquet tables that jobs keep between runs.
 
-Every write goes to a new numbered folder, which counts only once a marker file is put in it.
-A stop therefore leaves the table as it was, a reader never sees half a write, and writing the
-latest version again, as a replayed micro-batch does, changes nothing. Nothing is overwritten or
-deleted. A table has one writer at a time.
+Every write goes to a new folder, and counts only once a numbered commit file names the folders
+that now make up the table. A stop therefore leaves the table as it was, a reader never sees half
+a write, and writing the latest version again, as a replayed micro-batch does, changes nothing.
+Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lagbook.sources.files import Folder
-from lagbook.sources.lookup import rows_of
+from lagbook.sources.lookup import BatchKeys
+from lagbook.sources.schemas import FLAG, LONG, schema_of
+from lagbook.sources.workspace import materialize
 
 REMOVED = "is_removed"
 
-_MARKER = "_COMMITTED"
-_PARTS = "_PARTS"
-_ROWS = "rows"
-_CHANGES = "changes"
-_STAGING = "staging"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_ROWS}|{_STAGING})-\w+")
+_COMMITS = "_commits"
 # A column of the changes that is higher for the one that wins.
 _RECENCY = "recency"
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
+class _Layer(NamedTuple):
+    """A folder of rows, its size in bytes, and in a partitioned table the parts that it holds."""
+
     name: str
+    size: int
+    parts: Sequence[str] = ()
+
+
+class _Commit(NamedTuple):
+    """What one version ``wrote``, and the ``layers`` of the table since then, oldest first."""
+
+    version: int = -1
+    wrote: _Layer | None = None
+    layers: Sequence[_Layer] = ()
 
 
 class _VersionedTable:
@@ -43,14 +51,15 @@ class _VersionedTable:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        self._commits_seen = 0
 
     def latest_version(self) -> int:
         """The number of the last complete write, or -1 if there is none."""
-        return next((version.number for version in self._newest_first()), -1)
+        return self._state().version
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.latest_version() >= 0
+        return self._count_commits() > 0
 
     def is_replay(self, version: int | None) -> bool:
         """Whether ``version`` is the one written last.
@@ -65,39 +74,79 @@ class _VersionedTable:
             raise ValueError(f"{self._folder.path} is at version {latest}, past {version}")
         return version == latest
 
-    def _listed(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return sorted(_Version(int(match[1]), match[2], match[0]) for match in matches)
-
-    def _newest_first(self, before: int | None = None) -> Iterator[_Version]:
-        for version in reversed(self._listed()):
-            wanted = before is None or version.number < before
-            if wanted and self._folder.holds(f"{version.name}/{_MARKER}"):
-                yield version
-
-    def _new_version(self, number: int | None = None, kind: str = _ROWS) -> _Version:
-        if number is None:
-            number = self.latest_version() + 1
-        return _Version(number, kind, f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-
-    def _path(self, version: _Version) -> str:
-        return f"{self._folder.path}/{version.name}"
+    def superseded(self) -> list[str]:
+        """The folders, complete or not, that only a read of an earlier version could need.
 
-    def _commit(self, version: _Version) -> None:
-        self._folder.write_text(f"{version.name}/{_MARKER}")
+        A retention job may remove them once no such reader is left.
+        """
+        version, _, layers = self._state()
+        unused = set(self._folder.names()) - {layer.name for layer in layers}
+        older = (name for name in unused if name[:10].isdigit() and int(name[:10]) < version)
+        return [f"{self._folder.path}/{name}" for name in sorted(older)]
+
+    def _count_commits(self, before: int | None = None) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.holds(f"{_COMMITS}/{number}")
+
+        seen, reach = self._commits_seen, 1
+        while not is_missing(seen + reach - 1):
+            seen, reach = seen + reach, 2 * reach
+        self._commits_seen = seen + bisect_left(range(seen, seen + reach - 1), True, key=is_missing)
+        if before is None:
+            return self._commits_seen
+        return bisect_left(range(self._commits_seen), before, key=lambda n: self._commit_at(n)[0])
+
+    def _commit_at(self, number: int) -> _Commit:
+        version, wrote, layers = json.loads(self._folder.read_text(f"{_COMMITS}/{number}"))
+        return _Commit(version, _Layer(*wrote), [_Layer(*layer) for layer in layers])
+
+    def _state(self, before: int | None = None) -> _Commit:
+        count = self._count_commits(before)
+        return self._commit_at(count - 1) if count else _Commit()
+
+    def _commit(self, version: int, wrote: _Layer, layers: Sequence[_Layer]) -> None:
+        record = json.dumps(_Commit(version, wrote, layers))
+        self._folder.write_text(f"{_COMMITS}/{self._count_commits()}", record)
+
+    def _or_next(self, version: int | None) -> int:
+        return self.latest_version() + 1 if version is None else version
+
+    def _store(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> _Layer:
+        name = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{name}")
+        return _Layer(name, self._folder.size(name))
+
+    def _stack(
+        self,
+        wrote: _Layer,
+        version: int,
+        fold_after: int,
+        fold: Callable[[Sequence[_Layer], bool], DataFrame],
+    ) -> None:
+        """Commit one more layer. Beyond ``fold_after`` of them, ``fold`` the newest into one.
 
-    def _store(self, rows: DataFrame, version: _Version) -> None:
-        rows.write.parquet(self._path(version))
-        self._commit(version)
+        An older layer joins the fold only if the newer ones are together as large. So small
+        batches never rewrite a large table, and a row is rewritten about once per doubling.
+        """
+        layers = [*self._state().layers, wrote]
+        if len(layers) > fold_after:
+            start = len(layers) - 2
+            while start and layers[start - 1].size <= sum(layer.size for layer in layers[start:]):
+                start -= 1
+            layers[start:] = [self._store(fold(layers[start:], start == 0), version)]
+        self._commit(version, wrote, layers)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _load(self, versions: Iterable[_Version]) -> DataFrame:
-        paths = [self._path(version) for version in versions]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+    def _load(self, layers: Sequence[_Layer], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if layers:
+            paths = (f"{self._folder.path}/{layer.name}" for layer in layers)
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
 
@@ -113,32 +162,22 @@ class SnapshotTable(_VersionedTable):
         """Replace the table. ``check`` sees the written rows first and refuses them by raising."""
         if self.is_replay(version):
             return
-        target = self._new_version(version)
-        self._fitted(rows).write.parquet(self._path(target))
+        version = self._or_next(version)
+        layer = self._store(self._fitted(rows), version)
         if check:
-            check(self._load([target]))
-        self._commit(target)
+            check(self._load([layer]))
+        self._commit(version, layer, [layer])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before version ``before``; empty if it was never written."""
-        newest = next(self._newest_first(before), None)
-        return self._load([newest] if newest else [])
-
-    def superseded(self) -> list[str]:
-        """The folders, complete or not, that only a read of an earlier version could need.
-
-        A retention job may remove them once no such reader is left.
-        """
-        copies = (version.number for version in self._newest_first() if version.kind == _ROWS)
-        current = next(copies, -1)
-        return [self._path(version) for version in self._listed() if version.number < current]
+        return self._load(self._state(before).layers)
 
 
 class KeyedTable(SnapshotTable):
-    """A table that is changed by key without being rewritten each time.
+    """A table that is changed by key without being rewritten. The first key is an integer.
 
-    Changes are stored beside the last full copy and applied on reading. After ``fold_after``
-    of them a new full copy is written, which keeps reads cheap.
+    Changes are stored in key order on top of the earlier rows, and applied on reading. At most
+    ``fold_after`` layers are kept apart, which keeps reads cheap.
     """
 
     def __init__(
@@ -152,6 +191,7 @@ class KeyedTable(SnapshotTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.fold_after = fold_after
+        self._tagged_schema = StructType([*schema, *schema_of(**{REMOVED: FLAG, _RECENCY: LONG})])
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
@@ -162,105 +202,129 @@ class KeyedTable(SnapshotTable):
         """
         if self.is_replay(version):
             return
-        target = self._new_version(version, _CHANGES)
+        version = self._or_next(version)
 
         def tagged(some: DataFrame, is_removed: bool) -> DataFrame:
-            recency = 2 * target.number + (not is_removed)
+            recency = 2 * version + (not is_removed)
             tags = {REMOVED: F.lit(is_removed), _RECENCY: F.lit(recency).cast("long")}
             return self._fitted(some).withColumns(tags)
 
+        def fold(layers: Sequence[_Layer], is_whole_table: bool) -> DataFrame:
+            folded = self._applied(layers) if is_whole_table else self._net_changes(layers)
+            return folded.sortWithinPartitions(*self.keys)
+
         changes = tagged(rows, False)
-        self._store(changes if removed is None else changes.union(tagged(removed, True)), target)
-        if len(self._layers()[1]) >= self.fold_after:
-            self._store(self.read(), self._new_version(target.number))
+        if removed is not None:
+            changes = changes.union(tagged(removed, True))
+        layer = self._store(changes.sortWithinPartitions(*self.keys), version)
+        self._stack(layer, version, self.fold_after, fold)
+
+    def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Upsert those of ``rows``, one per key, that come later by ``order`` than the stored row.
+
+        Batches may thus come in any order and any number of times. A stored row with a null in
+        ``order`` never came from a batch, and gives way to any.
+        """
+        from_batch = reduce(and_, (F.col(name).isNotNull() for name in order))
+        if not self._load(self._state().layers).where(from_batch).isEmpty():
+            rows = materialize(rows, "arrivals")
+            held = self.lookup(BatchKeys(rows, self.keys[0])).where(from_batch)
+            held = held.select(*self.keys, F.struct(*order).alias("held"))
+            is_newer = F.col("held").isNull() | (F.struct(*order) > F.col("held"))
+            rows = rows.join(held, self.keys, "left").where(is_newer)
+        self.upsert(rows)
 
     def merge(
         self,
         arrivals: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
+        keys: BatchKeys | None = None,
     ) -> None:
         """Upsert ``arrivals``, one row per key, combined with the stored rows of their keys.
 
         ``combine`` takes both kinds of row and returns one for each key. Columns that it leaves
-        out get the arrival's values.
+        out get the arrival's values. Pass ``keys`` that cover the arrivals if they are at hand.
         """
         if not self.exists():
             self.upsert(arrivals, version=version)
         elif not self.is_replay(version):
-            arrivals = self._staged(arrivals, version)
-            stored = self._staged(self.lookup(arrivals), version)
-            merged = combine(stored.union(arrivals))
+            arrivals = materialize(self._fitted(arrivals), "arrivals")
+            stored = self.lookup(keys or BatchKeys(arrivals, self.keys[0]))
+            stored = materialize(stored.join(arrivals, self.keys, "left_semi"), "displaced")
+            merged = combine(stored.unionByName(arrivals))
             if rest := [name for name in arrivals.columns if name not in merged.columns]:
                 merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
             self.upsert(merged, stored, version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote and removed, told apart by the ``REMOVED`` column."""
-        found = (v for v in self._newest_first() if (v.number, v.kind) == (version, _CHANGES))
-        return self._load_changes([next(found)]).drop(_RECENCY)
+        return self._load([self._state(version + 1).wrote], self._tagged_schema).drop(_RECENCY)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table with all its upserts applied, or only those before version ``before``."""
-        return self._current(before, lambda rows: rows)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys are in ``wanted``. The rest of the table is scanned, not shuffled."""
-        return self._current(None, lambda rows: rows_of(rows, wanted, self.keys))
-
-    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        copy, upserts = self._layers(before)
-        # Before the first fold, the first upsert stands in for the copy. It is often a backfill.
-        if upserts and not copy:
-            base = narrow(self._live(self._load_changes([upserts.pop()])))
-        else:
-            base = narrow(self._load(copy))
-        if not upserts:
+        return self._applied(self._state(before).layers)
+
+    def lookup(self, wanted: BatchKeys, before: int | None = None) -> DataFrame:
+        """The rows whose first key is ``wanted``. Only the ranges of those keys are read."""
+        return self._applied(self._state(before).layers, wanted)
+
+    def _scan(self, layers: Sequence[_Layer], wanted: BatchKeys | None) -> DataFrame:
+        rows = self._load(layers, self._tagged_schema)
+        return wanted.rows_of(rows, self.keys[0]) if wanted else rows
+
+    def _net_changes(self, layers: Sequence[_Layer], wanted: BatchKeys | None = None) -> DataFrame:
+        """The last thing that some layers of changes do to each key, be it a removal."""
+        values = (name for name in self._tagged_schema.names if name not in self.keys)
+        latest = (F.max_by(name, _RECENCY).alias(name) for name in values)
+        return self._scan(layers, wanted).groupBy(*self.keys).agg(*latest)
+
+    def _applied(self, layers: Sequence[_Layer], wanted: BatchKeys | None = None) -> DataFrame:
+        def live(rows: DataFrame) -> DataFrame:
+            return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+
+        base, later = live(self._scan(layers[:1], wanted)), layers[1:]
+        if not later:
             return base
-        changes = narrow(self._load_changes(upserts))
+        changes = self._scan(later, wanted)
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(upserts) > 1:
-            values = [name for name in changes.columns if name not in self.keys]
-            changes = changes.groupBy(*self.keys).agg(
-                *(F.max_by(name, _RECENCY).alias(name) for name in values)
-            )
-        return self._live(changes).unionByName(untouched)
-
-    def _live(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(REMOVED)).select(*self.schema.names)
-
-    def _staged(self, rows: DataFrame, version: int | None) -> DataFrame:
-        """Compute rows once, into a folder that is never marked and so never part of the table."""
-        staging = self._new_version(version, _STAGING)
-        self._fitted(rows).write.parquet(self._path(staging))
-        return self._load([staging])
-
-    def _layers(self, before: int | None = None) -> tuple[list[_Version], list[_Version]]:
-        """The last full copy, if any, and the upserts since, newest first."""
-        upserts = []
-        for version in self._newest_first(before):
-            if version.kind == _ROWS:
-                return [version], upserts
-            upserts.append(version)
-        return [], upserts
-
-    def _load_changes(self, versions: Iterable[_Version]) -> DataFrame:
-        tags = [StructField(REMOVED, BooleanType()), StructField(_RECENCY, LongType())]
-        reader = self.spark.read.schema(StructType([*self.schema, *tags]))
-        return reader.parquet(*map(self._path, versions))
+        newest = changes if len(later) == 1 else self._net_changes(later, wanted)
+        return live(newest).unionByName(untouched)
 
 
 class AppendTable(_VersionedTable):
-    """A table that only grows, by one whole batch at a time."""
+    """A table that only grows, by one whole batch at a time. Its files are sorted by ``order``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        order: Sequence[str] = (),
+        fold_after: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self.order = list(order) or schema.names[:1]
+        self.fold_after = fold_after
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add a batch of rows, all of them or none."""
-        if not self.is_replay(version):
-            self._store(self._fitted(rows), self._new_version(version))
+        if self.is_replay(version):
+            return
+
+        def fold(layers: Sequence[_Layer], is_whole_table: bool) -> DataFrame:
+            return self._load(layers).sortWithinPartitions(*self.order)
+
+        version = self._or_next(version)
+        layer = self._store(self._fitted(rows).sortWithinPartitions(*self.order), version)
+        self._stack(layer, version, self.fold_after, fold)
 
     def read(self, after: int = -1) -> DataFrame:
         """All rows, or only those of the batches after version ``after``."""
-        return self._load(version for version in self._newest_first() if version.number > after)
+        if after < 0:
+            return self._load(self._state().layers)
+        later = range(self._count_commits(before=after + 1), self._count_commits())
+        return self._load([self._commit_at(number).wrote for number in later])
 
 
 class PartitionedTable(_VersionedTable):
@@ -276,26 +340,18 @@ class PartitionedTable(_VersionedTable):
 
     def replace(self, parts: Sequence, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``parts``, which are values of the column."""
-        target = self._new_version()
-        self._fitted(rows).write.partitionBy(self.column).parquet(self._path(target))
-        self._folder.write_text(f"{target.name}/{_PARTS}", json.dumps([str(p) for p in parts]))
-        self._commit(target)
+        version, names = self._or_next(None), set(map(str, parts))
+        wrote = self._store(self._fitted(rows), version, [self.column])._replace(parts=[*names])
+        earlier = (old._replace(parts=[*set(old.parts) - names]) for old in self._state().layers)
+        self._commit(version, wrote, [layer for layer in (*earlier, wrote) if layer.parts])
 
     def missing(self, parts: Sequence) -> list:
         """Those of ``parts`` that no complete write has covered."""
-        made = {part for _, covered in self._current_parts() for part in covered}
+        made = {part for layer in self._state().layers for part in layer.parts}
         return [part for part in parts if str(part) not in made]
 
     def read(self) -> DataFrame:
         """The rows of every part, each from the last write that covered it."""
         part = F.col(self.column).cast("string")
-        pieces = (self._load([v]).where(part.isin(parts)) for v, parts in self._current_parts())
+        pieces = (self._load([one]).where(part.isin(one.parts)) for one in self._state().layers)
         return reduce(DataFrame.unionByName, pieces, self._load([]))
-
-    def _current_parts(self) -> Iterator[tuple[_Version, list[str]]]:
-        seen: set[str] = set()
-        for version in self._newest_first():
-            parts = set(json.loads(self._folder.read_text(f"{version.name}/{_PARTS}"))) - seen
-            if parts:
-                seen |= parts
-                yield version, sorted(parts)

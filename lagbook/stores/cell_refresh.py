@@ -1,13 +1,11 @@
 """Keeping stored cells right while the payments behind them are corrected, moved and voided."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lagbook.operators.payments import first_paid_claims
 from lagbook.operators.triangle import with_periods
-from lagbook.sources.lookup import thin_to
+from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.stored import KeyedTable
-from lagbook.sources.workspace import materialize
 from lagbook.stores import payment_changes
 from lagbook.stores.ledgers import ClaimLedger, linked_to
 
@@ -48,20 +46,14 @@ class CellRefresher:
     def _choose_anew(self, version: int) -> None:
         """Go back to all rows of the touched submissions: a voided check promotes the next one."""
         changed = self.requests.changes(version)
-        touched = materialize(self._touched_submissions(changed), "touched-submissions")
-        payments = thin_to(self.payments, touched, ["submission_id"])
-        states = self.requests.read(before=version + 1)
-        submissions, claims = linked_to(touched, self.submissions, self.claims)
-        entries = first_paid_claims(
-            payment_changes.apply_changes(payments, states),
-            submissions.join(touched, "submission_id", "left_semi"),
-            claims,
+        touched = BatchKeys(self._touched_submissions(changed), "submission_id")
+        payments = payment_changes.apply_changes(
+            touched.rows_of(self.payments, "submission_id"), self.requests.read(before=version + 1)
         )
+        entries = first_paid_claims(payments, *linked_to(touched, self.submissions, self.claims))
         self.ledger.replace(touched, entries, version)
 
     def _touched_submissions(self, changed: DataFrame) -> DataFrame:
         """Where the changed requests stand in the table, stood until now, and stand from now."""
-        link = ["request_id", "submission_id"]
-        in_table = thin_to(self.payments, changed, ["request_id"]).select(*link).distinct()
-        links = in_table.join(changed, "request_id", "left_semi").union(changed.select(*link))
-        return links.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
+        in_table = BatchKeys(changed, "request_id").rows_of(self.payments, "request_id")
+        return in_table.select("submission_id").union(changed.select("submission_id"))

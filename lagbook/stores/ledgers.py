@@ -17,7 +17,7 @@ from lagbook.functions.measures import sums
 from lagbook.functions.months import month_start
 from lagbook.operators import exposure
 from lagbook.operators.payments import earliest_checks, first_paid_claims
-from lagbook.sources.lookup import thin_to
+from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import DATE, LONG, TIME, schema_of
 from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
 
@@ -31,7 +31,7 @@ class Ledger(ABC):
         self.entries = KeyedTable(spark, f"{folder}/entries", entry, [key])
         self.totals = SnapshotTable(spark, f"{folder}/totals", total)
 
-    def replace(self, keys: DataFrame, entries: DataFrame, version: int | None = None) -> None:
+    def replace(self, keys: BatchKeys, entries: DataFrame, version: int | None = None) -> None:
         """Withdraw whatever is stored for ``keys``, and put ``entries`` in its place."""
         self.entries.upsert(entries, removed=self.entries.lookup(keys), version=version)
         self._settle()
@@ -74,10 +74,11 @@ class ClaimLedger(Ledger):
         version: int | None = None,
     ) -> None:
         """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
-        if self.entries.exists():
-            submissions, claims = linked_to(payments, submissions, claims)
+        keys = BatchKeys(payments, "submission_id") if self.entries.exists() else None
+        if keys:
+            submissions, claims = linked_to(keys, submissions, claims)
         arrivals = first_paid_claims(payments, submissions, claims)
-        self.entries.merge(arrivals, earliest_checks, version)
+        self.entries.merge(arrivals, earliest_checks, version, keys)
         self._settle()
 
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
@@ -87,11 +88,10 @@ class ClaimLedger(Ledger):
 
 
 def linked_to(
-    batch: DataFrame, submissions: DataFrame, claims: DataFrame
+    keys: BatchKeys, submissions: DataFrame, claims: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Submissions and claims without most of those that the batch does not name."""
-    key = ["submission_id"]
-    return thin_to(submissions, batch, key), thin_to(claims, batch, ["claim_id"], key)
+    """The submissions and claims that a batch names."""
+    return keys.rows_of(submissions, "submission_id"), keys.rows_of(claims, "claim_id")
 
 
 class ExposureLedger(Ledger):
@@ -125,11 +125,12 @@ class ExposureLedger(Ledger):
         self, reports: DataFrame, policies: DataFrame, version: int | None = None
     ) -> None:
         """Take in new enrollment reports. Giving a ``version`` a second time changes nothing."""
-        if self.entries.exists():
-            policies = thin_to(policies, reports, ["policy_id"])
+        keys = BatchKeys(reports, "policy_id") if self.entries.exists() else None
+        if keys:
+            policies = keys.rows_of(policies, "policy_id")
         summaries = exposure.summarize_reports(exposure.dated_reports(reports))
         arrivals = summaries.join(exposure.contract_terms(policies), "policy_id")
-        self.entries.merge(arrivals, exposure.merge_summaries, version)
+        self.entries.merge(arrivals, exposure.merge_summaries, version, keys)
         self._settle()
 
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Watching the payment and change streams.
 
-Each job is one streaming aggregate. Rows are combined before they reach the state store, so a
-flood of copies or a hot key costs one row per task.
+Rows are combined before they meet what is remembered of earlier batches, so a flood of copies or
+a hot key costs one row per task.
 """
 
 from collections.abc import Callable
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from lagbook.functions.measures import MONEY_TOTAL, money_total, sums
 from lagbook.functions.months import local_time
-from lagbook.operators.payments import dated_payments
+from lagbook.operators.payments import PAYMENT, dated_payments
+from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import DATE, LONG, schema_of
 from lagbook.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from lagbook.stores.payment_changes import latest_changes
 from lagbook.streaming.live import LiveTable, start
 
-_PAYMENT = ("request_id", "submission_id", "policy_id", "check_date", "amount")
 _VOLUME = schema_of(window_start=DATE, check_count=LONG, paid_amount=MONEY_TOTAL, late_count=LONG)
 
 
 def _stored(
     updates: DataFrame,
-    table: AppendTable | SnapshotTable,
+    table: SnapshotTable,
     write: Callable[..., None],
     folder: str,
     every: str | None,
@@ -50,16 +50,19 @@ def _upserted(updates: DataFrame, key: str, folder: str, every: str | None) -> L
 def live_distinct_payments(payments: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Append each distinct payment once, however much later it is sent again.
 
-    A payment is new if the first and the last batch that brought it are the same one.
+    The output is its own memory: a batch is held against the stored payments of its requests.
     ``dropDuplicates`` would do too, but it shuffles every copy to the same task.
     """
-    stamped = payments.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*_PAYMENT).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    new = seen.where("is_new").select(*_PAYMENT)
-    table = AppendTable(payments.sparkSession, f"{folder}/table", new.schema)
-    return _stored(new, table, table.append, folder, every)
+    arriving = payments.select(*PAYMENT)
+    table = AppendTable(payments.sparkSession, f"{folder}/table", arriving.schema, ["request_id"])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        if table.exists():
+            new = new.subtract(BatchKeys(batch, "request_id").rows_of(table.read(), "request_id"))
+        table.append(new, batch_id)
+
+    return LiveTable(start(arriving, on_batch, folder, every), table.read)
 
 
 def live_check_volume(

@@ -13,7 +13,7 @@ from lagbook.functions.labels import labelled_month
 from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks, first_payments
 from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
-from lagbook.sources.lookup import thin_to
+from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
 from lagbook.sources.stored import KeyedTable, SnapshotTable
 from lagbook.stores.ledgers import ClaimLedger, ExposureLedger
@@ -43,8 +43,9 @@ def live_first_payments(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        known = thin_to(submissions, batch, table.keys) if table.exists() else submissions
-        table.merge(first_payments(batch, known), earliest_checks, batch_id)
+        keys = BatchKeys(batch, "submission_id") if table.exists() else None
+        known = keys.rows_of(submissions, "submission_id") if keys else submissions
+        table.merge(first_payments(batch, known), earliest_checks, batch_id, keys)
 
     return LiveTable(start(_checks(payments), on_batch, folder, every), table.read)
 

@@ -1,18 +1,24 @@
 """Hot keys are spread over tasks, and the results stay the same."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from lagbook import Book
+from lagbook.models.claim_counts import predict_claim_counts
+from lagbook.models.payment_speed import forecast_open_claims
 from lagbook.operators import skew
 from lagbook.operators.audit import claims_outside_contract
 from lagbook.operators.duplicates import duplicate_suspects
+from lagbook.operators.experience import policy_experience
 from lagbook.operators.exposure import enrollment_base, project_enrollment
 from lagbook.operators.payments import first_paid_claims, payment_sequence
+from lagbook.operators.renewals import first_steps
 from lagbook.operators.scope import apply_scope
 from lagbook.plans.audit_sql import DUPLICATE_PAYMENT_SUSPECTS_SQL
 from lagbook.plans.claims_sql import PAYMENT_SEQUENCE_SQL
-from lagbook.sources.lookup import rows_of, thin_to
+from lagbook.stores.enrollment_feed import parse_lines
 from tests.support import assert_matches_sql, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -94,25 +100,73 @@ def on_one_policy(rows):
     ],
     ids=["base", "projection", "outside contract", "scope", "deduplicated scope"],
 )
-def test_joins_that_keep_every_row_split_a_hot_policy(spark, sample_book, configure, capsys, join):
+def test_joins_that_keep_every_row_split_a_hot_policy(spark, sample_book, splits, join):
+    book = Book(spark, sample_book)
+    reports = on_one_policy(book["enrollment_reports"])
+    assert splits(join(book, reports, on_one_policy(first_paid_claims(*book.claim_tables))))
+
+
+@pytest.fixture
+def splits(configure, capsys):
+    """Whether running a query splits a hot key, with thresholds scaled down to small data."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
+
+    def run(rows):
+        rows.collect()
+        rows.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    return run
+
+
+def test_open_claims_of_one_kind_are_split(spark, splits):
+    received = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "xxhash64(id) AS submission_id",
+        "TIMESTAMP_NTZ '2024-10-10 00:00:00' AS received_at",
+        "if(id % 2 = 0, 'mail', string(id % 200)) AS channel",
+        "'surgery' AS claim_type",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS first_check",
+    )
+    assert splits(forecast_open_claims(received, date(2025, 1, 1)))
+
+
+def test_policy_months_without_a_prior_policy_are_split(spark, splits):
+    units = spark.range(0, 40_000, numPartitions=4).selectExpr(
+        "xxhash64(id div 2) AS policy_id",
+        "if(id % 4 < 2, NULL, id) AS prior_policy_id",
+        "int(2023 + id % 2) AS year",
+        "make_date(year, 1, 1) AS calendar_month",
+        *("10L AS member_months", "0L AS actual", "'a' AS segment", "1 AS season"),
+        *("0D AS family_share", "1 AS filings", "'full' AS cover"),
+    )
+    assert splits(predict_claim_counts(units, 2024))
+
+
+def test_policies_of_one_frequency_are_split(spark, splits):
+    totals = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "xxhash64(id) AS policy_id",
+        "'a' AS segment",
+        "100L AS member_months",
+        "if(id % 2 = 0, 0, id % 500) AS claim_count",
+    )
+    assert splits(policy_experience(totals))
+
+
+def test_feed_lines_of_one_policy_are_split(spark, sample_book, splits):
     book = Book(spark, sample_book)
-    reports = on_one_policy(book["enrollment_reports"])
-    joined = join(book, reports, on_one_policy(first_paid_claims(*book.claim_tables)))
-    joined.collect()
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert splits(parse_lines(on_one_policy(book["enrollment_feed"]), book["policies"]))
 
 
-def test_thinning_keeps_every_match_and_little_else(spark):
-    table = spark.range(-100_000, 100_000)
-    batch = spark.range(-500, 500).select((F.col("id") * 7).cast("int").alias("id"))
-    assert 1000 <= thin_to(table, batch, ["id"]).count() < 1020
-    assert rows_of(table, batch, ["id"]).count() == 1000
+def test_the_first_step_from_policies_without_a_prior_is_split(spark, splits):
+    policies = spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "xxhash64(id) AS policy_id", "if(id % 2 = 0, NULL, xxhash64(id - 1)) AS prior_policy_id"
+    )
+    assert splits(first_steps(policies))

@@ -14,6 +14,8 @@ from pyspark.errors import PySparkException
 from lagbook import frequency_triangle
 from lagbook.plans.audit import constraint_check
 from lagbook.sources import workspace
+from lagbook.sources.files import Folder
+from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TEXT, schema_of
 from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.stored import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
@@ -60,10 +62,64 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, rows, fold_afte
     table.upsert(rows("(4, NULL), (2, 'w')"), version=3)
     table.upsert(rows("(9, 'replayed')"), version=3)
     assert held(table) == [(1, "a"), (1, "a"), (2, "w"), (3, "z"), (4, None)]
-    assert tuples(table.lookup(rows("(3, ''), (5, ''), (7, '')"))) == [(3, "z")]
+    assert tuples(table.lookup(BatchKeys(rows("(3, ''), (5, ''), (7, '')"), "id"))) == [(3, "z")]
     in_use = " ".join(table.read().inputFiles())
     assert not any(folder in in_use for folder in table.superseded())
-    assert len(table.superseded()) == (2 if fold_after == 2 else 0)
+    assert len(table.superseded()) == (3 if fold_after == 2 else 0)
+
+
+def scanned_rows(rows):
+    """Run a query that was planned without adaptive execution, and count what its scans read."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    scans = (scan for scan in scans if scan.nodeName().startswith("Scan"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_small_batches_read_and_rewrite_only_their_own_ranges(spark, tmp_path, rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], fold_after=2)
+    table.upsert(spark.range(0, 1_000_000, numPartitions=4).selectExpr("id", "string(id) AS text"))
+    backfill = set(table.read().inputFiles())
+    for key in (5, 999_990):
+        table.merge(rows(f"({key}, 'x')"), lambda both: both.where("text = 'x'"))
+
+    files = set(table.read().inputFiles())
+    assert backfill < files and spark.read.parquet(*files - backfill).count() == 2
+    found = table.lookup(BatchKeys(rows("(5, ''), (6, ''), (999990, '')"), "id"))
+    assert sorted(tuples(found)) == [(5, "x"), (6, "6"), (999_990, "x")]
+    assert 3 <= scanned_rows(found.select("*")) < 50_000
+
+
+def test_batch_keys_find_every_match_among_any_integers(spark, rows):
+    table = spark.range(-100_000, 100_000)
+    batch = spark.range(-500, 500).selectExpr("int(id * abs(id) / 3) AS id")
+    keys = BatchKeys(batch, "id")
+    assert len(keys.ranges) == 32
+    assert sorted(tuples(keys.rows_of(table, "id"))) == sorted(set(tuples(batch)))
+    extremes = rows(f"({-(2**63)}, ''), ({2**63 - 1}, ''), (NULL, '')")
+    assert BatchKeys(extremes, "id").rows_of(extremes, "id").count() == 2
+    assert BatchKeys(batch.limit(0), "id").rows_of(table, "id").isEmpty()
+
+
+def test_appended_batches_are_folded_and_found_without_a_listing(spark, tmp_path, rows):
+    table = AppendTable(spark, tmp_path, SCHEMA, fold_after=3)
+    for number in range(9):
+        table.append(rows(f"({number}, 'a')"))
+    reopened = AppendTable(spark, tmp_path, SCHEMA)
+    reopened._folder.names = None
+    assert reopened.latest_version() == 8 and held(reopened) == [(n, "a") for n in range(9)]
+    assert len({Path(path).parent for path in reopened.read().inputFiles()}) <= 3
+    assert sorted(tuples(reopened.read(after=6))) == [(7, "a"), (8, "a")]
+
+
+def test_a_small_file_is_never_replaced(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder.write_text("note", "first")
+    with pytest.raises(FileExistsError):
+        folder.write_text("note", "second")
+    assert folder.read_text("note") == "first"
 
 
 def test_a_replayed_append_adds_nothing_and_an_older_one_is_refused(spark, tmp_path, rows):

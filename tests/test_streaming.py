@@ -55,6 +55,18 @@ def test_batches_a_crash_and_a_replay_give_the_batch_result(
     assert (work / "checkpoint" / "commits" / "2").exists()
 
 
+@pytest.mark.parametrize("name", ["stream_first_payments", "stream_payment_dedup"])
+def test_more_batches_than_are_kept_apart_give_the_batch_result(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    tables = awkward_tables()
+    payments = tables["payment_requests"]
+    book = write_book(tmp_path, tables | {"payment_requests": payments[::18]})
+    for part in range(1, 18):
+        add_file(book, "payment_requests", payments[part::18])
+    assert_matches_sql(JOBS[name](session, book, files_per_batch=1), book, stated_sql(name))
+
+
 def test_only_zero_lives_in_the_final_state_fail_the_live_report(spark, make_book, tmp_path):
     book = make_book(enrollment_reports=[(3, 2020, 2, 0, 0, 0, 0)])
     with pytest.raises(ZeroDivisionError, match=f"{ZERO_LIVES}: 2020-02-01"):
