@@ -1,16 +1,18 @@
 """The claim-frequency report: cumulative first-paid claims per 1,000 projected member-months."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.defaults import HORIZON, RATE_BASE, UNKNOWN_TERM_EXTRA
-from lagbook.functions.labels import month_label
+from lagbook.functions.labels import labelled_month, month_label
 from lagbook.operators import triangle
 from lagbook.operators.exposure import cohort_exposure, project_policies
 from lagbook.operators.payments import first_paid_claims
@@ -78,13 +80,36 @@ def report_from_cells(
     return lay_out(aligned, options, by)
 
 
-def cells_in_scope(
-    paid: DataFrame, listings: DataFrame, options: ReportOptions, by: Sequence[str] = ()
-) -> DataFrame:
-    """The incremental cells of the first-paid claims on the listed policies."""
+def counted_cells(counts: DataFrame, options: ReportOptions, by: Sequence[str] = ()) -> DataFrame:
+    """The incremental cells of :func:`scoped_counts`, with each policy once or once per listing."""
     count = F.col("claim_count" if options.dedupe_scope else "listed_count")
-    cells = scoped_counts(paid, listings, by)
-    return cells.select(*by, "cohort", "check_month", count.alias("claim_count"))
+    return counts.select(*by, "cohort", "check_month", count.alias("claim_count"))
+
+
+def side_by_side(
+    reports: Mapping[str, DataFrame], as_of: date | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Line up wide reports by ``cohort`` and ``period``, for the periods ended before ``as_of``.
+
+    Each report gives a column of its name and one of ``lives_<name>``, null where it has no row.
+    """
+
+    def cells_of(name: str) -> DataFrame:
+        keys = [*by, "claim_incurred_date", "lives"]
+        periods = [column for column in reports[name].columns if re.fullmatch(r"p\d+", column)]
+        cells = reports[name].select(*keys, F.posexplode(F.array(*periods)).alias("place", "value"))
+        return cells.withColumn("report", F.lit(name))
+
+    def of(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("report") == name, F.col(column)))
+
+    cohort, period = labelled_month("claim_incurred_date"), F.col("place") + 1
+    cells = reduce(DataFrame.union, map(cells_of, reports))
+    compared = cells.groupBy(*by, cohort.alias("cohort"), period.alias("period")).agg(
+        *(of(name, "lives").alias(f"lives_{name}") for name in reports),
+        *(of(name, "value").alias(name) for name in reports),
+    )
+    return triangle.drop_immature(compared, as_of)
 
 
 def frequency_triangle(
@@ -110,7 +135,7 @@ def frequency_triangle(
         cells = triangle.incremental_counts(paid)
     else:
         chosen = filter_scope(policies if scope is None else scope, predicate, parameters)
-        cells = cells_in_scope(paid, count_listings(chosen), settings)
+        cells = counted_cells(scoped_counts(paid, count_listings(chosen)), settings)
     exposure = cohort_exposure(project_policies(reports, policies, settings.unknown_term_extra))
     report = report_from_cells(cells, exposure, settings)
     log.info("the frequency report has %d columns", column_count(report))

@@ -1,8 +1,8 @@
 """The claim-frequency report, in each of the ways it is run and delivered."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
-from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lagbook.defaults import EXTRACT_TIME, HORIZON
 from lagbook.functions.labels import labelled_month
+from lagbook.functions.measures import RATE
 from lagbook.operators import report
 from lagbook.operators.enrollment import earned_exposure
 from lagbook.operators.payments import first_paid_claims
@@ -17,11 +18,10 @@ from lagbook.operators.triangle import incremental_counts, to_long
 from lagbook.sources.book import Book
 from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.workspace import job_folder
-from lagbook.stores.saved_reports import SavedReports
+from lagbook.stores.saved_reports import SavedQueries, SavedReports
 from lagbook.stores.staged_report import StagedReport
 
 _IN_SEGMENT = "lower(trim(segment)) = lower(trim(:segment))"
-_SERVICES = MappingProxyType({"segment": "services"})
 
 
 def frequency_triangle(
@@ -39,24 +39,29 @@ def scoped_frequency_triangle(
     spark: SparkSession,
     data_dir: str,
     *,
-    scope: str | DataFrame = "policies",
-    predicate: str | Column | None = _IN_SEGMENT,
-    parameters: Mapping[str, Any] | None = _SERVICES,
+    scope: str | DataFrame | None = None,
+    predicate: str | Column | None = None,
+    parameters: Mapping[str, Any] | None = None,
     dedupe_scope: bool = False,
+    carry_first_cohort: bool = False,
     as_of: datetime = EXTRACT_TIME,
 ) -> DataFrame:
     """The report for the policies that a table and a filter choose, by default the services trade.
 
-    ``scope`` is a table of the book or any DataFrame with a ``policy_id``. ``parameters`` gives
-    the values of the predicate's ``:name`` markers. A blank predicate keeps the whole scope.
+    ``scope`` is a table of the book or any DataFrame with a ``policy_id``, by default the policies.
+    ``parameters`` gives the values of the predicate's ``:name`` markers. Only if neither a scope
+    nor a predicate is given are the policies cut to one ``segment``, which is a parameter too.
     """
     book = Book(spark, data_dir)
+    if scope is None and predicate is None:
+        predicate, parameters = _IN_SEGMENT, parameters or {"segment": "services"}
     return report.frequency_triangle(
         *book.report_tables,
         scope=book[scope] if isinstance(scope, str) else scope,
         predicate=predicate,
         parameters=parameters,
         dedupe_scope=dedupe_scope,
+        carry_first_cohort=carry_first_cohort,
         as_of=as_of,
     )
 
@@ -68,21 +73,59 @@ def saved_query_triangles(
     query_id: int | None = None,
     user_id: int | None = None,
     as_of: datetime = EXTRACT_TIME,
+    carry_first_cohort: bool = False,
+    strict_exposure: bool = False,
+    dedupe_scope: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the report of every saved query, or of one that ``user_id`` owns, and return it."""
-    book = Book(spark, data_dir)
-    folder = job_folder(spark, work_dir, "saved-reports")
-    published = SavedReports(spark, folder, report.ReportOptions(as_of))
-    chosen = book["saved_queries"]
-    if query_id is not None:
-        is_owner = F.col("user_id").eqNullSafe(user_id)
-        chosen = chosen.where((F.col("query_id") == query_id) & is_owner)
-        if chosen.isEmpty():
-            raise LookupError(f"user {user_id} has no saved query {query_id}")
-    elif user_id is not None:
-        chosen = chosen.where(F.col("user_id") == user_id)
-    return published.publish(chosen, book["query_scopes"], *book.report_tables)
+    """Publish the report of every saved query, or of one that ``user_id`` owns, and return it.
+
+    Each report's number of columns is logged, also if it has no rows.
+    """
+    options = report.ReportOptions(
+        as_of,
+        carry_first_cohort=carry_first_cohort,
+        strict_exposure=strict_exposure,
+        dedupe_scope=dedupe_scope,
+    )
+    published = SavedReports(spark, job_folder(spark, work_dir, "saved-reports"), options)
+    return published.publish(SavedQueries.of(Book(spark, data_dir), query_id, user_id))
+
+
+def saved_report_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query_id: int | None = None,
+    user_id: int | None = None,
+    as_of: datetime | None = EXTRACT_TIME,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Each saved query's cells as once published, without the leak, and fully corrected.
+
+    Correcting takes each listed policy once and leaves months without lives empty. The published
+    and the corrected reports are also written in their wide form. Zero lives fail nothing.
+    """
+    as_of = as_of or spark.range(1).select(F.localtimestamp()).first()[0]
+    folder = job_folder(spark, work_dir, "reconciled-reports")
+    queries = SavedQueries.of(Book(spark, data_dir), query_id, user_id).stored()
+    plain = report.ReportOptions(as_of, allow_zero_lives=True)
+    reports = {"without_leak": queries.reports(plain)}
+    for name, options in (
+        ("published", replace(plain, carry_first_cohort=True)),
+        ("corrected", replace(plain, strict_exposure=True, dedupe_scope=True)),
+    ):
+        reports[name] = SavedReports(spark, f"{folder}/{name}", options).publish(queries)
+    return report.side_by_side(reports, as_of, ["query_id"]).select(
+        "query_id",
+        "cohort",
+        "period",
+        F.col("lives_published").alias("lives"),
+        "published",
+        "without_leak",
+        "corrected",
+        (F.col("corrected") - F.col("published")).cast(RATE).alias("difference"),
+    )
 
 
 def strict_exposure_triangle(
@@ -127,11 +170,12 @@ def staged_report_run(
 ) -> DataFrame:
     """Run the report through stored stages and return each stage's row count.
 
-    Given the ``work_dir`` of a run that stopped, it resumes after the last complete stage.
+    Given the ``work_dir`` of a run that stopped, it resumes after the last complete stage. That
+    of a run on another book or for another time is refused.
     """
     folder = job_folder(spark, work_dir, "staged-report")
     staged = StagedReport(spark, folder, report.ReportOptions(as_of))
-    staged.run(*Book(spark, data_dir).report_tables)
+    staged.run(Book(spark, data_dir))
     return staged.control_counts()
 
 

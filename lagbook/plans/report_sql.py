@@ -79,6 +79,36 @@ _WITH_LEAK = f"""
 
 LEGACY_CARRY_TRIANGLE_SQL = _report(_WITH_LEAK)
 
+SAVED_REPORT_RECONCILIATION_SQL = f"""
+WITH {FIRSTS}, {EXPOSURE}, {PERIODS},
+listed AS {_IN_SAVED_QUERIES},
+once AS (FROM (SELECT DISTINCT query_id, policy_id FROM listed) JOIN firsts USING (policy_id)),
+cohorts AS (
+    SELECT query_id, cohort, row_number() OVER w AS place,
+           lag(CASE WHEN count(DISTINCT check_month) = 1 THEN count(*) ELSE 0 END) OVER w AS leak
+    FROM listed GROUP BY query_id, cohort WINDOW w AS (PARTITION BY query_id ORDER BY cohort)
+),
+plain AS ({filled("listed", "query_id, cohort")}),
+counts AS (
+    SELECT 'plain' AS kind, * FROM plain
+    UNION ALL
+    SELECT 'leaking', query_id, cohort, k,
+           filled_count + CASE WHEN place = 2 AND filled_count > 0 THEN leak ELSE 0 END
+    FROM plain JOIN cohorts USING (query_id, cohort)
+    UNION ALL
+    SELECT 'once', * FROM ({filled("once", "query_id, cohort")})
+),
+cells AS (
+    SELECT *, CASE WHEN lives IS DISTINCT FROM 0 THEN {RATE_OR_COUNT} END AS lenient,
+           {per_thousand("filled_count", "lives")} AS exact
+    FROM counts LEFT JOIN exposure ON effective_month = cohort WHERE {has_ended("cohort", "k")}
+)
+SELECT query_id, cohort, k AS period, lives, max(lenient) FILTER (kind = 'leaking') AS published,
+       max(lenient) FILTER (kind = 'plain') AS without_leak,
+       max(exact) FILTER (kind = 'once') AS corrected,
+       (corrected - published)::DECIMAL(18, 2) AS difference
+FROM cells GROUP BY query_id, cohort, k, lives"""
+
 STAGED_REPORT_RUN_SQL = f"""
 WITH {FIRSTS}, {EXPOSURE}, cells AS (SELECT DISTINCT cohort, period FROM firsts)
 SELECT 'enrollment' AS stage, count(*) AS row_count FROM base

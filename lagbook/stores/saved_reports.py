@@ -1,43 +1,79 @@
 """The published reports of users' saved queries."""
 
+import logging
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
 from lagbook.operators.exposure import cohort_exposure, project_policies
 from lagbook.operators.payments import first_paid_claims
-from lagbook.operators.report import ReportOptions, cells_in_scope, report_from_cells
-from lagbook.operators.scope import saved_listings
+from lagbook.operators.report import ReportOptions, counted_cells, report_from_cells
+from lagbook.operators.scope import saved_listings, scoped_counts
+from lagbook.sources.book import Book
 from lagbook.sources.schemas import LONG, report_schema
 from lagbook.sources.stored import PartitionedTable
+from lagbook.sources.workspace import materialize
+
+_OWNER = ["query_id", "user_id"]
+
+log = logging.getLogger(__name__)
+
+
+class SavedQueries(NamedTuple):
+    """Some saved queries, with the month-sized tables from which any of their reports follows."""
+
+    ids: list[int]
+    counts: DataFrame
+    lives: DataFrame
+
+    @classmethod
+    def of(cls, book: Book, query_id: int | None = None, user_id: int | None = None) -> Self:
+        """All queries, those of a user, or one that the user must own, in one pass over claims."""
+        chosen = book["saved_queries"]
+        if query_id is not None:
+            chosen = chosen.where(F.col("query_id") == query_id)
+        if query_id is not None or user_id is not None:
+            chosen = chosen.where(F.col("user_id").eqNullSafe(user_id))
+        # Users save queries by hand, so their number does not grow with the book.
+        ids = [row.query_id for row in chosen.select("query_id").collect()]
+        if query_id is not None and not ids:
+            raise LookupError(f"user {user_id} has no saved query {query_id}")
+        listings = saved_listings(chosen, book["query_scopes"], book["policies"])
+        counts = scoped_counts(first_paid_claims(*book.claim_tables), listings, _OWNER)
+        return cls(ids, counts, cohort_exposure(project_policies(*book.exposure_tables)))
+
+    def stored(self) -> Self:
+        """The same, computed once for several reports."""
+        return self._replace(
+            counts=materialize(self.counts, "saved-cells"), lives=materialize(self.lives, "lives")
+        )
+
+    def reports(self, options: ReportOptions) -> DataFrame:
+        """Each query's wide report, after its ``query_id`` and ``user_id``."""
+        cells = counted_cells(self.counts, options, _OWNER)
+        return report_from_cells(cells, self.lives, options, _OWNER)
 
 
 class SavedReports:
     """One file per saved query, in date order. Publishing a query replaces only its own."""
 
     def __init__(self, spark: SparkSession, path: str, options: ReportOptions):
-        self.options = options
+        self.path, self.options = path, options
         schema = report_schema(options.horizon, query_id=LONG, user_id=LONG)
         self.table = PartitionedTable(spark, path, schema, "query_id")
 
-    def publish(
-        self,
-        saved: DataFrame,
-        lists: DataFrame,
-        reports: DataFrame,
-        policies: DataFrame,
-        payments: DataFrame,
-        submissions: DataFrame,
-        claims: DataFrame,
-    ) -> DataFrame:
-        """Run all ``saved`` queries in one pass over the claims, and read their reports back."""
-        # Users save queries by hand, so their number does not grow with the book.
-        query_ids = [row.query_id for row in saved.select("query_id").collect()]
-        by = ["query_id", "user_id"]
-        paid = first_paid_claims(payments, submissions, claims)
-        cells = cells_in_scope(paid, saved_listings(saved, lists, policies), self.options, by)
-        projected = project_policies(reports, policies, self.options.unknown_term_extra)
-        rows = report_from_cells(cells, cohort_exposure(projected), self.options, by)
+    @property
+    def column_count(self) -> int:
+        """The width of each query's own report, also of one without rows."""
+        return len(report_schema(self.options.horizon))
+
+    def publish(self, queries: SavedQueries) -> DataFrame:
+        """Write the reports of the ``queries``, log their width, and read them back."""
         order = ["query_id", labelled_month("claim_incurred_date")]
-        self.table.replace(query_ids, rows.repartition("query_id").sortWithinPartitions(*order))
-        return self.table.read().where(F.col("query_id").isin(query_ids)).orderBy(*order)
+        rows = queries.reports(self.options).repartition("query_id").sortWithinPartitions(*order)
+        self.table.replace(queries.ids, rows)
+        for query in queries.ids:
+            log.info("query %d has %d columns in %s", query, self.column_count, self.path)
+        return self.table.read().where(F.col("query_id").isin(queries.ids)).orderBy(*order)

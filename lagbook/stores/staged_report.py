@@ -1,6 +1,8 @@
 """The report as seven stored stages, for runs that must be audited or resumed."""
 
+import json
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,12 @@ from lagbook.functions.measures import RATE
 from lagbook.operators import exposure, triangle
 from lagbook.operators.payments import first_paid_claims
 from lagbook.operators.report import ReportOptions, lay_out, rated_cells
+from lagbook.sources.book import Book
+from lagbook.sources.files import Folder
 from lagbook.sources.schemas import DATE, INT, LONG, report_schema, schema_of
 from lagbook.sources.stored import SnapshotTable
 
+_PURPOSE = "run.json"
 _SCHEMAS = {
     "enrollment": schema_of(
         policy_id=LONG,
@@ -41,6 +46,7 @@ class StagedReport:
     def __init__(self, spark: SparkSession, folder: str, options: ReportOptions):
         schemas = {**_SCHEMAS, "report": report_schema(options.horizon)}
         self.options = options
+        self._folder = Folder(spark, folder)
         self.stages = {
             name: SnapshotTable(spark, f"{folder}/{name}", schema)
             for name, schema in schemas.items()
@@ -49,19 +55,13 @@ class StagedReport:
     def __getitem__(self, stage: str) -> DataFrame:
         return self.stages[stage].read()
 
-    def run(
-        self,
-        reports: DataFrame,
-        policies: DataFrame,
-        payments: DataFrame,
-        submissions: DataFrame,
-        claims: DataFrame,
-    ) -> None:
+    def run(self, book: Book) -> None:
         """Store each stage that is not complete yet, reading the stored ones before it."""
+        self._claim_folder(book)
         steps: dict[str, Callable[[], DataFrame]] = {
-            "enrollment": lambda: exposure.enrollment_base(reports, policies),
+            "enrollment": lambda: exposure.enrollment_base(*book.exposure_tables),
             "exposure": self._exposure,
-            "claims": lambda: first_paid_claims(payments, submissions, claims),
+            "claims": lambda: first_paid_claims(*book.claim_tables),
             "cells": lambda: triangle.incremental_counts(self["claims"]),
             "calendar": lambda: triangle.development_calendar(self["cells"], self.options.horizon),
             "aligned": self._aligned,
@@ -79,6 +79,14 @@ class StagedReport:
         )
         return reduce(DataFrame.union, counts)
 
+    def _claim_folder(self, book: Book) -> None:
+        """Record what the run is for, and refuse to go on with stages made for anything else."""
+        purpose = json.dumps({"book": book.location, **asdict(self.options)}, default=str)
+        if not self._folder.holds(_PURPOSE):
+            self._folder.write_text(_PURPOSE, purpose)
+        elif (recorded := self._folder.read_text(_PURPOSE)) != purpose:
+            raise ValueError(f"{self._folder.path} holds the run {recorded}, not {purpose}")
+
     def _exposure(self) -> DataFrame:
         summaries = exposure.summarize_reports(self["enrollment"], ["effective_month", "end_date"])
         projected = exposure.project_summaries(summaries, self.options.unknown_term_extra)

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 from lagbook import cli
 from lagbook.plans import JOBS
 
@@ -7,6 +9,20 @@ def test_every_job_is_a_command_with_a_description():
     assert all(name in text and job.__doc__ for name, job in JOBS.items())
 
 
+def test_a_time_may_be_now_and_an_option_a_list():
+    parse, started = cli.build_parser().parse_args, datetime.now()
+    as_of = parse(["frequency_triangle", "book", "--as-of", "now"]).as_of
+    assert started <= as_of <= datetime.now()
+    assert parse(["stop_loss_layers", "book", "--deductibles", "5", "10"]).deductibles == [5, 10]
+
+
+def test_a_scope_of_the_caller_is_not_cut_to_the_default_segment(spark, make_book):
+    book = make_book(query_scopes=[(7, 4)])
+    for scope in ("query_scopes", book["policies"].where("policy_id = 4")):
+        rows = JOBS["scoped_frequency_triangle"](spark, book.location, scope=scope).collect()
+        assert [row.claim_incurred_date for row in rows] == ["04/01/2020"]
+
+
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, make_book, tmp_path):
     output = tmp_path / "report"
     cli.main(
