@@ -101,3 +101,16 @@ def fold_across_pieces(
     )
     within = fold_earlier_rows(pieces, piece, order, measures)
     return within.join(carried, piece).select(*pieces.columns, *combined).drop(PIECE)
+
+
+def fold_any_groups(
+    rows: DataFrame, key: str, order: Sequence[str], measures: Measures, hot_rows: int
+) -> DataFrame:
+    """:func:`fold_earlier_rows` by a non-null ``key``, in pieces for the groups that are hot."""
+    hot = hot_keys(rows, key, hot_rows)
+    is_hot = F.col(key).isin(hot)
+    ordinary = fold_earlier_rows(rows.where(~is_hot), [key], order, measures)
+    if not hot:
+        return ordinary
+    pieces = cut_into_pieces(rows.where(is_hot), [key], order)
+    return ordinary.unionByName(fold_across_pieces(pieces, [key], order, measures))

@@ -7,6 +7,7 @@ are never changed.
 
 from datetime import date, datetime
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lagbook.defaults import EXTRACT_TIME
@@ -15,11 +16,11 @@ from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.schemas import TIERS
 from lagbook.sources.workspace import job_folder
-from lagbook.stores import history
+from lagbook.stores import enrollment_feed, history, payment_changes
 from lagbook.stores.cell_refresh import CellRefresher
 from lagbook.stores.claim_table import load_claims, number_claims
-from lagbook.stores.enrollment_feed import FeedLoader, latest_reports, stored_reports
-from lagbook.stores.payment_changes import merge_changes, stored_payments
+from lagbook.stores.monthly_close import MonthlyClose
+from lagbook.stores.request_history import RequestHistory
 
 
 def claim_count_load(
@@ -35,7 +36,7 @@ def enrollment_feed_load(
 ) -> DataFrame:
     """Load the good enrollment lines, quarantine the rest, and return each line's outcome."""
     book = Book(spark, data_dir)
-    loader = FeedLoader(spark, job_folder(spark, work_dir, "enrollment-feed"))
+    loader = enrollment_feed.FeedLoader(spark, job_folder(spark, work_dir, "enrollment-feed"))
     loader.load(book["enrollment_feed"], book["policies"])
     return loader.lines.read().select(
         "line_id", "policy_id", "status", "report_year", "report_month", *TIERS
@@ -47,11 +48,10 @@ def enrollment_feed_upsert(
 ) -> DataFrame:
     """Merge the feed into a stored copy of the reports, the latest upload for a month winning."""
     book = Book(spark, data_dir)
-    table = stored_reports(spark, job_folder(spark, work_dir, "enrollment-reports"))
-    if not table.exists():
-        table.write(book["enrollment_reports"])
-    table.upsert(latest_reports(book["enrollment_feed"], book["policies"]))
-    return table.read()
+    table = enrollment_feed.stored_reports(spark, job_folder(spark, work_dir, "enrollment-reports"))
+    enrollment_feed.copy_reports(table, book["enrollment_reports"])
+    enrollment_feed.merge_feed(table, book["enrollment_feed"], book["policies"])
+    return enrollment_feed.current_reports(table.read())
 
 
 def payment_changes_merge(
@@ -59,11 +59,46 @@ def payment_changes_merge(
 ) -> DataFrame:
     """Apply inserted, corrected and deleted requests to a stored copy of the payment table."""
     book = Book(spark, data_dir)
-    table = stored_payments(spark, job_folder(spark, work_dir, "payment-requests"))
-    if not table.exists():
-        table.write(book["payment_requests"])
-    merge_changes(table, book["payment_changes"])
-    return table.read()
+    table = payment_changes.stored_payments(spark, job_folder(spark, work_dir, "payment-requests"))
+    payment_changes.copy_payments(table, book["payment_requests"])
+    payment_changes.merge_changes(table, book["payment_changes"])
+    return payment_changes.current_payments(table.read())
+
+
+def payment_request_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    valid_at: datetime | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Every version of each payment request and when it was valid, to trace restated figures.
+
+    With ``valid_at``, only the undeleted versions that were valid at that time are returned.
+    """
+    book = Book(spark, data_dir)
+    versions = RequestHistory(spark, job_folder(spark, work_dir, "request-history"))
+    versions.start(book["payment_requests"])
+    versions.extend(book["payment_changes"])
+    return versions.valid_at(valid_at) if valid_at else versions.read()
+
+
+def monthly_report_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    opened_at: datetime = EXTRACT_TIME,
+    as_of: datetime = EXTRACT_TIME + relativedelta(months=1),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Take in both feeds, publish the next report, and show which cells each feed restated.
+
+    A new ``work_dir`` starts from the book's tables and their report valued at ``opened_at``.
+    """
+    book = Book(spark, data_dir)
+    closes = MonthlyClose(book, job_folder(spark, work_dir, "monthly-close"))
+    closes.open(opened_at)
+    return closes.close(book["payment_changes"], book["enrollment_feed"], as_of)
 
 
 def triangle_cell_refresh(

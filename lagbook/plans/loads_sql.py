@@ -1,6 +1,7 @@
 """The loads and merges in DuckDB SQL."""
 
-from lagbook.plans.common_sql import FIRSTS
+from lagbook.plans.common_sql import AS_OF, EXPOSURE, FIRSTS, PERIODS, filled, has_ended
+from lagbook.plans.report_sql import RATE_OR_COUNT
 
 # The order within a cell is open, so this leaves out claim_number and gives its range.
 NUMBERED_CLAIMS_SQL = f"""
@@ -98,3 +99,48 @@ _AS_KNOWN = """
 VALUATION_SNAPSHOTS_SQL = f"""
 SELECT version::DATE AS valuation_date, cohort, period, claim_count
 FROM ({_cells_of_versions(_AS_KNOWN)}) WHERE period BETWEEN 1 AND 28"""
+
+PAYMENT_REQUEST_HISTORY_SQL = """
+WITH changes AS (
+    SELECT *, op = 'D' AS deleted, (row_number() OVER w)::INT AS version,
+           lead(recorded_at) OVER w AS valid_to
+    FROM (SELECT DISTINCT * FROM payment_changes)
+    WINDOW w AS (PARTITION BY request_id ORDER BY change_id)
+)
+SELECT request_id, version, change_id, deleted,
+       if(deleted, NULL, submission_id) AS submission_id, if(deleted, NULL, policy_id) AS policy_id,
+       if(deleted, NULL, check_date) AS check_date, if(deleted, NULL, amount) AS amount,
+       recorded_at AS valid_from, valid_to
+FROM changes
+UNION ALL
+SELECT request_id, 0, NULL, false, submission_id, policy_id, check_date, amount, recorded_at,
+       (SELECT c.recorded_at FROM changes c WHERE c.request_id = p.request_id AND version = 1)
+FROM payment_requests p"""
+
+
+def _report_cells(payments: str, reports: str, as_of: str) -> str:
+    """All 28 cells of each row of the report on other tables of payments and reports."""
+    firsts = FIRSTS.replace("payment_requests", payments)
+    exposure = EXPOSURE.replace("enrollment_reports", reports)
+    return f"""
+    WITH {firsts}, {exposure}, {PERIODS}
+    SELECT cohort, k, lives,
+           CASE WHEN {has_ended("cohort", "k", as_of)} THEN {RATE_OR_COUNT} END AS cell
+    FROM ({filled("firsts", "cohort")}) LEFT JOIN exposure ON effective_month = cohort"""
+
+
+_CLOSE = "TIMESTAMP '2026-02-15 00:00:00'"
+
+MONTHLY_REPORT_CLOSE_SQL = f"""
+WITH merged AS ({PAYMENT_CHANGES_MERGE_SQL}),
+uploaded AS ({ENROLLMENT_FEED_UPSERT_SQL}),
+b AS ({_report_cells("payment_requests", "enrollment_reports", AS_OF)}),
+i AS ({_report_cells("merged", "enrollment_reports", _CLOSE)}),
+a AS ({_report_cells("merged", "uploaded", _CLOSE)})
+SELECT cohort, k AS period, b.lives AS lives_before, a.lives AS lives_after,
+       b.cell AS value_before, i.cell AS value_interim, a.cell AS value_after,
+       CASE WHEN b.cell IS NULL AND a.cell IS NOT NULL THEN 'new'
+            WHEN b.cell IS NOT NULL AND a.cell IS NULL THEN 'withdrawn'
+            WHEN b.cell <> a.cell THEN 'restated' ELSE 'unchanged' END AS status
+FROM b FULL JOIN i USING (cohort, k) FULL JOIN a USING (cohort, k)
+WHERE {has_ended("cohort", "k", _CLOSE)}"""

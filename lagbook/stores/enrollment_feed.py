@@ -10,7 +10,9 @@ from lagbook.sources.stored import AppendTable, KeyedTable
 
 ACCEPTED = "accepted"
 REPORT_KEY = ("policy_id", "report_year", "report_month")
+REJECTED_SCHEMA = StructType([*TABLES["enrollment_feed"], *schema_of(status=TEXT)])
 
+_UPLOAD_ORDER = ("received_at", "line_id")
 # A line such as "3-2025,41,12,,15": a month, then four tiers that may be empty. Spaces are matched
 # possessively, so that no line can make the matcher backtrack.
 _LINE = r"\A *+[0-9]{1,2}-[0-9]{4} *+(?:, *+(?:-?[0-9]{1,9})? *+){4}\z"
@@ -57,17 +59,33 @@ def parse_lines(feed: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def latest_reports(feed: DataFrame, policies: DataFrame) -> DataFrame:
-    """For each policy and month, the accepted line uploaded last, as an enrollment report."""
-    upload = F.struct("received_at", "line_id", *TIERS)
+    """For each policy and month, the accepted line uploaded last, as a report with its line."""
+    upload = F.struct(*_UPLOAD_ORDER, *TIERS)
     dated = _read_numbers(feed).where(_names_a_month())
     winners = dated.groupBy(*REPORT_KEY).agg(F.max(upload).alias("upload"))
-    known = winners.join(policies, "policy_id", "left_semi").select(*REPORT_KEY, "upload.*")
-    return known.select(*TABLES["enrollment_reports"].names)
+    return winners.join(policies, "policy_id", "left_semi").select(*REPORT_KEY, "upload.*")
 
 
 def stored_reports(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored table of enrollment reports that :func:`latest_reports` can be upserted into."""
-    return KeyedTable(spark, path, TABLES["enrollment_reports"], REPORT_KEY)
+    """A stored table of enrollment reports that remembers the ``line_id`` of those from a feed."""
+    schema = StructType([*TABLES["enrollment_reports"], *schema_of(line_id=LONG)])
+    return KeyedTable(spark, path, schema, REPORT_KEY)
+
+
+def copy_reports(table: KeyedTable, reports: DataFrame) -> None:
+    """Fill a table of :func:`stored_reports` with its first rows, unless it has them already."""
+    if not table.exists():
+        table.write(reports.withColumn("line_id", F.lit(None)))
+
+
+def merge_feed(table: KeyedTable, feed: DataFrame, policies: DataFrame) -> None:
+    """Let accepted lines replace the table's first rows, and any line that was uploaded earlier."""
+    table.upsert_newer(latest_reports(feed, policies), _UPLOAD_ORDER)
+
+
+def current_reports(stored: DataFrame) -> DataFrame:
+    """The rows of :func:`stored_reports` as a plain table of enrollment reports."""
+    return stored.drop("line_id")
 
 
 class FeedLoader:
@@ -78,12 +96,11 @@ class FeedLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        report, line = TABLES["enrollment_reports"], TABLES["enrollment_feed"]
+        report = TABLES["enrollment_reports"]
         record = StructType([*report, *schema_of(line_id=LONG, raw_line=TEXT, status=TEXT)])
-        rejected = StructType([*line, *schema_of(status=TEXT)])
         self.lines = AppendTable(spark, f"{folder}/lines", record)
         self.accepted = AppendTable(spark, f"{folder}/accepted", report)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejected)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
 
     def load(self, feed: DataFrame, policies: DataFrame) -> None:
         """Take in the lines of ``feed`` that were not seen before; copies count once."""

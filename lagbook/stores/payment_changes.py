@@ -30,11 +30,16 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("request_id").agg(*latest)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The state that each request's highest change leaves. Any op but a delete sets the row."""
+def states_after(changes: DataFrame) -> DataFrame:
+    """The state that each change leaves its request in. Any op but a delete sets the row."""
     deleted = F.col("op").eqNullSafe(_DELETE)
     values = {name: F.when(~deleted, F.col(name)) for name in _VALUES}
-    return latest_states(changes.withColumns({"deleted": deleted, **values}))
+    return changes.withColumns({"deleted": deleted, **values})
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The state that each request's highest change leaves."""
+    return latest_states(states_after(changes))
 
 
 def apply_changes(payments: DataFrame, latest: DataFrame) -> DataFrame:
@@ -44,11 +49,21 @@ def apply_changes(payments: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def stored_payments(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored payment table that :func:`merge_changes` can update."""
-    return KeyedTable(spark, path, TABLES["payment_requests"], ["request_id"])
+    """A stored payment table that remembers each request's last change, deletions included."""
+    return KeyedTable(spark, path, STATE_SCHEMA, ["request_id"])
+
+
+def copy_payments(table: KeyedTable, payments: DataFrame) -> None:
+    """Fill a table of :func:`stored_payments` with its first rows, unless it has them already."""
+    if not table.exists():
+        table.write(payments.withColumns({"change_id": F.lit(None), "deleted": F.lit(False)}))
 
 
 def merge_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Apply the newest batch of changes to a stored payment table, all at once or not at all."""
-    latest = latest_changes(changes)
-    table.upsert(latest.where("NOT deleted"), removed=latest.where("deleted"))
+    """Apply a batch all at once or not at all. Changes older than those applied are passed over."""
+    table.upsert_newer(latest_changes(changes), ["change_id"])
+
+
+def current_payments(stored: DataFrame) -> DataFrame:
+    """The rows of :func:`stored_payments` as a plain payment table."""
+    return stored.where("NOT deleted").select(*TABLES["payment_requests"].names)

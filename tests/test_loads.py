@@ -1,19 +1,24 @@
 """Jobs that keep stored tables: what they store, and what a stop or a rerun does to it."""
 
+import logging
 from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lagbook import Book, ReportOptions
 from lagbook.operators.constraints import ConstraintError
+from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.plans import loads, loads_sql, report, report_sql
 from lagbook.stores.cell_refresh import CellRefresher
 from lagbook.stores.claim_table import load_claims
 from lagbook.stores.enrollment_feed import FeedLoader
 from lagbook.stores.ledgers import ClaimLedger
+from lagbook.stores.monthly_close import MonthlyClose
+from lagbook.stores.request_history import RequestHistory
 from lagbook.stores.saved_reports import SavedReports
 from lagbook.stores.staged_report import StagedReport
 from tests.books import FEED_LINES, WORKED_EXAMPLE
@@ -39,7 +44,7 @@ def test_a_load_with_nulls_or_repeated_keys_is_refused(spark, make_book, tmp_pat
         load_claims(good.withColumn("request_id", F.nullif("request_id", F.lit(11))), str(tmp_path))
     with pytest.raises(ConstraintError, match="2 values .* are repeated"):
         load_claims(good.withColumn("claim_number", F.lit(1)), str(tmp_path))
-    assert len(list(tmp_path.glob("*/_COMMITTED"))) == 1
+    assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 1
 
 
 def test_a_staged_run_resumes_after_a_half_written_stage(
@@ -50,12 +55,24 @@ def test_a_staged_run_resumes_after_a_half_written_stage(
         report.staged_report_run(spark, awkward_book, work_dir=str(tmp_path))
     counts = report.staged_report_run(spark, awkward_book, work_dir=str(tmp_path))
     assert_matches_sql(counts, awkward_book, report_sql.STAGED_REPORT_RUN_SQL)
-    attempts = Counter(path.parent.name for path in tmp_path.glob("*/*"))
+    attempts = Counter(path.parent.name for path in tmp_path.glob("*/[0-9]*"))
     assert attempts.pop("cells") == 2 and set(attempts.values()) == {1}
     stored = StagedReport(spark, str(tmp_path), ReportOptions())["report"]
     assert_matches_sql(stored, awkward_book, report_sql.FREQUENCY_TRIANGLE_SQL)
 
 
+def test_a_staged_run_refuses_the_folder_of_another_time_or_book(
+    spark, make_book, tmp_path, stop_before_commit
+):
+    book, march = make_book().location, datetime(2020, 3, 15)
+    stop_before_commit(tmp_path / "exposure")
+    with pytest.raises(InterruptedError):
+        report.staged_report_run(spark, book, as_of=march, work_dir=str(tmp_path))
+    for other_book, as_of in ((book, datetime(2020, 6, 15)), (make_book().location, march)):
+        with pytest.raises(ValueError, match="holds the run"):
+            report.staged_report_run(spark, other_book, as_of=as_of, work_dir=str(tmp_path))
+
+
 def test_feed_lines_are_loaded_or_quarantined_exactly_once(
     spark, make_book, tmp_path, stop_before_commit
 ):
@@ -97,6 +114,100 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_book, tmp
     assert_matches_sql(job(spark, awkward_book, work_dir=str(tmp_path)), awkward_book, sql)
 
 
+@pytest.mark.parametrize("order", ["ABA", "BA"])
+def test_an_older_payment_change_undoes_no_newer_one(spark, make_book, tmp_path, order):
+    stored = [(11, 1), (11, 1), (12, 1), (13, 1)]
+    batches = {"A": [(1, "U", 11, 5), (2, "U", 12, 5)], "B": [(3, "D", 11), (4, "U", 12, 6)]}
+    for name in order:
+        book = make_book(payment_requests=stored, payment_changes=batches[name])
+        merged = loads.payment_changes_merge(spark, book.location, work_dir=str(tmp_path))
+    assert sorted(tuples(merged.select("request_id", "submission_id"))) == [(12, 6), (13, 1)]
+
+
+@pytest.mark.parametrize("order", ["ABA", "BA"])
+def test_an_older_upload_undoes_no_newer_one(spark, make_book, tmp_path, order):
+    stored = [(1, 2020, month, 1, 0, 0, 0, "2030-01-01") for month in (1, 2, 3)]
+    batches = {
+        "A": [(9, 1, "1-2020,16,,,", "2026-01-16"), (1, 1, "2-2020,16,,,", "2026-01-20")],
+        "B": [(2, 1, "1-2020,20,,,", "2026-01-20"), (3, 1, "2-2020,20,,,", "2026-01-20")],
+    }
+    for name in order:
+        book = make_book(enrollment_reports=stored, enrollment_feed=batches[name])
+        merged = loads.enrollment_feed_upsert(spark, book.location, work_dir=str(tmp_path))
+    assert sorted(tuples(merged.select("report_month", "tier1"))) == [(1, 20), (2, 20), (3, 1)]
+
+
+def test_a_stop_before_a_merge_commits_leaves_the_old_table(
+    spark, make_book, tmp_path, stop_before_commit
+):
+    def merged(*changes):
+        book = make_book(payment_requests=[(11, 1), (12, 1)], payment_changes=list(changes))
+        rows = loads.payment_changes_merge(spark, book.location, work_dir=str(tmp_path))
+        return sorted(row.request_id for row in rows.collect())
+
+    assert merged((1, "I", 13)) == [11, 12, 13]
+    stop_before_commit(tmp_path)
+    with pytest.raises(InterruptedError):
+        merged((2, "D", 11), (3, "I", 14))
+    assert merged() == [11, 12, 13]
+
+
+def test_late_changes_take_their_places_in_the_history(
+    spark, awkward_book, tmp_path, stop_before_commit
+):
+    book, history = Book(spark, awkward_book), RequestHistory(spark, str(tmp_path))
+    odd, even = (book["payment_changes"].where(f"change_id % 2 = {n}") for n in (1, 0))
+    history.start(book["payment_requests"])
+    history.extend(odd)
+    before = history.read().collect()
+    stop_before_commit(tmp_path / "versions")
+    with pytest.raises(InterruptedError):
+        history.extend(even)
+    assert_same_rows(history.read().collect(), before)
+    history.extend(even.union(odd.where("change_id < 300")), hot_rows=4)
+    assert_matches_sql(history.read(), awkward_book, loads_sql.PAYMENT_REQUEST_HISTORY_SQL)
+
+
+def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark, make_book, tmp_path):
+    book = make_book(
+        payment_requests=[(11, 1, 1, None, "5", "2026-01-02")],
+        payment_changes=[
+            (1, "U", 11, 1, 1, None, "6", "2026-01-04"),
+            (2, "D", 11, 1, 1, None, "7", "2026-01-06"),
+        ],
+    )
+    loads.payment_request_history(spark, book.location, work_dir=str(tmp_path))
+    history = RequestHistory(spark, str(tmp_path))
+    days = (history.valid_at(datetime(2026, 1, day)).collect() for day in (1, 2, 4, 6))
+    assert [[row.amount for row in rows] for rows in days] == [[], [5], [6], []]
+
+
+def test_a_failed_close_shows_nothing_and_a_rerun_changes_nothing(spark, make_book, tmp_path):
+    opened, closed = datetime(2020, 5, 15), datetime(2020, 6, 15)
+    lines = [(1, 4, "4-2020,-99,0,0,0", "2020-06-01"), (2, 4, "no numbers", "2020-06-01")]
+    book = make_book(payment_changes=[(1, "D", 11)], enrollment_feed=lines)
+    closes = MonthlyClose(book, str(tmp_path))
+
+    def close(as_of=closed):
+        return closes.close(book["payment_changes"], book["enrollment_feed"], as_of).collect()
+
+    closes.open(opened)
+    first_report = tuples(closes.report())
+    with pytest.raises(PySparkException, match=ZERO_LIVES):
+        close()
+    assert closes.payments().count() == 14 and closes.quarantine().isEmpty()
+    assert tuples(closes.report()) == first_report
+
+    add_file(book.location, "enrollment_feed", [(3, 4, "4-2020,101,0,0,0", "2020-06-02")])
+    assert_same_rows(close(), close())
+    assert closes.payments().count() == 13 and closes.enrollment_reports().count() == 8
+    assert tuples(closes.quarantine().select("raw_line", "status")) == [("no numbers", "malformed")]
+    assert [row.lives for row in closes.report().collect()] == [1700, 320, None, 200]
+    assert tuples(closes.report(opened)) == first_report
+    with pytest.raises(ValueError, match="published already"):
+        close(datetime(2020, 6, 1))
+
+
 def test_a_refresh_promotes_moves_and_removes_only_touched_claims(spark, make_book, tmp_path):
     changes = [(1, "D", 11), (2, "U", 71, 4, 4, "2020-02-20")]
     book = make_book(payment_changes=changes)
@@ -164,3 +275,13 @@ def test_rerunning_one_saved_query_replaces_only_its_report(spark, make_book, tm
     assert rerun.isEmpty()
     stored = SavedReports(spark, str(tmp_path), ReportOptions()).table.read()
     assert tuples(stored.groupBy("query_id").count()) == [(7, 4)]
+
+
+def test_a_saved_query_takes_the_report_options_and_tells_its_width(spark, make_book, caplog):
+    book = make_book(saved_queries=[(7, 51), (8, 51)], query_scopes=[(7, 2), (7, 2), (7, 4)])
+    with caplog.at_level(logging.INFO, "lagbook"):
+        rows = report.saved_query_triangles(
+            spark, book.location, carry_first_cohort=True, dedupe_scope=True
+        )
+    assert tuples(rows.select("query_id", "lives", "p1")) == [(7, 1700, 0), (7, 100, 20)]
+    assert "query 7 has 30 columns" in caplog.text and "query 8 has 30 columns" in caplog.text
