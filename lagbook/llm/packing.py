@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lagbook.llm.texts import content, slices
 from lagbook.llm.tokenizer import Tokenizer
+from lagbook.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 
@@ -124,7 +125,7 @@ def place_pieces(
         pieces.select(F.struct("*").alias("piece"))
         .withColumn("ticket", F.xxhash64("piece"))
         .withColumn("lane", F.pmod("ticket", F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "lane")
+        .repartitionById(min(lanes, shuffle_partitions(pieces.sparkSession)), "lane")
         .sortWithinPartitions(
             "lane", F.shiftrightunsigned("ticket", 32) % waves, F.desc("piece.length"), "ticket"
         )
