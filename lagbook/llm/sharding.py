@@ -8,7 +8,7 @@ cut together, by histograms that close in on their medians, so the rows are neve
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,28 +24,44 @@ _COORDINATE_BITS, _TIE_BITS = 22, 40
 _NO_CUT = 1 << (_COORDINATE_BITS + _TIE_BITS)
 # A level's histograms share this many bins, unless that leaves a node with too few.
 _HISTOGRAM_BINS, _LEAST_BINS = 1 << 14, 16
-# A cut is close enough once it can be off by no more than this share of one shard.
-_TOLERANCE = 0.001
+# A cut is close enough once it is off by no more than this share of one shard, or once it has
+# passed over so many points that were too heavy to fit.
+_TOLERANCE, _MOST_PASSED_OVER = 0.001, 16
 
 
 @dataclass
 class _Search:
-    """The keys between which a node's cut lies, and how many of the bytes there belong left."""
+    """A node's ``cut``, moving up through its keys until the ``wanted`` bytes lie on the left.
+
+    It takes whole bins of keys. At one that is too heavy it waits, with that range in ``low`` and
+    ``high``, for finer bins. A single point that is too heavy is passed over and goes right.
+    """
 
     dimension: int = 0
     low: int = 0
     high: int = -1
     wanted: float = 0
-    cut: int | None = _NO_CUT
-
-    def narrow(self, bins: list[Row], tolerance: float) -> None:
-        for found in sorted(bins, key=lambda row: row.low):
-            if found.weight >= self.wanted:
-                break
-            self.wanted -= found.weight
-        self.low, self.high = found.low, found.high
-        if self.low == self.high or found.weight <= tolerance:
-            self.cut = self.high if 2 * self.wanted >= found.weight else self.low - 1
+    cut: int = _NO_CUT
+    ahead: list[Row] = field(default_factory=list)
+    passed_over: list[int] = field(default_factory=list)
+
+    @property
+    def is_waiting(self) -> bool:
+        return self.low <= self.high
+
+    def advance(self, finer: list[Row], tolerance: float) -> None:
+        self.ahead += sorted(finer, key=lambda found: -found.low)
+        self.low, self.high = 0, -1
+        while self.ahead and self.wanted > tolerance and len(self.passed_over) < _MOST_PASSED_OVER:
+            found = self.ahead.pop()
+            if found.weight <= self.wanted + tolerance:
+                self.wanted -= found.weight
+                self.cut = found.high
+            elif found.low == found.high:
+                self.passed_over.append(found.low)
+            else:
+                self.low, self.high = found.low, found.high
+                return
 
 
 def assign_shards(
@@ -128,9 +144,9 @@ def _with_keys(points: DataFrame, n_dimensions: int) -> DataFrame:
     return points.select("unit", "weight", F.array(*keys).alias("keys"), F.lit(0).alias("node"))
 
 
-def _of_node(values: Sequence[int]) -> Column:
+def _of_node(values: list, kind: str = "bigint") -> Column:
     """The entry of ``values`` for a point's node. As one literal, a long list is quick to send."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")[F.col("node")]
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("node")]
 
 
 def _cut_key(searches: Sequence[_Search]) -> Column:
@@ -143,9 +159,12 @@ def _grow_tree(points: DataFrame, n_dimensions: int, shards: int, tolerance: flo
     nodes = [range(shards)]
     while any(len(owned) > 1 for owned in nodes):
         searches = _start_searches(points, nodes, n_dimensions)
-        while any(search.cut is None for search in searches):
+        while any(search.is_waiting for search in searches):
             _narrow_searches(points, searches, tolerance)
-        goes_right = _cut_key(searches) > _of_node([search.cut for search in searches])
+        key = _cut_key(searches)
+        passed_over = _of_node([search.passed_over for search in searches], "array<bigint>")
+        is_beyond = key > _of_node([search.cut for search in searches])
+        goes_right = is_beyond | F.array_contains(passed_over, key)
         points = points.withColumn("node", F.col("node") * 2 + goes_right.cast("int"))
         nodes = [half for owned in nodes for half in _halves(owned)]
     return points.select("unit", _of_node([owned.start for owned in nodes]).cast("int"))
@@ -166,16 +185,16 @@ def _start_searches(points: DataFrame, nodes: Sequence[range], n_dimensions: int
             widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
             widest = widths.index(max(widths))
             wanted = weight * len(_halves(nodes[node])[0]) / len(nodes[node])
-            searches[node] = _Search(widest, *extents[widest], wanted, cut=None)
+            searches[node] = _Search(widest, *extents[widest], wanted, cut=-1)
     return searches
 
 
 def _narrow_searches(points: DataFrame, searches: Sequence[_Search], tolerance: float) -> None:
-    """Weigh equal bins of each search's range, and shrink it to the bin that holds the cut."""
+    """Weigh equal bins of the range at which each search waits, and let it go on through them."""
     n_bins = max(_LEAST_BINS, _HISTOGRAM_BINS // len(searches))
     key = _cut_key(searches)
     low = _of_node([search.low for search in searches])
-    high = _of_node([search.high if search.cut is None else -1 for search in searches])
+    high = _of_node([search.high for search in searches])
     width = _of_node([max(0, search.high - search.low) // n_bins + 1 for search in searches])
     number = F.when(key.between(low, high), F.call_function("div", key - low, width))
     histogram = points.groupBy("node", number.alias("bin")).agg(
@@ -186,7 +205,7 @@ def _narrow_searches(points: DataFrame, searches: Sequence[_Search], tolerance:
         if row.bin is not None:
             bins.setdefault(row.node, []).append(row)
     for node, found in bins.items():
-        searches[node].narrow(found, tolerance)
+        searches[node].advance(found, tolerance)
 
 
 def _number_slots(assigned: DataFrame, order: Sequence[str], shards: int) -> DataFrame:

@@ -78,7 +78,7 @@ def test_toxicity_is_found_in_held_out_documents(spark, sample_book):
     scores = frame(jobs.toxicity_scores(spark, sample_book))
     assert scores.doc_id.is_unique and scores.score.between(0, 1).all()
     assert (scores.predicted == (scores.score >= 0.3)).all()
-    assert list(scores.held_out) == [zlib.crc32(b"%d" % number) % 4 == 2 for number in scores.doc_id]
+    assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in scores.doc_id]
     held_out = scores[scores.held_out].merge(frame(jobs.corpus_table(spark, sample_book, "labels")))
     flagged = held_out.groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.8 and flagged[0] <= 0.03
@@ -95,7 +95,8 @@ def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark):
     model = train_toxicity(documents, table(spark, labels, "doc_id long, toxic int"))
 
     long = prose(rng, 30_000)
-    texts = [*ODD_TEXTS, prose(rng, 40), f"ZORBLAX {prose(rng, 40)} Vexwit", long, f"{long} zorblax"]
+    texts = [*ODD_TEXTS, prose(rng, 40), f"ZORBLAX {prose(rng, 40)} Vexwit"]
+    texts += [long, f"{long} zorblax"]
     unseen = with_clashing_columns(table(spark, enumerate(texts))).withColumn("score", F.lit("old"))
     scored = score_toxicity(unseen, model).collect()
     assert [row.predicted for row in scored[:9]] == [0] * 8 + [1]

@@ -44,7 +44,10 @@ PAGES = {
         "<table><tr><td rowspan=2>a<td colspan=2>wide cell<tr><td>b<td>c<tr><td>d<br>e<td><td>f",
         "a  wide cell\n   b  c\nd     f\ne",
     ),
-    "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e", "a  b   c  e\n   dd"),
+    "nested table": (
+        "<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e",
+        "a  b   c  e\n   dd",
+    ),
     "stray content": ("<table>x<tr><td>a<tr hidden><td>b</table><td>c", "x\na\n\nc"),
     "layout table": (f"<table><td>menu<td>{'w' * 300}</table>", f"menu\n{'w' * 300}"),
     "cut off": ("a<svg><title>t</title><path/></svg>b<a href='", "ab"),

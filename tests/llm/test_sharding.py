@@ -33,7 +33,7 @@ def test_the_sample_corpus_fills_even_shards_and_copies_stay_together(spark, sam
     assert rows.groupby("text").shard.nunique().max() == 1
     sizes = rows.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(24))
-    assert (sizes - sizes.mean()).abs().max() <= rows.groupby("text")["size"].sum().max()
+    assert sizes.max() < 1.02 * sizes.min()
 
 
 def test_cuts_fall_on_the_weighted_median_of_the_widest_dimension(spark):
