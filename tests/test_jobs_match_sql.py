@@ -14,10 +14,14 @@ SENSITIVE_TO_NO_ROWS = [
     *(name for name in JOBS if name not in EXACT_JOBS),
     "constraint_check",
     "development_factors",
+    "liability_roll_forward",
+    "monthly_report_close",
+    "payment_request_history",
     "policy_credibility",
     "renewal_chains",
     "report_export_unpivot",
     "saved_query_triangles",
+    "saved_report_reconciliation",
     "staged_report_run",
     "stream_frequency_triangle",
     "tail_factor_fit",
