@@ -9,7 +9,7 @@ import math
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -99,32 +99,35 @@ class _Scanner:
     def _leaks(self, texts: list[str]) -> list[tuple]:
         """For each text and item that match, the best window; among equals the first."""
         hashes, votes = zip(*map(_words, texts))
-        ends = np.cumsum([len(words) for words in hashes])
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for places, items, offsets in self._candidates(*map(np.concatenate, (hashes, votes))):
-            rows = np.searchsorted(ends, places, side="right")
-            starts = np.maximum(0, places - offsets - np.append(0, ends)[rows])
-            for row, item, start in set(zip(rows.tolist(), items.tolist(), starts.tolist())):
-                known = best.get((row, item), (self.matching.threshold, -math.inf))
-                if known < (1.0, -start):
-                    found = self._similarity(item, hashes[row][start:]), -start
-                    if found > known:
-                        best[row, item] = found
+        for row, item, start in self._candidates(hashes, votes):
+            known = best.get((row, item), (self.matching.threshold, -math.inf))
+            if known < (1.0, -start):
+                found = self._similarity(item, hashes[row][start:]), -start
+                if found > known:
+                    best[row, item] = found
         return [
             (row, self.items[item].item_id, -start, similarity)
             for (row, item), (similarity, start) in best.items()
         ]
 
-    def _candidates(self, hashes: np.ndarray, votes: np.ndarray) -> Iterator[tuple]:
-        """Where windows begin that are close to a stretch of an item, and where that stretch is."""
+    def _candidates(self, hashes: Sequence, votes: Sequence) -> Iterator[tuple[int, int, int]]:
+        """Texts with a window close to a stretch of an item, and the word where it would begin.
+
+        The texts are fingerprinted end to end, and windows that cross into the next are dropped.
+        """
+        bounds = np.cumsum([0, *map(len, hashes)])
+        hashes, votes = np.concatenate(hashes), np.concatenate(votes)
         reach = _WORDS_PER_STEP + max(self._indexes, default=1) - 1
-        for start in range(0, len(hashes), _WORDS_PER_STEP):
-            tallies = running_votes(hashes[start:][:reach], votes[start:][:reach])
+        for step in range(0, len(hashes), _WORDS_PER_STEP):
+            tallies = running_votes(hashes[step:][:reach], votes[step:][:reach])
             for size, (index, items, offsets) in self._indexes.items():
                 fingerprints = window_fingerprints(tallies[: _WORDS_PER_STEP + size], size)
                 windows, entries = index.search(fingerprints)
-                if len(windows):
-                    yield start + windows, items[entries], offsets[entries]
+                rows = np.searchsorted(bounds, step + windows, side="right") - 1
+                starts = np.maximum(0, step + windows - offsets[entries] - bounds[rows])
+                inside = step + windows + size <= bounds[rows + 1]
+                yield from set(zip(*(x[inside].tolist() for x in (rows, items[entries], starts))))
 
     def _similarity(self, number: int, words: np.ndarray) -> float:
         item, window = self.items[number], words[: len(self._item_words[number][0])]
