@@ -145,10 +145,12 @@ def _names(text: str) -> Iterator[Mention]:
             continue
         if first.lower() in _TITLES:
             kinds.setdefault(second, _TITLES[first.lower()] if third else "family_name")
-            kinds.setdefault(third, "family_name")
         elif first.lower() in NAME_GROUPS and not period:
             kinds[first] = "given_name"
             kinds.setdefault(second, "family_name")
+        else:
+            continue
+        kinds.setdefault(third, "family_name")
     for word in _CAPITALIZED.finditer(text) if kinds else ():
         if kind := kinds.get(word[0]):
             value = word[0].lower()
