@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from lagbook.llm.joins import spare_name
-from lagbook.operators.skew import join_splittable
 from lagbook.session import shuffle_partitions
 from lagbook.sources.workspace import materialize
 
@@ -102,7 +101,7 @@ def assign_shards(
     leaves = _grow_tree(points, len(dimensions), shards, _TOLERANCE * total / shards)
     key = spare_name(rows, "unit")
     keyed = rows.withColumn(key, unit).drop("shard", "slot")
-    assigned = join_splittable(keyed, leaves.toDF(key, "shard"), key)
+    assigned = keyed.join(leaves.toDF(key, "shard"), key)
     return _number_slots(assigned, [id_column, key], shards).drop(key)
 
 
@@ -141,33 +140,47 @@ def _with_keys(points: DataFrame, n_dimensions: int) -> DataFrame:
     for value, (low, high) in zip(coordinates, ranges):
         share = F.coalesce((value - low) / (high - low), F.lit(0.0)) if low != high else F.lit(0.0)
         keys.append(F.shiftleft(F.floor(share * ((1 << _COORDINATE_BITS) - 1)), _TIE_BITS) + tie)
-    return points.select("unit", "weight", F.array(*keys).alias("keys"), F.lit(0).alias("node"))
+    return points.select("unit", "weight", F.array(*keys).alias("keys"))
 
 
-def _of_node(values: list, kind: str = "bigint") -> Column:
-    """The entry of ``values`` for a point's node. As one literal, a long list is quick to send."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("node")]
+def _of_node(values: list, node: Column, kind: str = "bigint") -> Column:
+    """A node's entry of ``values``. As one literal, even a long list is quick to send."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[node]
 
 
-def _cut_key(searches: Sequence[_Search]) -> Column:
-    return F.col("keys")[_of_node([search.dimension for search in searches]).cast("int")]
+def _cut_key(searches: Sequence[_Search], node: Column) -> Column:
+    return F.col("keys")[_of_node([search.dimension for search in searches], node, "int")]
+
+
+def _descend(tree: Sequence[_Search]) -> Column:
+    """The place of a point's node in the level below a tree, whose nodes are listed by level.
+
+    This is a loop and not an expression per level, which the optimizer would multiply out.
+    """
+
+    def child(node: Column, _: Column) -> Column:
+        key = _cut_key(tree, node)
+        passed_over = _of_node([search.passed_over for search in tree], node, "array<bigint>")
+        is_beyond = key > _of_node([search.cut for search in tree], node)
+        return 2 * node + 1 + (is_beyond | F.array_contains(passed_over, key)).cast("int")
+
+    levels = F.array_repeat(F.lit(0), len(tree).bit_length())
+    return F.aggregate(levels, F.lit(0), child) - len(tree)
 
 
 def _grow_tree(points: DataFrame, n_dimensions: int, shards: int, tolerance: float) -> DataFrame:
-    """The shard of each unit. The children of a level's node ``n`` are ``2n`` and ``2n + 1``."""
+    """The shard of each unit."""
     points = _with_keys(points, n_dimensions)
-    nodes = [range(shards)]
+    tree, nodes = [], [range(shards)]
     while any(len(owned) > 1 for owned in nodes):
-        searches = _start_searches(points, nodes, n_dimensions)
+        placed = points.withColumn("node", _descend(tree))
+        searches = _start_searches(placed, nodes, n_dimensions)
         while any(search.is_waiting for search in searches):
-            _narrow_searches(points, searches, tolerance)
-        key = _cut_key(searches)
-        passed_over = _of_node([search.passed_over for search in searches], "array<bigint>")
-        is_beyond = key > _of_node([search.cut for search in searches])
-        goes_right = is_beyond | F.array_contains(passed_over, key)
-        points = points.withColumn("node", F.col("node") * 2 + goes_right.cast("int"))
+            _narrow_searches(placed, searches, tolerance)
+        tree += searches
         nodes = [half for owned in nodes for half in _halves(owned)]
-    return points.select("unit", _of_node([owned.start for owned in nodes]).cast("int"))
+    shard = _of_node([owned.start for owned in nodes], _descend(tree), "int")
+    return materialize(points.select("unit", shard.alias("shard")), "leaves")
 
 
 def _halves(owned: range) -> tuple[range, range]:
@@ -192,10 +205,9 @@ def _start_searches(points: DataFrame, nodes: Sequence[range], n_dimensions: int
 def _narrow_searches(points: DataFrame, searches: Sequence[_Search], tolerance: float) -> None:
     """Weigh equal bins of the range at which each search waits, and let it go on through them."""
     n_bins = max(_LEAST_BINS, _HISTOGRAM_BINS // len(searches))
-    key = _cut_key(searches)
-    low = _of_node([search.low for search in searches])
-    high = _of_node([search.high for search in searches])
-    width = _of_node([max(0, search.high - search.low) // n_bins + 1 for search in searches])
+    ranges = [(s.low, s.high, max(0, s.high - s.low) // n_bins + 1) for s in searches]
+    low, high, width = (_of_node(list(values), F.col("node")) for values in zip(*ranges))
+    key = _cut_key(searches, F.col("node"))
     number = F.when(key.between(low, high), F.call_function("div", key - low, width))
     histogram = points.groupBy("node", number.alias("bin")).agg(
         F.sum("weight").alias("weight"), F.min(key).alias("low"), F.max(key).alias("high")

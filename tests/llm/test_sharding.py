@@ -59,6 +59,12 @@ def test_a_hot_source_and_a_hot_group_are_cut_through(spark, tmp_path):
     assert pd.read_parquet(stored).slot.is_monotonic_increasing
 
 
+def test_a_tree_of_ten_levels(spark):
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "id % 251 AS x", "1 AS size")
+    sizes = assign_shards(rows, "size", ["x", "doc_id"], target_bytes=100).groupBy("shard").count()
+    assert dict(sizes.collect()) == dict.fromkeys(range(600), 100)
+
+
 def test_odd_rows_are_all_placed(spark):
     values = [
         (None, None, None, None, None),
