@@ -6,12 +6,11 @@ assembles texts from those results, which gives the same ids. Other vocabularies
 """
 
 import hashlib
-import json
 import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from typing import Self
 
@@ -27,7 +26,7 @@ from lagbook.llm.texts import content, slices
 
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_CALL = 128 << 10
+_BYTES_PER_CALL = 8 << 10
 # Matches a sentence piece that could span a cut of `split_words`. U+2581 stands for a space.
 _CUT = re.compile(r"[!-~\u00c0-\u07ff]▁|\n|[A-Za-z][.,]")
 
@@ -62,23 +61,33 @@ class _TokenizersLibrary:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
+        model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         self.prefix = ""
         self.separable = (
-            settings.get("normalizer") is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not any(
-                token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
-                for token in settings.get("added_tokens", [])
-            )
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and isinstance(model, tokenizers.models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and not any(t.lstrip or t.rstrip or t.single_word for t in added.values())
+            and not any(re.search(r"[^!-~]|[.,]", token.content) for token in added.values())
         )
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        if not self.separable:
+            return pa.array([encoding.ids for encoding in encode(texts.to_pylist())], _IDS)
+        # One encoding of many words costs half as much as one for each. A byte-level token has
+        # a character for each of its bytes, which tells where the words end among the ids.
+        ids = np.array(encode([texts.to_pylist()], is_pretokenized=True)[0].ids, np.int32)
+        word_ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        return pa.ListArray.from_arrays(np.append(0, offsets).astype(np.int32), ids)
 
 
 class _SentencePieceLibrary:
@@ -97,9 +106,10 @@ class _SentencePieceLibrary:
         self._lead = "\n" if self.separable else ""
         self._lead_tokens = len(self._processor.encode(self._lead))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._processor.encode([self._lead + text for text in texts], num_threads=1)
-        return [ids[self._lead_tokens :] for ids in encodings]
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        led = [self._lead + text for text in texts.to_pylist()]
+        encodings = self._processor.encode(led, num_threads=1)
+        return pa.array([ids[self._lead_tokens :] for ids in encodings], _IDS)
 
 
 class _Encoder:
@@ -131,8 +141,8 @@ class _Encoder:
         return self._ids.take(places)
 
     def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = (texts[part].to_pylist() for part in slices(texts, _BYTES_PER_CALL))
-        return pa.concat_arrays([pa.array(self._library.encode(part), _IDS) for part in parts])
+        parts = slices(texts, _BYTES_PER_CALL)
+        return pa.concat_arrays([self._library.encode(texts[part]) for part in parts])
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
