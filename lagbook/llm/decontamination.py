@@ -28,7 +28,7 @@ from lagbook.llm.simhash import (
     running_votes,
     window_fingerprints,
 )
-from lagbook.llm.texts import content, map_text, slices
+from lagbook.llm.texts import content, map_batches, map_text, slices
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import materialize, new_folder
 
@@ -179,7 +179,7 @@ def find_leaks(
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         held = [_Item(r.item_id, r.text, np.array(r.shingles), np.array(r.weights)) for r in rows]
-        leaks = texts.mapInArrow(_Scanner(held, matching), _LEAKS)
+        leaks = map_batches(texts, _Scanner(held, matching), _LEAKS)
         leaks.distinct().write.mode("append").parquet(folder)
     return spark.read.schema(_LEAKS).parquet(folder)
 

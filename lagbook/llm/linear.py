@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from lagbook.llm.hashing import BASE, code_points
+from lagbook.llm.texts import map_batches
 from lagbook.sources.workspace import materialize
 
 # The ascending indices of a sparse vector's entries, and their values.
@@ -86,7 +87,7 @@ def fit_logistic(
     regression = LogisticRegression(
         regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
-    fitted = regression.fit(examples.mapInArrow(vectorize, schema))
+    fitted = regression.fit(map_batches(examples, vectorize, schema))
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"the regression did not converge in {_MAX_ITERATIONS} iterations")
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-SLICE_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SLICE_BYTES = 3 << 20
 
 
 def content(text: Column | str) -> Column:
@@ -27,18 +28,41 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def map_text(function: Callable, returns: str, text: Column | str, *others: Column | str) -> Column:
-    """``function(text, *others)`` for each row, as a column of the type that ``returns`` names.
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, in batches of a size that suits texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
 
-    Rows travel as Arrow batches, and only one slice of a batch is Python objects at any time.
-    """
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+def map_slices(
+    function: Callable, returns: str, text: Column | str, *others: Column | str
+) -> Column:
+    """A column that ``function`` computes from Arrow arrays of some texts and their ``others``."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = []
-        for part in slices(columns[0]):
-            values = (column[part].to_pylist() for column in columns)
-            results.append(pa.array(list(map(function, *values)), arrow_type))
-        return pa.concat_arrays(results)
+        parts = ([column[part] for column in columns] for part in slices(columns[0]))
+        return pa.concat_arrays([function(*part) for part in parts])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(content(text), *others)
+
+
+def map_text(function: Callable, returns: str, text: Column | str, *others: Column | str) -> Column:
+    """``function(text, *others)`` for each row, as a column of the type that ``returns`` names."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def each_row(*columns: pa.Array) -> pa.Array:
+        values = (column.to_pylist() for column in columns)
+        return pa.array(list(map(function, *values)), arrow_type)
+
+    return map_slices(each_row, returns, text, *others)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the heap. At Spark's 64 MB that adds hundreds
+    of megabytes to an executor, and gains no speed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)

@@ -8,7 +8,6 @@ assembles texts from those results, which gives the same ids. Other vocabularies
 import hashlib
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from pathlib import Path
@@ -20,12 +19,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from lagbook.llm.texts import content, slices
+from lagbook.llm.texts import map_slices, slices
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_CALL = 8 << 10
 # Matches a sentence piece that could span a cut of `split_words`. U+2581 stands for a space.
 _CUT = re.compile(r"[!-~\u00c0-\u07ff]▁|\n|[A-Za-z][.,]")
@@ -117,7 +115,7 @@ class _Encoder:
 
     def __init__(self, library: _TokenizersLibrary | _SentencePieceLibrary):
         self._library = library
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if not self._library.separable:
@@ -132,7 +130,9 @@ class _Encoder:
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
@@ -144,9 +144,6 @@ class _Encoder:
         parts = slices(texts, _BYTES_PER_CALL)
         return pa.concat_arrays([self._library.encode(texts[part]) for part in parts])
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -176,17 +173,7 @@ class Tokenizer:
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens in a whole text; 0 if it is null or empty."""
-        return self._column(text, lambda ids: ids.value_lengths().cast(pa.int64()), "bigint")
-
-    def ids(self, text: Column | str) -> Column:
-        """The token ids of a whole text; none if it is null or empty."""
-        return self._column(text, lambda ids: ids, "array<int>")
-
-    def _column(self, text: Column | str, finish: Callable, returns: str) -> Column:
-        def tokenize(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([finish(self.encode(texts[part])) for part in slices(texts)])
-
-        return F.arrow_udf(tokenize, returns)(content(text))
+        return map_slices(lambda some: self.encode(some).value_lengths(), "int", text).cast("long")
 
     @cached_property
     def _encoder(self) -> _Encoder:

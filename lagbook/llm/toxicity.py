@@ -23,7 +23,7 @@ from lagbook.llm.linear import (
     gram_buckets,
     store_examples,
 )
-from lagbook.llm.texts import content, map_text
+from lagbook.llm.texts import content, map_batches, map_text
 from lagbook.sources.workspace import materialize
 
 THRESHOLD = 0.3
@@ -146,7 +146,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_grams(examples: DataFrame, how_many: int) -> GramRatios:
     """The n-grams with the largest likelihood-ratio statistic against having no leaning."""
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
-    partial = examples.mapInArrow(_count_grams, "bucket long, clean double, toxic double")
+    partial = map_batches(examples, _count_grams, "bucket long, clean double, toxic double")
     counts = materialize(partial.groupBy("bucket").agg(*sums), "gram-counts")
     all_clean, all_toxic = counts.agg(*sums).first()
     if not all_clean or not all_toxic:
