@@ -47,7 +47,7 @@ def _add_job_option(parser: argparse.ArgumentParser, option: inspect.Parameter)
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One command for each job, with an option for each of the job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="lagbook", description="Claim-development jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="lagbook", description="Run a ready-made job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)

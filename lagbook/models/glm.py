@@ -2,8 +2,8 @@
 
 With categorical features, rows that look alike can be totalled first without changing the fit.
 Features with a fixed set of values become coefficients of a ridge regression. Hand-typed
-categories may have any number of levels, so each has a table of effects instead, which never
-reaches the driver. Those are estimated before the regression and again after it.
+categories may have any number of levels, so each has a table of effects instead, which is never
+collected. Those are estimated before the regression and again after it.
 """
 
 import math
