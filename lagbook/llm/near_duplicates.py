@@ -4,7 +4,9 @@
 2. Those that share a band of their sketches are candidates.
 3. Candidates are gathered into blocks of bounded size, related ones together, and each block is
    linked within one task. That settles nearly every bucket, however many copies it holds.
-4. Where a bucket still spans both blocks and classes, each of its documents outside the main class
+4. The other buckets shed the documents that have too many shingles of their own to resemble a mate.
+   Counting proves that without comparing a pair, so a common passage costs only linear work.
+5. Where a bucket still spans both blocks and classes, each of its documents outside the main class
    meets the bucket's others, two blocks to a task. So no bucket is capped and no link is lost.
 
 Tasks emit only the links that join two classes, never all pairs.
@@ -56,6 +58,15 @@ class Resemblance:
         words = word_hashes(text.encode().lower().split())
         return distinct(shingle_hashes(words, self.shingle_words))
 
+    def shingle_set(self, text: Column | str) -> Column:
+        """The hashes of a text's distinct shingles."""
+        return map_text(lambda one: self.shingles(one).view(np.int64), "array<bigint>", text)
+
+    def is_enough(self, shared: int | Column, union: int | Column) -> bool | Column:
+        """Whether sets with an intersection and a union of these sizes are linked."""
+        least, whole = self._exact_threshold
+        return whole * shared >= least * union
+
     def sketch(self, text: Column | str) -> Column:
         """A text's ``n_shingles``, a ``digest`` of their set, its ``registers`` and ``bands``."""
 
@@ -102,8 +113,7 @@ class Resemblance:
 
     def _confirms(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-        least, whole = self._exact_threshold
-        return whole * int(shared) >= least * int(len(left) + len(right) - shared)
+        return self.is_enough(int(shared), int(len(left) + len(right) - shared))
 
     @cached_property
     def _exact_threshold(self) -> tuple[int, int]:
@@ -135,7 +145,8 @@ def near_duplicate_classes(
         F.min("doc_id").alias("original"), F.first("bands").alias("bands")
     )
     copies = join_splittable(linkable.drop("bands"), originals.drop("bands"), "digest")
-    links = _near_links(texts, _shared_buckets(originals), resemblance, block_documents)
+    members = _shared_buckets(originals)
+    links = _near_links(texts, _set_sizes(linkable), members, resemblance, block_documents)
     roots = connected_components(links.union(copies.select("doc_id", "original")))
 
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -170,8 +181,21 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return materialize(join_splittable(entries, buckets.where("size > 1"), "bucket"), "buckets")
 
 
+def _set_sizes(sketches: DataFrame) -> DataFrame:
+    """For each id, the ``n_shingles`` of its smallest set, and whether it ``has_one_set``."""
+    digest = F.xxhash64("digest")
+    return sketches.groupBy("doc_id").agg(
+        F.min("n_shingles").alias("n_shingles"),
+        (F.min(digest) == F.max(digest)).alias("has_one_set"),
+    )
+
+
 def _near_links(
-    texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_documents: int
+    texts: DataFrame,
+    sizes: DataFrame,
+    members: DataFrame,
+    resemblance: Resemblance,
+    block_documents: int,
 ) -> DataFrame:
     """Enough verified links to connect all bucket mates that resemble each other."""
     neighbours = members.groupBy("doc_id").agg(
@@ -193,9 +217,14 @@ def _near_links(
         "doc_id", "weight", "block", F.coalesce("root", "doc_id").alias("label")
     )
     unsettled = _unsettled(members.select("bucket", "doc_id").join(labelled, "doc_id"))
+    if not unsettled.isEmpty():
+        sized = unsettled.select("bucket", "doc_id").join(sizes, "doc_id")
+        loners = _loners(sized, candidates, resemblance)
+        remaining = unsettled.drop("main").join(loners, ["bucket", "doc_id"], "left_anti")
+        unsettled = _unsettled(remaining)
     if unsettled.isEmpty():
         return roots
-    return roots.union(link_tiles(_meeting_seats(unsettled, block_documents)))
+    return roots.union(link_tiles(_meeting_seats(unsettled.drop("block"), block_documents)))
 
 
 def _in_blocks(documents: DataFrame, area: str, block_documents: int) -> DataFrame:
@@ -222,7 +251,31 @@ def _unsettled(members: DataFrame) -> DataFrame:
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
     )
     open_buckets = buckets.where("is_open").drop("is_open")
-    return materialize(join_splittable(members.drop("block"), open_buckets, "bucket"), "unsettled")
+    return materialize(join_splittable(members, open_buckets, "bucket"), "unsettled")
+
+
+def _loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Of all the members of some buckets, those that cannot resemble any mate in that bucket.
+
+    A shingle that only one member has is in none of its intersections and in all of its unions.
+    Such a union also holds the whole mate, which is no smaller than the bucket's smallest set.
+    """
+    members = materialize(members, "sizes")
+    texts = keep_rows(texts, F.col("doc_id"), members.select("doc_id").distinct())
+    owned = (
+        texts.select("doc_id", F.explode(resemblance.shingle_set("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
+        .where("doc_id = last_holder")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    judged = join_splittable(members.where("has_one_set").join(owned, "doc_id"), smallest, "bucket")
+    # Decimals keep the products exact for a threshold with many digits.
+    size, own = F.col("n_shingles"), F.col("own").cast("decimal(18)")
+    may_link = resemblance.is_enough(size - own, F.greatest(size, F.col("smallest") + own))
+    return judged.where(~may_link).select("bucket", "doc_id")
 
 
 def _meeting_seats(unsettled: DataFrame, block_documents: int) -> DataFrame:

@@ -81,6 +81,37 @@ def test_families_around_the_threshold_get_exact_classes_from_tiny_blocks(spark,
     assert meetings
 
 
+def test_documents_that_share_only_a_passage_never_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, rng.randint(25, 40))}" for _ in range(400)]
+    rows = list(enumerate([*texts, *(edited(rng, text, 1) for text in texts[:10])]))
+
+    met = set()
+    seats = near_duplicates._meeting_seats
+
+    def recording(unsettled, block_documents):
+        met.update(row.doc_id for row in unsettled.collect())
+        return seats(unsettled, block_documents)
+
+    monkeypatch.setattr(near_duplicates, "_meeting_seats", recording)
+    found = near_duplicate_classes(table(spark, rows), block_documents=4)
+    assert_same_rows(found.collect(), all_pairs_classes(rows, 5))
+    assert met >= set(range(10)) and len(met) < 40
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("threshold", [0.8, 0.7999999999999999])
+def test_a_crowd_sheds_no_tie_with_the_threshold_and_no_id_with_several_texts(spark, threshold):
+    common = "a b c d e f g h"
+    rows = [(1, common), (2, f"{common} i j"), (3, f"{common} k l m")]
+    rows += [(4, f"{common} n"), (4, "o p q r s t u v w")]
+    sizes = [(0, 1, 8, True), (0, 2, 10, True), (0, 3, 11, True), (0, 4, 9, False)]
+    members = table(spark, sizes, "bucket long, doc_id long, n_shingles long, has_one_set boolean")
+    loners = near_duplicates._loners(members, table(spark, rows), Resemblance(1, threshold))
+    assert tuples(loners) == [(0, 3)]
+
+
 @pytest.mark.side_by_side
 def test_the_sample_corpus_matches_its_sql(spark, sample_book):
     with duckdb.connect() as database:
