@@ -32,6 +32,9 @@ _TITLES = {
 # Russian family names with these endings take a further vowel for a woman.
 FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
 
+# The words that end an English street address, in full and shortened.
+_STREET_TYPES = "Street Avenue Road Lane Boulevard Terrace St Ave Rd Blvd".split()
+
 # Kinds whose spaces, dashes and brackets are mere layout.
 NUMBER_KINDS = frozenset({"iban", "card", "ssn", "phone"})
 
@@ -61,6 +64,11 @@ _PATTERNS = {
         r"|(?<![\w+])\+(?:[17]|[0-9]{2}(?:[0-9]\b)?)[ .-]?"
         r"((?:\([0-9]{1,4}\) ?)?[0-9]{1,12}(?:[ .-][0-9]{2,8}){0,4})\b",
     ),
+    "street": (
+        "[0-9] [A-Z]",
+        r"(?<![\w.,/-])([1-9][0-9]{0,4}(?: [A-Z][a-z]++){1,3})"
+        rf" (?:{'|'.join(_STREET_TYPES)})\b",
+    ),
 }
 _SIGNS = {sign: re.compile(sign) for sign, _ in _PATTERNS.values()}
 _DETECTORS = {kind: (sign, re.compile(pattern)) for kind, (sign, pattern) in _PATTERNS.items()}
@@ -150,7 +158,8 @@ def _names(text: str) -> Iterator[Mention]:
             kinds.setdefault(second, "family_name")
         else:
             continue
-        kinds.setdefault(third, "family_name")
+        if third not in _STREET_TYPES:
+            kinds.setdefault(third, "family_name")
     for word in _CAPITALIZED.finditer(text) if kinds else ():
         if kind := kinds.get(word[0]):
             value = word[0].lower()

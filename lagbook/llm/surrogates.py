@@ -67,6 +67,11 @@ class Surrogates:
             case "ssn":
                 area, group, serial = (chance.randint(1, most) for most in (665, 99, 9999))
                 return f"{area:03d}{group:02d}{serial:04d}"
+            case "street":
+                number, *names = like.split()
+                house = chance.randrange(10 ** (len(number) - 1), 10 ** len(number))
+                invented = (_invent_name("neutral_name", name, chance, crowded) for name in names)
+                return " ".join([str(house), *invented])
             case "phone" | "secret" | "ipv6":
                 return _scramble(like + "0" * crowded, chance)
         return _invent_name(kind, like, chance, crowded)
@@ -85,6 +90,8 @@ def write_like(original: str, kind: str, surrogate: str) -> str:
     """Spell a surrogate as this mention was spelled: its separators, capitals and gender."""
     if kind == "secret":
         return surrogate
+    if kind == "street":
+        return surrogate.title()
     if kind in NUMBER_KINDS:
         characters = iter(surrogate.upper())
         return re.sub(r"\w", lambda _: next(characters), original) + "".join(characters)
