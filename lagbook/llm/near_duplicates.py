@@ -218,10 +218,8 @@ def _near_links(
     )
     unsettled = _unsettled(members.select("bucket", "doc_id").join(labelled, "doc_id"))
     if not unsettled.isEmpty():
-        sized = unsettled.select("bucket", "doc_id").join(sizes, "doc_id")
-        loners = _loners(sized, candidates, resemblance)
-        remaining = unsettled.drop("main").join(loners, ["bucket", "doc_id"], "left_anti")
-        unsettled = _unsettled(remaining)
+        sized = unsettled.drop("main").join(sizes, "doc_id")
+        unsettled = _unsettled(_without_loners(sized, candidates, resemblance))
     if unsettled.isEmpty():
         return roots
     return roots.union(link_tiles(_meeting_seats(unsettled.drop("block"), block_documents)))
@@ -254,8 +252,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(join_splittable(members, open_buckets, "bucket"), "unsettled")
 
 
-def _loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Of all the members of some buckets, those that cannot resemble any mate in that bucket.
+def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """All the members of some buckets, but for those that cannot resemble any mate there.
 
     A shingle that only one member has is in none of its intersections and in all of its unions.
     Such a union also holds the whole mate, which is no smaller than the bucket's smallest set.
@@ -271,11 +269,12 @@ def _loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> D
         .agg(F.count("*").alias("own"))
     )
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    judged = join_splittable(members.where("has_one_set").join(owned, "doc_id"), smallest, "bucket")
+    judged = join_splittable(members.join(owned, "doc_id", "left"), smallest, "bucket")
     # Decimals keep the products exact for a threshold with many digits.
-    size, own = F.col("n_shingles"), F.col("own").cast("decimal(18)")
+    size, own = F.col("n_shingles"), F.zeroifnull("own").cast("decimal(18)")
     may_link = resemblance.is_enough(size - own, F.greatest(size, F.col("smallest") + own))
-    return judged.where(~may_link).select("bucket", "doc_id")
+    remaining = judged.where(may_link | ~F.col("has_one_set"))
+    return materialize(remaining.drop("n_shingles", "has_one_set", "own", "smallest"), "mates")
 
 
 def _meeting_seats(unsettled: DataFrame, block_documents: int) -> DataFrame:

@@ -108,8 +108,8 @@ def test_a_crowd_sheds_no_tie_with_the_threshold_and_no_id_with_several_texts(sp
     rows += [(4, f"{common} n"), (4, "o p q r s t u v w")]
     sizes = [(0, 1, 8, True), (0, 2, 10, True), (0, 3, 11, True), (0, 4, 9, False)]
     members = table(spark, sizes, "bucket long, doc_id long, n_shingles long, has_one_set boolean")
-    loners = near_duplicates._loners(members, table(spark, rows), Resemblance(1, threshold))
-    assert tuples(loners) == [(0, 3)]
+    kept = near_duplicates._without_loners(members, table(spark, rows), Resemblance(1, threshold))
+    assert sorted(tuples(kept)) == [(0, 1), (0, 2), (0, 4)]
 
 
 @pytest.mark.side_by_side
