@@ -38,6 +38,8 @@ _LEAKS = "row_key long, doc_id long, item_id long, first_word long, similarity d
 # Kana and Han characters are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+# However short an item is, it takes as much room in the index as a text of this size.
+_LEAST_ITEM_BYTES = 64
 _WINDOW_GROWTH = 1.25
 _WORDS_PER_STEP = 8192
 _SLICE_BYTES = 1 << 20
@@ -50,11 +52,12 @@ class Matching:
     Words are runs of letters and digits, whatever their case. A shingle weighs one over the number
     of different items that have it, so the wording of a shared template counts for little. Every
     window within ``radius`` bits is examined: a verbatim copy always is, an edited one usually.
+    At the default threshold a tenth of the words may differ, which moves about 9 of the 64 bits.
     """
 
     shingle_words: int = 3
     threshold: float = 0.7
-    radius: int = 7
+    radius: int = 11
 
 
 class _Item(NamedTuple):
@@ -123,11 +126,12 @@ class _Scanner:
             tallies = running_votes(hashes[step:][:reach], votes[step:][:reach])
             for size, (index, items, offsets) in self._indexes.items():
                 fingerprints = window_fingerprints(tallies[: _WORDS_PER_STEP + size], size)
-                windows, entries = index.search(fingerprints)
-                rows = np.searchsorted(bounds, step + windows, side="right") - 1
-                starts = np.maximum(0, step + windows - offsets[entries] - bounds[rows])
-                inside = step + windows + size <= bounds[rows + 1]
-                yield from set(zip(*(x[inside].tolist() for x in (rows, items[entries], starts))))
+                for windows, entries in index.search(fingerprints):
+                    rows = np.searchsorted(bounds, step + windows, side="right") - 1
+                    starts = np.maximum(0, step + windows - offsets[entries] - bounds[rows])
+                    inside = step + windows + size <= bounds[rows + 1]
+                    found = (column[inside].tolist() for column in (rows, items[entries], starts))
+                    yield from sorted(set(zip(*found)))
 
     def _similarity(self, number: int, words: np.ndarray) -> float:
         item, window = self.items[number], words[: len(self._item_words[number][0])]
@@ -171,7 +175,8 @@ def find_leaks(
     """
     spark = documents.sparkSession
     items = materialize(_weighted_items(benchmark, matching.shingle_words), "benchmark")
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    item_bytes = F.greatest(F.octet_length("text"), F.lit(_LEAST_ITEM_BYTES))
+    parts = (items.agg(F.sum(item_bytes)).first()[0] or 0) // part_bytes + 1
     texts = documents.select(
         row_key().alias("row_key"), F.col("doc_id").cast("long"), content("text").alias("text")
     )

@@ -1,12 +1,16 @@
 """SimHash fingerprints of sliding windows, and a complete search for those within a radius."""
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 
+from lagbook.llm.texts import bounded_runs
+
 MAX_WEIGHT = 8
 # With larger windows the 16-bit tallies could overflow.
 MAX_WINDOW = 0xFFFF // (2 * MAX_WEIGHT)
+PAIRS_PER_STEP = 1 << 16
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
@@ -45,22 +49,31 @@ class HammingIndex:
             for errors in range(radius // _BLOCKS + 1)
             for bits in combinations(range(_BLOCK_BITS), errors)
         ]
-        slots = (_slots(fingerprints)[:, None] ^ np.array(flips)).ravel()
-        self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.int32)
-        sizes = np.bincount(slots, minlength=_BLOCKS << _BLOCK_BITS)
-        self._starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        self._is_used = sizes > 0
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of queries and of fingerprints within the radius. Pairs may repeat."""
+        entries, sizes = [], []
+        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+            values = (block[:, None] ^ np.array(flips, np.uint16)).ravel()
+            entries.append((np.argsort(values, kind="stable") // len(flips)).astype(np.int32))
+            sizes.append(np.bincount(values, minlength=1 << _BLOCK_BITS))
+        self._entries, self._sizes = np.concatenate(entries), np.concatenate(sizes, dtype=np.int32)
+        self._ends = np.cumsum(self._sizes, dtype=np.int32)
+        self._is_used = self._sizes > 0
+
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of queries and of fingerprints within the radius. Pairs may repeat.
+
+        They come in steps of bounded size, so alike queries and fingerprints cannot fill memory.
+        """
         slots = _slots(queries)
         probes = np.flatnonzero(self._is_used.take(slots))
-        starts = self._starts[slots[probes]]
-        sizes = self._starts[slots[probes] + 1] - starts
-        places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        asking, found = np.repeat(probes // _BLOCKS, sizes), self._entries[places]
-        near = np.bitwise_count(queries[asking] ^ self._fingerprints[found]) <= self._radius
-        return asking[near], found[near]
+        slots, askers = slots.take(probes), probes // _BLOCKS
+        sizes, ends = self._sizes.take(slots), self._ends.take(slots)
+        for run in bounded_runs(sizes, PAIRS_PER_STEP):
+            probe = np.repeat(np.arange(run.stop - run.start), sizes[run])
+            places = np.arange(len(probe)) + (ends[run] - np.cumsum(sizes[run])).take(probe)
+            asking, found = askers[run].take(probe), self._entries.take(places)
+            distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found))
+            if len(near := np.flatnonzero(distances <= self._radius)):
+                yield asking[near], found[near]
 
 
 def _slots(fingerprints: np.ndarray) -> np.ndarray:

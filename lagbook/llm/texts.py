@@ -20,12 +20,16 @@ def content(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut things of some ``sizes`` into runs, each of at most ``limit`` plus its last size."""
+    runs = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(sizes)]
+    return (slice(start, stop) for start, stop in pairwise(cuts))
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each at most ``max_bytes`` plus its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    runs = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:

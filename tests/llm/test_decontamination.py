@@ -30,14 +30,24 @@ def test_sliding_fingerprints_equal_those_counted_afresh(size):
         assert found[start] == np.packbits(bits).view(np.uint64)[0]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 10])
+@pytest.mark.parametrize("radius", [0, 3, 7, 10, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     stored = rng.integers(0, 2**64, 200, np.uint64)
     flips = [sum(1 << int(bit) for bit in rng.permutation(64)[: n % 13]) for n in range(4000)]
     queries = np.tile(stored, 20) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(zip(*simhash.HammingIndex(stored, radius).search(queries))) == set(zip(*expected))
+    steps = simhash.HammingIndex(stored, radius).search(queries)
+    assert {pair for step in steps for pair in zip(*step)} == set(zip(*expected))
+
+
+def test_a_crowded_index_answers_in_bounded_steps_and_loses_no_pair():
+    stored, queries = np.full(700, 5, np.uint64), np.full(900, 4, np.uint64)
+    seen = np.zeros((len(queries), len(stored)), bool)
+    for asking, found in simhash.HammingIndex(stored, 3).search(queries):
+        assert len(asking) <= simhash.PAIRS_PER_STEP + len(stored)
+        seen[asking, found] = True
+    assert seen.all()
 
 
 @pytest.mark.side_by_side
@@ -66,6 +76,27 @@ def test_most_lightly_edited_items_are_found(spark, changes, radius):
     assert len(leaks) >= 90 and all(r.doc_id == r.item_id and r.similarity < 1 for r in leaks)
 
 
+@pytest.mark.side_by_side
+def test_by_default_nearly_all_that_brute_force_finds_is_found(spark):
+    def share(item, window):
+        wanted, present = (set(zip(w, w[1:], w[2:])) for w in (item, window))
+        return len(wanted & present) / len(wanted)
+
+    rng = random.Random(5)
+    items = [(number, prose(rng, rng.randint(15, 120))) for number in range(400)]
+    rows, expected = [], set()
+    for number, text in items:
+        item = text.split()
+        copy = edited(rng, text, rng.randint(1, len(item) // 8))
+        words = f"{prose(rng, 30)} {copy} {prose(rng, 30)}".split()
+        rows.append((number, " ".join(words)))
+        if any(share(item, words[start:][: len(item)]) >= 0.7 for start in range(len(words))):
+            expected.add((number, number))
+    leaks = find_leaks(table(spark, rows), table(spark, items, ITEMS))
+    found = set(tuples(leaks.select("doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 250
+
+
 @pytest.mark.side_by_side
 def test_a_shared_template_alone_is_no_leak(spark):
     rng = random.Random(3)
