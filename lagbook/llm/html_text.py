@@ -3,11 +3,12 @@
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import accumulate, count, zip_longest
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lagbook.llm.html_styles import Styles, Surroundings
 from lagbook.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -33,8 +34,8 @@ _WIDEST_TABLE, _DEEPEST_TABLE = 240, 8
 _DEEPEST_INDENT = 40
 
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+# The Roman numerals and their values.
+_ROMAN = dict(M=1000, CM=900, D=500, CD=400, C=100, XC=90, L=50, XL=40, X=10, IX=9, V=5, IV=4, I=1)
 
 
 class _Lines:
@@ -78,6 +79,29 @@ class _Lines:
         return "".join(self._parts)
 
 
+class _Numbering:
+    """Counts the items of an ordered list up or down, in digits, letters or Roman numerals."""
+
+    def __init__(self, ordered: Element):
+        self._type = ordered.attributes.get("type", "1")
+        self._step = -1 if "reversed" in ordered.attributes else 1
+        items = sum(_tag(child) == "li" for child in ordered.children)
+        self._next = _integer(ordered, "start", items if self._step < 0 else 1)
+
+    def label(self, item: Element) -> str:
+        number = _integer(item, "value", self._next)
+        self._next, label = number + self._step, ""
+        if self._type in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, 26)
+                label = chr(ord("A") + letter) + label
+        elif self._type in ("i", "I") and 0 < number < 4000:
+            for numeral, value in _ROMAN.items():
+                times, number = divmod(number, value)
+                label += numeral * times
+        return (label.lower() if self._type.islower() else label) or str(number)
+
+
 class _Context(NamedTuple):
     """What an element inherits: where its text goes, how it is set, and what it lies within."""
 
@@ -85,7 +109,9 @@ class _Context(NamedTuple):
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
-    numbers: Iterator[int] | None = None
+    has_markers: bool = True
+    numbers: _Numbering | None = None
+    around: Surroundings = Surroundings()
     tables: int = 0
 
 
@@ -101,9 +127,7 @@ _Steps = Iterator[tuple[Element | str, _Context]]
 
 class _Renderer:
     def __init__(self, style_sheets: list[str]):
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in style_sheets:
-            self._read_rules(sheet)
+        self._styles = Styles(style_sheets)
 
     def render(self, root: Element) -> str:
         lines = _Lines()
@@ -118,36 +142,21 @@ class _Renderer:
                 (context.lines.verbatim if context.verbatim else context.lines.flow)(node)
         return str(lines).replace("\xa0", " ").replace("\xad", "")
 
-    def _read_rules(self, sheet: str) -> None:
-        """Note the unconditional rules. Of their selectors only a lone tag, class or id is used."""
-        depth, selectors = 0, ""
-        for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _STYLE_COMMENT.sub("", sheet)):
-            if brace == "{":
-                selectors = "" if depth else text.rpartition(";")[2]
-                depth += 1
-            else:
-                declared = dict(_DECLARATION.findall(text.lower()))
-                for selector in selectors.split(",") if declared else ():
-                    self._rules.setdefault(selector.strip(), {}).update(declared)
-                depth, selectors = max(0, depth - 1), ""
-
-    def _style(self, element: Element) -> dict[str, str]:
-        attributes, style = element.attributes, {}
-        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
     def _enter(self, element: Element, context: _Context) -> tuple[_Context | None, str]:
         """The context inside an element, or none if it is not displayed, and its display type."""
-        style = self._style(element)
+        style, around = self._styles.of(element, context.around)
+        if around is not context.around:
+            context = context._replace(around=around)
+        if element.tag in ("html", "body"):
+            # A page hides itself whole only until its scripts have loaded.
+            return context, "block"
+        attributes = element.attributes
+        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
+            style.setdefault("display", "none")
         if element.tag in _UNSHOWN or style.get("display") == "none":
             return None, "none"
+        if "list-style" in style or element.tag in LISTS:
+            context = context._replace(has_markers=style.get("list-style") != "none")
         if "visibility" in style:
             context = context._replace(visible=style["visibility"] not in ("hidden", "collapse"))
         if "white-space" in style or element.tag in ("pre", "textarea", "xmp"):
@@ -166,10 +175,10 @@ class _Renderer:
         if tag == "br":
             lines.end_line()
         elif tag in LISTS:
-            numbers = count(_integer(element, "start", 1)) if tag == "ol" else None
+            numbers = _Numbering(element) if tag == "ol" else None
             context = context._replace(in_list=True, numbers=numbers)
-        elif tag == "li" and breaks:
-            marker = f"{next(context.numbers)}. " if context.numbers else "- "
+        elif tag == "li" and breaks and context.has_markers:
+            marker = f"{context.numbers.label(element)}. " if context.numbers else "- "
             lines.marker = (lines.marker + marker)[-_DEEPEST_INDENT:]
             lines.indent = (indent + " " * len(marker))[:_DEEPEST_INDENT]
         elif tag in _INDENTS:
@@ -264,7 +273,7 @@ def render_html(html: str) -> str:
 
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List
     items get a dash or number and hang indented, and table cells line up in columns. Scripts,
-    metadata, comments, and what attributes or simple style rules hide are left out.
+    metadata, comments, and what attributes or style rules hide are left out.
     """
     root, style_sheets = parse_html(html)
     return _Renderer(style_sheets).render(root)

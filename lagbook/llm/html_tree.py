@@ -57,8 +57,8 @@ class _Builder:
     """The stack of open elements, indexed by tag so that deep nesting slows no search."""
 
     def __init__(self):
-        self.root = Element("html")
-        self._open = [self.root]
+        self._open = [Element("body")]
+        self.root = Element("html", children=[*self._open])
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     @property
@@ -71,6 +71,9 @@ class _Builder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         if tag in ("html", "head", "body"):
+            for outer in (self.root, self._open[0]):
+                if outer.tag == tag:
+                    outer.attributes.update(attributes)
             return
         if tag in _TABLE_PARTS:
             if not self._depths["table"]:
@@ -111,6 +114,8 @@ class _Builder:
         if part in CELLS:
             parents.append("tr")
         self._close_from(self._innermost(parents) + 1)
+        if self.current_tag == "table" and "tbody" in parents:
+            self._push(Element("tbody"))
         if part in CELLS and self.current_tag != "tr":
             self._push(Element("tr"))
 

@@ -25,6 +25,28 @@ PAGES = {
         "<p class='w x'>a<p id=y>b<p class=z>c<p class=x style=display:block>d",
         "c\n\nd",
     ),
+    "compound selectors": (
+        "<style>P.x.y, [data-state='off'], body.dark b {display:none} i:not(a, p, q) {display:none}"
+        "</style><body class=dark><p class='x y'>a<p class=x>b<p data-state=off>c<p>d<b>e</b>",
+        "b\n\nd",
+    ),
+    "descendants and children": (
+        "<style>.m b, .m>i, table > tbody > .r {display:none}</style>"
+        "<p class=m><u><b>a</b><i>b</i></u><i>c</i><p><b>d</b><table><tr class=r><td>e<tr><td>f",
+        "b\n\nd\n\nf",
+    ),
+    "cascade": (
+        "<style>#k {display:block} .b {display:block} .a {display:none} .i {display:none!important}"
+        "</style><p class='a b'>a<p id=k class=a>b<p class=i style=display:block>c",
+        "b",
+    ),
+    "hidden until loaded": ("<style>html, body {display:none}</style><body hidden>a", "a"),
+    "numbering": (
+        "<ol reversed><li>a<li>b</ol><ol type=a start=26><li>c<li>d</ol>"
+        "<ol type=I><li value=49>e<li>f<li value=0>g</ol>",
+        "2. a\n1. b\n\nz. c\naa. d\n\nXLIX. e\nL. f\n0. g",
+    ),
+    "unmarked list": ("<ul style=list-style-type:none><li>a<ul><li>b</ul><li>c</ul>", "a\n- b\nc"),
     "closed parts": (
         "<details><summary>s</summary>a</details><dialog>b</dialog><template><p>c</template>d",
         "s\nd",
@@ -81,6 +103,13 @@ def test_hostile_pages_take_little_time(unit):
     assert time.process_time() - start < 20
 
 
+def test_deep_nesting_does_not_slow_descendant_rules():
+    start = time.process_time()
+    page = "<style>.a div div, div > div b {display:none}</style>" + "<div>x" * 20_000 + "<b>x"
+    assert render_html(page).count("x") == 20_000
+    assert time.process_time() - start < 20
+
+
 def test_sample_pages_keep_all_their_visible_words(spark, sample_book):
     pages = jobs.corpus_table(spark, sample_book, "pages")
     for page in jobs.page_texts(spark, sample_book).join(pages, "page_id").collect():
