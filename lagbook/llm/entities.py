@@ -1,8 +1,10 @@
-"""Finding personal data in a text: addresses, numbers, secrets and names."""
+"""Finding personal data in a text: addresses, numbers, secrets, dates of birth and names."""
 
 import ipaddress
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date, datetime
 from typing import NamedTuple
 
 # Common given names that are not also ordinary words, by script and gender.
@@ -29,6 +31,18 @@ _TITLES = {
     **dict.fromkeys("mr herr monsieur señor sr господин".split(), "male_name"),
     **dict.fromkeys("dr prof".split(), "neutral_name"),
 }
+# Phrases that are followed by a person's name, and those followed by a date of birth.
+_INTRODUCTIONS = tuple(
+    "my name is,her name is,his name is,ich heiße,mein name ist,m'appelle,me llamo,"
+    "меня зовут".split(",")
+)
+_BIRTH_CUES = tuple(
+    "born,born on,dob,date of birth,birth date,geboren am,geburtsdatum,né le,née le,"
+    "date de naissance,nacido el,nacida el,fecha de nacimiento".split(",")
+)
+_CUE_REACH = 32
+# Ways to write a date. With slashes, the month comes first wherever it can.
+_DATE_LAYOUTS = "%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"
 # Russian family names with these endings take a further vowel for a woman.
 FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
 
@@ -36,7 +50,7 @@ FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
 _STREET_TYPES = "Street Avenue Road Lane Boulevard Terrace St Ave Rd Blvd".split()
 
 # Kinds whose spaces, dashes and brackets are mere layout.
-NUMBER_KINDS = frozenset({"iban", "card", "ssn", "phone"})
+NUMBER_KINDS = frozenset({"iban", "card", "ssn", "phone", "mac"})
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # For each kind, something that a text must hold before it is searched, and the pattern. Of two
@@ -58,6 +72,12 @@ _PATTERNS = {
     "ssn": ("[0-9]", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     "ipv4": ("[0-9]", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])"),
     "ipv6": (":", r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
+    "mac": ("[0-9]", r"(?<![\w:-])([0-9a-fA-F]{2}(?:[:-][0-9a-fA-F]{2}){5})(?![:-]?\w)"),
+    "birth_date": (
+        "[0-9]",
+        r"\b([12][0-9]{3}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./][0-9]{1,2}[./]"
+        r"|[0-9]{1,2} [A-Z][a-z]{2,8} |[A-Z][a-z]{2,8} [0-9]{1,2}, )[12][0-9]{3})\b",
+    ),
     "phone": (
         "[0-9]",
         r"(?<![\w+])(?:\+1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"
@@ -75,7 +95,7 @@ _DETECTORS = {kind: (sign, re.compile(pattern)) for kind, (sign, pattern) in _PA
 
 _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я]", "[a-zß-öø-žά-ώа-џ]"
 _NAME = rf"{_CAPITAL}(?<!\w.)(?:['c]{_CAPITAL})?{_SMALL}++(?:-{_CAPITAL}{_SMALL}++)?(?!\w)"
-_CAPITALIZED = re.compile(_NAME)
+_CAPITALIZED = re.compile(rf"{_NAME}|{_CAPITAL}(?<!\w.)(?:['-]?{_CAPITAL})++(?!\w)")
 _CAPITALIZED_RUN = re.compile(rf"({_NAME})(?=(\.?) (?:{_CAPITAL}\. )?({_NAME})(?: ({_NAME}))?)")
 
 
@@ -99,6 +119,14 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def read_date(written: str) -> tuple[date, str] | None:
+    """The day that is written and the layout that it is written in, or none if there is none."""
+    for layout in _DATE_LAYOUTS:
+        with suppress(ValueError):
+            return datetime.strptime(written, layout).date(), layout
+    return None
+
+
 def find_mentions(text: str) -> list[Mention]:
     """The personal data in a whole text, in order and without overlaps."""
     mentions, end = [], 0
@@ -113,10 +141,20 @@ def _identifiers(text: str) -> Iterator[Mention]:
     present = {sign for sign, pattern in _SIGNS.items() if pattern.search(text)}
     for kind, (sign, pattern) in _DETECTORS.items():
         for match in pattern.finditer(text) if sign in present else ():
+            if kind == "birth_date" and not _follows(match, _BIRTH_CUES):
+                continue
             if value := _canonical(kind, match[match.lastindex]):
                 yield Mention(*match.span(match.lastindex), kind, value)
 
 
+def _follows(match: re.Match, cues: tuple[str, ...]) -> bool:
+    """Whether the words just before a match are one of the ``cues``, with or without a colon."""
+    before = match.string[max(0, match.start() - _CUE_REACH) : match.start()].lower().rstrip(": ")
+    if not before.endswith(cues):
+        return False
+    return any(before.endswith(cue) and not before[: -len(cue)][-1:].isalpha() for cue in cues)
+
+
 def _canonical(kind: str, written: str) -> str | None:
     """The value that a match stands for, or none if it cannot be of its kind.
 
@@ -126,6 +164,8 @@ def _canonical(kind: str, written: str) -> str | None:
     match kind:
         case "secret":
             return value
+        case "birth_date":
+            return found[0].isoformat() if (found := read_date(value)) else None
         case "card" if len(value) != 16 and luhn_remainder(value):
             return None
         case "iban" if iban_remainder(value) != 1:
@@ -146,9 +186,13 @@ def _is_ipv6(text: str) -> bool:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """The parts of names that follow a title or begin with a listed name, wherever they recur."""
+    """The parts of names that follow a title or an introduction, or begin with a listed name.
+
+    They are found wherever they recur in the text, also alone or in capitals.
+    """
     kinds: dict[str, str] = {}
-    for first, period, second, third in _CAPITALIZED_RUN.findall(text):
+    for run in _CAPITALIZED_RUN.finditer(text):
+        first, period, second, third = run.groups("")
         if second.lower() in _TITLES:
             continue
         if first.lower() in _TITLES:
@@ -156,13 +200,17 @@ def _names(text: str) -> Iterator[Mention]:
         elif first.lower() in NAME_GROUPS and not period:
             kinds[first] = "given_name"
             kinds.setdefault(second, "family_name")
+        elif not period and _follows(run, _INTRODUCTIONS):
+            kinds.setdefault(first, "neutral_name")
+            kinds.setdefault(second, "family_name")
         else:
             continue
         if third not in _STREET_TYPES:
             kinds.setdefault(third, "family_name")
+    spellings = {spelling: name for name in kinds for spelling in (name.upper(), name)}
     for word in _CAPITALIZED.finditer(text) if kinds else ():
-        if kind := kinds.get(word[0]):
-            value = word[0].lower()
+        if name := spellings.get(word[0]):
+            kind, value = kinds[name], name.lower()
             if value in NAME_GROUPS:
                 kind = "given_name"
             elif kind == "family_name":

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from lagbook.llm.entities import find_mentions
 from lagbook.llm.joins import row_key, spare_name, stored_side
-from lagbook.llm.surrogates import Surrogates, write_like
+from lagbook.llm.surrogates import EXCHANGED_KINDS, Surrogates, write_like
 from lagbook.llm.texts import map_text
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import materialize
 
-_BID = "struct<entity: binary, kind: string, surrogate: string, claim: binary>"
+_BID_FIELDS = "entity: binary, kind: string, surrogate: string, claim: binary"
+_BID = f"struct<{_BID_FIELDS}>"
+_FIRST_BIDS = f"array<struct<{_BID_FIELDS}, alias: binary>>"
 _REWRITE = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
 _MAX_DRAWS = 64
 
@@ -26,12 +28,13 @@ _MAX_DRAWS = 64
 def replace_personal_data(
     documents: DataFrame, key: bytes, spans_column: str | None = None
 ) -> DataFrame:
-    """Rewrite each ``text`` with surrogates for names, addresses, account numbers and secrets.
+    """Rewrite each ``text`` with surrogates for names, addresses, birthdays, numbers and secrets.
 
     An entity gets the same surrogate everywhere, in the layout of each mention. Different entities
     of a kind get different ones, and none is a value that really occurs, except that common given
-    names are exchanged among themselves. ``spans_column`` names a column to add or replace, with
-    the ``kind``, ``start`` and ``end`` of each surrogate in code points of the new text.
+    names, and the days of a year, are exchanged among themselves. ``spans_column`` names a column
+    to add or replace, with each surrogate's ``kind``, ``start`` and ``end`` in code points of the
+    new text.
 
     Every row stays, with its other columns. A null text stays null, a text without personal data
     is unchanged, and no rows give no rows.
@@ -39,7 +42,7 @@ def replace_personal_data(
     if not key:
         raise ValueError("surrogates need a secret key")
     surrogates = Surrogates(key)
-    bids = map_text(partial(_first_bids, surrogates), f"array<{_BID}>", "text")
+    bids = map_text(partial(_first_bids, surrogates), _FIRST_BIDS, "text")
     mentions = materialize(documents.select(row_key().alias("row"), F.inline(bids)), "mentions")
 
     corrections, rewrite = spare_name(documents, "corrections"), spare_name(documents, "rewrite")
@@ -55,16 +58,18 @@ def replace_personal_data(
 def _bid(surrogates: Surrogates, attempt: int, like: str, kind: str, entity: bytes) -> tuple:
     """An entity's next surrogate, and the identity that it lays ``claim`` to with that."""
     surrogate = surrogates.draw(kind, like, entity, attempt)
-    space = "exchanged_name" if kind == "given_name" else kind
+    space = f"exchanged_{kind}" if kind in EXCHANGED_KINDS else kind
     return entity, kind, surrogate, surrogates.identity(space, surrogate)
 
 
 def _first_bids(surrogates: Surrogates, text: str) -> list[tuple]:
-    entities = dict.fromkeys((mention.kind, mention.value) for mention in find_mentions(text))
-    return [
-        _bid(surrogates, 0, value, kind, surrogates.identity(kind, value))
-        for kind, value in entities
-    ]
+    """A bid for each entity. A gendered name has an ``alias``: itself where no gender is told."""
+    bids = []
+    for kind, value in dict.fromkeys((found.kind, found.value) for found in find_mentions(text)):
+        is_gendered = kind in ("female_name", "male_name")
+        alias = surrogates.identity("neutral_name", value) if is_gendered else None
+        bids.append((*_bid(surrogates, 0, value, kind, surrogates.identity(kind, value)), alias))
+    return bids
 
 
 def _redrawn(bids: DataFrame, surrogates: Surrogates) -> DataFrame:
@@ -91,12 +96,30 @@ def _redrawn(bids: DataFrame, surrogates: Surrogates) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {_MAX_DRAWS} draws")
 
 
+def _corrections(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
+    """The redrawn surrogates, and those that names of untold gender take over from a gendered use.
+
+    So "Dr." in one document and "Mrs." in another remain one person. A name that the corpus gives
+    to both women and men tells nothing, and keeps its neutral surrogate.
+    """
+    redrawn = _redrawn(entities.drop("alias"), surrogates)
+    adopted = (
+        entities.where(F.col("alias").isNotNull())
+        .join(redrawn.toDF("entity", "redrawn"), "entity", "left")
+        .groupBy("alias")
+        .agg(F.min(F.coalesce("redrawn", "surrogate")).alias("surrogate"), F.count("*").alias("n"))
+        .where("n = 1")
+        .select(F.col("alias").alias("entity"), "surrogate")
+    )
+    return redrawn.join(adopted, "entity", "left_anti").union(adopted)
+
+
 def _with_corrections(
     documents: DataFrame, mentions: DataFrame, surrogates: Surrogates, name: str
 ) -> DataFrame:
-    """Add a list of the redrawn surrogates that a document needs; null for nearly all."""
-    redrawn = _redrawn(materialize(mentions.drop("row").distinct(), "entities"), surrogates)
-    needed = mentions.select("row", "entity").join(redrawn, "entity").distinct()
+    """Add a list of the corrected surrogates that a document needs; null for nearly all."""
+    corrected = _corrections(materialize(mentions.drop("row").distinct(), "entities"), surrogates)
+    needed = mentions.select("row", "entity").join(corrected, "entity").distinct()
     row = spare_name(documents, "corrected_row")
     lists = needed.groupBy("row").agg(F.collect_list(F.struct("entity", "surrogate")))
     side = stored_side(lists.toDF(row, name), "corrections", F.octet_length(F.to_json(name)))

@@ -6,6 +6,7 @@ import re
 import string
 import unicodedata
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from functools import cached_property
 
 from lagbook.llm.entities import (
@@ -15,8 +16,12 @@ from lagbook.llm.entities import (
     NUMBER_KINDS,
     iban_remainder,
     luhn_remainder,
+    read_date,
 )
 
+# Kinds with so few values that a large corpus holds them all. They are exchanged among themselves.
+EXCHANGED_KINDS = frozenset({"given_name", "birth_date"})
+
 # Consonants and vowels from which names are made, by script.
 _SOUNDS = {
     "LATIN": ("bdfgklmnprstvz", "aeiou"),
@@ -48,6 +53,8 @@ class Surrogates:
         """A value in the format of ``like``, which may be the original or an earlier draw."""
         if kind == "given_name":
             return self._next_names[like]
+        if kind == "birth_date":
+            return self._next_day(date.fromisoformat(like)).isoformat()
         chance = random.Random(hmac.digest(self.key, entity + attempt.to_bytes(4), "sha256"))
         crowded = attempt >= _DRAWS_IN_FORMAT
         match kind:
@@ -72,10 +79,20 @@ class Surrogates:
                 house = chance.randrange(10 ** (len(number) - 1), 10 ** len(number))
                 invented = (_invent_name("neutral_name", name, chance, crowded) for name in names)
                 return " ".join([str(house), *invented])
-            case "phone" | "secret" | "ipv6":
+            case "phone" | "secret" | "ipv6" | "mac":
                 return _scramble(like + "0" * crowded, chance)
         return _invent_name(kind, like, chance, crowded)
 
+    def _next_day(self, day: date) -> date:
+        """A day's successor in a keyed cycle through its year, so that ages stay plausible.
+
+        Days that could be read as a month have a cycle of their own, so no layout turns ambiguous.
+        """
+        year = (date(day.year, 1, 1) + timedelta(days) for days in range(366))
+        cycle = [one for one in year if one.year == day.year and (one.day > 12) == (day.day > 12)]
+        random.Random(self.identity("cycle", cycle[0].isoformat())).shuffle(cycle)
+        return cycle[cycle.index(day) - 1]
+
     @cached_property
     def _next_names(self) -> dict[str, str]:
         """Each listed name's successor in a keyed cycle through its script and gender."""
@@ -92,12 +109,18 @@ def write_like(original: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind == "street":
         return surrogate.title()
+    if kind == "birth_date":
+        day, layout = read_date(original)
+        written = date.fromisoformat(surrogate).strftime(layout)
+        is_padded = "%m" in layout and day.strftime(layout) == original
+        return written if is_padded else re.sub(r"\b0", "", written)
     if kind in NUMBER_KINDS:
-        characters = iter(surrogate.upper())
+        characters = iter(surrogate if original.islower() else surrogate.upper())
         return re.sub(r"\w", lambda _: next(characters), original) + "".join(characters)
     if kind.endswith("name"):
-        ending = FEMININE_FAMILY_NAME.search(original) if kind == "family_name" else None
-        return surrogate.capitalize() + (ending[0] if ending else "")
+        ending = FEMININE_FAMILY_NAME.search(original.lower()) if kind == "family_name" else None
+        name = surrogate + (ending[0] if ending else "")
+        return name.upper() if original.isupper() else name.capitalize()
     cases = original.rjust(len(surrogate))
     return "".join(new.upper() if old.isupper() else new for old, new in zip(cases, surrogate))
 
