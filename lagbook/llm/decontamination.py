@@ -6,11 +6,9 @@ shingle. The benchmark travels to the documents in parts of bounded size, so no
 """
 
 import math
-import re
-import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -21,28 +19,23 @@ from pyspark.sql import functions as F
 
 from lagbook.llm.hashing import distinct, shingle_hashes, word_hashes
 from lagbook.llm.joins import drop_rows, row_key
-from lagbook.llm.simhash import (
-    MAX_WEIGHT,
-    MAX_WINDOW,
-    HammingIndex,
-    running_votes,
-    window_fingerprints,
-)
+from lagbook.llm.simhash import MAX_WEIGHT, HammingIndex, running_votes, window_fingerprints
 from lagbook.llm.texts import content, map_batches, map_text, slices
+from lagbook.llm.words import WordReader, Words
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import materialize, new_folder
 
 PART_BYTES = 2 << 20
 
 _LEAKS = "row_key long, doc_id long, item_id long, first_word long, similarity double"
-# Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 # However short an item is, it takes as much room in the index as a text of this size.
 _LEAST_ITEM_BYTES = 64
 _WINDOW_GROWTH = 1.25
+# Over longer windows the common words outvote the rest, and all texts of a language look alike.
+# A longer item is covered by overlapping stretches of this size.
+_LONGEST_WINDOW, _LONG_ITEM_STRIDE = 60, 4
 _WORDS_PER_STEP = 8192
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -67,17 +60,15 @@ class _Item(NamedTuple):
     weights: np.ndarray
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's words, and their votes: longer words are rarer and count more."""
-    folded = unicodedata.normalize("NFKC", text).casefold()
-    words = " ".join(_WORD.findall(folded)).encode().split()
-    return word_hashes(words), np.fromiter(map(len, words), np.int32).clip(max=MAX_WEIGHT)
+def _votes(words: Words) -> np.ndarray:
+    """Longer words are rarer, and count more in a fingerprint."""
+    return words.lengths.clip(max=MAX_WEIGHT)
 
 
 def _window_size(n_words: int) -> int:
     """The largest of a few geometrically spaced sizes that fits in an item."""
     size = 1
-    while (larger := math.ceil(size * _WINDOW_GROWTH)) <= min(n_words, MAX_WINDOW):
+    while (larger := math.ceil(size * _WINDOW_GROWTH)) <= min(n_words, _LONGEST_WINDOW):
         size = larger
     return size
 
@@ -88,6 +79,7 @@ class _Scanner:
 
     items: list[_Item]
     matching: Matching
+    read: WordReader = field(default_factory=WordReader)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,12 +93,13 @@ class _Scanner:
 
     def _leaks(self, texts: list[str]) -> list[tuple]:
         """For each text and item that match, the best window; among equals the first."""
-        hashes, votes = zip(*map(_words, texts))
+        words = self.read(texts)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for row, item, start in self._candidates(hashes, votes):
+        for row, item, start in self._candidates(words):
             known = best.get((row, item), (self.matching.threshold, -math.inf))
             if known < (1.0, -start):
-                found = self._similarity(item, hashes[row][start:]), -start
+                rest = words.hashes[words.bounds[row] + start : words.bounds[row + 1]]
+                found = self._similarity(item, rest), -start
                 if found > known:
                     best[row, item] = found
         return [
@@ -114,13 +107,12 @@ class _Scanner:
             for (row, item), (similarity, start) in best.items()
         ]
 
-    def _candidates(self, hashes: Sequence, votes: Sequence) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Texts with a window close to a stretch of an item, and the word where it would begin.
 
         The texts are fingerprinted end to end, and windows that cross into the next are dropped.
         """
-        bounds = np.cumsum([0, *map(len, hashes)])
-        hashes, votes = np.concatenate(hashes), np.concatenate(votes)
+        hashes, votes, bounds = words.hashes, _votes(words), words.bounds
         reach = _WORDS_PER_STEP + max(self._indexes, default=1) - 1
         for step in range(0, len(hashes), _WORDS_PER_STEP):
             tallies = running_votes(hashes[step:][:reach], votes[step:][:reach])
@@ -134,23 +126,24 @@ class _Scanner:
                     yield from sorted(set(zip(*found)))
 
     def _similarity(self, number: int, words: np.ndarray) -> float:
-        item, window = self.items[number], words[: len(self._item_words[number][0])]
+        item, window = self.items[number], words[: len(self._item_words[number].hashes)]
         shingles = np.sort(shingle_hashes(window, self.matching.shingle_words).view(np.int64))
         present = shingles.take(shingles.searchsorted(item.shingles), mode="clip") == item.shingles
         return float(item.weights[present].sum() / item.weights.sum())
 
     @cached_property
-    def _item_words(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [_words(item.text) for item in self.items]
+    def _item_words(self) -> list[Words]:
+        return [self.read([item.text]) for item in self.items]
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size, an index of all stretches so long, and each one's item and offset."""
+        """By window size, an index of the stretches so long, and each one's item and offset."""
         stretches = defaultdict(list)
-        for number, (hashes, votes) in enumerate(self._item_words):
-            size = _window_size(len(hashes))
-            found = window_fingerprints(running_votes(hashes, votes), size)
-            stretches[size].append((found, np.full(len(found), number), np.arange(len(found))))
+        for number, words in enumerate(self._item_words):
+            size = _window_size(len(words.hashes))
+            found = window_fingerprints(running_votes(words.hashes, _votes(words)), size)
+            offsets = np.arange(0, len(found), _LONG_ITEM_STRIDE if size == _LONGEST_WINDOW else 1)
+            stretches[size].append((found[offsets], np.full(len(offsets), number), offsets))
         indexes = {}
         for size, entries in stretches.items():
             fingerprints, items, offsets = map(np.concatenate, zip(*entries))
@@ -216,9 +209,10 @@ def drop_contaminated(
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each item that has shingles, with those ``shingles`` and their ``weights``."""
+    read = WordReader()
 
     def shingles(text: str) -> np.ndarray:
-        words = _words(text)[0]
+        words = read([text]).hashes
         whole = words if len(words) >= shingle_words else words[:0]
         return distinct(shingle_hashes(whole, shingle_words)).view(np.int64)
 

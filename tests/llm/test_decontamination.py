@@ -1,10 +1,15 @@
 import random
+import re
+import unicodedata
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lagbook.llm import jobs, joins, simhash
 from lagbook.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
+from lagbook.llm.words import WordReader
 from tests.llm.support import (
     ODD_TEXTS,
     edited,
@@ -16,6 +21,19 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, tuples
 
 ITEMS = "item_id long, text string"
+READER = WordReader()
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text() | st.text("abAß_ ,1ﬁ確のＡ\0"), max_size=5))
+def test_words_read_together_equal_those_of_a_pattern_on_each_text(texts):
+    unspaced = r"぀-ヿ㐀-鿿"
+    pattern = re.compile(rf"[^\W_{unspaced}]+|[{unspaced}]")
+    each = [pattern.findall(unicodedata.normalize("NFKC", text).casefold()) for text in texts]
+    expected, words = sum(each, []), READER(texts)
+    assert np.diff(words.bounds).tolist() == list(map(len, each))
+    assert words.lengths.tolist() == list(map(len, expected))
+    assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
 @pytest.mark.parametrize("size", [1, 30, simhash.MAX_WINDOW])
@@ -97,6 +115,15 @@ def test_by_default_nearly_all_that_brute_force_finds_is_found(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected) > 250
 
 
+@pytest.mark.side_by_side
+def test_a_long_edited_item_is_told_from_other_texts_of_its_vocabulary(spark):
+    rng = random.Random(6)
+    item = prose(rng, 3000)
+    rows = [(1, prose(rng, 100_000)), (2, f"{prose(rng, 7000)} {edited(rng, item, 250)}")]
+    leaks = find_leaks(table(spark, rows), table(spark, [(9, item)], ITEMS))
+    assert tuples(leaks.select("doc_id", "item_id")) == [(2, 9)]
+
+
 @pytest.mark.side_by_side
 def test_a_shared_template_alone_is_no_leak(spark):
     rng = random.Random(3)
