@@ -1,9 +1,10 @@
 """Ready-made corpus jobs. Each takes a session and the folder of a corpus, and returns a DataFrame.
 
 A corpus folder holds ``documents.parquet`` and, for the jobs that need them, ``labels.parquet``,
-``benchmark.parquet`` and ``pages.parquet``.
+``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,16 @@ from lagbook.llm.decontamination import flag_contaminated
 from lagbook.llm.html_text import extract_text
 from lagbook.llm.near_duplicates import Resemblance, near_duplicate_classes
 from lagbook.llm.packing import cut_documents, place_pieces
+from lagbook.llm.periodic_runs import find_periodic_runs
 from lagbook.llm.personal_data import replace_personal_data
 from lagbook.llm.sharding import assign_shards
+from lagbook.llm.substrings import remove_repeated_passages
+from lagbook.llm.texts import prefer_small_batches
 from lagbook.llm.token_counts import count_tokens
 from lagbook.llm.tokenizer import Tokenizer
 from lagbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from lagbook.llm.vector_codes import encode_vectors, train_codebooks
+from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import job_folder, materialize
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -32,6 +38,8 @@ log = logging.getLogger(__name__)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table at the start of a job, with Arrow batches of a size that suits texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -136,3 +144,46 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = corpus_table(spark, data_dir, "documents")
     replaced = replace_personal_data(documents, surrogate_key(spark), spans_column="spans")
     return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
+
+
+def collapsed_texts(
+    spark: SparkSession, data_dir: str, *, min_length: int = 6, min_exponent: float = 4
+) -> DataFrame:
+    """Each text with its periodic runs cut down to one period, and where those runs lay."""
+    found = find_periodic_runs(corpus_table(spark, data_dir, "documents"), min_length, min_exponent)
+    return found.select("doc_id", "n_words", "n_dropped", "runs", F.col("collapsed").alias("text"))
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str, *, window_words: int = 13) -> DataFrame:
+    """Each text without the passages that a document with a smaller id has, and where they lay."""
+    cut = remove_repeated_passages(corpus_table(spark, data_dir, "documents"), window_words)
+    return cut.select("doc_id", "n_words", "n_removed", F.col("kept_text").alias("text"), "removed")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, *, window_words: int = 13) -> DataFrame:
+    """The words that each text loses to earlier documents, with a digest of what is left."""
+    cut = deduplicated_texts(spark, data_dir, window_words=window_words)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight entries of learned codebooks, with its own and its label's error.
+
+    The code has two hex digits for each part, and every row names its codebooks by their digest.
+    Null labels count as one label. Rows without a usable vector are dropped.
+    """
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    # Wrapped in an array, a null label joins like any other.
+    encoded = encode_vectors(vectors, codebooks).withColumn("label", F.array("label"))
+    codes = materialize(encoded.select("vec_id", "label", "code", "error"), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    in_hex = F.transform("code", lambda entry: F.format_string("%02x", entry))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return join_splittable(codes, by_label, "label").select(
+        "vec_id",
+        F.array_join(in_hex, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

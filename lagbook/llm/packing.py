@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lagbook.llm.texts import content, map_batches, slices
+from lagbook.llm.texts import content, slices
 from lagbook.llm.tokenizer import Tokenizer
 from lagbook.session import shuffle_partitions
 
@@ -98,7 +98,7 @@ def cut_documents(
         return (cut(batch[part]) for batch in batches for part in slices(batch["text"]))
 
     texts = documents.select(F.col("doc_id").cast("long"), content("text").alias("text"))
-    return map_batches(texts, cut_all, _PIECES)
+    return texts.mapInArrow(cut_all, _PIECES)
 
 
 def place_pieces(
@@ -145,7 +145,7 @@ def place_pieces(
             yield pa.record_batch([batch["piece"], *places], ["piece", "sequence_id", "offset"])
 
     schema = StructType([queued.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return map_batches(queued, place, schema).select("piece.*", "sequence_id", "offset")
+    return queued.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
 def pack_documents(

@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
+
+from lagbook.llm.joins import spare_name
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 3 << 20
@@ -32,12 +34,6 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow``, in batches of a size that suits texts."""
-    _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
 def map_slices(
     function: Callable, returns: str, text: Column | str, *others: Column | str
 ) -> Column:
@@ -47,7 +43,6 @@ def map_slices(
         parts = ([column[part] for column in columns] for part in slices(columns[0]))
         return pa.concat_arrays([function(*part) for part in parts])
 
-    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(content(text), *others)
 
 
@@ -62,8 +57,16 @@ def map_text(function: Callable, returns: str, text: Column | str, *others: Colu
     return map_slices(each_row, returns, text, *others)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches, unless the session has chosen one.
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    name = spare_name(rows, "fields")
+    joined = rows.withColumn(name, struct)
+    fields = joined.schema[name].dataType.names
+    return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one. Jobs start with this.
 
     A task holds several copies of a batch outside the heap. At Spark's 64 MB that adds hundreds
     of megabytes to an executor, and gains no speed.

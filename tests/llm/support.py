@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -9,8 +11,8 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
-    "block bucket corrections corrected_row count digest label lane listed_key piece rewrite root"
-    " row row_key rows_before sketch unit weight"
+    "block bucket corrections corrected_row count digest fields label lane listed_key piece point"
+    " repeat_doc_id repeat_starts rewrite root row row_key rows_before sketch unit variant weight"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "Ünï 😀 確認\u00a0\u2003end", "a\0b", "same " * 500]
@@ -22,6 +24,18 @@ def table(spark, rows, schema="doc_id long, text string"):
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema).coalesce(3)
 
 
+def sql_rows(corpus, name, sql):
+    """The rows of a DuckDB statement over one table of a corpus folder."""
+    path = Path(corpus) / f"{name}.parquet"
+    with duckdb.connect() as database:
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return database.sql(sql).fetchall()
+
+
+def spaced_words(text):
+    return [word.decode() for word in (text or "").encode().split()]
+
+
 def with_clashing_columns(rows):
     return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
 
