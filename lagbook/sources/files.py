@@ -14,6 +14,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same in any session or catalog."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist yet."""
         root = self._hadoop_path(self.path)

@@ -1,43 +1,79 @@
 """Finding a batch's rows in tables that are far larger than the batch."""
 
-from functools import reduce
+from collections.abc import Sequence
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.sources.workspace import materialize
 
+# So many keys go into the scan as a list. Those of a larger batch are joined.
+LISTED_KEYS = 4096
 # So many 64-bit keys take 16 MB. The keys of a larger batch are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
-_BIN_BITS = 12
+_BIN_BITS = 16
 _MAX_RANGES = 32
+_PAGE_ROWS = 256
+# Parquet's largest Bloom filter, a megabyte, has 32 bits for each key of such a row group.
+_ROW_GROUP_ROWS = 1 << 18
+
+
+def lookup_layout(*columns: str) -> dict[str, str | int]:
+    """Parquet options for files that are sorted by the first of ``columns`` and searched by any.
+
+    Small pages let the page index narrow a stray key down to a few hundred rows. Bloom filters let
+    a list of keys skip the row groups that have none of them, whatever their order.
+    """
+    options = {
+        "parquet.page.row.count.limit": _PAGE_ROWS,
+        "parquet.block.row.count.limit": _ROW_GROUP_ROWS,
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.fpp#{column}"] = "0.0001"
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = 10
+    return options
 
 
 class BatchKeys:
-    """The distinct values of a batch's integer ``column``, and a few ranges that hold them all."""
+    """The distinct values of a batch's integer ``column``, and a few ranges that hold them all.
+
+    The ranges leave out the widest gaps. The recent keys that make up most of a batch thus share
+    one, and the old ones that straggle in get narrow ones of their own.
+    """
 
     def __init__(self, batch: DataFrame, column: str):
-        keys = materialize(batch.select(column).toDF("batch_key").dropna().distinct(), "keys")
-        ends = F.min("batch_key").alias("low"), F.max("batch_key").alias("high")
-        count, low, high = keys.agg(F.count("*"), *ends).first()
-        self._keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
-        self.ranges: list[tuple[int, int]] = []
-        if count:
-            width_bits = max(0, (high - low).bit_length() - _BIN_BITS)
-            bins = sorted(keys.groupBy(F.shiftright("batch_key", width_bits)).agg(*ends).collect())
-            widest_gaps = sorted(range(1, len(bins)), key=lambda i: bins[i - 1].high - bins[i].low)
-            cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(bins)]
-            self.ranges = [(bins[start].low, bins[stop - 1].high) for start, stop in pairwise(cuts)]
+        keys = batch.select(column).toDF("batch_key").dropna().distinct()
+        self._listed = sorted(key for (key,) in keys.take(LISTED_KEYS + 1))
+        self._joined = None
+        bins = list(zip(self._listed, self._listed))
+        if len(self._listed) > LISTED_KEYS:
+            keys = materialize(keys, "keys")
+            ends = F.min("batch_key"), F.max("batch_key")
+            count, low, high = keys.agg(F.count("*"), *ends).first()
+            self._joined = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+            bin_of_key = F.shiftright("batch_key", max(0, (high - low).bit_length() - _BIN_BITS))
+            bins = sorted(row[1:] for row in keys.groupBy(bin_of_key).agg(*ends).collect())
+        self.ranges = _without_widest_gaps(bins) if bins else []
 
     def rows_of(self, table: DataFrame, column: str) -> DataFrame:
         """Exactly the rows of ``table`` whose ``column`` is one of the keys.
 
-        The ranges are plain filters that reach the scan, which skips the files, row groups and
-        pages outside them. That pays wherever a table is stored in order of the column.
+        The ranges and any list are plain filters that reach the scan, which skips the files, row
+        groups and pages without them. That pays most on a table with the :func:`lookup_layout`.
         """
-        key = F.col(column)
-        in_ranges = reduce(or_, (key.between(*ends) for ends in self.ranges), F.lit(False))
-        return table.where(in_ranges).join(self._keys, key == F.col("batch_key"), "left_semi")
+        ranges = (f"`{column}` BETWEEN {low} AND {high}" for low, high in self.ranges)
+        nearby = table.where(" OR ".join(ranges) or "false")
+        if self._joined is not None:
+            return nearby.join(self._joined, F.col(column) == F.col("batch_key"), "left_semi")
+        return nearby.where(f"`{column}` IN ({', '.join(map(str, self._listed)) or 'NULL'})")
+
+
+def _without_widest_gaps(bins: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    lows, highs = zip(*bins)
+    by_gap = sorted(range(1, len(bins)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(bins)]
+    return [(lows[start], highs[stop - 1]) for start, stop in pairwise(cuts)]

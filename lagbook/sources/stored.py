@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lagbook.sources.evolution import evolved
 from lagbook.sources.files import Folder
-from lagbook.sources.lookup import BatchKeys
-from lagbook.sources.schemas import FLAG, LONG, schema_of
+from lagbook.sources.lookup import BatchKeys, lookup_layout
+from lagbook.sources.schemas import FLAG, INT, LONG, schema_of
 from lagbook.sources.workspace import materialize
 
 REMOVED = "is_removed"
+LOAD_NUMBER = "load_number"
 
 _COMMITS = "_commits"
 # A column of the changes that is higher for the one that wins.
@@ -52,6 +54,7 @@ class _VersionedTable:
         self.schema = schema
         self._folder = Folder(spark, path)
         self._commits_seen = 0
+        self._file_options = {}
 
     def latest_version(self) -> int:
         """The number of the last complete write, or -1 if there is none."""
@@ -74,6 +77,10 @@ class _VersionedTable:
             raise ValueError(f"{self._folder.path} is at version {latest}, past {version}")
         return version == latest
 
+    def paths(self) -> list[str]:
+        """The folders that now make up the table, for readers that do not go by its commits."""
+        return [f"{self._folder.qualified_path()}/{layer.name}" for layer in self._state().layers]
+
     def superseded(self) -> list[str]:
         """The folders, complete or not, that only a read of an earlier version could need.
 
@@ -115,7 +122,8 @@ class _VersionedTable:
 
     def _store(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> _Layer:
         name = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{name}")
+        writer = rows.write.options(**self._file_options).partitionBy(*partition_by)
+        writer.parquet(f"{self._folder.path}/{name}")
         return _Layer(name, self._folder.size(name))
 
     def _stack(
@@ -168,6 +176,12 @@ class SnapshotTable(_VersionedTable):
             check(self._load([layer]))
         self._commit(version, layer, [layer])
 
+    def restore(self, version: int) -> None:
+        """Make the table what it was at ``version``, by a new version that writes no rows."""
+        layers = list(self._state(before=version + 1).layers)
+        if layers != list(self._state().layers):
+            self._commit(self._or_next(None), _Layer("", 0), layers)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before version ``before``; empty if it was never written."""
         return self._load(self._state(before).layers)
@@ -177,7 +191,8 @@ class KeyedTable(SnapshotTable):
     """A table that is changed by key without being rewritten. The first key is an integer.
 
     Changes are stored in key order on top of the earlier rows, and applied on reading. At most
-    ``fold_after`` layers are kept apart, which keeps reads cheap.
+    ``fold_after`` layers are kept apart, which keeps reads cheap. The first upsert and every fold
+    are cut into ranges of keys, so that in those large layers a key lies in one page of one file.
     """
 
     def __init__(
@@ -192,6 +207,7 @@ class KeyedTable(SnapshotTable):
         self.keys = list(keys)
         self.fold_after = fold_after
         self._tagged_schema = StructType([*schema, *schema_of(**{REMOVED: FLAG, _RECENCY: LONG})])
+        self._file_options = lookup_layout(self.keys[0])
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
@@ -211,11 +227,13 @@ class KeyedTable(SnapshotTable):
 
         def fold(layers: Sequence[_Layer], is_whole_table: bool) -> DataFrame:
             folded = self._applied(layers) if is_whole_table else self._net_changes(layers)
-            return folded.sortWithinPartitions(*self.keys)
+            return folded.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
         changes = tagged(rows, False)
         if removed is not None:
             changes = changes.union(tagged(removed, True))
+        if not self.exists():
+            changes = changes.repartitionByRange(*self.keys)
         layer = self._store(changes.sortWithinPartitions(*self.keys), version)
         self._stack(layer, version, self.fold_after, fold)
 
@@ -292,6 +310,13 @@ class KeyedTable(SnapshotTable):
         return live(newest).unionByName(untouched)
 
 
+def lookup_copy(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """A copy of a fixed table, made once, in which a batch finds its ``key`` values cheaply."""
+    table = KeyedTable(rows.sparkSession, path, rows.schema, [key])
+    table.upsert(rows, version=0)
+    return table.read()
+
+
 class AppendTable(_VersionedTable):
     """A table that only grows, by one whole batch at a time. Its files are sorted by ``order``."""
 
@@ -306,6 +331,7 @@ class AppendTable(_VersionedTable):
         super().__init__(spark, path, schema)
         self.order = list(order) or schema.names[:1]
         self.fold_after = fold_after
+        self._file_options = lookup_layout(order[0]) if order else {}
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add a batch of rows, all of them or none."""
@@ -327,6 +353,39 @@ class AppendTable(_VersionedTable):
         return self._load([self._commit_at(number).wrote for number in later])
 
 
+class EvolvingTable(_VersionedTable):
+    """Numbered loads whose columns grow and widen over the years, read as one table.
+
+    Each load is written with all the columns that the table has by then. The latest thus holds the
+    table's schema, into which the Parquet reader converts the earlier ones. None is ever rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schema_of(**{LOAD_NUMBER: INT}))
+
+    def loads(self) -> list[int]:
+        """The numbers of the accepted loads, in the order in which they came."""
+        return [int(number) for layer in self._state().layers for number in layer.parts]
+
+    def offer(self, number: int, rows: DataFrame) -> None:
+        """Add a load, unless one with its number is there. Its columns count even without rows.
+
+        A load that narrows a column raises ``NarrowingError`` before anything is written.
+        """
+        if number in self.loads():
+            return
+        numbered = rows.withColumn(LOAD_NUMBER, F.lit(number))
+        schema, version = evolved(self.read().schema, numbered.schema), self._or_next(None)
+        layer = self._store(numbered.to(schema), version)._replace(parts=[str(number)])
+        self._commit(version, layer, [*self._state().layers, layer])
+
+    def read(self) -> DataFrame:
+        """All rows after their ``LOAD_NUMBER``, with null in the columns that their load lacked."""
+        if not (paths := self.paths()):
+            return self._load([])
+        return self.spark.read.schema(self.spark.read.parquet(paths[-1]).schema).parquet(*paths)
+
+
 class PartitionedTable(_VersionedTable):
     """A table divided by one column, whose parts are replaced independently.
 

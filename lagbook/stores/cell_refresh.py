@@ -1,11 +1,12 @@
 """Keeping stored cells right while the payments behind them are corrected, moved and voided."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.payments import dated_payments, first_paid_claims
 from lagbook.operators.triangle import with_periods
 from lagbook.sources.lookup import BatchKeys
-from lagbook.sources.stored import KeyedTable
+from lagbook.sources.stored import REMOVED, KeyedTable
 from lagbook.stores import payment_changes
 from lagbook.stores.ledgers import ClaimLedger, linked_to
 
@@ -54,6 +55,12 @@ class CellRefresher:
         self.ledger.replace(touched, entries, version)
 
     def _touched_submissions(self, changed: DataFrame) -> DataFrame:
-        """Where the changed requests stand in the table, stood until now, and stand from now."""
-        in_table = BatchKeys(changed, "request_id").rows_of(self.payments, "request_id")
-        return in_table.select("submission_id").union(changed.select("submission_id"))
+        """Those whose first check is a changed request, and those that the changes give a check.
+
+        Losing a later check moves no claim, so the stored first payments tell this without a scan
+        of the payment table.
+        """
+        entries = self.ledger.entries.read()
+        losing = BatchKeys(changed, "request_id").rows_of(entries, "request_id")
+        gaining = dated_payments(changed.where(~F.col(REMOVED)))
+        return losing.select("submission_id").union(gaining.select("submission_id"))

@@ -22,7 +22,7 @@ class MonthlyClose:
     """A book's payments, enrollment reports and published report in ``folder``, close by close.
 
     The last step of a close adds one row to a register, with the version of every table. Readers
-    go by the register, so after a stop or a failure they see the old close in all tables.
+    and the next close go by the register, so a close that stops or fails leaves nothing behind.
     """
 
     def __init__(self, book: Book, folder: str):
@@ -57,6 +57,9 @@ class MonthlyClose:
         if not self._register.read().where(F.col("valuation") > local_time(as_of)).isEmpty():
             raise ValueError(f"a close later than {as_of} is published already")
         previous = self._entry(F.col("valuation") < local_time(as_of))
+        published = self._entry(F.lit(True))
+        for name, table in self._tables.items():
+            table.restore(published[name])
         policies = self.book["policies"]
         payment_changes.merge_changes(self._tables["payments"], changes)
         enrollment_feed.merge_feed(self._tables["enrollment"], feed, policies)

@@ -51,6 +51,16 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session whose plans are fixed beforehand and broadcast nothing of their own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_book():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -74,6 +74,25 @@ def tuples(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned(rows: DataFrame, metric: str = "numOutputRows") -> int:
+    """Run a query in a session without adaptive execution, and total a metric of its scans."""
+    rows = rows.select("*")
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    scans = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file in a folder with the time of its last change, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, value) for value in row if not isinstance(value, float))
 

@@ -19,7 +19,7 @@ from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TEXT, schema_of
 from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.stored import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from tests.support import tuples
+from tests.support import scanned, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -68,15 +68,6 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, rows, fold_afte
     assert len(table.superseded()) == (3 if fold_after == 2 else 0)
 
 
-def scanned_rows(rows):
-    """Run a query that was planned without adaptive execution, and count what its scans read."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(number) for number in range(leaves.size())]
-    scans = (scan for scan in scans if scan.nodeName().startswith("Scan"))
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
 def test_small_batches_read_and_rewrite_only_their_own_ranges(spark, tmp_path, rows, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], fold_after=2)
@@ -89,7 +80,7 @@ def test_small_batches_read_and_rewrite_only_their_own_ranges(spark, tmp_path, r
     assert backfill < files and spark.read.parquet(*files - backfill).count() == 2
     found = table.lookup(BatchKeys(rows("(5, ''), (6, ''), (999990, '')"), "id"))
     assert sorted(tuples(found)) == [(5, "x"), (6, "6"), (999_990, "x")]
-    assert 3 <= scanned_rows(found.select("*")) < 50_000
+    assert 3 <= scanned(found) < 50_000
 
 
 def test_batch_keys_find_every_match_among_any_integers(spark, rows):
