@@ -31,9 +31,10 @@ def _stretches(dated: DataFrame, policies: DataFrame, through: Column) -> DataFr
     """Cut each policy's months in force, up to ``through``, into stretches.
 
     A stretch runs from ``first_month`` to ``last_month``. It is either one reported month or a
-    whole run of unreported ones, and ``members`` is the last figure reported by its start.
+    whole run of unreported ones, and ``members`` is the last figure reported by its start. It comes
+    with the policy's ``effective_date`` and ``end_date``.
     """
-    in_force = contract_terms(policies).where(F.col("months_in_contract") > 0)
+    in_force = contract_terms(policies, "effective_date").where(F.col("months_in_contract") > 0)
     in_force = in_force.withColumn("final_month", F.least(month_start("end_date"), through))
     in_force = in_force.where(F.col("effective_month") <= F.col("final_month"))
     monthly = dated.groupBy(F.col("policy_id").alias("reporter"), "report_date").agg(
@@ -65,7 +66,7 @@ def _stretches(dated: DataFrame, policies: DataFrame, through: Column) -> DataFr
         stretch(month, month, True, F.col("enrollment")),
         stretch(F.add_months(month, 1), until("next_report"), False, F.col("enrollment")),
     )
-    stretches = rows.select("policy_id", F.inline(candidates))
+    stretches = rows.select("policy_id", "effective_date", "end_date", F.inline(candidates))
     return stretches.where(F.col("first_month") <= F.col("last_month"))
 
 
@@ -88,6 +89,45 @@ def earned_exposure(reports: DataFrame, policies: DataFrame, as_of: date | None)
     )
 
 
+def cover_levels(reports: DataFrame, policies: DataFrame, as_of: date | None) -> DataFrame:
+    """The ``policies`` and ``members`` covered on each day from ``first_day`` to ``last_day``.
+
+    A stretch of cover adds its members on its first day and takes them off after its last. Those
+    events are totalled by day, and one sweep along the calendar turns them into levels. Members are
+    those of :func:`earned_exposure`, and days without cover have no row.
+    """
+    stretches = _stretches(complete_reports(reports), policies, month_start(local_time(as_of)))
+    opens = F.greatest("first_month", "effective_date")
+    closes = F.date_add(F.least(F.last_day("last_month"), "end_date"), 1)
+    events = stretches.select(F.posexplode(F.array(opens, closes)).alias("ends", "day"), "members")
+    sign = 1 - 2 * F.col("ends")
+    steps = events.groupBy("day").agg(
+        F.sum(sign).alias("policies"), F.sum(sign * F.col("members")).alias("members")
+    )
+    calendar = Window.orderBy("day")
+    levels = steps.select(
+        F.col("day").alias("first_day"),
+        F.date_sub(F.lead("day").over(calendar), 1).alias("last_day"),
+        *(F.sum(name).over(calendar).alias(name) for name in ("policies", "members")),
+    )
+    return levels.where(F.col("policies") > 0)
+
+
+def member_days(levels: DataFrame) -> DataFrame:
+    """Total :func:`cover_levels` for each calendar month, and find its highest daily members."""
+    months = each_month(month_start("first_day"), month_start("last_day"))
+    month, month_end = F.col("calendar_month"), F.last_day("calendar_month")
+    days = F.datediff(F.least("last_day", month_end), F.greatest("first_day", month)) + 1
+    covered = F.sum(days * F.col("members"))
+    by_month = levels.withColumn("calendar_month", months).groupBy(month)
+    return by_month.agg(
+        F.sum(days * F.col("policies")).alias("policy_days"),
+        covered.alias("member_days"),
+        (covered / F.dayofmonth(month_end)).alias("member_months"),
+        F.max("members").alias("peak_members"),
+    )
+
+
 def enrollment_gaps(reports: DataFrame, policies: DataFrame, as_of: date | None) -> DataFrame:
     """The runs of contract months, ended before ``as_of``, for which a policy sent no report."""
     stretches = _stretches(dated_reports(reports), policies, last_ended_month(as_of))

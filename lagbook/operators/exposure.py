@@ -46,13 +46,14 @@ def complete_reports(reports: DataFrame) -> DataFrame:
     return dated_reports(reports).where(F.col("enrollment").isNotNull())
 
 
-def contract_terms(policies: DataFrame) -> DataFrame:
+def contract_terms(policies: DataFrame, *extra: str) -> DataFrame:
     """Each policy's effective month, length and last day of cover."""
     return policies.select(
         "policy_id",
         month_start("effective_date").alias("effective_month"),
         "months_in_contract",
         contract_end("effective_date", "months_in_contract").alias("end_date"),
+        *extra,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.models.balancing import balance_factors
-from lagbook.operators import experience, renewals
+from lagbook.operators import attribution, experience, renewals
 from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.stored import SnapshotTable
@@ -61,6 +61,21 @@ def frequency_by_renewal_number(spark: SparkSession, data_dir: str) -> DataFrame
     return experience.frequency_by_renewal(_activity(book), lineage)
 
 
+def frequency_change_attribution(
+    spark: SparkSession, data_dir: str, *, last_year: int = 2024, maturity: int = 12
+) -> DataFrame:
+    """Each year's change in frequency, split by account into experience and mix of business.
+
+    Claims count if first paid by development month ``maturity``, so that years compare evenly. That
+    month should have ended for all of ``last_year``.
+    """
+    book = Book(spark, data_dir)
+    paid = first_paid_claims(*book.claim_tables).where(F.col("period") <= maturity)
+    entries = experience.activity(paid, book["enrollment_reports"])
+    active = attribution.account_years(entries, renewals.accounts(book["policies"]))
+    return attribution.attribute_changes(active.where(F.col("year") <= last_year))
+
+
 def balanced_frequency_factors(
     spark: SparkSession, data_dir: str, *, before_year: int = 2025, work_dir: str | None = None
 ) -> DataFrame:

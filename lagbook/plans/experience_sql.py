@@ -106,3 +106,25 @@ WITH {_ACTIVITY}
 SELECT segment, calendar_month, sum(members)::BIGINT AS member_months,
        sum(n)::BIGINT AS claim_count
 FROM activity WHERE year(calendar_month) < 2025 GROUP BY ALL HAVING member_months > 0"""
+
+FREQUENCY_CHANGE_ATTRIBUTION_SQL = f"""
+WITH {_ACTIVITY},
+totals AS (
+    SELECT account_id, year(calendar_month)::INT AS y, sum(members) AS m,
+           coalesce(sum(n) FILTER (period <= 12), 0) AS c
+    FROM activity JOIN ({RENEWAL_CHAINS_SQL}) USING (policy_id) GROUP BY ALL HAVING m > 0
+),
+active AS (SELECT *, 1000 * c / m AS r, m / sum(m) OVER (PARTITION BY y) AS s FROM totals),
+book AS (SELECT y, 1000 * sum(c) / sum(m) AS r FROM totals GROUP BY y),
+years AS (
+    SELECT b.y AS calendar_year, (a.r + b.r) / 2 AS midpoint
+    FROM book a JOIN book b ON b.y = a.y + 1 WHERE b.y <= 2024
+)
+SELECT calendar_year, coalesce(a.account_id, b.account_id) AS account_id,
+       CASE WHEN a.y IS NULL THEN 'new' WHEN b.y IS NULL THEN 'lapsed' ELSE 'continuing' END
+           AS status,
+       coalesce((b.r - a.r) * (a.s + b.s) / 2, 0) AS experience_effect,
+       CASE status WHEN 'new' THEN b.s * (b.r - midpoint) WHEN 'lapsed' THEN a.s * (midpoint - a.r)
+                   ELSE (b.s - a.s) * ((a.r + b.r) / 2 - midpoint) END AS mix_effect
+FROM active a FULL JOIN active b ON b.account_id = a.account_id AND b.y = a.y + 1
+JOIN years ON calendar_year = coalesce(b.y, a.y + 1)"""

@@ -39,6 +39,17 @@ def earned_exposure(
     return enrollment.earned_exposure(*Book(spark, data_dir).exposure_tables, as_of)
 
 
+def member_day_exposure(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Exposure in member-days, so that a contract counts only for the days that it covers.
+
+    Months run up to that of ``as_of``, which is taken whole.
+    """
+    levels = enrollment.cover_levels(*Book(spark, data_dir).exposure_tables, as_of)
+    return enrollment.member_days(levels)
+
+
 def enrollment_gaps(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -25,8 +25,7 @@ in_force AS (
     FROM terms WHERE months_in_contract > 0
 )"""
 
-EARNED_EXPOSURE_SQL = f"""
-WITH {_IN_FORCE},
+_CARRIED = f"""{_IN_FORCE},
 months AS (
     SELECT policy_id, report_date, sum(enrollment) AS members
     FROM in_force LEFT JOIN dated USING (policy_id, report_date)
@@ -36,13 +35,30 @@ carried AS (
     SELECT *, last_value(members IGNORE NULLS)
                   OVER (PARTITION BY policy_id ORDER BY report_date) AS last_members
     FROM months
-)
+)"""
+
+EARNED_EXPOSURE_SQL = f"""
+WITH {_CARRIED}
 SELECT report_date AS calendar_month, count(*) AS policies_in_force,
        count(members) AS policies_reporting,
        coalesce(sum(members), 0)::BIGINT AS reported_members,
        coalesce(sum(last_members) FILTER (members IS NULL), 0)::BIGINT AS carried_members
 FROM carried GROUP BY report_date"""
 
+MEMBER_DAY_EXPOSURE_SQL = f"""
+WITH {_CARRIED},
+days AS (
+    SELECT report_date AS calendar_month, report_date + step::INT AS day, count(*) AS policies,
+           sum(coalesce(last_members, 0)) AS members
+    FROM carried JOIN terms USING (policy_id), range(31) t(step)
+    WHERE day <= last_day(report_date) AND day BETWEEN effective_date AND end_date
+    GROUP BY ALL
+)
+SELECT calendar_month, sum(policies)::BIGINT AS policy_days, sum(members)::BIGINT AS member_days,
+       sum(members) / day(last_day(calendar_month)) AS member_months,
+       max(members)::BIGINT AS peak_members
+FROM days GROUP BY calendar_month"""
+
 ENROLLMENT_GAPS_SQL = f"""
 WITH {_IN_FORCE},
 missing AS (

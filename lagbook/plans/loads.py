@@ -9,17 +9,22 @@ from datetime import date, datetime
 
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagbook.defaults import EXTRACT_TIME
-from lagbook.functions.months import month_starts
+from lagbook.functions.months import local_time, month_starts
 from lagbook.operators.payments import first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.schemas import TIERS
+from lagbook.sources.stored import lookup_copy
 from lagbook.sources.workspace import job_folder
 from lagbook.stores import enrollment_feed, history, payment_changes
 from lagbook.stores.cell_refresh import CellRefresher
+from lagbook.stores.claim_store import ClaimStore
 from lagbook.stores.claim_table import load_claims, number_claims
+from lagbook.stores.ledgers import ClaimLedger
 from lagbook.stores.monthly_close import MonthlyClose
+from lagbook.stores.policy_claims import BLOCKS, PolicyClaims
 from lagbook.stores.request_history import RequestHistory
 
 
@@ -31,6 +36,73 @@ def claim_count_load(
     return load_claims(numbered, job_folder(spark, work_dir, "claim-table"))
 
 
+def claim_ledger_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    buckets: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store the three claim tables bucketed by submission, and return each one's ledger line.
+
+    The tables get their usual names in the catalog's ``database``. If ``work_dir`` holds the same
+    rows already, they are used as they are.
+    """
+    store = ClaimStore(spark, job_folder(spark, work_dir, "claim-store"), database)
+    store.store(Book(spark, data_dir), buckets)
+    return store.lines()
+
+
+def stored_scope_claims(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query_id: int | None = None,
+    blocks: int = BLOCKS,
+    reuse: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store first-paid claims by policy, and read the claims of each saved list from its blocks.
+
+    With ``reuse``, the claims that ``work_dir`` holds are not worked out again, so a drill-down to
+    one small list, its ``query_id``, reads only a small part of them.
+    """
+    book = Book(spark, data_dir)
+    stored = PolicyClaims(spark, job_folder(spark, work_dir, "policy-claims"), blocks)
+    if not (reuse and stored.table.exists()):
+        stored.store(first_paid_claims(*book.claim_tables))
+    lists = book["query_scopes"]
+    if query_id is not None:
+        lists = lists.where(F.col("query_id") == query_id)
+    return stored.claims(lists, ["query_id"])
+
+
+def weekly_claim_movements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = EXTRACT_TIME - relativedelta(weeks=1),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Look up the latest week's payments among the stored claims, and show what each one moved.
+
+    The payments recorded before ``since`` are stored first. The later ones then give a claim its
+    ``first_check``, an ``earlier_check``, a ``repeated_check`` or only a ``later_check``.
+    """
+    folder = f"{job_folder(spark, work_dir, 'claim-movements')}/{since:%Y%m%d-%H%M%S}"
+    payments, submissions, claims = Book(spark, data_dir).claim_tables
+    linked = (
+        lookup_copy(submissions, "submission_id", f"{folder}/submissions"),
+        lookup_copy(claims.select("claim_id", "incurred_date"), "claim_id", f"{folder}/claims"),
+    )
+    ledger, is_recent = ClaimLedger(spark, folder), F.col("recorded_at") >= local_time(since)
+    if not ledger.totals.exists():
+        ledger.add_payments(payments.where(~is_recent), *linked, version=0)
+    ledger.add_payments(payments.where(is_recent), *linked, version=1)
+    return ledger.movements(1)
+
+
 def enrollment_feed_load(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The loads and merges in DuckDB SQL."""
 
+from lagbook.plans.claims_sql import SCOPED_CLAIMS_SQL
 from lagbook.plans.common_sql import AS_OF, EXPOSURE, FIRSTS, PERIODS, filled, has_ended
 from lagbook.plans.report_sql import RATE_OR_COUNT
 
@@ -144,3 +145,56 @@ SELECT cohort, k AS period, b.lives AS lives_before, a.lives AS lives_after,
             WHEN b.cell <> a.cell THEN 'restated' ELSE 'unchanged' END AS status
 FROM b FULL JOIN i USING (cohort, k) FULL JOIN a USING (cohort, k)
 WHERE {has_ended("cohort", "k", _CLOSE)}"""
+
+CLAIM_LEDGER_STORE_SQL = """
+WITH ranked AS (
+    SELECT *, rank() OVER (
+        PARTITION BY submission_id ORDER BY check_date, request_id, policy_id NULLS FIRST) AS place
+    FROM payment_requests
+),
+paid AS (
+    SELECT submission_id, count(*) AS n, min(check_date) AS first_check,
+           max(check_date) AS last_check, sum(amount) FILTER (check_date IS NOT NULL) AS amount,
+           count(check_date) FILTER (place = 1) AS first_rows
+    FROM ranked GROUP BY ALL
+),
+ids AS (
+    SELECT submission_id FROM paid
+    UNION SELECT submission_id FROM submissions UNION SELECT claim_id FROM claims
+)
+SELECT i.submission_id, s.submission_id IS NOT NULL AS has_submission,
+       claim_id IS NOT NULL AS has_claim, participant_id, incurred_date,
+       coalesce(n, 0) AS request_rows, first_check, last_check,
+       coalesce(amount, 0)::DECIMAL(22, 2) AS paid_amount, coalesce(first_rows, 0) AS weight
+FROM ids i
+LEFT JOIN paid p ON p.submission_id = i.submission_id
+LEFT JOIN submissions s ON s.submission_id = i.submission_id
+LEFT JOIN claims ON claim_id = i.submission_id
+WHERE i.submission_id IS NOT NULL"""
+
+STORED_SCOPE_CLAIMS_SQL = SCOPED_CLAIMS_SQL
+
+WEEKLY_CLAIM_MOVEMENTS_SQL = f"""
+WITH checks AS (
+    SELECT submission_id, date_trunc('month', incurred_date)::DATE AS cohort, check_date,
+           request_id, policy_id, count(*) AS weight,
+           count(*) FILTER (recorded_at < {AS_OF} - INTERVAL 7 DAY) AS old_weight
+    FROM payment_requests JOIN submissions USING (submission_id)
+    JOIN claims ON claim_id = submission_id
+    WHERE check_date IS NOT NULL AND incurred_date IS NOT NULL GROUP BY ALL
+),
+placed AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY submission_id ORDER BY check_date, request_id, policy_id NULLS FIRST) AS place
+    FROM checks
+),
+old AS (
+    FROM placed WHERE old_weight > 0 QUALIFY place = min(place) OVER (PARTITION BY submission_id)
+)
+SELECT submission_id, p.cohort,
+       CASE WHEN old.place IS NULL THEN 'first_check' WHEN old.place > 1 THEN 'earlier_check'
+            WHEN p.weight > p.old_weight THEN 'repeated_check' ELSE 'later_check' END AS movement,
+       old.check_date AS check_date_before, old.old_weight AS weight_before, p.check_date, p.weight
+FROM placed p LEFT JOIN old USING (submission_id)
+WHERE p.place = 1
+  AND submission_id IN (SELECT submission_id FROM checks WHERE weight > old_weight)"""

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagbook import sql
 from lagbook.defaults import EXTRACT_TIME, HORIZON
 from lagbook.functions.labels import labelled_month
 from lagbook.functions.measures import RATE
@@ -92,6 +93,21 @@ def saved_query_triangles(
     return published.publish(SavedQueries.of(Book(spark, data_dir), query_id, user_id))
 
 
+def sql_report_call(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Install the report as a SQL function, and call every saved query as every user.
+
+    The result shows who sees what: a call without rows gives one that has only its two ids.
+    """
+    book = Book(spark, data_dir)
+    sql.install_report(book, report.ReportOptions(as_of))
+    # Users save queries by hand, so the number of calls does not grow with the book.
+    users = book["saved_queries"].agg(F.collect_set("user_id")).scalar()
+    calls = book["saved_queries"].select("query_id", users.alias("users"))
+    return sql.call_for_each(calls.select("query_id", F.explode("users").alias("user_id")))
+
+
 def saved_report_reconciliation(
     spark: SparkSession,
     data_dir: str,

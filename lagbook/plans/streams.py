@@ -65,6 +65,23 @@ def stream_triangle_cells(
     return report.live_cells(arriving, book["submissions"], book["claims"], folder).finish()
 
 
+def stream_late_claims(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Keep the cell counts current, holding a payment until its submission and claim have come.
+
+    Each row has a ``status``: ``counted``, or what its first payments are still without.
+    """
+    book = Book(spark, data_dir)
+    names = ("payment_requests", "submissions", "claims")
+    arriving = (book.stream(name, files_per_batch) for name in names)
+    return report.live_suspense(*arriving, job_folder(spark, work_dir, "live-suspense")).finish()
+
+
 def stream_cohort_exposure(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,23 @@ STREAM_FIRST_PAYMENTS_SQL = FIRST_PAYMENT_SQL
 
 STREAM_TRIANGLE_CELLS_SQL = INCREMENTAL_COUNTS_SQL
 
+STREAM_LATE_CLAIMS_SQL = """
+WITH first_rows AS (
+    FROM payment_requests WHERE check_date IS NOT NULL AND submission_id IS NOT NULL
+    QUALIFY rank() OVER (
+        PARTITION BY submission_id ORDER BY check_date, request_id, policy_id NULLS FIRST) = 1
+)
+SELECT CASE WHEN s.submission_id IS NULL THEN 'awaiting_submission'
+            WHEN claim_id IS NULL THEN 'awaiting_claim'
+            WHEN incurred_date IS NULL THEN 'undated_claim' ELSE 'counted' END AS status,
+       CASE WHEN s.submission_id IS NOT NULL THEN date_trunc('month', incurred_date)::DATE END
+           AS cohort,
+       date_trunc('month', check_date)::DATE AS check_month, count(*) AS claim_count
+FROM first_rows f
+LEFT JOIN submissions s ON s.submission_id = f.submission_id
+LEFT JOIN claims ON claim_id = f.submission_id
+GROUP BY ALL"""
+
 STREAM_COHORT_EXPOSURE_SQL = f"WITH {EXPOSURE} SELECT effective_month, lives FROM exposure"
 
 STREAM_PAYMENT_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (recorded_at) FROM payment_requests"

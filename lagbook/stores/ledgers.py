@@ -16,9 +16,15 @@ from lagbook.defaults import UNKNOWN_TERM_EXTRA
 from lagbook.functions.measures import sums
 from lagbook.functions.months import month_start
 from lagbook.operators import exposure
-from lagbook.operators.payments import earliest_checks, first_paid_claims
+from lagbook.operators.facts import COUNTED, combine_facts, payment_status
+from lagbook.operators.payments import (
+    CHECK_ORDER,
+    dated_payments,
+    earliest_checks,
+    first_paid_claims,
+)
 from lagbook.sources.lookup import BatchKeys
-from lagbook.sources.schemas import DATE, LONG, TIME, schema_of
+from lagbook.sources.schemas import DATE, FLAG, LONG, TEXT, TIME, schema_of
 from lagbook.sources.stored import REMOVED, KeyedTable, SnapshotTable
 
 
@@ -74,6 +80,7 @@ class ClaimLedger(Ledger):
         version: int | None = None,
     ) -> None:
         """Take in new payment rows. Giving a ``version`` a second time changes nothing."""
+        payments = dated_payments(payments)
         keys = BatchKeys(payments, "submission_id") if self.entries.exists() else None
         if keys:
             submissions, claims = linked_to(keys, submissions, claims)
@@ -81,6 +88,27 @@ class ClaimLedger(Ledger):
         self.entries.merge(arrivals, earliest_checks, version, keys)
         self._settle()
 
+    def movements(self, version: int) -> DataFrame:
+        """For each claim that one batch of payments named, what it did to the first payment."""
+        changes = self.entries.changes(version).withColumn("check", F.struct(*CHECK_ORDER))
+        before = changes.where(REMOVED).select("submission_id", F.struct("*").alias("before"))
+        movement = (
+            F.when(F.isnull("before"), "first_check")
+            .when(F.col("check") < F.col("before.check"), "earlier_check")
+            .when(F.col("weight") > F.col("before.weight"), "repeated_check")
+            .otherwise("later_check")
+        )
+        after = changes.where(~F.col(REMOVED))
+        return after.join(before, "submission_id", "left").select(
+            "submission_id",
+            "cohort",
+            movement.alias("movement"),
+            F.col("before.check_date").alias("check_date_before"),
+            F.col("before.weight").alias("weight_before"),
+            "check_date",
+            "weight",
+        )
+
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         moves = entries.select("cohort", month_start("check_date"), sign * F.col("weight"))
         cells = totals.union(moves).groupBy("cohort", "check_month").agg(*sums("claim_count"))
@@ -94,6 +122,56 @@ def linked_to(
     return keys.rows_of(submissions, "submission_id"), keys.rows_of(claims, "claim_id")
 
 
+class SuspenseLedger(Ledger):
+    """What has arrived for each submission, and the first payments by status and cell.
+
+    A payment waits here for its submission and claim, and they wait for it, however long. Since all
+    three are kept in one entry, a batch reads nothing but the entries that it names.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        entry = schema_of(
+            submission_id=LONG,
+            has_submission=FLAG,
+            has_claim=FLAG,
+            incurred_date=DATE,
+            check_date=TIME,
+            request_id=LONG,
+            policy_id=LONG,
+            weight=LONG,
+        )
+        total = schema_of(status=TEXT, cohort=DATE, check_month=DATE, claim_count=LONG)
+        super().__init__(spark, folder, "submission_id", entry, total)
+
+    def counts(self) -> DataFrame:
+        """First payments by ``status`` and cell. Only those that are counted have a cohort."""
+        return self.totals.read()
+
+    def cells(self) -> DataFrame:
+        """The incremental triangle of the payments whose submission and claim have come."""
+        return self.counts().where(F.col("status") == COUNTED).drop("status")
+
+    def held(self) -> DataFrame:
+        """The first payments that are not counted, each with the ``status`` to follow up."""
+        paid = self._paid(self.entries.read()).where(F.col("status") != COUNTED)
+        return paid.select("submission_id", "status", *CHECK_ORDER, "weight")
+
+    def add_facts(self, facts: DataFrame, version: int | None = None) -> None:
+        """Take in :func:`submission_facts`. Giving a ``version`` a second time changes nothing."""
+        self.entries.merge(combine_facts(facts), combine_facts, version)
+        self._settle()
+
+    def _paid(self, entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("check_date").isNotNull()).withColumn("status", payment_status())
+
+    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
+        cohort = F.when(F.col("status") == COUNTED, month_start("incurred_date"))
+        cell = ("status", cohort, month_start("check_date"))
+        moves = self._paid(entries).select(*cell, sign * F.col("weight"))
+        counts = totals.union(moves).groupBy(*totals.columns[:-1]).agg(*sums("claim_count"))
+        return counts.where(F.col("claim_count") != 0)
+
+
 class ExposureLedger(Ledger):
     """Each policy's summary of reports, and the lives of each effective month."""
 

@@ -55,7 +55,12 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(updates.sparkSession):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint_folder(folder)).start()
+
+
+def checkpoint_folder(folder: str) -> str:
+    """Where the stream that was started in ``folder`` keeps its progress and its state."""
+    return f"{folder}/checkpoint"
 
 
 @contextmanager

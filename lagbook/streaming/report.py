@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
+from lagbook.operators.facts import submission_facts
 from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks, first_payments
 from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
 from lagbook.sources.stored import KeyedTable, SnapshotTable
-from lagbook.stores.ledgers import ClaimLedger, ExposureLedger
+from lagbook.stores.ledgers import ClaimLedger, ExposureLedger, SuspenseLedger
 from lagbook.streaming.live import LiveTable, start
 
-_FIRST_PAYMENT = schema_of(
+FIRST_PAYMENT_SCHEMA = schema_of(
     submission_id=LONG,
     participant_id=LONG,
     request_id=LONG,
@@ -39,7 +40,7 @@ def live_first_payments(
 ) -> LiveTable:
     """Each submission's first check. An earlier one replaces it and an equal one adds weight."""
     table = KeyedTable(
-        payments.sparkSession, f"{folder}/first_payments", _FIRST_PAYMENT, ["submission_id"]
+        payments.sparkSession, f"{folder}/first_payments", FIRST_PAYMENT_SCHEMA, ["submission_id"]
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +67,24 @@ def live_cells(
     return LiveTable(start(_checks(payments), on_batch, folder, every), ledger.cells)
 
 
+def live_suspense(
+    payments: DataFrame,
+    submissions: DataFrame,
+    claims: DataFrame,
+    folder: str,
+    every: str | None = None,
+) -> LiveTable:
+    """First payments by status and cell, when all three tables are streams.
+
+    The streams meet in a ledger and not in a stream-stream join. Without a watermark such a join
+    could never show an unmatched payment, and with one it would drop the latest claims.
+    """
+    ledger = SuspenseLedger(payments.sparkSession, f"{folder}/suspense")
+    facts = submission_facts(dated_payments(payments), submissions, claims)
+    query = start(facts.select(*ledger.entries.schema.names), ledger.add_facts, folder, every)
+    return LiveTable(query, ledger.counts)
+
+
 def live_exposure(
     reports: DataFrame, policies: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:

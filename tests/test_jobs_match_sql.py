@@ -12,8 +12,10 @@ EXACT_JOBS = [name for name in JOBS if stated_sql(name)]
 # Jobs that act on an intermediate result, or that give rows even without input.
 SENSITIVE_TO_NO_ROWS = [
     *(name for name in JOBS if name not in EXACT_JOBS),
+    "claim_ledger_store",
     "constraint_check",
     "development_factors",
+    "frequency_change_attribution",
     "liability_roll_forward",
     "monthly_report_close",
     "payment_request_history",
@@ -22,11 +24,15 @@ SENSITIVE_TO_NO_ROWS = [
     "report_export_unpivot",
     "saved_query_triangles",
     "saved_report_reconciliation",
+    "sql_report_call",
     "staged_report_run",
+    "stored_scope_claims",
     "stream_frequency_triangle",
+    "stream_late_claims",
     "tail_factor_fit",
     "triangle_extent",
     "valuation_snapshots",
+    "weekly_claim_movements",
 ]
 
 

@@ -208,6 +208,45 @@ def test_a_failed_close_shows_nothing_and_a_rerun_changes_nothing(spark, make_bo
         close(datetime(2020, 6, 1))
 
 
+@pytest.mark.parametrize("lines", [[], [(3, 4, "4-2020,101,0,0,0", "2020-05-20")]])
+def test_a_close_after_a_failed_one_equals_that_close_alone(make_book, tmp_path, lines):
+    failing = make_book(
+        payment_changes=[(1, "D", 11)],
+        enrollment_feed=[(1, 4, "4-2020,-99,0,0,0", "2020-06-01"), (2, 4, "?", "2020-06-01")],
+    )
+    good = make_book(enrollment_feed=lines)
+
+    def close(closes, feeds):
+        both = feeds["payment_changes"], feeds["enrollment_feed"]
+        cells = closes.close(*both, datetime(2020, 6, 15))
+        tables = closes.payments(), closes.enrollment_reports(), closes.quarantine()
+        return list(map(tuples, (cells, closes.report(), *tables)))
+
+    troubled, fresh = (MonthlyClose(good, f"{tmp_path}/{name}") for name in ("troubled", "fresh"))
+    for closes in (troubled, fresh):
+        closes.open(datetime(2020, 5, 15))
+    with pytest.raises(PySparkException, match=ZERO_LIVES):
+        close(troubled, failing)
+    for found, expected in zip(close(troubled, good), close(fresh, good)):
+        assert_same_rows(found, expected)
+
+
+def test_a_week_of_payments_shows_each_kind_of_movement(spark, make_book, tmp_path):
+    old = [(n * 10, n, 1, "2020-03-05", None, "2020-03-06") for n in (1, 2, 3, 5)]
+    new = [(9, 1, 1, "2020-03-05"), (20, 2, 1, "2020-03-05"), (31, 3, 1, "2020-04-01")]
+    new += [(40, 4, 1, "2020-04-02"), (51, 5, 1, None), (80, 8, 1, "2020-04-02")]
+    book = make_book(payment_requests=old + [(*row, None, "2020-04-03") for row in new])
+    march, options = datetime(2020, 3, 5), {"since": datetime(2020, 4, 3), "work_dir": tmp_path}
+    for _ in range(2):
+        moved = loads.weekly_claim_movements(spark, book.location, **options).drop("cohort")
+        assert sorted(tuples(moved)) == [
+            (1, "earlier_check", march, 1, march, 1),
+            (2, "repeated_check", march, 1, march, 2),
+            (3, "later_check", march, 1, march, 1),
+            (4, "first_check", None, None, datetime(2020, 4, 2), 1),
+        ]
+
+
 def test_a_refresh_promotes_moves_and_removes_only_touched_claims(spark, make_book, tmp_path):
     changes = [(1, "D", 11), (2, "U", 71, 4, 4, "2020-02-20")]
     book = make_book(payment_changes=changes)

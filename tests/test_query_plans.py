@@ -71,6 +71,12 @@ def test_the_input_check_scans_a_table_twice_and_once_for_each_link_to_it(plan_o
     assert "Broadcast" not in plan
 
 
+def test_member_days_are_totalled_by_day_before_the_sweep(plan_of):
+    plan = plan_of("member_day_exposure")
+    assert re.search(r"SinglePartition.*\n.*HashAggregate\(keys=\[day", plan)
+    assert len(re.findall("FileScan", plan)) == 2 and plan.count("SinglePartition") == 1
+
+
 def test_top_claimants_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("top_claimants"))
 

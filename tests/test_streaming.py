@@ -1,12 +1,14 @@
 """Streams reach the batch result through any batching, stop and replay."""
 
 from datetime import date, datetime
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.plans import JOBS, streams
+from lagbook.stores.ledgers import SuspenseLedger
 from lagbook.streaming.payments import live_overdue_submissions
 from lagbook.streaming.report import live_cells
 from tests.books import awkward_tables
@@ -19,6 +21,7 @@ STREAMS = {
     "stream_frequency_triangle": (["payment_requests", "enrollment_reports"], "exposure/totals"),
     "stream_first_payments": (["payment_requests"], "first_payments"),
     "stream_triangle_cells": (["payment_requests"], "claims/totals"),
+    "stream_late_claims": (["payment_requests", "submissions", "claims"], "suspense/totals"),
     "stream_cohort_exposure": (["enrollment_reports"], "exposure/entries"),
     "stream_payment_dedup": (["payment_requests"], "table"),
     "stream_check_volume": (["payment_requests"], "table"),
@@ -85,6 +88,43 @@ def test_a_claim_redated_between_runs_moves_with_its_next_payment(spark, make_bo
     assert tuples(live.finish()) == [(date(2020, 2, 1), date(2020, 3, 1), 1)]
 
 
+@pytest.mark.parametrize("order", [*permutations(["payment_requests", "submissions", "claims"])])
+def test_a_payment_is_held_until_its_submission_and_claim_have_come(spark, tmp_path, order):
+    rows = {
+        "payment_requests": [(11, 1, 1, "2020-03-05")] * 2,
+        "submissions": [(1, 7)],
+        "claims": [(1, "2020-01-10")],
+    }
+    book, march = write_book(tmp_path / "book", {}), date(2020, 3, 1)
+    for step, table in enumerate(order, 1):
+        add_file(book, table, rows[table])
+        counts = tuples(streams.stream_late_claims(spark, book, work_dir=str(tmp_path)))
+        missing = order[step:]
+        if "payment_requests" in missing:
+            assert counts == []
+        elif missing:
+            awaited = "submission" if "submissions" in missing else "claim"
+            assert counts == [(f"awaiting_{awaited}", None, march, 2)]
+    assert counts == [("counted", date(2020, 1, 1), march, 2)]
+
+
+def test_an_earlier_check_displaces_a_held_payment_and_a_counted_one(spark, make_book, tmp_path):
+    book = make_book()
+    streams.stream_late_claims(spark, book.location, work_dir=str(tmp_path))
+    earlier = [(70, 7, 4, "2020-03-01"), (90, 9, None, "2020-01-02"), (99, 9, 1, "2020-05-05")]
+    add_file(book.location, "payment_requests", earlier)
+    streams.stream_late_claims(spark, book.location, work_dir=str(tmp_path))
+    ledger = SuspenseLedger(spark, f"{tmp_path}/suspense")
+    assert sorted(tuples(ledger.held())) == [
+        (8, "undated_claim", datetime(2020, 2, 2), 81, 1, 1),
+        (9, "awaiting_claim", datetime(2020, 1, 2), 90, None, 1),
+        (11, "awaiting_submission", datetime(2020, 2, 4), 111, 1, 1),
+    ]
+    assert_matches_sql(ledger.cells(), book.location, stated_sql("incremental_counts"))
+    assert_matches_sql(ledger.counts(), book.location, stated_sql("stream_late_claims"))
+    assert {row.submission_id for row in ledger.entries.changes(1).collect()} == {7, 9}
+
+
 def test_a_running_stream_withdraws_an_entry_when_a_timely_check_arrives(make_book, tmp_path):
     book = make_book(
         submissions=[(1, 7, "mail", "2020-01-01 10:00"), (2, 8, "mail", "2020-01-01 10:00")],

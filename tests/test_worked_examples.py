@@ -58,6 +58,39 @@ def test_earned_exposure_carries_over_a_missing_or_incomplete_month(run):
     )
 
 
+def test_member_days_count_only_covered_days_and_peak_where_contracts_overlap(run):
+    policies = [(1, "2020-01-31", 1), (2, "2020-02-28", 1), (3, "2020-05-10", 12), (4, None, 12)]
+    reports = members((1, 2020, 1, 10), (2, 2020, 2, 5), (2, 2020, 3, -2), (3, 2020, 6, 9))
+    gives(
+        run("member_day_exposure", as_of=MID_MAY, policies=policies, enrollment_reports=reports),
+        (JAN, 1, 10, 10 / 31, 10),
+        (FEB, 28 + 2, 280 + 10, 10.0, 15),
+        (MAR, 27, -54, -54 / 31, -2),
+        (date(2020, 5, 1), 22, 0, 0.0, 0),
+    )
+
+
+def test_the_effects_of_a_year_add_up_to_its_change_in_frequency(run):
+    # The book goes from 2 claims in 200 member-months to 4 in 200. Policy 2 renews policy 1.
+    paid = [(1, 1, 2020), (2, 3, 2020), (3, 2, 2021), (4, 2, 2021), (5, 4, 2021), (6, 4, 2021)]
+    payments = [(n, n, policy, f"{year}-12-31") for n, policy, year in [*paid, (7, 1, 2021)]]
+    gives(
+        run(
+            "frequency_change_attribution",
+            policies=[(1,), (2, None, None, None, 1), (3,), (4,)],
+            enrollment_reports=members(
+                *((1, 2020, 1, 100), (3, 2020, 1, 100), (2, 2021, 1, 160), (4, 2021, 1, 40)),
+                *((3, 2021, 1, 0), (4, 2023, 1, 50)),
+            ),
+            claims=[(n, f"{year}-01-01") for n, _, year in paid] + [(7, "2020-12-31")],
+            payment_requests=payments,
+        ),
+        (2021, 1, "continuing", 2.5 * 0.65, 0.3 * (11.25 - 15)),
+        (2021, 3, "lapsed", 0.0, 0.5 * (15 - 10)),
+        (2021, 4, "new", 0.0, 0.2 * (50 - 15)),
+    )
+
+
 def test_enrollment_gaps_end_at_any_report(run):
     gives(
         run("enrollment_gaps", enrollment_reports=[(1, 2020, 1), (1, 2020, 6), (3, 2020, 3)]),
