@@ -4,124 +4,27 @@
 2. Those that share a band of their sketches are candidates.
 3. Candidates are gathered into blocks of bounded size, related ones together, and each block is
    linked within one task. That settles nearly every bucket, however many copies it holds.
-4. The other buckets shed the documents that have too many shingles of their own to resemble a mate.
-   Counting proves that without comparing a pair, so a common passage costs only linear work.
-5. Where a bucket still spans both blocks and classes, each of its documents outside the main class
-   meets the bucket's others, two blocks to a task. So no bucket is capped and no link is lost.
+4. Buckets that still span both blocks and classes are merged into families, whose members meet as
+   :mod:`lagbook.llm.families` arranges. So no bucket is capped and no link is lost.
 
 Tasks emit only the links that join two classes, never all pairs.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.llm.components import connected_components
-from lagbook.llm.hashing import distinct, shingle_hashes, word_hashes
-from lagbook.llm.hyperminhash import Banding, estimate_jaccard, registers
+from lagbook.llm.families import Families, in_blocks
 from lagbook.llm.joins import drop_rows, keep_rows, row_key, stored_side
-from lagbook.llm.texts import content, map_text
+from lagbook.llm.resemblance import Resemblance
+from lagbook.llm.texts import content
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import materialize
 
 BLOCK_DOCUMENTS = 512
 
-_SKETCH = "struct<n_shingles: bigint, digest: binary, registers: binary, bands: array<bigint>>"
 # A longer text counts as several documents of its block.
 _BYTES_PER_PLACE = 8192
-# A pair is verified unless its estimate lies this many standard errors below the threshold.
-_STANDARD_ERRORS = 6
-
-
-@dataclass(frozen=True)
-class Resemblance:
-    """Links texts whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
-
-    Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
-    shingle is one shingle, and a text without words resembles nothing.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and up to 1")
-
-    def shingles(self, text: str) -> np.ndarray:
-        words = word_hashes(text.encode().lower().split())
-        return distinct(shingle_hashes(words, self.shingle_words))
-
-    def shingle_set(self, text: Column | str) -> Column:
-        """The hashes of a text's distinct shingles."""
-        return map_text(lambda one: self.shingles(one).view(np.int64), "array<bigint>", text)
-
-    def is_enough(self, shared: int | Column, union: int | Column) -> bool | Column:
-        """Whether sets with an intersection and a union of these sizes are linked."""
-        least, whole = self._exact_threshold
-        return whole * shared >= least * union
-
-    def sketch(self, text: Column | str) -> Column:
-        """A text's ``n_shingles``, a ``digest`` of their set, its ``registers`` and ``bands``."""
-
-        def summarize(text: str) -> tuple:
-            shingles = self.shingles(text)
-            sketch = registers(shingles)
-            digest = xxhash.xxh3_128_digest(shingles.tobytes())
-            return len(shingles), digest, sketch.astype("<u2").tobytes(), self._banding.keys(sketch)
-
-        return map_text(summarize, _SKETCH, text)
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Join the classes (``label``) of a bounded set of documents that resemble each other.
-
-        Two documents are compared if their ``side`` values add up to 0, they share a band, and
-        they are not in one class yet. The likeliest partner is verified first, so a large group of
-        copies costs about one verification for each document.
-        """
-        sets = [self.shingles(text.as_py()) for text in tile["text"]]
-        worded = np.flatnonzero([len(shingles) for shingles in sets])
-        sets = [sets[index] for index in worded]
-        sizes = np.array([len(shingles) for shingles in sets])
-        sketches = np.array([registers(shingles) for shingles in sets])
-        bands = np.array([self._banding.keys(sketch) for sketch in sketches])
-        labels, sides = (tile[name].to_numpy()[worded] for name in ("label", "side"))
-        classes = labels.copy()
-        for one in range(1, len(sets)):
-            others = np.flatnonzero((classes[:one] != classes[one]) & (sides[:one] == -sides[one]))
-            others = others[(bands[others] == bands[one]).any(axis=1)]
-            if not len(others):
-                continue
-            estimates = estimate_jaccard(sketches[one], sizes[one], sketches[others], sizes[others])
-            for other in others[self._worth_verifying(*estimates)]:
-                if classes[one] != classes[other] and self._confirms(sets[one], sets[other]):
-                    lower, higher = sorted((classes[one], classes[other]))
-                    classes[classes == higher] = lower
-        joined = labels != classes
-        return pa.table({"label": labels[joined], "root": classes[joined]})
-
-    def _worth_verifying(self, estimates: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        error = np.sqrt(self.threshold * (1 - self.threshold) / buckets) + 1 / buckets
-        plausible = np.flatnonzero(estimates >= self.threshold - _STANDARD_ERRORS * error)
-        return plausible[np.argsort(-estimates[plausible])]
-
-    def _confirms(self, left: np.ndarray, right: np.ndarray) -> bool:
-        shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
-        return self.is_enough(int(shared), int(len(left) + len(right) - shared))
-
-    @cached_property
-    def _exact_threshold(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
-
-    @cached_property
-    def _banding(self) -> Banding:
-        return Banding(self.threshold)
 
 
 def near_duplicate_classes(
@@ -146,7 +49,7 @@ def near_duplicate_classes(
     )
     copies = join_splittable(linkable.drop("bands"), originals.drop("bands"), "digest")
     members = _shared_buckets(originals)
-    links = _near_links(texts, _set_sizes(linkable), members, resemblance, block_documents)
+    links = _near_links(texts, members, resemblance, block_documents)
     roots = connected_components(links.union(copies.select("doc_id", "original")))
 
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -181,21 +84,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return materialize(join_splittable(entries, buckets.where("size > 1"), "bucket"), "buckets")
 
 
-def _set_sizes(sketches: DataFrame) -> DataFrame:
-    """For each id, the ``n_shingles`` of its smallest set, and whether it ``has_one_set``."""
-    digest = F.xxhash64("digest")
-    return sketches.groupBy("doc_id").agg(
-        F.min("n_shingles").alias("n_shingles"),
-        (F.min(digest) == F.max(digest)).alias("has_one_set"),
-    )
-
-
 def _near_links(
-    texts: DataFrame,
-    sizes: DataFrame,
-    members: DataFrame,
-    resemblance: Resemblance,
-    block_documents: int,
+    texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_documents: int
 ) -> DataFrame:
     """Enough verified links to connect all bucket mates that resemble each other."""
     neighbours = members.groupBy("doc_id").agg(
@@ -211,25 +101,17 @@ def _near_links(
             lambda tile: resemblance.link(tile), "label long, root long"
         )
 
-    blocks = materialize(_in_blocks(candidates.drop("text"), "anchor", block_documents), "blocks")
+    blocks = materialize(in_blocks(candidates.drop("text"), "anchor", block_documents), "blocks")
     roots = connected_components(link_tiles(_home_seats(blocks)))
     labelled = blocks.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id", "weight", "block", F.coalesce("root", "doc_id").alias("label")
+        "doc_id", "weight", "anchor", "block", F.coalesce("root", "doc_id").alias("label")
     )
     unsettled = _unsettled(members.select("bucket", "doc_id").join(labelled, "doc_id"))
-    if not unsettled.isEmpty():
-        sized = unsettled.drop("main").join(sizes, "doc_id")
-        unsettled = _unsettled(_without_loners(sized, candidates, resemblance))
     if unsettled.isEmpty():
         return roots
-    return roots.union(link_tiles(_meeting_seats(unsettled.drop("block"), block_documents)))
-
-
-def _in_blocks(documents: DataFrame, area: str, block_documents: int) -> DataFrame:
-    """Deal the documents of each ``area`` to as many blocks as their ``weight`` needs."""
-    parts = documents.groupBy(area).agg(F.ceil(F.sum("weight") / block_documents).alias("parts"))
-    block = F.xxhash64(area, F.pmod(F.xxhash64("doc_id"), "parts"))
-    return join_splittable(documents, parts, area).withColumn("block", block).drop("parts")
+    families = Families(candidates.select("doc_id", "text"), resemblance, block_documents)
+    proven, seats = families.arrange(_in_families(unsettled))
+    return roots.union(proven).union(link_tiles(seats))
 
 
 def _home_seats(blocks: DataFrame) -> DataFrame:
@@ -240,71 +122,19 @@ def _home_seats(blocks: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span both blocks and classes, with their ``main`` class."""
-    classes = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
-    )
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("size", "label"))["label"].alias("main"),
-        ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
-    )
-    open_buckets = buckets.where("is_open").drop("is_open")
-    return materialize(join_splittable(members, open_buckets, "bucket"), "unsettled")
+    """The members of each bucket that spans both blocks and classes, and its ``lowest`` anchor."""
+    is_open = (F.min("label") != F.max("label")) & (F.min("block") != F.max("block"))
+    buckets = members.groupBy("bucket").agg(F.when(is_open, F.min("anchor")).alias("lowest"))
+    return materialize(join_splittable(members, buckets.dropna(), "bucket"), "unsettled")
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """All the members of some buckets, but for those that cannot resemble any mate there.
+def _in_families(unsettled: DataFrame) -> DataFrame:
+    """Merge overlapping buckets into one ``group``, so that their members meet only once.
 
-    A shingle that only one member has is in none of its intersections and in all of its unions.
-    Such a union also holds the whole mate, which is no smaller than the bucket's smallest set.
+    A bucket takes the lowest name among those next to it. Unlike connected components, that cannot
+    chain unrelated buckets together.
     """
-    members = materialize(members, "sizes")
-    texts = keep_rows(texts, F.col("doc_id"), members.select("doc_id").distinct())
-    owned = (
-        texts.select("doc_id", F.explode(resemblance.shingle_set("text")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
-        .where("doc_id = last_holder")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
-    )
-    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    judged = join_splittable(members.join(owned, "doc_id", "left"), smallest, "bucket")
-    # Decimals keep the products exact for a threshold with many digits.
-    size, own = F.col("n_shingles"), F.zeroifnull("own").cast("decimal(18)")
-    may_link = resemblance.is_enough(size - own, F.greatest(size, F.col("smallest") + own))
-    remaining = judged.where(may_link | ~F.col("has_one_set"))
-    return materialize(remaining.drop("n_shingles", "has_one_set", "own", "smallest"), "mates")
-
-
-def _meeting_seats(unsettled: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles of two blocks, in which every stray meets all the other members of its buckets.
-
-    Strays are those outside a bucket's main class. They get blocks of their own, so the main class
-    travels once for each block of strays and never to meet itself.
-    """
-    documents = unsettled.groupBy("doc_id", "label").agg(
-        F.max("weight").alias("weight"),
-        F.xxhash64(F.min("main"), F.min("main") == F.col("label")).alias("area"),
-    )
-    blocks = _in_blocks(documents, "area", block_documents).select("doc_id", "block")
-    parties = (
-        unsettled.join(blocks, "doc_id")
-        .groupBy("bucket", "block", (F.col("label") != F.col("main")).alias("is_stray"))
-        .agg(F.collect_set(F.struct("doc_id", "label")).alias("party"))
-    )
-    parties = materialize(parties, "parties")
-    # Every block of a bucket receives its strays, and a block with strays receives the rest too.
-    receives = F.explode(F.array(F.lit(True), ~F.col("is_stray"))).alias("is_stray")
-    hosts = parties.select("bucket", F.col("block").alias("host"), receives).distinct()
-    visits = (
-        join_splittable(parties, hosts, ["bucket", "is_stray"])
-        .groupBy("block", "host")
-        .agg(F.array_distinct(F.flatten(F.collect_list("party"))).alias("visitors"))
-    )
-    block, host = F.col("block"), F.col("host")
-    return visits.select(
-        F.xxhash64(F.least(block, host), F.greatest(block, host)).alias("tile"),
-        F.when(block < host, -1).when(block > host, 1).otherwise(0).alias("side"),
-        F.inline("visitors"),
-    )
+    nearby = unsettled.groupBy("doc_id").agg(F.min("lowest").alias("nearby"))
+    names = unsettled.join(nearby, "doc_id").groupBy("bucket").agg(F.min("nearby").alias("group"))
+    named = join_splittable(unsettled, names, "bucket")
+    return named.select("group", "doc_id", "label", "weight").distinct()

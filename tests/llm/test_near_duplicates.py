@@ -5,8 +5,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from lagbook.llm import hyperminhash, jobs, near_duplicates
+from lagbook.llm import hyperminhash, jobs
 from lagbook.llm.components import connected_components
+from lagbook.llm.families import Families
 from lagbook.llm.jobs_sql import WORD_PAIR_CLASSES_SQL
 from lagbook.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import edited, has_clashing_columns, prose, table, with_clashing_columns
@@ -61,7 +62,29 @@ def all_pairs_classes(rows, size):
     return [(n, len(sets[n]), root, n == root) for n, root in classes.items()]
 
 
-def test_families_around_the_threshold_get_exact_classes_from_tiny_blocks(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch):
+    """The document in each seat that the families of a run are given."""
+    taken, arrange = [], Families.arrange
+
+    def recording(families, members):
+        proven, seated = arrange(families, members)
+        taken.extend(row.doc_id for row in seated.collect())
+        return proven, seated
+
+    monkeypatch.setattr(Families, "arrange", recording)
+    return taken
+
+
+def arranged(spark, rows, resemblance, block_documents):
+    """The proven links and the seats of some documents that form one family."""
+    texts = table(spark, rows)
+    members = texts.selectExpr("0L AS group", "doc_id", "doc_id AS label", "1D AS weight")
+    proven, seated = Families(texts, resemblance, block_documents).arrange(members.distinct())
+    return tuples(proven), tuples(seated)
+
+
+def test_families_around_the_threshold_get_exact_classes_from_tiny_blocks(spark, seats):
     rng = random.Random(1)
     bases = [prose(rng, 100) for _ in range(3)]
     texts = [edited(rng, rng.choice(bases), rng.randint(1, 7)) for _ in range(240)]
@@ -71,45 +94,73 @@ def test_families_around_the_threshold_get_exact_classes_from_tiny_blocks(spark,
     texts += rng.choices(texts, k=50)
     rows = list(zip(rng.sample(range(-5000, 5000), len(texts)), texts))
 
-    meetings = []
-    seats = near_duplicates._meeting_seats
-    monkeypatch.setattr(
-        near_duplicates, "_meeting_seats", lambda *given: meetings.append(1) or seats(*given)
-    )
     found = near_duplicate_classes(table(spark, rows), Resemblance(2), block_documents=8)
     assert_same_rows(found.collect(), all_pairs_classes(rows, 2))
-    assert meetings
+    assert seats
 
 
-def test_documents_that_share_only_a_passage_never_meet(spark, monkeypatch):
+def test_documents_that_share_only_a_passage_never_meet(spark, seats):
     rng = random.Random(5)
     passage = prose(rng, 150)
     texts = [f"{passage} {prose(rng, rng.randint(25, 40))}" for _ in range(400)]
     rows = list(enumerate([*texts, *(edited(rng, text, 1) for text in texts[:10])]))
+    found = near_duplicate_classes(table(spark, rows), block_documents=4)
+    assert_same_rows(found.collect(), all_pairs_classes(rows, 5))
+    next_words = [text.split()[150] for _, text in rows]
+    assert seats and all(next_words.count(next_words[number]) > 1 for number in seats)
 
-    met = set()
-    seats = near_duplicates._meeting_seats
 
-    def recording(unsettled, block_documents):
-        met.update(row.doc_id for row in unsettled.collect())
-        return seats(unsettled, block_documents)
+@pytest.mark.side_by_side
+def test_doubling_a_family_around_one_passage_about_doubles_its_seats(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, rng.randint(15, 40))}" for _ in range(600)]
+    rows = list(enumerate(version for text in texts for version in (text, edited(rng, text, 1))))
+    smaller, larger = (len(arranged(spark, rows[:n], Resemblance(), 32)[1]) for n in (600, 1200))
+    assert 1.7 * smaller < larger < 2.3 * smaller
 
-    monkeypatch.setattr(near_duplicates, "_meeting_seats", recording)
-    found = near_duplicate_classes(table(spark, rows), block_documents=4)
-    assert_same_rows(found.collect(), all_pairs_classes(rows, 5))
-    assert met >= set(range(10)) and len(met) < 40
+
+@pytest.mark.side_by_side
+def test_a_family_of_scattered_edits_needs_a_fraction_of_the_seats_of_paired_blocks(spark):
+    rng = random.Random(6)
+    base = prose(rng, 100)
+    rows = [(number, edited(rng, base, 5)) for number in range(2400)]
+    assert len(arranged(spark, rows, Resemblance(2), 32)[1]) < 2400**2 / 32 / 4
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("changes", [(2, 3), (0, 4)])
+def test_every_linked_pair_of_a_split_family_is_proven_or_seated_together(spark, changes):
+    rng, base = random.Random(7), {f"w{number}" for number in range(30)}
+    sets = []
+    for _ in range(700):
+        missing, extra = (rng.sample(range(30), rng.randint(*changes)) for _ in range(2))
+        sets.append(base - {f"w{n}" for n in missing} | {f"x{n}" for n in extra})
+    proven, seated = arranged(spark, list(enumerate(map(" ".join, sets))), Resemblance(1), 4)
+
+    def is_link(one, other):
+        return 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+
+    classes, tiles = np.arange(len(sets)), [{} for _ in sets]
+    for one, other in proven:
+        classes[classes == classes[one]] = classes[other]
+    for tile, side, number, _ in seated:
+        tiles[number][tile] = side
+    expected = [row[2] for row in all_pairs_classes(enumerate(map(" ".join, sets)), 1)]
+    assert proven and all(expected[one] == expected[other] for one, other in proven)
+    for one, other in combinations(range(len(sets)), 2):
+        if classes[one] != classes[other] and is_link(one, other):
+            assert any(tiles[other].get(tile) == -side for tile, side in tiles[one].items())
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("threshold", [0.8, 0.7999999999999999])
-def test_a_crowd_sheds_no_tie_with_the_threshold_and_no_id_with_several_texts(spark, threshold):
+@pytest.mark.parametrize(("threshold", "ties"), [(0.8, 1), (0.7999999999999999, 1), (0.80001, 0)])
+def test_a_family_loses_no_tie_and_no_text_of_a_repeated_id(spark, threshold, ties):
     common = "a b c d e f g h"
-    rows = [(1, common), (2, f"{common} i j"), (3, f"{common} k l m")]
-    rows += [(4, f"{common} n"), (4, "o p q r s t u v w")]
-    sizes = [(0, 1, 8, True), (0, 2, 10, True), (0, 3, 11, True), (0, 4, 9, False)]
-    members = table(spark, sizes, "bucket long, doc_id long, n_shingles long, has_one_set boolean")
-    kept = near_duplicates._without_loners(members, table(spark, rows), Resemblance(1, threshold))
-    assert sorted(tuples(kept)) == [(0, 1), (0, 2), (0, 4)]
+    rows = [(1, common), (2, f"{common} i j"), (4, f"{common} n"), (4, "o p q r s t u v w")]
+    rows += [(5, ""), (6, ""), *((n, f"{common} k{n} l{n} m{n}") for n in range(5, 25))]
+    proven, seated = arranged(spark, rows, Resemblance(1, threshold), 2)
+    assert sorted(proven) == [(2, 1)] * ties + [(4, 1)] and seated == []
 
 
 @pytest.mark.side_by_side
