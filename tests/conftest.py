@@ -51,6 +51,27 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def splits(configure, capsys):
+    """Whether running a query splits a hot key, with thresholds scaled down to small data."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+    def run(rows):
+        rows.collect()
+        rows.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def as_if_large(spark):
     """A session whose plans are fixed beforehand and broadcast nothing of their own accord."""

@@ -106,27 +106,6 @@ def test_joins_that_keep_every_row_split_a_hot_policy(spark, sample_book, splits
     assert splits(join(book, reports, on_one_policy(first_paid_claims(*book.claim_tables))))
 
 
-@pytest.fixture
-def splits(configure, capsys):
-    """Whether running a query splits a hot key, with thresholds scaled down to small data."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
-    )
-
-    def run(rows):
-        rows.collect()
-        rows.explain()
-        return "skew=true" in capsys.readouterr().out
-
-    return run
-
-
 def test_open_claims_of_one_kind_are_split(spark, splits):
     received = spark.range(0, 20_000, numPartitions=4).selectExpr(
         "xxhash64(id) AS submission_id",
