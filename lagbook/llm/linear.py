@@ -25,6 +25,9 @@ _CHARACTERS_PER_STEP = 1 << 16
 _EXAMPLES_PER_TASK = 4096
 _MAX_ITERATIONS = 1000
 _LEAST_PROBABILITY = 1e-6
+_EPOCHS, _BISECTIONS = 30, 22
+# The intercept is a feature that all examples have. At this value the penalty hardly touches it.
+_INTERCEPT_VALUE = 10.0
 
 
 def gram_buckets(text: str, bits: int) -> Iterator[np.ndarray]:
@@ -70,8 +73,7 @@ def fit_logistic(
     """
     share = examples.agg(F.avg("label")).first()[0] or 0
     if share in (0, 1) or not size:
-        share = min(max(share, _LEAST_PROBABILITY), 1 - _LEAST_PROBABILITY)
-        return LinearModel(np.zeros(size), math.log(share / (1 - share)))
+        return _constant(share, size)
 
     vector = VectorUDT()
     vector_type = to_arrow_type(vector.sqlType())
@@ -90,3 +92,53 @@ def fit_logistic(
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"the regression did not converge in {_MAX_ITERATIONS} iterations")
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+
+
+def fit_averaged(
+    examples: DataFrame, featurize: Callable[[str], Features], size: int, penalty: float
+) -> LinearModel:
+    """Like :func:`fit_logistic`, for rows of ``doc_id``, ``label`` and ``text``.
+
+    Spark's solver rescales every feature, and stalls where their scales lie far apart. Here each
+    task fits a few thousand examples unscaled, and the fits are averaged (Mann and others, 2009).
+    """
+    count, share = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+    if share in (0, 1) or not size:
+        return _constant(share, size)
+
+    def fit_part(part: pa.Table) -> pa.Table:
+        part = part.sort_by("doc_id")
+        rows = (featurize(text.as_py()) for text in part["text"])
+        rows = [(np.append(at, size), np.append(values, _INTERCEPT_VALUE)) for at, values in rows]
+        weights = _dual_ascent(rows, part["label"].to_pylist(), size + 1, penalty)
+        return pa.table({"index": np.arange(size + 1), "weight": weights * len(part) / count})
+
+    parts = examples.withColumn("part", F.abs(F.hash("doc_id") % (count // _EXAMPLES_PER_TASK + 1)))
+    fits = parts.groupBy("part").applyInArrow(fit_part, "index long, weight double")
+    weights = fits.groupBy("index").sum("weight").toArrow().sort_by("index")[1].to_numpy()
+    return LinearModel(weights[:-1], weights[-1] * _INTERCEPT_VALUE)
+
+
+def _dual_ascent(rows: list[Features], labels: list[int], size: int, penalty: float) -> np.ndarray:
+    """Stochastic dual coordinate ascent (Shalev-Shwartz and Zhang, 2013).
+
+    The best weights are a sum of the examples, each times its own residual. One example after the
+    other is given the multiple for which that holds.
+    """
+    weights, multiples, rate = np.zeros(size), [0.0] * len(rows), 1 / (penalty * len(rows))
+    order = np.random.default_rng(0).permuted(np.tile(np.arange(len(rows)), (_EPOCHS, 1)), axis=1)
+    for row in order.ravel().tolist():
+        (indices, values), label, old = rows[row], labels[row], multiples[row]
+        margin, leverage = float((weights[indices] * values).sum()), rate * float((values**2).sum())
+        new, step = label - 0.5, 0.25
+        for _ in range(_BISECTIONS):
+            residual = label - 0.5 - math.tanh((margin + leverage * (new - old)) / 2) / 2
+            new, step = new + (step if residual > new else -step), step / 2
+        weights[indices] += rate * (new - old) * values
+        multiples[row] = new
+    return weights
+
+
+def _constant(share: float, size: int) -> LinearModel:
+    share = min(max(share, _LEAST_PROBABILITY), 1 - _LEAST_PROBABILITY)
+    return LinearModel(np.zeros(size), math.log(share / (1 - share)))

@@ -1,7 +1,8 @@
 """Toxicity scores from character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
 An n-gram that a text holds ``n`` times counts ``1 + ln(n)``. It enters a logistic regression with
-that count times the logarithm of how much more it counts in toxic texts than in others.
+that count times the logarithm of how much more it counts in toxic texts than in others. Every ratio
+is first shrunk towards 0 by two standard errors, so that chance leanings do not add up.
 """
 
 import math
@@ -19,7 +20,7 @@ from lagbook.llm.linear import (
     Features,
     LinearModel,
     bounded_sample,
-    fit_logistic,
+    fit_averaged,
     gram_buckets,
     store_examples,
 )
@@ -31,6 +32,7 @@ THRESHOLD = 0.3
 _BITS = 22
 # Each n-gram is credited with this many sightings, shared between the classes by their size.
 _SMOOTHING = 2.0
+_STANDARD_ERRORS = 2
 # Values shrink with the root of a text's length, since a long text holds more n-grams by chance.
 # The padding keeps that from inflating the shortest texts.
 _TYPICAL_LENGTH, _PADDING = 2000, 300
@@ -46,17 +48,22 @@ def _damped(times: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class GramRatios:
-    """The hash buckets of the telling n-grams, and the log-count ratio of each."""
+    """The hash buckets of all n-grams whose log-count ratio is not 0, and those ratios."""
 
     buckets: np.ndarray
     ratios: np.ndarray
 
     def __call__(self, text: str) -> Features:
-        stretches = (self._indices.take(grams) for grams in _grams(text))
-        times = sum(np.bincount(at[at >= 0], minlength=len(self.buckets)) for at in stretches)
-        present = np.flatnonzero(times)
+        present = times = np.empty(0, np.int64)
+        for grams in _grams(text):
+            at = self._indices.take(grams)
+            found, counts = np.unique(at[at >= 0], return_counts=True)
+            if len(present):
+                found, places = np.unique(np.append(present, found), return_inverse=True)
+                counts = np.bincount(places, np.append(times, counts))
+            present, times = found, counts
         scale = math.sqrt(_TYPICAL_LENGTH / (len(text) + _PADDING))
-        return present, _damped(times[present]) * self.ratios[present] * scale
+        return present, _damped(times) * self.ratios[present] * scale
 
     @cached_property
     def _indices(self) -> np.ndarray:
@@ -76,18 +83,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_features: int = 4096,
-    penalty: float = 1e-4,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, penalty: float = 1e-3
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels and labels without a document are passed
     over. A document labelled both ways is toxic, and of several texts under one id the greatest is
-    used. Without a toxic example, every text scores nearly 0. The regression takes the n-grams that
-    part the classes most clearly: two for each example, up to ``max_features``.
+    used. Without a toxic example, every text scores nearly 0.
     """
     verdicts = (
         labels.groupBy("doc_id")
@@ -103,9 +105,9 @@ def train_toxicity(
         .groupBy("doc_id", "label")
         .agg(F.max(content("text")).alias("text"))
     )
-    examples = store_examples(labelled.drop("doc_id"), count)
-    features = _telling_grams(examples, min(max_features, 2 * count))
-    return ToxicityModel(features, fit_logistic(examples, features, len(features.ratios), penalty))
+    examples = store_examples(labelled, count)
+    features = _gram_ratios(examples)
+    return ToxicityModel(features, fit_averaged(examples, features, len(features.ratios), penalty))
 
 
 def score_toxicity(
@@ -143,8 +145,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_grams(examples: DataFrame, how_many: int) -> GramRatios:
-    """The n-grams with the largest likelihood-ratio statistic against having no leaning."""
+def _gram_ratios(examples: DataFrame) -> GramRatios:
+    """The ratio of every n-gram in the examples. The number of hash buckets bounds their list."""
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     partial = examples.mapInArrow(_count_grams, "bucket long, clean double, toxic double")
     counts = materialize(partial.groupBy("bucket").agg(*sums), "gram-counts")
@@ -155,9 +157,7 @@ def _telling_grams(examples: DataFrame, how_many: int) -> GramRatios:
     share = all_toxic / (all_clean + all_toxic)
     clean, toxic = F.col("clean"), F.col("toxic")
     ratio = F.log(toxic / share + _SMOOTHING) - F.log(clean / (1 - share) + _SMOOTHING)
-    evidence = sum(
-        F.coalesce(seen * F.log(seen / ((clean + toxic) * expected)), F.lit(0.0))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
-    best = counts.orderBy(evidence.desc(), "bucket").select("bucket", ratio).take(how_many)
-    return GramRatios(np.array([row[0] for row in best], int), np.array([row[1] for row in best]))
+    error = F.sqrt(1 / (toxic + share * _SMOOTHING) + 1 / (clean + (1 - share) * _SMOOTHING))
+    margin = F.abs(ratio) - _STANDARD_ERRORS * error
+    shrunk = counts.where(margin > 0).select("bucket", F.signum(ratio) * margin)
+    return GramRatios(*(column.to_numpy() for column in shrunk.toArrow().sort_by("bucket").columns))

@@ -1,14 +1,13 @@
 """URL filtering: explicit rules first, and a classifier for the addresses that no rule fits."""
 
 import math
-from collections.abc import Iterable
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.llm.hashing import distinct
+from lagbook.llm.joins import spare_name
 from lagbook.llm.linear import (
     Features,
     LinearModel,
@@ -18,26 +17,17 @@ from lagbook.llm.linear import (
     store_examples,
 )
 from lagbook.llm.texts import content, map_text
+from lagbook.operators.skew import join_splittable
 
 ALLOW, BLOCK = "allow", "block"
+# A ``verdict`` for the paths that start with ``path``, on ``host`` and its subdomains.
+RULE_SCHEMA = "verdict string, host string, path string"
 
 _BITS_PER_PART = 15
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-class Rule(NamedTuple):
-    """A ``verdict`` for the paths that start with ``path``, on ``host`` and its subdomains."""
-
-    verdict: str
-    host: str
-    path: str
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
 def url_parts(url: Column | str) -> dict[str, Column]:
     """A URL's ``host`` (A to Z in lower case) and ``path``; empty if null or without ``://``."""
     host, path = (F.regexp_extract(content(url), _HOST_AND_PATH, group) for group in (1, 2))
@@ -69,32 +59,54 @@ def train_url_classifier(
 
 
 def judge_urls(
-    pages: DataFrame, model: LinearModel, rules: Iterable[Rule] = (), threshold: float = 0.5
+    pages: DataFrame, model: LinearModel, rules: DataFrame | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
-    The longest rule that fits decides, and a blocking one wins a tie. Without one, ``rule`` is null
-    and the address is blocked from ``threshold`` up. A null or malformed URL is judged on an empty
-    host and path. Every row is kept, and the new columns replace any of the same names.
-    """
-    host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    fits = [
-        ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        for rule in ranked
-    ]
+    ``rules`` is a table of ``RULE_SCHEMA`` and of any size; rows with a null are passed over. The
+    longest rule that fits decides, and a blocking one wins a tie. Without one, ``rule`` is null and
+    the address is blocked from ``threshold`` up.
 
-    def decided(field: str, otherwise: Column) -> Column:
-        choices = (F.when(fit, getattr(rule, field)) for rule, fit in zip(ranked, fits))
-        return F.coalesce(*choices, otherwise)
+    A null or malformed URL is judged on an empty host and path, and a very long one is read whole.
+    Every row is kept, also a repeated one, and the new columns replace any of the same names. The
+    rows may be shuffled to meet their rules, so leave out wide columns that are not needed.
+    """
 
     def score(host: str, path: str) -> float:
         return model.probability(url_features(host, path))
 
+    if rules is None:
+        rules = pages.sparkSession.createDataFrame([], RULE_SCHEMA)
+    addresses, name = pages.withColumns(url_parts("url")), spare_name(pages, "best_rule")
+    best = _best_rules(addresses, rules).withColumnRenamed("best", name)
+    ruled = join_splittable(addresses, best, ["host", "path"], "left")
     predicted = F.when(F.col("block_probability") >= threshold, BLOCK).otherwise(ALLOW)
     return (
-        pages.withColumns(url_parts("url"))
-        .withColumn("rule", decided("name", F.lit(None).cast("string")))
-        .withColumn("block_probability", map_text(score, "double", host, path))
-        .withColumn("verdict", decided("verdict", predicted))
+        ruled.withColumn("rule", F.col(name)["rule"])
+        .withColumn("block_probability", map_text(score, "double", "host", "path"))
+        .withColumn("verdict", F.coalesce(F.col(name)["verdict"], predicted))
+        .drop(name)
+    )
+
+
+def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``best`` rule for each distinct host and path that one fits.
+
+    An address asks for each domain that it lies in, and then for the beginning of its path at each
+    length that this domain's rules have. Both are equi-joins, however many rules a domain has.
+    """
+    rules = rules.select("verdict", "host", "path").dropna().distinct()
+    rules = rules.toDF("verdict", "domain", "prefix")
+    deepest = rules.agg(F.max(F.size(F.split("domain", "[.]")))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), F.lit(deepest)))
+    domains = F.transform(
+        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
     )
+    asking = addresses.select("host", "path").distinct().withColumn("domain", F.explode(domains))
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    prefixes = join_splittable(asking, lengths, "domain")
+    prefixes = prefixes.withColumn("prefix", F.left("path", "length"))
+    rule = F.concat("domain", "prefix").alias("rule")
+    ranked = F.struct(-F.length(rule), F.col("verdict") != BLOCK, rule, "verdict")
+    fitting = join_splittable(prefixes, rules, ["domain", "prefix"])
+    return fitting.groupBy("host", "path").agg(F.min(ranked).alias("best"))

@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from lagbook.llm import jobs
 from lagbook.llm.linear import LinearModel, gram_buckets
 from lagbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from lagbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls, train_url_classifier
+from lagbook.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, train_url_classifier
 from tests.llm.support import ODD_TEXTS, has_clashing_columns, prose, table, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -26,11 +28,12 @@ def test_every_gram_of_a_long_text_is_hashed():
 
 def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark):
     rules = [
-        Rule(ALLOW, "test", "/"),
-        Rule(BLOCK, "shop.test", "/en/"),
-        Rule(ALLOW, "www.shop.test", "/en/"),
-        Rule(ALLOW, "tie.example", "/"),
-        Rule(BLOCK, "tie.example", "/"),
+        (ALLOW, "test", "/"),
+        (BLOCK, "shop.test", "/en/"),
+        (ALLOW, "www.shop.test", "/en/"),
+        (ALLOW, "tie.example", "/"),
+        (BLOCK, "tie.example", "/"),
+        (ALLOW, None, ""),
     ]
     expected = {
         "http://M.Shop.TEST/en/1?q=/#x": ("m.shop.test", "/en/1", "shop.test/en/", BLOCK),
@@ -45,13 +48,120 @@ def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark):
         None: ("", "", None, BLOCK),
     }
     pages = table(spark, [(url, "mine") for url in expected] * 2, "url string, host string")
-    blocks_all = LinearModel(np.zeros(1 << 16), 3.0)
-    rows = judge_urls(with_clashing_columns(pages), blocks_all, rules).collect()
-    assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == list(expected.values()) * 2
+    blocks_all, listed = LinearModel(np.zeros(1 << 16), 3.0), table(spark, rules * 2, RULE_SCHEMA)
+    rows = judge_urls(with_clashing_columns(pages), blocks_all, listed).collect()
+    found = [(r.url, r.host, r.path, r.rule, r.verdict) for r in rows]
+    assert_same_rows(found, [(url, *judged) for url, judged in expected.items()] * 2)
     assert all(map(has_clashing_columns, rows))
     assert judge_urls(pages.limit(0), blocks_all).collect() == []
 
 
+def test_thousands_of_rules_decide_as_trying_each_of_them_does(spark, tmp_path):
+    rng = random.Random(3)
+
+    def address(depth):
+        host = ".".join(rng.choices("abcdefgh", k=rng.randint(2, depth)))
+        return host, "/" + "".join(rng.choices("wxyz", k=rng.randint(2, depth)))
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *address(4)) for _ in range(3000)]
+    addresses = [*(address(6) for _ in range(300)), ("a." * 50_000 + rules[0][1], rules[0][2])]
+    tables = {
+        "pages": (enumerate(f"x://{h}{p}" for h, p in addresses), "page_id long, url string"),
+        "url_labels": ([], "url string, blocked boolean"),
+        "url_rules": (rules, RULE_SCHEMA),
+    }
+    for name, content in tables.items():
+        table(spark, *content).write.parquet(f"{tmp_path}/{name}.parquet")
+    judged = sorted(jobs.page_verdicts(spark, str(tmp_path), rules="url_rules").collect())
+    for row, (host, path) in zip(judged, addresses, strict=True):
+        fits = [
+            (-len(domain + prefix), verdict != BLOCK, domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if path.startswith(prefix) and f".{host}".endswith(f".{domain}")
+        ]
+        assert (row.rule, row.verdict) == (min(fits)[2:] if fits else (None, ALLOW))
+
+
+def grams_of(text):
+    return Counter(text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1))
+
+
+def bucket_of(gram, bits):
+    return int(next(gram_buckets(gram, bits))[-1])
+
+
+def probabilities_by_newton(features, labels, penalty):
+    """Fit the penalized regression on dense rows, given as dictionaries, and apply it to them."""
+    columns = sorted(set().union(*features))
+    rows = np.array([[1, *(row.get(column, 0) for column in columns)] for row in features])
+    ridge, weights = np.diag([0] + [penalty * len(rows)] * len(columns)), np.zeros(rows.shape[1])
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-rows @ weights))
+        curvature = rows.T * (chances * (1 - chances)) @ rows + ridge
+        weights -= np.linalg.solve(curvature, rows.T @ (chances - labels) + ridge @ weights)
+    return chances
+
+
+def test_url_probabilities_equal_a_plain_regression_on_counted_grams(spark):
+    # The addresses are made up for the test.
+    rng = random.Random(4)
+    parts = [(f"{prose(rng, 1)}.test", f"/{prose(rng, 1)}") for _ in range(40)]
+    labels = [("a" in host) != (rng.random() < 0.1) for host, _ in parts]
+    features = [{} for _ in parts]
+    for row, both in zip(features, parts):
+        for side, part in enumerate(both):
+            buckets = {(side, bucket_of(gram, 15)) for gram in grams_of(f"^{part}$")}
+            row.update(dict.fromkeys(buckets, len(buckets) ** -0.5))
+    rows = [(n, f"x://{host}{path}", labels[n]) for n, (host, path) in enumerate(parts)]
+    labelled = table(spark, rows, "n int, url string, blocked boolean")
+    judged = frame(judge_urls(labelled, train_url_classifier(labelled, penalty=0.01)).orderBy("n"))
+    expected = probabilities_by_newton(features, labels, 0.01)
+    assert list(judged.block_probability) == pytest.approx(expected, abs=0.01)
+
+
+def test_toxicity_ratios_and_scores_equal_those_counted_by_hand(spark):
+    # "Zorblax" is an insult made up for the test.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([*prose(rng, 9).split(), "zorblax"], k=9)) for _ in range(150)]
+    labels = [int(rng.random() < (0.8 if "zorblax" in text else 0.05)) for text in texts]
+    rows, by_class = [], [Counter(), Counter()]
+    for text, label in zip(texts, labels):
+        times = Counter(bucket_of(gram, 22) for gram in grams_of(f" {text} ").elements())
+        rows.append({bucket: 1 + math.log(n) for bucket, n in times.items()})
+        by_class[label].update(rows[-1])
+    shares = np.array([counts.total() for counts in by_class]) / sum(by_class, Counter()).total()
+    ratios = {}
+    for bucket in set().union(*by_class):
+        clean, toxic = np.array([counts[bucket] for counts in by_class]) + 2 * shares
+        ratio = math.log(toxic / shares[1] / (clean / shares[0]))
+        if (margin := abs(ratio) - 2 * math.sqrt(1 / clean + 1 / toxic)) > 0:
+            ratios[bucket] = math.copysign(margin, ratio)
+
+    documents = table(spark, enumerate(texts))
+    verdicts = table(spark, enumerate(labels), "doc_id long, toxic int")
+    model = train_toxicity(documents, verdicts, penalty=0.1)
+    learned = dict(zip(model.features.buckets.tolist(), model.features.ratios))
+    assert learned == pytest.approx(ratios)
+    features = [
+        {b: row[b] * ratios[b] * math.sqrt(2000 / (len(text) + 300)) for b in row.keys() & ratios}
+        for text, row in zip(texts, rows)
+    ]
+    scores = [row.score for row in score_toxicity(documents, model).collect()]
+    assert scores == pytest.approx(probabilities_by_newton(features, labels, 0.1), abs=0.02)
+
+
+def test_every_telling_gram_is_used_however_many_there_are(spark):
+    rng = random.Random(6)
+    rant, chat = ("".join(rng.choices(letters, k=4000)) for letters in ("abcdefghij", "klmnopqrst"))
+    documents = table(spark, enumerate([chat, rant] * 20))
+    labels = table(spark, [(n, n % 2) for n in range(40)], "doc_id long, toxic int")
+    features = train_toxicity(documents, labels).features
+    harsh, mild = ({bucket_of(gram, 22) for gram in grams_of(f" {t} ")} for t in (rant, chat))
+    grams = harsh ^ mild
+    assert set(features.buckets.tolist()) == grams and len(grams) > 10_000
+    assert len(features(f"{rant} {'-' * 70_000} {chat} {rant}")[0]) == len(grams)
+
+
 def test_the_url_model_learns_from_hosts_and_paths_apart(spark):
     # The addresses are made up for the test. "casino" is bad in a host and harmless in a path.
     rng = random.Random(1)
