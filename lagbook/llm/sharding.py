@@ -3,18 +3,24 @@
 Each node of the tree owns a range of shards. It is cut along its widest dimension where the bytes
 divide as its shards do, which for an even number is the weighted median. All nodes of a level are
 cut together, by histograms that close in on their medians, so the rows are never sorted for it.
+
+No cut can divide a point that fills much of a shard. The few of those are dealt out first, and the
+tree then fills every shard up to the same level.
 """
 
+import heapq
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from lagbook.llm.joins import spare_name
+from lagbook.operators import skew
 from lagbook.session import shuffle_partitions
 from lagbook.sources.workspace import materialize
 
@@ -23,26 +29,27 @@ _COORDINATE_BITS, _TIE_BITS = 22, 40
 _NO_CUT = 1 << (_COORDINATE_BITS + _TIE_BITS)
 # A level's histograms share this many bins, unless that leaves a node with too few.
 _HISTOGRAM_BINS, _LEAST_BINS = 1 << 14, 16
-# A cut is close enough once it is off by no more than this share of one shard, or once it has
-# passed over so many points that were too heavy to fit.
-_TOLERANCE, _MOST_PASSED_OVER = 0.001, 16
+# A cut is close enough once it is off by no more than this share of one shard.
+_TOLERANCE = 0.001
+# A point is bulky above this share of a shard, so there are fewer than four for each shard.
+_BULKY = 0.25
 
 
 @dataclass
 class _Search:
-    """A node's ``cut``, moving up through its keys until the ``wanted`` bytes lie on the left.
+    """A node's cut, moving up through its keys until the ``wanted`` bytes lie on the left.
 
-    It takes whole bins of keys. At one that is too heavy it waits, with that range in ``low`` and
-    ``high``, for finer bins. A single point that is too heavy is passed over and goes right.
+    It takes whole bins of keys into the ranges of ``left``. At one that is too heavy it waits, with
+    that range in ``low`` and ``high``, for finer bins. A bin in which no point fits goes right.
     """
 
     dimension: int = 0
     low: int = 0
     high: int = -1
     wanted: float = 0
-    cut: int = _NO_CUT
+    left: list[list[int]] = field(default_factory=list)
     ahead: list[Row] = field(default_factory=list)
-    passed_over: list[int] = field(default_factory=list)
+    has_passed: bool = True
 
     @property
     def is_waiting(self) -> bool:
@@ -51,13 +58,14 @@ class _Search:
     def advance(self, finer: list[Row], tolerance: float) -> None:
         self.ahead += sorted(finer, key=lambda found: -found.low)
         self.low, self.high = 0, -1
-        while self.ahead and self.wanted > tolerance and len(self.passed_over) < _MOST_PASSED_OVER:
+        while self.ahead and self.wanted > tolerance:
             found = self.ahead.pop()
             if found.weight <= self.wanted + tolerance:
                 self.wanted -= found.weight
-                self.cut = found.high
-            elif found.low == found.high:
-                self.passed_over.append(found.low)
+                self.left.append([found.low if self.has_passed else self.left.pop()[0], found.high])
+                self.has_passed = False
+            elif found.lightest > self.wanted + tolerance:
+                self.has_passed = True
             else:
                 self.low, self.high = found.low, found.high
                 return
@@ -77,8 +85,10 @@ def assign_shards(
 
     State either the number of ``shards`` or the ``target_bytes`` of one. Numbers and times among
     the ``dimensions`` are ordered by value, nulls first, and anything else by hash. Rows with an
-    equal ``group`` share a shard, unless they outweigh one: then ``id_column`` parts them. Repeated
-    rows get neighbouring slots, a null ``size`` counts as 0, and no rows give no rows.
+    equal ``group`` share a shard, unless they outweigh one: then they are cut by ``id_column`` into
+    as few as will hold them. A single row that outweighs a shard has one to itself, and the others
+    share the rest. Repeated rows get neighbouring slots, a null ``size`` counts as 0, and no rows
+    give no rows.
 
     ``rows`` is read a few times, so store it first if it is costly to compute.
     """
@@ -86,22 +96,26 @@ def assign_shards(
         raise ValueError("give one of shards and target_bytes, as a positive number")
     if not dimensions:
         raise ValueError("give at least one dimension")
-    unit = F.xxhash64(id_column if group is None else group)
-    points = _points(rows, unit, size, dimensions)
+    key, weight = spare_name(rows, "unit"), F.greatest(size, F.lit(0)).cast("long")
+    keyed = rows.withColumn(key, F.xxhash64(id_column if group is None else group))
+    points = _points(keyed, key, weight, dimensions)
     total = points.agg(F.sum("weight")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
+    even_share = total / shards
 
     # Fewer groups than there are shards can outweigh a shard.
-    heavy = points.where((F.col("weight") > total / shards) & (F.col("n_rows") > 1)).collect()
+    heavy = points.where((F.col("weight") > even_share) & (F.col("n_rows") > 1)).collect()
     if heavy:
-        is_heavy = unit.isin([point.unit for point in heavy])
-        unit = F.when(is_heavy, F.xxhash64(unit, id_column)).otherwise(unit)
-        points = _points(rows, unit, size, dimensions)
-
-    leaves = _grow_tree(points, len(dimensions), shards, _TOLERANCE * total / shards)
-    key = spare_name(rows, "unit")
-    keyed = rows.withColumn(key, unit).drop("shard", "slot")
-    assigned = keyed.join(leaves.toDF(key, "shard"), key)
+        members = keyed.where(F.col(key).isin([point.unit for point in heavy]))
+        member = F.xxhash64(key, id_column)
+        names = spare_name(rows, "member"), spare_name(rows, "part")
+        parts = _fewest_parts(members.select(key, member, weight), even_share).toDF(*names)
+        keyed = keyed.join(parts, member == F.col(names[0]), "left")
+        keyed = keyed.withColumn(key, F.coalesce(names[1], key)).drop(*names)
+        points = _points(keyed, key, weight, dimensions)
+
+    leaves = _place_points(points, len(dimensions), shards, total)
+    assigned = keyed.drop("shard", "slot").join(leaves.toDF(key, "shard"), key)
     return _number_slots(assigned, [id_column, key], shards).drop(key)
 
 
@@ -111,17 +125,47 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _points(rows: DataFrame, unit: Column, size: Column | str, names: Sequence[str]) -> DataFrame:
+def _points(rows: DataFrame, unit: str, weight: Column, names: Sequence[str]) -> DataFrame:
     """One weighted point for each set of rows that stays together, at the place of its lowest."""
     place = F.array(*(_coordinate(rows, name) for name in names))
-    points = rows.groupBy(unit.alias("unit")).agg(
-        F.sum(F.greatest(size, F.lit(0)).cast("long")).alias("weight"),
+    points = rows.groupBy(F.col(unit).alias("unit")).agg(
+        F.sum(weight).alias("weight"),
         F.count("*").alias("n_rows"),
         F.min(place).alias("place"),
     )
     return materialize(points, "points")
 
 
+def _fewest_parts(rows: DataFrame, capacity: float) -> DataFrame:
+    """Given units, their members and weights, fill part after part. Returns each member's part."""
+    members = rows.toDF("unit", "member", "weight").groupBy("unit", "member")
+    members = members.agg(F.sum("weight").alias("weight"))
+    pieces = skew.cut_into_pieces(members, ["unit"], ["member"])
+    running = {"before": (skew.SUM, F.col("weight"))}
+    filled = skew.fold_across_pieces(pieces, ["unit"], ["member"], running)
+    number = F.floor((F.zeroifnull("before") + F.col("weight") / 2) / capacity)
+    return materialize(filled.select("member", F.xxhash64("unit", number).alias("part")), "parts")
+
+
+def _place_points(points: DataFrame, n_dimensions: int, shards: int, total: int) -> DataFrame:
+    """The shard of each unit. Bulky ones go to the emptiest shard, the heaviest first."""
+    is_bulky = F.col("weight") > _BULKY * total / shards
+    loads, dealt = [(0, shard) for shard in range(shards)], []
+    for weight, unit in sorted(points.where(is_bulky).select("weight", "unit").collect())[::-1]:
+        load, shard = loads[0]
+        heapq.heapreplace(loads, (load + weight, shard))
+        dealt.append({"unit": unit, "shard": shard})
+
+    # The level is what the shards that are not above it come to when they share all that is left.
+    left_over = total - sum(load for load, _ in loads)
+    lightest = enumerate(accumulate(load for load, _ in sorted(loads)), 1)
+    level = min((left_over + held) / count for count, held in lightest)
+    rooms = {shard: level - load for load, shard in loads if load < level} or {min(loads)[1]: 0}
+    leaves = _grow_tree(points.where(~is_bulky), n_dimensions, rooms, _TOLERANCE * level)
+    bulky = F.inline(F.from_json(F.lit(json.dumps(dealt)), "array<struct<unit: long, shard: int>>"))
+    return materialize(leaves.union(points.sparkSession.range(1).select(bulky)), "leaves")
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
     value, kind = F.col(name), rows.schema[name].dataType
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
@@ -160,45 +204,47 @@ def _descend(tree: Sequence[_Search]) -> Column:
 
     def child(node: Column, _: Column) -> Column:
         key = _cut_key(tree, node)
-        passed_over = _of_node([search.passed_over for search in tree], node, "array<bigint>")
-        is_beyond = key > _of_node([search.cut for search in tree], node)
-        return 2 * node + 1 + (is_beyond | F.array_contains(passed_over, key)).cast("int")
+        left = _of_node([search.left for search in tree], node, "array<array<bigint>>")
+        return 2 * node + 2 - F.exists(left, lambda ends: key.between(ends[0], ends[1])).cast("int")
 
     levels = F.array_repeat(F.lit(0), len(tree).bit_length())
     return F.aggregate(levels, F.lit(0), child) - len(tree)
 
 
-def _grow_tree(points: DataFrame, n_dimensions: int, shards: int, tolerance: float) -> DataFrame:
-    """The shard of each unit."""
+def _grow_tree(
+    points: DataFrame, n_dimensions: int, rooms: Mapping[int, float], tolerance: float
+) -> DataFrame:
+    """The shard of each unit, given the bytes that each shard has room for."""
     points = _with_keys(points, n_dimensions)
-    tree, nodes = [], [range(shards)]
+    tree, nodes = [], [sorted(rooms)]
     while any(len(owned) > 1 for owned in nodes):
         placed = points.withColumn("node", _descend(tree))
-        searches = _start_searches(placed, nodes, n_dimensions)
+        by_node = [[rooms[shard] for shard in owned] for owned in nodes]
+        searches = _start_searches(placed, by_node, n_dimensions)
         while any(search.is_waiting for search in searches):
             _narrow_searches(placed, searches, tolerance)
         tree += searches
         nodes = [half for owned in nodes for half in _halves(owned)]
-    shard = _of_node([owned.start for owned in nodes], _descend(tree), "int")
-    return materialize(points.select("unit", shard.alias("shard")), "leaves")
+    shard = _of_node([min(owned, default=0) for owned in nodes], _descend(tree), "int")
+    return points.select("unit", shard.alias("shard"))
 
 
-def _halves(owned: range) -> tuple[range, range]:
+def _halves(owned: list) -> tuple[list, list]:
     middle = (len(owned) + 1) // 2
     return owned[:middle], owned[middle:]
 
 
-def _start_searches(points: DataFrame, nodes: Sequence[range], n_dimensions: int) -> list[_Search]:
+def _start_searches(points: DataFrame, rooms: Sequence[list], n_dimensions: int) -> list[_Search]:
     """Choose the widest dimension of each node that has points and more than one shard."""
     keys = [F.col("keys")[index] for index in range(n_dimensions)]
     ranges = F.array(*(F.array(F.min(key), F.max(key)) for key in keys))
-    searches = [_Search() for _ in nodes]
+    searches = [_Search(left=[[0, _NO_CUT]]) for _ in rooms]
     for node, weight, extents in points.groupBy("node").agg(F.sum("weight"), ranges).collect():
-        if len(nodes[node]) > 1:
+        if len(rooms[node]) > 1:
             widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
             widest = widths.index(max(widths))
-            wanted = weight * len(_halves(nodes[node])[0]) / len(nodes[node])
-            searches[node] = _Search(widest, *extents[widest], wanted, cut=-1)
+            wanted = weight * sum(_halves(rooms[node])[0]) / sum(rooms[node])
+            searches[node] = _Search(widest, *extents[widest], wanted)
     return searches
 
 
@@ -210,7 +256,10 @@ def _narrow_searches(points: DataFrame, searches: Sequence[_Search], tolerance:
     key = _cut_key(searches, F.col("node"))
     number = F.when(key.between(low, high), F.call_function("div", key - low, width))
     histogram = points.groupBy("node", number.alias("bin")).agg(
-        F.sum("weight").alias("weight"), F.min(key).alias("low"), F.max(key).alias("high")
+        F.sum("weight").alias("weight"),
+        F.min("weight").alias("lightest"),
+        F.min(key).alias("low"),
+        F.max(key).alias("high"),
     )
     bins: dict[int, list[Row]] = {}
     for row in histogram.collect():

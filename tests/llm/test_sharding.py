@@ -1,3 +1,4 @@
+import random
 import re
 import zlib
 from datetime import date
@@ -44,6 +45,51 @@ def test_cuts_fall_on_the_weighted_median_of_the_widest_dimension(spark):
     assert (rows.shard == 2 * (rows.x >= 2) + (rows.y >= 4)).all()
 
 
+def plain_tree(rows, shards):
+    """The ids in each leaf. Both dimensions of the rows have the same range."""
+    if shards == 1:
+        return [{row[0] for row in rows}]
+    widest = max((2, 3), key=lambda d: max(row[d] for row in rows) - min(row[d] for row in rows))
+    ordered, left = sorted(rows, key=lambda row: row[widest]), (shards + 1) // 2
+    cut = len(rows) * left // shards
+    return plain_tree(ordered[:cut], left) + plain_tree(ordered[cut:], shards - left)
+
+
+def test_the_leaves_equal_those_of_a_plain_recursive_tree(spark):
+    rng = random.Random(1)
+    rows = [(n, 7, rng.random() ** 3, rng.random()) for n in range(218)]
+    rows += [(218, 7, 0.0, 0.0), (219, 7, 1.0, 1.0)]
+    points = table(spark, rows, "doc_id long, size int, x double, y double")
+    placed = checked(assign_shards(points, "size", ["x", "y"], shards=11), 220)
+    assert list(placed.groupby("shard").doc_id.agg(set)) == plain_tree(rows, 11)
+
+
+@pytest.mark.parametrize(("count", "size"), [(1, 200_000), (40, 40_000), (200, 10_000)])
+def test_heavy_rows_leave_no_shard_short(spark, count, size):
+    heavy = f"id % 50 = 0 AND id < {50 * count}"
+    rows = spark.range(12_000).selectExpr("id AS doc_id", f"if({heavy}, {size}, 100) AS size")
+    placed = checked(assign_shards(rows, "size", ["doc_id"], shards=24), 12_000)
+    sizes = sorted(placed.groupby("shard")["size"].sum())
+    assert len(sizes) == 24 and sizes[-1] <= max(size, 1.01 * sizes[0])
+    assert sizes[-2] < 1.01 * sizes[0]
+
+
+@pytest.mark.parametrize(("copies", "shards"), [(400, 1), (430, 2), (3000, 8)])
+def test_a_group_takes_no_more_shards_than_it_fills(spark, copies, shards):
+    rows = spark.range(10_000).selectExpr("id AS doc_id", f"greatest(id, {copies - 1}) AS text")
+    placed = checked(assign_shards(rows, F.lit(9), ["doc_id"], shards=24, group="text"), 10_000)
+    assert placed[placed.doc_id < copies].shard.nunique() == shards
+    assert placed.shard.value_counts().between(414, 420).all()
+
+
+def test_null_and_empty_texts_weigh_only_their_overhead(spark, tmp_path):
+    rows = [(1, None, None, None), (2, "", "en", "a"), (3, "é", "en", None)]
+    documents = table(spark, rows, "doc_id long, text string, lang string, source string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = checked(jobs.shard_plan(spark, str(tmp_path)), 3).sort_values("doc_id")
+    assert list(placed["size"]) == [8, 8, 10] and list(placed.text_crc32)[:2] == [0, 0]
+
+
 def test_a_hot_source_and_a_hot_group_are_cut_through(spark, tmp_path):
     rows = spark.range(30_000).selectExpr(
         "id AS doc_id",
