@@ -1,12 +1,12 @@
 """The part of CSS that decides what a page shows: which elements a rule reaches, and which wins.
 
 Selectors may combine tags, classes, ids and attributes, as descendants or children. Rules with
-other selectors, and those under a condition such as ``@media``, are passed over.
+other selectors are passed over. Media queries are answered for a desktop screen.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import count
 from typing import NamedTuple
@@ -23,6 +23,8 @@ _SELECTOR = re.compile(r"(?:[^,(]|\([^)]*+)++")
 _TRAIT = re.compile(r"""\*|[.#]?[\w-]++|\[[\w-]++(?:=["']?[\w-]*+["']?)?\]""")
 # An element's own style outranks any count of ids, classes and tags.
 _INLINE = (float("inf"),)
+_WIDTH_LIMIT = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]{1,9}(?:\.[0-9]*)?)(px|r?em)\s*\)")
+_SCREEN_PIXELS, _PIXELS_PER_EM = 1280, 16
 
 
 class _Declaration(NamedTuple):
@@ -37,76 +39,97 @@ class _Declaration(NamedTuple):
 
 @dataclass(eq=False)
 class _Step:
-    """What one element of a selector must have, and the step that one around it must have met."""
+    """How far some selectors have got, and the strongest declarations of those that end here."""
 
-    traits: frozenset[str]
-    outer: "_Step | None"
-    is_child: bool
-    declarations: list[_Declaration] = field(default_factory=list)
+    declarations: dict[str, _Declaration] = field(default_factory=dict)
 
 
 class Surroundings(NamedTuple):
-    """The steps that an element's parent and ancestors met, so that none is visited again."""
+    """The steps that an element's ancestors and its parent met, so none is visited again.
+
+    ``None`` is the step before a selector's first, which everything has met.
+    """
 
+    ancestors: frozenset[_Step | None] = frozenset([None])
     parent: frozenset[_Step] = frozenset()
-    ancestors: frozenset[_Step] = frozenset()
 
-    def admit(self, step: _Step) -> bool:
-        return not step.outer or step.outer in (self.parent if step.is_child else self.ancestors)
+
+class _Compound(NamedTuple):
+    """What one element must have, and where that leads from an ancestor's or a parent's step."""
+
+    traits: frozenset[str]
+    onward: tuple[dict[_Step | None, _Step], dict[_Step, _Step]]
+
+    def steps(self, around: Surroundings) -> Iterator[_Step]:
+        for onward, met in zip(self.onward, around):
+            fewer, more = sorted((onward, met), key=len)
+            yield from (onward[outer] for outer in fewer if outer in more)
 
 
 class Styles:
-    """The rules of a page's style sheets, with each step filed under one of its traits."""
+    """The rules of a page's style sheets. Selectors share the steps that they have in common."""
 
-    def __init__(self, sheets: Iterable[str]):
-        self._steps: dict[str, list[_Step]] = defaultdict(list)
+    def __init__(self, sheets: Iterable[Element]):
+        self._compounds: dict[frozenset[str], _Compound] = {}
+        self._by_trait: dict[str, list[_Compound]] = defaultdict(list)
         self._order = count()
         for sheet in sheets:
-            self._read(sheet)
+            if _is_for_screen(sheet.attributes.get("media", "")):
+                self._read(*sheet.children)
 
     def of(self, element: Element, around: Surroundings) -> tuple[dict[str, str], Surroundings]:
         """The properties declared for an element, and the surroundings of its children."""
         declarations = []
-        if self._steps:
+        if self._compounds:
             traits = _traits(element)
-            filed = (step for trait in traits for step in self._steps.get(trait, ()))
-            met = frozenset(step for step in filed if step.traits <= traits and around.admit(step))
-            declarations = [declaration for step in met for declaration in step.declarations]
+            filed = (compound for trait in traits for compound in self._by_trait.get(trait, ()))
+            met = frozenset(s for one in filed if one.traits <= traits for s in one.steps(around))
+            declarations = [found for step in met for found in step.declarations.values()]
             ancestors = around.ancestors if met <= around.ancestors else around.ancestors | met
-            around = Surroundings(met, ancestors)
+            around = Surroundings(ancestors, met)
         if "style" in element.attributes:
             declarations += self._declarations(_properties(element.attributes["style"]), _INLINE)
         return {found.name: found.value for found in sorted(declarations)}, around
 
     def _read(self, sheet: str) -> None:
-        depth, selectors = 0, ""
+        holds_rules, selectors = [True], ""
         for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _COMMENT.sub("", sheet)):
             if brace == "{":
-                selectors = "" if depth else text.rpartition(";")[2]
-                depth += 1
+                selectors = text.rpartition(";")[2] if holds_rules[-1] else ""
+                _, is_media, queries = selectors.lower().partition("@media")
+                holds_rules.append(bool(is_media) and _is_for_screen(queries))
             else:
                 properties = _properties(text)
                 for selector in _SELECTOR.findall(selectors) if properties else ():
                     self._add(selector, properties)
-                depth, selectors = max(0, depth - 1), ""
+                selectors = ""
+                if len(holds_rules) > 1:
+                    holds_rules.pop()
 
     def _add(self, selector: str, properties: list[tuple]) -> None:
-        steps, is_child = [], False
+        step, is_child, signs = None, False, []
         for part in selector.replace(">", " > ").split():
             if part != ">":
                 written = _TRAIT.findall(part)
                 if "".join(written) != part:
                     return
                 traits = (t.lower() if t[0].isalpha() else re.sub("[\"']", "", t) for t in written)
-                steps.append(_Step(frozenset(traits), steps[-1] if steps else None, is_child))
+                step = self._compound(frozenset(traits)).onward[is_child].setdefault(step, _Step())
+                signs += (trait[0] for trait in written)
             is_child = part == ">"
-        if not steps or is_child:
+        if not step or is_child:
             return
-        signs = [trait[0] for step in steps for trait in step.traits]
         ids, classes, tags = signs.count("#"), sum(map(signs.count, ".[")), map(str.isalpha, signs)
-        steps[-1].declarations = self._declarations(properties, (ids, classes, sum(tags)))
-        for step in steps:
-            self._steps[min(step.traits)].append(step)
+        for new in self._declarations(properties, (ids, classes, sum(tags))):
+            step.declarations[new.name] = max(new, step.declarations.get(new.name, new))
+
+    def _compound(self, traits: frozenset[str]) -> _Compound:
+        """Each is filed once, under the trait that has the fewest so far."""
+        if traits not in self._compounds:
+            self._compounds[traits] = _Compound(traits, ({}, {}))
+            lists = (self._by_trait[trait] for trait in sorted(traits))
+            min(lists, key=len).append(self._compounds[traits])
+        return self._compounds[traits]
 
     def _declarations(self, properties: list[tuple], specificity: tuple) -> list[_Declaration]:
         return [
@@ -115,6 +138,22 @@ class Styles:
         ]
 
 
+def _is_for_screen(queries: str) -> bool:
+    """Whether one of some media queries holds. Of the features, only limits on width are known."""
+
+    def is_true(term: str) -> bool:
+        if limit := _WIDTH_LIMIT.fullmatch(term):
+            pixels = float(limit[2]) * (1 if limit[3] == "px" else _PIXELS_PER_EM)
+            return pixels <= _SCREEN_PIXELS if limit[1] == "min" else pixels >= _SCREEN_PIXELS
+        return term in ("", "all", "screen")
+
+    def holds(query: str) -> bool:
+        terms = query.removeprefix("only ").removeprefix("not ").split(" and ")
+        return all(map(is_true, terms)) != query.startswith("not ")
+
+    return any(holds(" ".join(query.split())) for query in queries.lower().split(","))
+
+
 def _properties(text: str) -> list[tuple]:
     return _DECLARATION.findall(text.lower())
 

@@ -1,13 +1,12 @@
 """The visible text of web pages, laid out much as a text browser would show it."""
 
 import re
-import unicodedata
 from collections.abc import Iterator
-from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lagbook.llm.html_layout import Cell, Lines, grid
 from lagbook.llm.html_styles import Styles, Surroundings
 from lagbook.llm.html_tree import (
     BLOCKS,
@@ -26,59 +25,14 @@ _UNSHOWN = frozenset(
     " style template title video".split()
 )
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea"}
-_INDENTS = {"blockquote": "  ", "dd": "  "}
-_COLUMN_GAP = 2
-# A table that is wider or nested deeper arranges a page and not data, so its cells are set one
-# below the other.
-_WIDEST_TABLE, _DEEPEST_TABLE = 240, 8
-_DEEPEST_INDENT = 40
-
-_BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+_INDENTS = {"blockquote": 2, "dd": 2}
+# The HTML standard reads a larger column span as this.
+_WIDEST_SPAN = 1000
+
 # The Roman numerals and their values.
 _ROMAN = dict(M=1000, CM=900, D=500, CD=400, C=100, XC=90, L=50, XL=40, X=10, IX=9, V=5, IV=4, I=1)
 
 
-class _Lines:
-    """Text being set. Breaks and spaces are held back until something visible follows them."""
-
-    def __init__(self):
-        self._parts: list[str] = []
-        self._breaks, self._space = 0, False
-        self.indent, self.marker = "", ""
-
-    def end_block(self, breaks: int) -> None:
-        if not self.marker:
-            self._breaks = max(self._breaks, breaks)
-
-    def end_line(self) -> None:
-        self._breaks += 1
-
-    def flow(self, text: str) -> None:
-        text = _BLANKS.sub(" ", text)
-        self._space |= text.startswith(" ")
-        if words := text.strip(" "):
-            self._put(words)
-            self._space = text.endswith(" ")
-
-    def verbatim(self, text: str) -> None:
-        for number, line in enumerate(text.split("\n")):
-            self._breaks += number > 0
-            if line:
-                self._put(line)
-
-    def _put(self, text: str) -> None:
-        if self._breaks or not self._parts:
-            margin = self.marker.rjust(len(self.indent))
-            self._parts.append("\n" * self._breaks * bool(self._parts) + margin)
-        elif self._space:
-            self._parts.append(" ")
-        self._parts.append(text)
-        self._breaks, self._space, self.marker = 0, False, ""
-
-    def __str__(self) -> str:
-        return "".join(self._parts)
-
-
 class _Numbering:
     """Counts the items of an ordered list up or down, in digits, letters or Roman numerals."""
 
@@ -105,20 +59,13 @@ class _Numbering:
 class _Context(NamedTuple):
     """What an element inherits: where its text goes, how it is set, and what it lies within."""
 
-    lines: _Lines
+    lines: Lines
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
     has_markers: bool = True
     numbers: _Numbering | None = None
     around: Surroundings = Surroundings()
-    tables: int = 0
-
-
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
 
 
 # A renderer yields the children that it wants set before it goes on, instead of recursing.
@@ -126,11 +73,11 @@ _Steps = Iterator[tuple[Element | str, _Context]]
 
 
 class _Renderer:
-    def __init__(self, style_sheets: list[str]):
+    def __init__(self, style_sheets: list[Element]):
         self._styles = Styles(style_sheets)
 
     def render(self, root: Element) -> str:
-        lines = _Lines()
+        lines = Lines()
         stack = [self._element(root, _Context(lines))]
         while stack:
             node, context = next(stack[-1], (None, None))
@@ -140,7 +87,7 @@ class _Renderer:
                 stack.append(self._element(node, context))
             elif context.visible:
                 (context.lines.verbatim if context.verbatim else context.lines.flow)(node)
-        return str(lines).replace("\xa0", " ").replace("\xad", "")
+        return lines.box().text().replace("\xa0", " ").replace("\xad", "")
 
     def _enter(self, element: Element, context: _Context) -> tuple[_Context | None, str]:
         """The context inside an element, or none if it is not displayed, and its display type."""
@@ -179,15 +126,15 @@ class _Renderer:
             context = context._replace(in_list=True, numbers=numbers)
         elif tag == "li" and breaks and context.has_markers:
             marker = f"{context.numbers.label(element)}. " if context.numbers else "- "
-            lines.marker = (lines.marker + marker)[-_DEEPEST_INDENT:]
-            lines.indent = (indent + " " * len(marker))[:_DEEPEST_INDENT]
+            lines.marker += marker
+            lines.indent += len(marker)
         elif tag in _INDENTS:
-            lines.indent = (indent + _INDENTS[tag])[:_DEEPEST_INDENT]
+            lines.indent += _INDENTS[tag]
         elif tag == "details" and "open" not in element.attributes:
             children = [child for child in children if _tag(child) == "summary"][:1]
 
-        if tag == "table" and context.tables < _DEEPEST_TABLE:
-            yield from self._table(element, context._replace(tables=context.tables + 1))
+        if tag == "table":
+            yield from self._table(element, context)
         else:
             yield from ((child, context) for child in children)
         lines.indent = indent
@@ -197,27 +144,27 @@ class _Renderer:
 
     def _table(self, table: Element, context: _Context) -> _Steps:
         """Set each cell apart and then the grid. Captions and stray content come before it."""
-        grid: list[list[_Cell]] = []
-        covered_until: dict[int, int] = {}
+        rows: list[list[Cell]] = []
+        # For a column under a cell from a row above: the first row below it, and the column after.
+        covered: dict[int, tuple[int, int]] = {}
         column = 0
         for node, inner in self._table_parts(table, context):
             if _tag(node) == "tr":
-                grid.append([])
+                rows.append([])
                 column = 0
             elif _tag(node) not in CELLS:
                 yield node, inner
             elif self._enter(node, inner)[0]:
-                own = _Lines()
+                own = Lines(in_cell=True)
                 yield node, inner._replace(lines=own)
-                while covered_until.get(column, 0) > len(grid):
-                    column += 1
-                span = min(max(1, _integer(node, "colspan", 1)), _WIDEST_TABLE)
-                for spanned in range(column, min(column + span, _WIDEST_TABLE)):
-                    covered_until[spanned] = len(grid) + _integer(node, "rowspan", 1)
-                grid[-1].append(_Cell(column, span, str(own).split("\n")))
-                column += span
-        context.lines.end_block(1)
-        context.lines.verbatim("\n".join(_grid_lines(grid)))
+                while column in covered and covered[column][0] > len(rows):
+                    column = covered[column][1]
+                stop = column + min(max(1, _integer(node, "colspan", 1)), _WIDEST_SPAN)
+                if (height := _integer(node, "rowspan", 1)) > 1:
+                    covered |= dict.fromkeys(range(column, stop), (len(rows) + height, stop))
+                rows[-1].append(Cell(column, stop, own.box()))
+                column = stop
+        context.lines.put_box(grid(rows))
 
     def _table_parts(self, parent: Element, context: _Context) -> _Steps:
         """The displayed rows of a table, each followed by what it holds."""
@@ -239,41 +186,12 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(number[1]) if number else default
 
 
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    spacing = (c for c in line if unicodedata.category(c) not in ("Mn", "Cf"))
-    return sum(2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in spacing)
-
-
-def _grid_lines(grid: list[list[_Cell]]) -> Iterator[str]:
-    cells = [cell for row in grid for cell in row]
-    n_columns = max((cell.column + cell.span for cell in cells), default=0)
-    widths = [0] * n_columns
-    for column, span, lines in sorted(cells, key=lambda cell: cell.span):
-        lacking = max(map(_width, lines)) + _COLUMN_GAP - sum(widths[column : column + span])
-        widths[column + span - 1] += max(0, lacking)
-    if sum(widths) > _WIDEST_TABLE:
-        yield from (line for cell in cells if any(cell.lines) for line in cell.lines)
-        return
-    starts = [0, *accumulate(widths)]
-    for row in grid:
-        for texts in zip_longest(*(cell.lines for cell in row), fillvalue=""):
-            line = ""
-            for cell, text in zip(row, texts):
-                if text:
-                    line += " " * (starts[cell.column] - _width(line)) + text
-            if line:
-                yield line
-
-
 def render_html(html: str) -> str:
     """All visible text of a page.
 
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List
-    items get a dash or number and hang indented, and table cells line up in columns. Scripts,
-    metadata, comments, and what attributes or style rules hide are left out.
+    items get a dash or number and hang indented, and table cells line up in columns, with long
+    ones wrapped. Scripts, metadata, comments, and what attributes or style rules hide are left out.
     """
     root, style_sheets = parse_html(html)
     return _Renderer(style_sheets).render(root)

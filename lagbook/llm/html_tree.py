@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 # Groups of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,6 +66,10 @@ class _Builder:
     def current_tag(self) -> str:
         return self._open[-1].tag
 
+    @property
+    def is_inert(self) -> bool:
+        return bool(self._innermost(["template"]))
+
     def text(self, text: str) -> None:
         if text:
             self._open[-1].children.append(text)
@@ -79,6 +84,8 @@ class _Builder:
             if not self._depths["table"]:
                 return
             self._return_to_parent(tag)
+        if tag == "a":
+            self._end_link()
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
@@ -92,6 +99,8 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag == "br":
             self.start(tag, {})
+        elif tag == "a":
+            self._end_link()
         elif tag == "table":
             self._close([tag], ["template"])
         elif tag in _TABLE_PARTS:
@@ -106,6 +115,18 @@ class _Builder:
         else:
             self._close([tag], _SCOPES, BLOCKS)
 
+    def _end_link(self) -> None:
+        """End an open link. Blocks open in it move out, with a copy of it around their text."""
+        depth = self._innermost(["a"])
+        if not depth or self._innermost(_SCOPES) > depth:
+            return
+        link, inside = self._open[depth], list(pairwise(self._open[depth:]))
+        self._close_from(depth)
+        blocks = [parent.children.pop() for parent, child in inside if child.tag in BLOCKS]
+        for block in blocks:
+            block.children = [Element(link.tag, link.attributes, block.children)]
+            self._push(block)
+
     def _return_to_parent(self, part: str) -> None:
         """End whatever is open inside the element that a table part belongs in."""
         parents = ["table"]
@@ -150,8 +171,8 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in found}
 
 
-def parse_html(html: str) -> tuple[Element, list[str]]:
-    """The tree of a page, and the texts of its style sheets. No input is an error."""
+def parse_html(html: str) -> tuple[Element, list[Element]]:
+    """The tree of a page, and its style elements outside templates. No input is an error."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, style_sheets, position = _Builder(), [], 0
     while markup := _MARKUP.search(html, position):
@@ -163,14 +184,15 @@ def parse_html(html: str) -> tuple[Element, list[str]]:
         if markup["end"]:
             builder.end(tag)
             continue
-        builder.start(tag, _attributes(attributes), attributes.endswith("/"))
+        given = _attributes(attributes)
+        builder.start(tag, given, attributes.endswith("/"))
         if tag in _RAW_ENDS and builder.current_tag == tag:
             end = _RAW_ENDS[tag].search(html, position)
             raw = html[position : end.start() if end else len(html)]
             builder.text(_decoded(raw) if tag == "textarea" else raw)
             position += len(raw)
-            if tag == "style":
-                style_sheets.append(raw)
+            if tag == "style" and not builder.is_inert:
+                style_sheets.append(Element(tag, given, [raw]))
         elif tag == "pre" and html.startswith("\n", position):
             position += 1
     builder.text(_decoded(html[position:]))

@@ -71,7 +71,23 @@ PAGES = {
         "a  b   c  e\n   dd",
     ),
     "stray content": ("<table>x<tr><td>a<tr hidden><td>b</table><td>c", "x\na\n\nc"),
-    "layout table": (f"<table><td>menu<td>{'w' * 300}</table>", f"menu\n{'w' * 300}"),
+    "long word in a cell": (f"<table><td>menu<td>{'w' * 300}</table>", f"menu  {'w' * 300}"),
+    "long cell": (
+        f"<table><td>{'word ' * 17}<td>a<tr><td>b<td>c",
+        f"{'word ' * 16} a\nword\n{'b':81}c",
+    ),
+    "print sheet": ("<style media=print>.x {display:none}</style><p class=x>a", "a"),
+    "sheet in a template": ("<template><style>p {display:none}</style></template><p>a", "a"),
+    "media queries": (
+        "<style media='print, screen'>@media screen {.a {display:none}}"
+        "@media only screen and (min-width: 48em) {@media not print {.b {display:none}}}"
+        "@media screen and (max-width: 600px) {.c {display:none}} .d {display:none}"
+        "@supports (color: red) {@media screen {.e {display:none}}}</style>"
+        "<p class=a>a<p class=b>b<p class=c>c<p class=d>d<p class=e>e",
+        "c\n\ne",
+    ),
+    "link in a link": ("<a hidden href=x>one<a href=y>two</a>three", "twothree"),
+    "link that ends in a block": ("<a hidden><ul><li>one</a>two<li>three", "- two\n- three"),
     "cut off": ("a<svg><title>t</title><path/></svg>b<a href='", "ab"),
     "closed title in a drawing": ("a<svg><title/></svg>b", "ab"),
 }
@@ -103,6 +119,38 @@ def test_hostile_pages_take_little_time(unit):
     assert time.process_time() - start < 20
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(1, 40), st.integers(1, 4), st.randoms())
+def test_a_table_of_any_width_equals_padding_each_cell(n_columns, n_rows, rng):
+    rows = [["x", *("y" * rng.randint(0, 20) for _ in range(n_columns))] for _ in range(n_rows)]
+    widths = [max(map(len, column)) for column in zip(*rows)]
+    page = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows)
+    padded = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in rows]
+    assert render_html(page).split("\n") == padded
+
+
+@pytest.mark.parametrize("depth", [8, 9, 100])
+def test_lists_and_tables_nest_alike_at_every_depth(depth):
+    assert render_html("<ul><li>x" * depth).split("\n") == ["  " * n + "- x" for n in range(depth)]
+    assert render_html("<ol><li>" * depth + "x") == "1. " * depth + "x"
+    assert render_html("<table><td>x<td>" * depth + "a<br>b").split("\n") == [
+        "x  " * depth + "a",
+        "   " * depth + "b",
+    ]
+
+
+@pytest.mark.parametrize("selector", [".c{} p", "p", ".a.c{}", "div > p .c{}"])
+def test_rules_and_elements_cost_their_sum_and_not_their_product(selector):
+    def seconds(count):
+        rules = "".join(selector.format(n) + "{display:block}" for n in range(count))
+        start = time.process_time()
+        page = f"<style>{rules}</style><div>" + "<p class=a>x" * count
+        assert render_html(page).count("x") == count
+        return time.process_time() - start
+
+    assert seconds(16_000) < 16 * 4 * seconds(1000) + 1
+
+
 def test_deep_nesting_does_not_slow_descendant_rules():
     start = time.process_time()
     page = "<style>.a div div, div > div b {display:none}</style>" + "<div>x" * 20_000 + "<b>x"
