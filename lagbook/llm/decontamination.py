@@ -1,154 +1,24 @@
 """Finding benchmark items inside training documents.
 
-Windows about as long as the items slide over every word of every text. A window whose SimHash lies
-within a Hamming radius of an item's is a candidate, and is then compared with the item shingle by
-shingle. The benchmark travels to the documents in parts of bounded size, so no text is shuffled.
+The items are fingerprinted and weighted by Spark, and then travel to the documents, so no text is
+shuffled. :mod:`lagbook.llm.leak_scanner` says how each batch is searched.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagbook.llm.hashing import distinct, shingle_hashes, word_hashes
 from lagbook.llm.joins import drop_rows, row_key
-from lagbook.llm.simhash import MAX_WEIGHT, HammingIndex, running_votes, window_fingerprints
-from lagbook.llm.texts import content, map_text, slices
-from lagbook.llm.words import WordReader, Words
+from lagbook.llm.leak_scanner import ITEM, LEAKS, Matching, Scanner
+from lagbook.llm.texts import content, map_text
 from lagbook.operators.skew import join_splittable
-from lagbook.sources.workspace import materialize, new_folder
+from lagbook.sources.workspace import materialize
 
-PART_BYTES = 2 << 20
+PART_BYTES = 16 << 20
 
-_LEAKS = "row_key long, doc_id long, item_id long, first_word long, similarity double"
 # However short an item is, it takes as much room in the index as a text of this size.
 _LEAST_ITEM_BYTES = 64
-_WINDOW_GROWTH = 1.25
-# Over longer windows the common words outvote the rest, and all texts of a language look alike.
-# A longer item is covered by overlapping stretches of this size.
-_LONGEST_WINDOW, _LONG_ITEM_STRIDE = 60, 4
-_WORDS_PER_STEP = 8192
-_SLICE_BYTES = 1 << 17
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak: a window that holds ``threshold`` of an item's shingles by weight.
-
-    Words are runs of letters and digits, whatever their case. A shingle weighs one over the number
-    of different items that have it, so the wording of a shared template counts for little. Every
-    window within ``radius`` bits is examined: a verbatim copy always is, an edited one usually.
-    At the default threshold a tenth of the words may differ, which moves about 9 of the 64 bits.
-    """
-
-    shingle_words: int = 3
-    threshold: float = 0.7
-    radius: int = 11
-
-
-class _Item(NamedTuple):
-    item_id: int | None
-    text: str
-    shingles: np.ndarray
-    weights: np.ndarray
-
-
-def _votes(words: Words) -> np.ndarray:
-    """Longer words are rarer, and count more in a fingerprint."""
-    return words.lengths.clip(max=MAX_WEIGHT)
-
-
-def _window_size(n_words: int) -> int:
-    """The largest of a few geometrically spaced sizes that fits in an item."""
-    size = 1
-    while (larger := math.ceil(size * _WINDOW_GROWTH)) <= min(n_words, _LONGEST_WINDOW):
-        size = larger
-    return size
-
-
-@dataclass(frozen=True)
-class _Scanner:
-    """Searches batches of documents for one part of the benchmark."""
-
-    items: list[_Item]
-    matching: Matching
-    read: WordReader = field(default_factory=WordReader)
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                if leaks := self._leaks(batch["text"][part].to_pylist()):
-                    rows, item_ids, starts, similarities = map(list, zip(*leaks))
-                    found = batch[part].select(["row_key", "doc_id"]).take(rows)
-                    found = found.append_column("item_id", pa.array(item_ids, pa.int64()))
-                    found = found.append_column("first_word", pa.array(starts, pa.int64()))
-                    yield found.append_column("similarity", pa.array(similarities, pa.float64()))
-
-    def _leaks(self, texts: list[str]) -> list[tuple]:
-        """For each text and item that match, the best window; among equals the first."""
-        words = self.read(texts)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for row, item, start in self._candidates(words):
-            known = best.get((row, item), (self.matching.threshold, -math.inf))
-            if known < (1.0, -start):
-                rest = words.hashes[words.bounds[row] + start : words.bounds[row + 1]]
-                found = self._similarity(item, rest), -start
-                if found > known:
-                    best[row, item] = found
-        return [
-            (row, self.items[item].item_id, -start, similarity)
-            for (row, item), (similarity, start) in best.items()
-        ]
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Texts with a window close to a stretch of an item, and the word where it would begin.
-
-        The texts are fingerprinted end to end, and windows that cross into the next are dropped.
-        """
-        hashes, votes, bounds = words.hashes, _votes(words), words.bounds
-        reach = _WORDS_PER_STEP + max(self._indexes, default=1) - 1
-        for step in range(0, len(hashes), _WORDS_PER_STEP):
-            tallies = running_votes(hashes[step:][:reach], votes[step:][:reach])
-            for size, (index, items, offsets) in self._indexes.items():
-                fingerprints = window_fingerprints(tallies[: _WORDS_PER_STEP + size], size)
-                for windows, entries in index.search(fingerprints):
-                    rows = np.searchsorted(bounds, step + windows, side="right") - 1
-                    starts = np.maximum(0, step + windows - offsets[entries] - bounds[rows])
-                    inside = step + windows + size <= bounds[rows + 1]
-                    found = (column[inside].tolist() for column in (rows, items[entries], starts))
-                    yield from sorted(set(zip(*found)))
-
-    def _similarity(self, number: int, words: np.ndarray) -> float:
-        item, window = self.items[number], words[: len(self._item_words[number].hashes)]
-        shingles = np.sort(shingle_hashes(window, self.matching.shingle_words).view(np.int64))
-        present = shingles.take(shingles.searchsorted(item.shingles), mode="clip") == item.shingles
-        return float(item.weights[present].sum() / item.weights.sum())
-
-    @cached_property
-    def _item_words(self) -> list[Words]:
-        return [self.read([item.text]) for item in self.items]
-
-    @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size, an index of the stretches so long, and each one's item and offset."""
-        stretches = defaultdict(list)
-        for number, words in enumerate(self._item_words):
-            size = _window_size(len(words.hashes))
-            found = window_fingerprints(running_votes(words.hashes, _votes(words)), size)
-            offsets = np.arange(0, len(found), _LONG_ITEM_STRIDE if size == _LONGEST_WINDOW else 1)
-            stretches[size].append((found[offsets], np.full(len(offsets), number), offsets))
-        indexes = {}
-        for size, entries in stretches.items():
-            fingerprints, items, offsets = map(np.concatenate, zip(*entries))
-            indexes[size] = HammingIndex(fingerprints, self.matching.radius), items, offsets
-        return indexes
+# Whole numbers keep the sums of weights exact in any order.
+_FULL_WEIGHT = 1 << 36
 
 
 def find_leaks(
@@ -160,26 +30,27 @@ def find_leaks(
     """One row for each document and benchmark item (``item_id``, ``text``) found in it.
 
     It has the document's ``row_key`` and ``doc_id``, the ``item_id``, and the ``first_word`` and
-    ``similarity`` of the best window, the first among equals. Items shorter than a shingle, null
-    and empty ones among them, prove nothing and match nothing. Ids may be null, repeated rows
+    ``similarity`` of the best window, the first among equals. Items of any length are searched
+    for, but those without a word, such as null ones, match nothing. Ids may be null, repeated rows
     count once, other columns are ignored, and an empty table on either side gives no rows.
 
-    The documents are read once for about every ``part_bytes`` of benchmark text.
+    The documents are read once. Only a benchmark with more text than ``part_bytes``, which bounds
+    the memory of a task, takes one more scan for each such part.
     """
     spark = documents.sparkSession
-    items = materialize(_weighted_items(benchmark, matching.shingle_words), "benchmark")
-    item_bytes = F.greatest(F.octet_length("text"), F.lit(_LEAST_ITEM_BYTES))
+    items = materialize(_weighted_items(benchmark, matching), "benchmark")
+    item_bytes = F.greatest("n_bytes", F.lit(_LEAST_ITEM_BYTES))
     parts = (items.agg(F.sum(item_bytes)).first()[0] or 0) // part_bytes + 1
     texts = documents.select(
         row_key().alias("row_key"), F.col("doc_id").cast("long"), content("text").alias("text")
     )
-    folder = new_folder(spark, "leaks")
+    leaks = spark.createDataFrame([], LEAKS).limit(0)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        held = [_Item(r.item_id, r.text, np.array(r.shingles), np.array(r.weights)) for r in rows]
-        leaks = texts.mapInArrow(_Scanner(held, matching), _LEAKS)
-        leaks.distinct().write.mode("append").parquet(folder)
-    return spark.read.schema(_LEAKS).parquet(folder)
+        held = items.where(F.pmod(F.hash("item_id", "shingles"), F.lit(parts)) == part).toArrow()
+        if len(held):
+            found = texts.mapInArrow(Scanner(held.combine_chunks(), matching), LEAKS)
+            leaks = leaks.union(materialize(found.distinct(), "leaks"))
+    return leaks
 
 
 def flag_contaminated(
@@ -207,23 +78,18 @@ def drop_contaminated(
     return drop_rows(documents, row_key(), leaks.select("row_key"))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item that has shingles, with those ``shingles`` and their ``weights``."""
-    read = WordReader()
-
-    def shingles(text: str) -> np.ndarray:
-        words = read([text]).hashes
-        whole = words if len(words) >= shingle_words else words[:0]
-        return distinct(shingle_hashes(whole, shingle_words)).view(np.int64)
-
+def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each item that has a word, as a :class:`Scanner` takes it, and with its ``n_bytes``."""
     items = benchmark.select(F.col("item_id").cast("long"), content("text").alias("text"))
-    items = items.distinct().withColumn("digest", F.unhex(F.md5("text")))
-    entries = (
-        items.select("digest", "text")
-        .distinct()
-        .select("digest", F.explode(map_text(shingles, "array<bigint>", "text")).alias("shingle"))
+    described = items.distinct().select(
+        "item_id",
+        F.unhex(F.md5("text")).alias("digest"),
+        F.octet_length("text").alias("n_bytes"),
+        map_text(matching.describe, ITEM, "text").alias("item"),
     )
-    weights = entries.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    items = materialize(described, "items")
+    entries = items.select("digest", F.explode("item.shingles").alias("shingle")).distinct()
+    weights = entries.groupBy("shingle").agg(F.ceil(_FULL_WEIGHT / F.count("*")).alias("weight"))
     weighted = (
         join_splittable(entries, weights, "shingle")
         .groupBy("digest")
@@ -231,7 +97,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
     return join_splittable(items, weighted, "digest").select(
         "item_id",
-        "text",
+        "n_bytes",
+        "item.n_words",
+        "item.fingerprint",
         F.col("entries.shingle").alias("shingles"),
         F.col("entries.weight").alias("weights"),
     )

@@ -1,84 +1,71 @@
-"""SimHash fingerprints of sliding windows, and a complete search for those within a radius."""
+"""SimHash fingerprints of windows, and a complete search for those within a radius."""
 
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 
+from lagbook.llm.spans import bounds_of, is_covered, places_in
 from lagbook.llm.texts import bounded_runs
 
-MAX_WEIGHT = 8
-# With larger windows the 16-bit tallies could overflow.
-MAX_WINDOW = 0xFFFF // (2 * MAX_WEIGHT)
 PAIRS_PER_STEP = 1 << 16
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
-def running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For every prefix of some features, the tally of their weighted votes on each of 64 bits.
+def window_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """The SimHash (Charikar, 2002) of each of some windows of weighted features.
 
-    A vote is ``MAX_WEIGHT`` plus or minus the weight, so it is never negative. That lets four
-    tallies share a 64-bit word: what one carries into the next cancels out of any difference.
+    The votes on each bit are summed along the features once, however many windows share them.
     """
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    weights = weights.astype(np.uint8)[:, None]
-    votes = (bits * (2 * weights) + (MAX_WEIGHT - weights)).astype(np.uint16)
-    tallies = np.zeros((len(hashes) + 1, 16), np.uint64)
-    np.cumsum(votes.view(np.uint64), axis=0, out=tallies[1:])
-    return tallies
-
-
-def window_fingerprints(tallies: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash (Charikar, 2002) of every run of ``size`` features, from their running votes."""
-    votes = (tallies[size:] - tallies[:-size]).view(np.uint16)
-    return np.packbits(votes > MAX_WEIGHT * size).view(np.uint64)
+    is_used = is_covered(starts, stops, len(hashes))
+    bits = np.unpackbits(hashes[is_used].view(np.uint8)).reshape(-1, 64).view(np.int8)
+    tallies = np.zeros((len(bits) + 1, 64), np.int32)
+    np.cumsum((2 * bits - 1) * weights[is_used, None].astype(np.int32), axis=0, out=tallies[1:])
+    places = bounds_of(is_used)
+    return np.packbits(tallies[places[stops]] > tallies[places[starts]]).view(np.uint64)
 
 
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
 
     Fingerprints within ``radius`` of each other differ in at most ``radius // 4`` bits of some
-    block. Each is filed under all values that close to its blocks, so four lookups miss none.
+    block. A query looks up all values that close to its own blocks, and so misses none.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = [
+        flips = (
             sum(1 << bit for bit in bits)
             for errors in range(radius // _BLOCKS + 1)
             for bits in combinations(range(_BLOCK_BITS), errors)
-        ]
-        entries, sizes = [], []
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            values = (block[:, None] ^ np.array(flips, np.uint16)).ravel()
-            entries.append((np.argsort(values, kind="stable") // len(flips)).astype(np.int32))
-            sizes.append(np.bincount(values, minlength=1 << _BLOCK_BITS))
-        self._entries, self._sizes = np.concatenate(entries), np.concatenate(sizes, dtype=np.int32)
-        self._ends = np.cumsum(self._sizes, dtype=np.int32)
-        self._is_used = self._sizes > 0
+        )
+        self._flips, slots = np.fromiter(flips, np.intp), _slots(fingerprints)
+        self._entries = np.argsort(slots) // _BLOCKS
+        self._sizes = np.bincount(slots, minlength=_BLOCKS << _BLOCK_BITS)
+        self._starts, self._is_used = bounds_of(self._sizes), self._sizes > 0
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of queries and of fingerprints within the radius. Pairs may repeat.
 
         They come in steps of bounded size, so alike queries and fingerprints cannot fill memory.
         """
-        slots = _slots(queries)
-        probes = np.flatnonzero(self._is_used.take(slots))
-        slots, askers = slots.take(probes), probes // _BLOCKS
-        sizes, ends = self._sizes.take(slots), self._ends.take(slots)
-        for run in bounded_runs(sizes, PAIRS_PER_STEP):
-            probe = np.repeat(np.arange(run.stop - run.start), sizes[run])
-            places = np.arange(len(probe)) + (ends[run] - np.cumsum(sizes[run])).take(probe)
-            asking, found = askers[run].take(probe), self._entries.take(places)
-            distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found))
-            if len(near := np.flatnonzero(distances <= self._radius)):
-                yield asking[near], found[near]
+        lookups = _BLOCKS * len(self._flips)
+        for some in bounded_runs(np.full(len(queries), lookups), 4 * PAIRS_PER_STEP):
+            slots = (_slots(queries[some])[:, None] ^ self._flips).ravel()
+            probes = np.flatnonzero(self._is_used.take(slots))
+            starts, sizes = self._starts[slots[probes]], self._sizes[slots[probes]]
+            for run in bounded_runs(sizes, PAIRS_PER_STEP):
+                asking = np.repeat(some.start + probes[run] // lookups, sizes[run])
+                found = self._entries[places_in(starts[run], sizes[run])]
+                distances = np.bitwise_count(queries[asking] ^ self._fingerprints[found])
+                if len(near := np.flatnonzero(distances <= self._radius)):
+                    yield asking[near], found[near]
 
 
 def _slots(fingerprints: np.ndarray) -> np.ndarray:
     """Each block of each fingerprint as a number that also tells which block it is."""
-    slots = fingerprints.view(np.uint16).astype(np.intp)
-    for block in range(1, _BLOCKS):
-        slots[block::_BLOCKS] += block << _BLOCK_BITS
-    return slots
+    blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
+    return (blocks + (np.arange(_BLOCKS) << _BLOCK_BITS)).ravel()

@@ -1,6 +1,7 @@
 import random
 import re
 import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,23 +37,24 @@ def test_words_read_together_equal_those_of_a_pattern_on_each_text(texts):
     assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
-@pytest.mark.parametrize("size", [1, 30, simhash.MAX_WINDOW])
+@pytest.mark.parametrize("size", [1, 30, 9000])
 def test_sliding_fingerprints_equal_those_counted_afresh(size):
     rng = np.random.default_rng(1)
     hashes, weights = rng.integers(0, 2**64, 20_000, np.uint64), rng.integers(1, 9, 20_000)
-    hashes[-5000:], weights[-5000:] = hashes[0], simhash.MAX_WEIGHT
+    hashes[-5000:], weights[-5000:] = hashes[0], 8
     votes = (2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1).T * weights
-    found = simhash.window_fingerprints(simhash.running_votes(hashes, weights), size)
-    for start in [*range(0, len(found), 397), len(found) - 1]:
+    starts = np.array([*range(0, 20_000 - size, 397), 20_000 - size])
+    found = simhash.window_fingerprints(hashes, weights, starts, starts + size)
+    for start, fingerprint in zip(starts, found, strict=True):
         bits = votes[:, start : start + size].sum(axis=1) > 0
-        assert found[start] == np.packbits(bits).view(np.uint64)[0]
+        assert fingerprint == np.packbits(bits).view(np.uint64)[0]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 10, 11])
+@pytest.mark.parametrize("radius", [0, 3, 7, 10, 11, 15])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     stored = rng.integers(0, 2**64, 200, np.uint64)
-    flips = [sum(1 << int(bit) for bit in rng.permutation(64)[: n % 13]) for n in range(4000)]
+    flips = [sum(1 << int(bit) for bit in rng.permutation(64)[: n % 17]) for n in range(4000)]
     queries = np.tile(stored, 20) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     steps = simhash.HammingIndex(stored, radius).search(queries)
@@ -115,6 +117,56 @@ def test_by_default_nearly_all_that_brute_force_finds_is_found(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected) > 250
 
 
+def damaged(rng, item, how):
+    """A copy of an item's words with substitutions, insertions, deletions or a cut end."""
+    copy, count = list(item), rng.randint(1, len(item) // 7)
+    if how == "cut":
+        return copy[: -2 * count]
+    for place in sorted(rng.sample(range(len(item)), count), reverse=True):
+        copy[place : place + (how != "insert")] = [f"{prose(rng, 1)}z"] * (how != "delete")
+    return copy
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("how", ["substitute", "insert", "delete", "cut"])
+def test_damaged_copies_against_a_weighted_brute_force(spark, how):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    rng = random.Random(7)
+    template = prose(rng, 8).split()
+    items = [template * (n % 3) + prose(rng, rng.randint(15, 90)).split() for n in range(150)]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    rows, expected = [], {}
+    for number, item in enumerate(items):
+        before, after = (prose(rng, rng.choice([0, 30])).split() for _ in range(2))
+        words, wanted = before + damaged(rng, item, how) + after, shingles(item)
+        rows.append((number, " ".join(words)))
+        held = [wanted & shingles(words[start:][: len(item)]) for start in range(len(words))]
+        *shares, whole = (round(sum(1 / holders[s] for s in some), 9) for some in (*held, wanted))
+        if max(shares) / whole >= 0.7:
+            expected[number, number] = shares.index(max(shares)), pytest.approx(max(shares) / whole)
+
+    def leaks(matching):
+        benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+        found = find_leaks(table(spark, rows), benchmark, matching).collect()
+        return {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in found}
+
+    assert leaks(Matching(radius=31)) == expected
+    usual = leaks(Matching()).keys()
+    assert usual <= expected.keys() and len(usual) >= 0.95 * len(expected) > 80
+
+
+@pytest.mark.side_by_side
+def test_items_shorter_than_a_shingle_match_whole_and_steps_hide_nothing(spark):
+    rng = random.Random(8)
+    items = [(1, "Xyzzy"), (2, "plugh twisty"), (3, prose(rng, 40))]
+    rows = [(1, "xyzzy"), (2, "a plugh"), (3, "twisty a"), (4, "a Plugh, twisty b")]
+    rows.append((5, f"{'w ' * 65_520}{items[2][1]}"))
+    leaks = find_leaks(table(spark, rows), table(spark, items, ITEMS)).drop("row_key")
+    assert sorted(tuples(leaks)) == [(1, 1, 0, 1.0), (4, 2, 1, 1.0), (5, 3, 65_520, 1.0)]
+
+
 @pytest.mark.side_by_side
 def test_a_long_edited_item_is_told_from_other_texts_of_its_vocabulary(spark):
     rng = random.Random(6)
@@ -139,8 +191,9 @@ def test_odd_rows_stay_unless_they_leak(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     item, unspaced = prose(random.Random(4), 20), "これは試験のために作った問題です"
     items = [(1, item), (1, item), (None, unspaced), (3, None), (4, ""), (5, "x")]
-    clean = [*enumerate(ODD_TEXTS), (None, "clean"), (20, "clean"), (20, "clean")]
-    rows = [*clean, (None, item), (20, item), (21, f"前の文。{unspaced}。")]
+    clean = [(number, text) for number, text in enumerate(ODD_TEXTS) if text != "x"]
+    clean += [(None, "clean"), (20, "clean"), (20, "clean")]
+    rows = [*clean, (None, item), (20, item), (21, f"前の文。{unspaced}。"), (22, "x")]
     documents = with_clashing_columns(table(spark, rows))
     kept = drop_contaminated(documents, with_clashing_columns(table(spark, items, ITEMS))).collect()
     assert_same_rows([row[:2] for row in kept], clean)
