@@ -4,6 +4,7 @@ from lagbook.cli import main
 from lagbook.llm import jobs
 
 _COMMANDS = (
+    jobs.page_verdicts,
     jobs.page_texts,
     jobs.toxicity_scores,
     jobs.collapsed_texts,
@@ -11,7 +12,7 @@ _COMMANDS = (
     jobs.repeated_passages,
     jobs.deduplicated_texts,
     jobs.benchmark_contamination,
-    jobs.surrogate_texts,
+    jobs.private_texts,
     jobs.token_counts,
     jobs.packing_plan,
     jobs.shard_plan,

@@ -7,47 +7,15 @@ from contextlib import suppress
 from datetime import date, datetime
 from typing import NamedTuple
 
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("LATIN", "female"): (
-        "alice amanda anna barbara camille carmen claire elena elizabeth emily emma fatima hannah"
-        " isabel jane jennifer jessica julia karen laura linda lisa lucía maria marie mary monika"
-        " nancy olivia patricia priya sabine sarah sofia sophie susan ursula"
-    ).split(),
-    ("LATIN", "male"): (
-        "ahmed andrew antonio carlos charles daniel david françois george hans jacques james javier"
-        " john josé joseph juan jürgen kevin klaus luis matthew michael miguel mohammed paul peter"
-        " pierre rahul richard robert stefan steven thomas william wolfgang"
-    ).split(),
-    ("CYRILLIC", "female"): "анна екатерина елена ирина мария наталья ольга татьяна".split(),
-    ("CYRILLIC", "male"): "александр алексей андрей дмитрий иван михаил николай сергей".split(),
-    ("GREEK", "female"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία".split(),
-    ("GREEK", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος χρήστος".split(),
-}
-NAME_GROUPS = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-# Forms of address, and the kind of given name that follows each.
-_TITLES = {
-    **dict.fromkeys("mrs ms miss frau madame mme señora sra госпожа".split(), "female_name"),
-    **dict.fromkeys("mr herr monsieur señor sr господин".split(), "male_name"),
-    **dict.fromkeys("dr prof".split(), "neutral_name"),
-}
-# Phrases that are followed by a person's name, and those followed by a date of birth.
-_INTRODUCTIONS = tuple(
-    "my name is,her name is,his name is,ich heiße,mein name ist,m'appelle,me llamo,"
-    "меня зовут".split(",")
-)
+from lagbook.llm.names import STREET_TYPES, Recognizer, find_names, follows
+
+# Phrases that are followed by a date of birth.
 _BIRTH_CUES = tuple(
     "born,born on,dob,date of birth,birth date,geboren am,geburtsdatum,né le,née le,"
     "date de naissance,nacido el,nacida el,fecha de nacimiento".split(",")
 )
-_CUE_REACH = 32
 # Ways to write a date. With slashes, the month comes first wherever it can.
 _DATE_LAYOUTS = "%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"
-# Russian family names with these endings take a further vowel for a woman.
-FEMININE_FAMILY_NAME = re.compile(r"(?<=ов|ев|ёв|ин)а$")
-
-# The words that end an English street address, in full and shortened.
-_STREET_TYPES = "Street Avenue Road Lane Boulevard Terrace St Ave Rd Blvd".split()
 
 # Kinds whose spaces, dashes and brackets are mere layout.
 NUMBER_KINDS = frozenset({"iban", "card", "ssn", "phone", "mac"})
@@ -58,10 +26,14 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _PATTERNS = {
     "email": ("@", r"(?<![\w.+%-])[.+%-]*+([\w.+%-]++@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})(?!\w)"),
     "secret": (
-        "[=:]|AKIA|gh[pos]_|sk-",
-        r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
+        "[=:]|AKIA|gh[pos]_|sk-|Bearer |KEY-",
+        r"""(?i:token|secret|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
         r"((?=[^\s0-9]{0,40}[0-9])[\w+/-]{8,}+(?:\.[\w-]{8,}+)*+)"
-        r"|\b(?:AKIA|gh[pos]_|sk-)([A-Za-z0-9]{16,}+)",
+        r"""|(?i:passw(?:or)?d)["']? ?[=:] ?["']?"""
+        r"""((?=[^\s0-9]{0,40}[0-9])[^\s"',;&<>()]{6,}(?<!\.))"""
+        r"|\b(?:AKIA|gh[pos]_|sk-)([A-Za-z0-9]{16,}+)"
+        r"|\bBearer ((?=[^\s0-9]{0,80}[0-9])[\w+/~-]{12,}+(?:\.[\w+/~-]++)*+)"
+        r"|PRIVATE KEY-----\s++((?:[A-Za-z0-9+/=]{16,}+\s*+)++(?:[A-Za-z0-9+/=]++(?=\s*+-))?)",
     ),
     "iban": ("[0-9]", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
     "card": (
@@ -80,24 +52,19 @@ _PATTERNS = {
     ),
     "phone": (
         "[0-9]",
-        r"(?<![\w+])(?:\+1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"
+        r"(?<![\w+])(?:\+1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"
         r"|(?<![\w+])\+(?:[17]|[0-9]{2}(?:[0-9]\b)?)[ .-]?"
         r"((?:\([0-9]{1,4}\) ?)?[0-9]{1,12}(?:[ .-][0-9]{2,8}){0,4})\b",
     ),
     "street": (
         "[0-9] [A-Z]",
         r"(?<![\w.,/-])([1-9][0-9]{0,4}(?: [A-Z][a-z]++){1,3})"
-        rf" (?:{'|'.join(_STREET_TYPES)})\b",
+        rf" (?:{'|'.join(STREET_TYPES)})\b",
     ),
 }
 _SIGNS = {sign: re.compile(sign) for sign, _ in _PATTERNS.values()}
 _DETECTORS = {kind: (sign, re.compile(pattern)) for kind, (sign, pattern) in _PATTERNS.items()}
 
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я]", "[a-zß-öø-žά-ώа-џ]"
-_NAME = rf"{_CAPITAL}(?<!\w.)(?:['c]{_CAPITAL})?{_SMALL}++(?:-{_CAPITAL}{_SMALL}++)?(?!\w)"
-_CAPITALIZED = re.compile(rf"{_NAME}|{_CAPITAL}(?<!\w.)(?:['-]?{_CAPITAL})++(?!\w)")
-_CAPITALIZED_RUN = re.compile(rf"({_NAME})(?=(\.?) (?:{_CAPITAL}\. )?({_NAME})(?: ({_NAME}))?)")
-
 
 class Mention(NamedTuple):
     """Where a text names an entity. All ways to write one entity have the same ``value``."""
@@ -127,10 +94,13 @@ def read_date(written: str) -> tuple[date, str] | None:
     return None
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The personal data in a whole text, in order and without overlaps."""
-    mentions, end = [], 0
-    for mention in sorted([*_identifiers(text), *_names(text)], key=lambda m: (m.start, -m.end)):
+def find_mentions(text: str, recognize: Recognizer = lambda first, second: None) -> list[Mention]:
+    """The personal data in a whole text, in order and without overlaps.
+
+    ``recognize`` is asked about the pairs of capitalised words that the text leaves in doubt.
+    """
+    mentions, end, names = [], 0, map(Mention._make, find_names(text, recognize))
+    for mention in sorted([*_identifiers(text), *names], key=lambda m: (m.start, -m.end)):
         if mention.start >= end:
             mentions.append(mention)
             end = mention.end
@@ -141,20 +111,12 @@ def _identifiers(text: str) -> Iterator[Mention]:
     present = {sign for sign, pattern in _SIGNS.items() if pattern.search(text)}
     for kind, (sign, pattern) in _DETECTORS.items():
         for match in pattern.finditer(text) if sign in present else ():
-            if kind == "birth_date" and not _follows(match, _BIRTH_CUES):
+            if kind == "birth_date" and not follows(match, _BIRTH_CUES):
                 continue
             if value := _canonical(kind, match[match.lastindex]):
                 yield Mention(*match.span(match.lastindex), kind, value)
 
 
-def _follows(match: re.Match, cues: tuple[str, ...]) -> bool:
-    """Whether the words just before a match are one of the ``cues``, with or without a colon."""
-    before = match.string[max(0, match.start() - _CUE_REACH) : match.start()].lower().rstrip(": ")
-    if not before.endswith(cues):
-        return False
-    return any(before.endswith(cue) and not before[: -len(cue)][-1:].isalpha() for cue in cues)
-
-
 def _canonical(kind: str, written: str) -> str | None:
     """The value that a match stands for, or none if it cannot be of its kind.
 
@@ -183,36 +145,3 @@ def _is_ipv6(text: str) -> bool:
     except ValueError:
         return False
     return len(text) >= 7 and any(map(str.isdigit, text))
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """The parts of names that follow a title or an introduction, or begin with a listed name.
-
-    They are found wherever they recur in the text, also alone or in capitals.
-    """
-    kinds: dict[str, str] = {}
-    for run in _CAPITALIZED_RUN.finditer(text):
-        first, period, second, third = run.groups("")
-        if second.lower() in _TITLES:
-            continue
-        if first.lower() in _TITLES:
-            kinds.setdefault(second, _TITLES[first.lower()] if third else "family_name")
-        elif first.lower() in NAME_GROUPS and not period:
-            kinds[first] = "given_name"
-            kinds.setdefault(second, "family_name")
-        elif not period and _follows(run, _INTRODUCTIONS):
-            kinds.setdefault(first, "neutral_name")
-            kinds.setdefault(second, "family_name")
-        else:
-            continue
-        if third not in _STREET_TYPES:
-            kinds.setdefault(third, "family_name")
-    spellings = {spelling: name for name in kinds for spelling in (name.upper(), name)}
-    for word in _CAPITALIZED.finditer(text) if kinds else ():
-        if name := spellings.get(word[0]):
-            kind, value = kinds[name], name.lower()
-            if value in NAME_GROUPS:
-                kind = "given_name"
-            elif kind == "family_name":
-                value = FEMININE_FAMILY_NAME.sub("", value)
-            yield Mention(*word.span(), kind, value)

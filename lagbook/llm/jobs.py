@@ -22,6 +22,7 @@ from lagbook.llm.texts import prefer_small_batches
 from lagbook.llm.token_counts import count_tokens
 from lagbook.llm.tokenizer import Tokenizer
 from lagbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from lagbook.llm.urls import judge_urls, train_url_classifier
 from lagbook.llm.vector_codes import encode_vectors, train_codebooks
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import job_folder, materialize
@@ -127,6 +128,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
+def page_verdicts(
+    spark: SparkSession, data_dir: str, *, labels: str = "url_labels", rules: str | None = None
+) -> DataFrame:
+    """Allow or block each page by its address, from the corpus's own rules and labelled URLs.
+
+    ``labels`` names a table of ``url`` and ``blocked``, and ``rules`` one of ``verdict``, ``host``
+    and ``path``.
+    """
+    model = train_url_classifier(corpus_table(spark, data_dir, labels))
+    listed = corpus_table(spark, data_dir, rules) if rules else None
+    judged = judge_urls(corpus_table(spark, data_dir, "pages"), model, listed)
+    return judged.select("page_id", "url", "rule", "block_probability", "verdict")
+
+
 def word_pair_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: those linked by sharing 80% of their word pairs."""
     documents = corpus_table(spark, data_dir, "documents")
@@ -146,6 +161,16 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
 
 
+def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates in place of its personal data, under the session's own secret.
+
+    It is :func:`surrogate_texts` for real data, and so refuses to fall back on the public key.
+    """
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        raise ValueError(f"set {SURROGATE_KEY_SETTING} to a secret of your own")
+    return surrogate_texts(spark, data_dir)
+
+
 def collapsed_texts(
     spark: SparkSession, data_dir: str, *, min_length: int = 6, min_exponent: float = 4
 ) -> DataFrame:

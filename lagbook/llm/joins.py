@@ -7,6 +7,9 @@ from lagbook.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+# What a row takes in a broadcast hash table, beside its columns.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` do not use."""
@@ -24,10 +27,10 @@ def row_key() -> Column:
 def stored_side(rows: DataFrame, purpose: str, variable_bytes: Column | None = None) -> DataFrame:
     """Store one side of a join and measure it: it is broadcast if small, and shuffled otherwise.
 
-    A row counts eight bytes, eight more for each column, and its ``variable_bytes``.
+    A row counts its overhead, eight bytes for each column, and its ``variable_bytes``.
     """
     stored = materialize(rows, purpose)
-    row_bytes = F.lit(8 + 8 * len(rows.columns))
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
     if variable_bytes is not None:
         row_bytes += variable_bytes
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0

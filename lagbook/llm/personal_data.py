@@ -2,27 +2,35 @@
 
 An entity's first surrogate follows from the key and the entity alone, so any task can work it out.
 Spark then checks all of them against each other and against the real values, and draws again for
-those that collide. Only these corrections are joined back to the documents. Real values are never
-stored or shuffled on their own: they appear as keyed digests.
+those that collide. It also matches the names found anywhere with the doubtful words of all texts.
+Only these corrections are joined back to the documents. Real values are never stored or shuffled on
+their own: they appear as keyed digests.
 """
 
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.llm.entities import find_mentions
+from lagbook.llm.formats import Format, widened
 from lagbook.llm.joins import row_key, spare_name, stored_side
+from lagbook.llm.names import WITHIN_NAME
 from lagbook.llm.surrogates import EXCHANGED_KINDS, Surrogates, write_like
 from lagbook.llm.texts import map_text
 from lagbook.operators.skew import join_splittable
 from lagbook.sources.workspace import materialize
 
-_BID_FIELDS = "entity: binary, kind: string, surrogate: string, claim: binary"
-_BID = f"struct<{_BID_FIELDS}>"
-_FIRST_BIDS = f"array<struct<{_BID_FIELDS}, alias: binary>>"
+_BID = "entity binary, kind string, surrogate string, claim binary, format binary, capacity bigint"
+_FIRST_BIDS = f"array<struct<{_BID}, takes_room boolean, alias binary>>"
+_PAIRS = "array<struct<pair binary, kind string, entities array<binary>>>"
+_FINDINGS = f"struct<bids {_FIRST_BIDS}, pairs {_PAIRS}>"
 _REWRITE = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
-_MAX_DRAWS = 64
+_MAX_PASSES = 64
+_MOST_DRAWS_AT_ONCE = 1 << 14
+_LARGEST_COUNT = 2**63 - 1
 
 
 def replace_personal_data(
@@ -30,11 +38,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite each ``text`` with surrogates for names, addresses, birthdays, numbers and secrets.
 
-    An entity gets the same surrogate everywhere, in the layout of each mention. Different entities
-    of a kind get different ones, and none is a value that really occurs, except that common given
-    names, and the days of a year, are exchanged among themselves. ``spans_column`` names a column
-    to add or replace, with each surrogate's ``kind``, ``start`` and ``end`` in code points of the
-    new text.
+    An entity gets the same surrogate everywhere, in the layout of each mention, and a full name
+    found in one text is replaced in all. Different entities of a kind get different surrogates,
+    and none is a value that really occurs, except that common given names, and the days of a year,
+    are exchanged among themselves. Only when every value of a format is taken does a surrogate get
+    one more digit, letter or syllable. ``spans_column`` names a column to add or replace, with each
+    surrogate's ``kind``, ``start`` and ``end`` in code points of the new text.
 
     Every row stays, with its other columns. A null text stays null, a text without personal data
     is unchanged, and no rows give no rows.
@@ -42,11 +51,11 @@ def replace_personal_data(
     if not key:
         raise ValueError("surrogates need a secret key")
     surrogates = Surrogates(key)
-    bids = map_text(partial(_first_bids, surrogates), _FIRST_BIDS, "text")
-    mentions = materialize(documents.select(row_key().alias("row"), F.inline(bids)), "mentions")
+    found = map_text(partial(_find, surrogates), _FINDINGS, "text").alias("found")
+    findings = materialize(documents.select(row_key().alias("row"), found), "findings")
 
     corrections, rewrite = spare_name(documents, "corrections"), spare_name(documents, "rewrite")
-    corrected = _with_corrections(documents, mentions, surrogates, corrections)
+    corrected = _with_corrections(documents, findings, surrogates, corrections)
     result = corrected.withColumn(
         rewrite, map_text(partial(_rewrite, surrogates), _REWRITE, "text", corrections)
     ).withColumn("text", F.coalesce(F.col(rewrite)["text"], "text"))
@@ -59,41 +68,81 @@ def _bid(surrogates: Surrogates, attempt: int, like: str, kind: str, entity: byt
     """An entity's next surrogate, and the identity that it lays ``claim`` to with that."""
     surrogate = surrogates.draw(kind, like, entity, attempt)
     space = f"exchanged_{kind}" if kind in EXCHANGED_KINDS else kind
-    return entity, kind, surrogate, surrogates.identity(space, surrogate)
+    form = Format.of(kind, like)
+    digests = surrogates.identity(space, surrogate), surrogates.identity("format", form.name)
+    return entity, kind, surrogate, *digests, min(form.capacity, _LARGEST_COUNT)
 
 
-def _first_bids(surrogates: Surrogates, text: str) -> list[tuple]:
-    """A bid for each entity. A gendered name has an ``alias``: itself where no gender is told."""
-    bids = []
-    for kind, value in dict.fromkeys((found.kind, found.value) for found in find_mentions(text)):
+def _find(surrogates: Surrogates, text: str) -> tuple[list[tuple], list[tuple]]:
+    """A bid for each entity, and the pairs of words that are a name or, without a kind, may be.
+
+    A gendered name has an ``alias``: itself where no gender is told. A value that could itself be
+    drawn ``takes_room`` in its format.
+    """
+    bids, pairs = [], []
+
+    def note(first: str, second: str, *known) -> None:
+        pairs.append((_pair(surrogates, first, second), *(known or (None, None))))
+
+    mentions = find_mentions(text, note)
+    for kind, value in dict.fromkeys((found.kind, found.value) for found in mentions):
         is_gendered = kind in ("female_name", "male_name")
         alias = surrogates.identity("neutral_name", value) if is_gendered else None
-        bids.append((*_bid(surrogates, 0, value, kind, surrogates.identity(kind, value)), alias))
-    return bids
+        bid = _bid(surrogates, 0, value, kind, surrogates.identity(kind, value))
+        bids.append((*bid, Format.of(kind, value).holds(value), alias))
+    for one, other in pairwise(found for found in mentions if found.kind.endswith("name")):
+        is_next = WITHIN_NAME.fullmatch(text, one.end, other.start)
+        if is_next and other.kind in ("family_name", "given_name"):
+            entities = [surrogates.identity(part.kind, part.value) for part in (one, other)]
+            note(text[one.start : one.end], text[other.start : other.end], one.kind, entities)
+    return bids, pairs
+
+
+def _pair(surrogates: Surrogates, first: str, second: str) -> bytes:
+    return surrogates.identity("pair", f"{first} {second}".lower())
+
+
+def _further_bids(
+    surrogates: Surrogates, attempts: range, like: str, kind: str, entity: bytes, is_full: bool
+) -> list[tuple]:
+    like = widened(kind, like) if is_full else like
+    return [_bid(surrogates, attempt, like, kind, entity) for attempt in attempts]
 
 
 def _redrawn(bids: DataFrame, surrogates: Surrogates) -> DataFrame:
     """The final surrogate of each entity that cannot have its first.
 
-    A claim fails if a real value or an earlier winner holds it. Among equal claims of one draw, the
-    lowest digest wins.
+    A claim fails if a real value or an earlier winner holds it. Among equal claims of one pass, the
+    lowest digest wins. The losers draw twice as often in each pass, to find the last free values.
     """
-    held = bids.select(F.col("entity").alias("claim"))
+    held = bids.selectExpr("entity AS claim", "if(takes_room, format, NULL) AS format")
+    bids, attempts = bids.drop("takes_room"), range(1)
     redrawn = bids.limit(0)
-    for attempt in range(1, _MAX_DRAWS + 1):
-        taken = held.join(bids, "claim", "left_semi").withColumn("entity", F.lit(b""))
+    for number in range(_MAX_PASSES):
+        taken = held.join(bids, "claim", "left_semi").select("claim", F.lit(b""))
         rivals = bids.select("claim", "entity").union(taken)
         winners = rivals.groupBy("claim").agg(F.min("entity").alias("winner"))
         judged = materialize(join_splittable(bids, winners, "claim"), "bids")
         won, lost = judged.where("entity = winner").drop("winner"), judged.where("entity != winner")
-        if attempt > 1:
+        if number:
             redrawn = redrawn.unionByName(won)
         if lost.isEmpty():
             return redrawn.select("entity", "surrogate")
-        held = held.union(won.select("claim"))
-        bid = map_text(partial(_bid, surrogates, attempt), _BID, "surrogate", "kind", "entity")
-        bids = materialize(lost.select(bid.alias("bid")).select("bid.*"), "bids")
-    raise RuntimeError(f"some entities found no free surrogate in {_MAX_DRAWS} draws")
+        held = held.union(won.select("claim", "format"))
+        attempts = range(attempts.stop, attempts.stop + min(2 * len(attempts), _MOST_DRAWS_AT_ONCE))
+        bids = _next_bids(lost, held, partial(_further_bids, surrogates, attempts))
+    raise RuntimeError(f"some entities found no free surrogate in {_MAX_PASSES} passes")
+
+
+def _next_bids(lost: DataFrame, held: DataFrame, draw: Callable) -> DataFrame:
+    """Of each loser's further draws, the first that is free if any is."""
+    counted = join_splittable(lost, held.groupBy("format").count(), "format", "left")
+    is_full = F.zeroifnull("count") >= F.col("capacity")
+    draws = map_text(draw, f"array<struct<{_BID}>>", "surrogate", "kind", "entity", is_full)
+    drawn = counted.select(F.posexplode(draws).alias("turn", "bid"))
+    checked = drawn.join(held.select("claim"), F.col("bid.claim") == F.col("claim"), "left")
+    best = F.min_by("bid", F.struct(F.col("claim").isNotNull(), "turn")).alias("bid")
+    return materialize(checked.groupBy("bid.entity").agg(best).select("bid.*"), "bids")
 
 
 def _corrections(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
@@ -115,22 +164,35 @@ def _corrections(entities: DataFrame, surrogates: Surrogates) -> DataFrame:
 
 
 def _with_corrections(
-    documents: DataFrame, mentions: DataFrame, surrogates: Surrogates, name: str
+    documents: DataFrame, findings: DataFrame, surrogates: Surrogates, name: str
 ) -> DataFrame:
-    """Add a list of the corrected surrogates that a document needs; null for nearly all."""
-    corrected = _corrections(materialize(mentions.drop("row").distinct(), "entities"), surrogates)
-    needed = mentions.select("row", "entity").join(corrected, "entity").distinct()
+    """Add what a document cannot work out alone; null for nearly all.
+
+    That is a list of digests, each with an entity's corrected surrogate or a pair's kind of name.
+    """
+    bids, pairs = (findings.select("row", F.inline(f"found.{part}")) for part in ("bids", "pairs"))
+    corrected = _corrections(materialize(bids.drop("row").distinct(), "entities"), surrogates)
+    # Of several kinds, a gendered one sorts before the neutral one.
+    persons = pairs.dropna().groupBy("pair").agg(F.min(F.struct("kind", "entities")).alias("known"))
+    doubtful = pairs.where(F.isnull("kind")).select("row", "pair")
+    recognized = materialize(join_splittable(doubtful, persons, "pair"), "persons")
+    adopted = recognized.select("row", F.explode("known.entities"))
+    named = bids.select("row", "entity").union(adopted)
+    needed = named.join(corrected, "entity").select("row", "entity", "surrogate")
+    needed = needed.union(recognized.select("row", "pair", "known.kind")).distinct()
     row = spare_name(documents, "corrected_row")
-    lists = needed.groupBy("row").agg(F.collect_list(F.struct("entity", "surrogate")))
+    by_row = needed.toDF("row", "digest", "value").groupBy("row")
+    lists = by_row.agg(F.collect_list(F.struct("digest", "value")))
     side = stored_side(lists.toDF(row, name), "corrections", F.octet_length(F.to_json(name)))
     return documents.join(side, row_key() == F.col(row), "left").drop(row)
 
 
 def _rewrite(surrogates: Surrogates, text: str, corrections: list[dict] | None) -> tuple:
     """The new text, or none if it is the old one, and where the surrogates lie in it."""
-    chosen = {entry["entity"]: entry["surrogate"] for entry in corrections or ()}
+    chosen = {entry["digest"]: entry["value"] for entry in corrections or ()}
     parts, spans, read, written = [], [], 0, 0
-    for start, end, kind, value in find_mentions(text):
+    mentions = find_mentions(text, lambda *words: chosen.get(_pair(surrogates, *words)))
+    for start, end, kind, value in mentions:
         entity = surrogates.identity(kind, value)
         if entity not in chosen:
             chosen[entity] = surrogates.draw(kind, value, entity)

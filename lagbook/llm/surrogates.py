@@ -3,41 +3,17 @@
 import hmac
 import random
 import re
-import string
-import unicodedata
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
 
-from lagbook.llm.entities import (
-    FEMININE_FAMILY_NAME,
-    GIVEN_NAMES,
-    NAME_GROUPS,
-    NUMBER_KINDS,
-    iban_remainder,
-    luhn_remainder,
-    read_date,
-)
+from lagbook.llm.entities import NUMBER_KINDS, read_date
+from lagbook.llm.formats import Format
+from lagbook.llm.names import FEMININE_FAMILY_NAME, GIVEN_NAMES
 
 # Kinds with so few values that a large corpus holds them all. They are exchanged among themselves.
 EXCHANGED_KINDS = frozenset({"given_name", "birth_date"})
 
-# Consonants and vowels from which names are made, by script.
-_SOUNDS = {
-    "LATIN": ("bdfgklmnprstvz", "aeiou"),
-    "CYRILLIC": ("бвгдзклмнпрст", "аеиоу"),
-    "GREEK": ("βγδζκλμνπρστ", "αειου"),
-}
-# How each kind of name ends, by script.
-_ENDINGS = {
-    "female_name": {"LATIN": "na", "CYRILLIC": "ния", "GREEK": "νία"},
-    "male_name": {"LATIN": "rd", "CYRILLIC": "мир", "GREEK": "νος"},
-    "neutral_name": {"LATIN": "l", "CYRILLIC": "ша", "GREEK": "λι"},
-    "family_name": {"LATIN": "son", "CYRILLIC": "нов", "GREEK": "γλου"},
-}
-# An entity that has lost this many draws lives in a crowded format, and may leave it.
-_DRAWS_IN_FORMAT = 6
-
 
 @dataclass(frozen=True)
 class Surrogates:
@@ -56,32 +32,7 @@ class Surrogates:
         if kind == "birth_date":
             return self._next_day(date.fromisoformat(like)).isoformat()
         chance = random.Random(hmac.digest(self.key, entity + attempt.to_bytes(4), "sha256"))
-        crowded = attempt >= _DRAWS_IN_FORMAT
-        match kind:
-            case "email":
-                address, _, top_level = like.rpartition(".")
-                return f"{_scramble(address[0] * crowded + address, chance)}.{top_level}"
-            case "ipv4":
-                lengths = (chance.randint(1, 3) if crowded else len(n) for n in like.split("."))
-                octets = (chance.randint(10 ** (n - 1), min(10**n - 1, 254)) for n in lengths)
-                return ".".join(map(str, octets))
-            case "card":
-                number = like[0] + _scramble(like[1:-1], chance)
-                return f"{number}{-luhn_remainder(number + '0') % 10}"
-            case "iban":
-                country, account = like[:2], _scramble(like[4:], chance)
-                return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
-            case "ssn":
-                area, group, serial = (chance.randint(1, most) for most in (665, 99, 9999))
-                return f"{area:03d}{group:02d}{serial:04d}"
-            case "street":
-                number, *names = like.split()
-                house = chance.randrange(10 ** (len(number) - 1), 10 ** len(number))
-                invented = (_invent_name("neutral_name", name, chance, crowded) for name in names)
-                return " ".join([str(house), *invented])
-            case "phone" | "secret" | "ipv6" | "mac":
-                return _scramble(like + "0" * crowded, chance)
-        return _invent_name(kind, like, chance, crowded)
+        return Format.of(kind, like).draw(chance)
 
     def _next_day(self, day: date) -> date:
         """A day's successor in a keyed cycle through its year, so that ages stay plausible.
@@ -123,37 +74,3 @@ def write_like(original: str, kind: str, surrogate: str) -> str:
         return name.upper() if original.isupper() else name.capitalize()
     cases = original.rjust(len(surrogate))
     return "".join(new.upper() if old.isupper() else new for old, new in zip(cases, surrogate))
-
-
-def _script(character: str) -> str:
-    return unicodedata.name(character, "LATIN").split()[0]
-
-
-def _alphabet(character: str, hexadecimal: bool) -> str:
-    """The characters that may take this one's place. Punctuation stays."""
-    if not character.isalnum():
-        return character
-    if not character.isalpha():
-        return string.digits
-    script = _script(character)
-    if hexadecimal:
-        letters = "abcdef"
-    elif script in _SOUNDS:
-        letters = "".join(_SOUNDS[script])
-    else:
-        row = map(chr, range(ord(character) & ~0xFF, (ord(character) | 0xFF) + 1))
-        letters = "".join(c for c in row if c.isalpha() and c == c.lower() and _script(c) == script)
-    return (letters.upper() if character.isupper() else letters) or string.ascii_lowercase
-
-
-def _scramble(value: str, chance: random.Random) -> str:
-    hexadecimal = bool(re.fullmatch(r"[0-9a-fA-F:-]+", value))
-    return "".join(chance.choice(_alphabet(character, hexadecimal)) for character in value)
-
-
-def _invent_name(kind: str, like: str, chance: random.Random, crowded: bool) -> str:
-    script = _script(like[0])
-    ending = _ENDINGS[kind][script]
-    syllables = max(2, (len(like) - len(ending)) // 2) + crowded
-    name = "".join(map(chance.choice, _SOUNDS[script] * syllables)) + ending
-    return _invent_name(kind, like, chance, crowded) if name in NAME_GROUPS else name

@@ -55,5 +55,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids, 0]
 
 
+def test_very_long_texts_are_read_to_their_ends_by_every_stage(spark, tmp_path):
+    # The address is made up for the test.
+    rng = random.Random(2)
+    long, other, item = prose(rng, 60_000), prose(rng, 60_000), prose(rng, 30)
+    documents = [(1, f"{long} jo@example.org"), (2, edited(rng, long, 50)), (3, f"{other} {item}")]
+    corpus = write_corpus(spark, tmp_path, documents, [(1, 0)], [(1, item)])
+    pieces = corpus_pipeline.run(spark, corpus).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    unchanged = library(BYTES)(long)
+    assert {piece.doc_id for piece in pieces} == {1} and ids[: len(unchanged)] == unchanged
+    assert len(ids) > len(unchanged) + 1 and ids[:-1] != library(BYTES)(documents[0][1])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
