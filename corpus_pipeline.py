@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the documents' own columns. Null and empty texts pass through the filters
-like any clean document and are packed as a lone end token; an empty table gives an empty result.
+These cases hold for all of them, and each stage's docstring adds its own:
+
+- Null and empty texts pass the filters like any clean document, and are packed as a lone end token.
+- A text is read whole however long it is, and an empty table gives an empty result.
+- All but the last return the documents' own columns, whatever their names. The last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +23,35 @@ from lagbook.sources.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the corpus's labels rejects."""
+    """Drop the documents that a classifier trained on the corpus's labels rejects.
+
+    A score that ties with the threshold is rejected. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group that shares 80% of its five-word shingles."""
+    """Keep one row, with the lowest id, of each group that shares 80% of its five-word shingles.
+
+    Exactly 80% is enough. Of repeated rows one stays, and rows without an id all do.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the corpus's benchmark."""
+    """Drop the documents that hold an item of the corpus's benchmark.
+
+    A similarity that ties with the threshold is a leak. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def insert_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and bring ``n_chars`` up to date where the documents have it."""
+    """Replace personal data, and bring ``n_chars`` up to date where the documents have it.
+
+    Every row stays, and repeated rows get the same new text.
+    """
     prefer_small_batches(spark)
     replaced = replace_personal_data(docs, surrogate_key(spark))
     if "n_chars" not in docs.columns:
@@ -46,7 +61,10 @@ def insert_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document: its token ids, and its place in a sequence."""
+    """One row for each piece of a document: its token ids, and its place in a sequence.
+
+    A text too long for one sequence is cut into pieces, and a repeated row is packed each time.
+    """
     prefer_small_batches(spark)
     return pack_documents(docs, Tokenizer.load(PACKING_TOKENIZER))
 
