@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 from lagbook.llm.hashing import BASE, code_points
 from lagbook.sources.workspace import materialize
 
-# The ascending indices of a sparse vector's entries, and their values.
+# The indices of a sparse vector's entries, ascending for Spark's solver, and their values.
 Features = tuple[np.ndarray, np.ndarray]
 
 GRAM_SIZES = range(3, 6)
 
 _CHARACTERS_PER_STEP = 1 << 16
-_EXAMPLES_PER_TASK = 4096
+_EXAMPLES_PER_TASK, _EXAMPLES_PER_FIT = 4096, 2048
 _MAX_ITERATIONS = 1000
 _LEAST_PROBABILITY = 1e-6
 _EPOCHS, _BISECTIONS = 30, 22
@@ -100,7 +100,7 @@ def fit_averaged(
     """Like :func:`fit_logistic`, for rows of ``doc_id``, ``label`` and ``text``.
 
     Spark's solver rescales every feature, and stalls where their scales lie far apart. Here each
-    task fits a few thousand examples unscaled, and the fits are averaged (Mann and others, 2009).
+    task fits some of the examples unscaled, and the fits are averaged (Mann and others, 2009).
     """
     count, share = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if share in (0, 1) or not size:
@@ -108,13 +108,17 @@ def fit_averaged(
 
     def fit_part(part: pa.Table) -> pa.Table:
         part = part.sort_by("doc_id")
-        rows = (featurize(text.as_py()) for text in part["text"])
-        rows = [(np.append(at, size), np.append(values, _INTERCEPT_VALUE)) for at, values in rows]
+        rows = [
+            (np.int32(np.append(indices, size)), np.float32(np.append(values, _INTERCEPT_VALUE)))
+            for indices, values in (featurize(text.as_py()) for text in part["text"])
+        ]
         weights = _dual_ascent(rows, part["label"].to_pylist(), size + 1, penalty)
         return pa.table({"index": np.arange(size + 1), "weight": weights * len(part) / count})
 
-    parts = examples.withColumn("part", F.abs(F.hash("doc_id") % (count // _EXAMPLES_PER_TASK + 1)))
-    fits = parts.groupBy("part").applyInArrow(fit_part, "index long, weight double")
+    n_parts = count // _EXAMPLES_PER_FIT + 1
+    parts = examples.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(n_parts)))
+    one_per_task = parts.repartitionByRange(2 * n_parts, "part").groupBy("part")
+    fits = one_per_task.applyInArrow(fit_part, "index long, weight double")
     weights = fits.groupBy("index").sum("weight").toArrow().sort_by("index")[1].to_numpy()
     return LinearModel(weights[:-1], weights[-1] * _INTERCEPT_VALUE)
 
@@ -126,15 +130,17 @@ def _dual_ascent(rows: list[Features], labels: list[int], size: int, penalty: fl
     other is given the multiple for which that holds.
     """
     weights, multiples, rate = np.zeros(size), [0.0] * len(rows), 1 / (penalty * len(rows))
+    leverages = [rate * float(np.square(values).sum()) for _, values in rows]
     order = np.random.default_rng(0).permuted(np.tile(np.arange(len(rows)), (_EPOCHS, 1)), axis=1)
     for row in order.ravel().tolist():
-        (indices, values), label, old = rows[row], labels[row], multiples[row]
-        margin, leverage = float((weights[indices] * values).sum()), rate * float((values**2).sum())
+        indices, values = rows[row][0].astype(np.intp), rows[row][1].astype(float)
+        label, old, held = labels[row], multiples[row], weights.take(indices)
+        margin, leverage = float(np.einsum("i,i", held, values)), leverages[row]
         new, step = label - 0.5, 0.25
         for _ in range(_BISECTIONS):
             residual = label - 0.5 - math.tanh((margin + leverage * (new - old)) / 2) / 2
             new, step = new + (step if residual > new else -step), step / 2
-        weights[indices] += rate * (new - old) * values
+        weights[indices] = held + rate * (new - old) * values
         multiples[row] = new
     return weights
 

@@ -54,14 +54,17 @@ class GramRatios:
     ratios: np.ndarray
 
     def __call__(self, text: str) -> Features:
-        present = times = np.empty(0, np.int64)
+        present, times = np.empty(0, np.intp), np.empty(0, np.intp)
         for grams in _grams(text):
-            at = self._indices.take(grams)
-            found, counts = np.unique(at[at >= 0], return_counts=True)
-            if len(present):
-                found, places = np.unique(np.append(present, found), return_inverse=True)
-                counts = np.bincount(places, np.append(times, counts))
-            present, times = found, counts
+            found = self._indices.take(grams)
+            sightings = np.concatenate([present, found[found >= 0]])
+            # One of an n-gram's sightings stands for them all, which counts them without a sort.
+            self._standing[sightings] = np.arange(len(sightings))
+            standing = self._standing.take(sightings)
+            counts = np.bincount(standing)
+            counts[standing[: len(present)]] += times - 1
+            counted = np.flatnonzero(counts > 0)
+            present, times = sightings[counted], counts[counted]
         scale = math.sqrt(_TYPICAL_LENGTH / (len(text) + _PADDING))
         return present, _damped(times) * self.ratios[present] * scale
 
@@ -71,6 +74,10 @@ class GramRatios:
         indices[self.buckets] = np.arange(len(self.buckets))
         return indices
 
+    @cached_property
+    def _standing(self) -> np.ndarray:
+        return np.empty(len(self.buckets), np.intp)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
