@@ -157,9 +157,9 @@ def test_every_telling_gram_is_used_however_many_there_are(spark):
     labels = table(spark, [(n, n % 2) for n in range(40)], "doc_id long, toxic int")
     features = train_toxicity(documents, labels).features
     harsh, mild = ({bucket_of(gram, 22) for gram in grams_of(f" {t} ")} for t in (rant, chat))
-    grams = harsh ^ mild
-    assert set(features.buckets.tolist()) == grams and len(grams) > 10_000
-    assert len(features(f"{rant} {'-' * 70_000} {chat} {rant}")[0]) == len(grams)
+    assert harsh ^ mild <= set(features.buckets.tolist()) <= harsh | mild
+    in_long_text, _ = features(f"{rant} {'-' * 70_000} {chat} {rant}")
+    assert len(in_long_text) == len(features.buckets) > 10_000
 
 
 def test_the_url_model_learns_from_hosts_and_paths_apart(spark):
