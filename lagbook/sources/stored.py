@@ -22,10 +22,12 @@ from lagbook.sources.evolution import evolved
 from lagbook.sources.files import Folder
 from lagbook.sources.lookup import BatchKeys, lookup_layout
 from lagbook.sources.schemas import FLAG, INT, LONG, schema_of
-from lagbook.sources.workspace import materialize
+from lagbook.sources.workspace import materialize, new_folder
 
 REMOVED = "is_removed"
 LOAD_NUMBER = "load_number"
+# A copy samples, shuffles, sorts and writes a table, so it pays only after several scans.
+SCANS_BEFORE_COPY = 4
 
 _COMMITS = "_commits"
 # A column of the changes that is higher for the one that wins.
@@ -317,6 +319,26 @@ def lookup_copy(rows: DataFrame, key: str, path: str) -> DataFrame:
     return table.read()
 
 
+class FixedTable:
+    """A table that stays as it is while one batch after another looks up its ``key`` in it.
+
+    Files with Parquet's usual large pages are read almost whole by every batch. A short run can
+    afford that. A longer one makes a :func:`lookup_copy` in the working space and goes on from
+    there. No copy is used by a later run, which thus sees the table as it is by then.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, *columns: str):
+        self._rows, self._key, self._scans = rows.select(key, *columns), key, 0
+
+    def for_batch(self) -> DataFrame:
+        """The key and ``columns`` of all rows, from wherever the next batch should read them."""
+        if self._scans == SCANS_BEFORE_COPY:
+            folder = new_folder(self._rows.sparkSession, "lookup-copy")
+            self._rows = lookup_copy(self._rows, self._key, folder)
+        self._scans += 1
+        return self._rows
+
+
 class AppendTable(_VersionedTable):
     """A table that only grows, by one whole batch at a time. Its files are sorted by ``order``."""
 

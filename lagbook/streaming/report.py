@@ -1,7 +1,8 @@
 """The report and its parts, kept current from streams of payments and enrollment reports.
 
 Each batch is reduced by the same operators as a table would be, and is then merged with the
-stored state of only the submissions or policies that it names.
+stored state of only the submissions or policies that it names. Tables that are not streamed are
+taken as fixed for the length of a run.
 """
 
 from dataclasses import replace
@@ -16,7 +17,7 @@ from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
-from lagbook.sources.stored import KeyedTable, SnapshotTable
+from lagbook.sources.stored import FixedTable, KeyedTable, SnapshotTable
 from lagbook.stores.ledgers import ClaimLedger, ExposureLedger, SuspenseLedger
 from lagbook.streaming.live import LiveTable, start
 
@@ -35,6 +36,18 @@ def _checks(payments: DataFrame) -> DataFrame:
     return dated_payments(payments).select("submission_id", *CHECK_ORDER)
 
 
+def _fixed_submissions(submissions: DataFrame) -> FixedTable:
+    return FixedTable(submissions, "submission_id", "participant_id")
+
+
+def _fixed_claims(claims: DataFrame) -> FixedTable:
+    return FixedTable(claims, "claim_id", "incurred_date")
+
+
+def _fixed_policies(policies: DataFrame) -> FixedTable:
+    return FixedTable(policies, "policy_id", "effective_date", "months_in_contract")
+
+
 def live_first_payments(
     payments: DataFrame, submissions: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
@@ -42,10 +55,13 @@ def live_first_payments(
     table = KeyedTable(
         payments.sparkSession, f"{folder}/first_payments", FIRST_PAYMENT_SCHEMA, ["submission_id"]
     )
+    handed_in = _fixed_submissions(submissions)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keys = BatchKeys(batch, "submission_id") if table.exists() else None
-        known = keys.rows_of(submissions, "submission_id") if keys else submissions
+        known = handed_in.for_batch()
+        if keys:
+            known = keys.rows_of(known, "submission_id")
         table.merge(first_payments(batch, known), earliest_checks, batch_id, keys)
 
     return LiveTable(start(_checks(payments), on_batch, folder, every), table.read)
@@ -60,9 +76,10 @@ def live_cells(
 ) -> LiveTable:
     """The incremental triangle. A displaced first payment is withdrawn from its old cell."""
     ledger = ClaimLedger(payments.sparkSession, f"{folder}/claims")
+    handed_in, incurred = _fixed_submissions(submissions), _fixed_claims(claims)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.add_payments(batch, submissions, claims, batch_id)
+        ledger.add_payments(batch, handed_in.for_batch(), incurred.for_batch(), batch_id)
 
     return LiveTable(start(_checks(payments), on_batch, folder, every), ledger.cells)
 
@@ -90,9 +107,10 @@ def live_exposure(
 ) -> LiveTable:
     """Lives per effective month. A report for a later month takes over its policy's projection."""
     ledger = ExposureLedger(reports.sparkSession, f"{folder}/exposure")
+    terms = _fixed_policies(policies)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.add_reports(batch, policies, batch_id)
+        ledger.add_reports(batch, terms.for_batch(), batch_id)
 
     return LiveTable(start(reports, on_batch, folder, every), ledger.lives)
 
@@ -118,10 +136,13 @@ def live_report(
     exposure = ExposureLedger(spark, f"{folder}/exposure", options.unknown_term_extra)
     published = SnapshotTable(spark, f"{folder}/report", report_schema(options.horizon))
     while_arriving = replace(options, allow_zero_lives=True)
+    handed_in, incurred = _fixed_submissions(submissions), _fixed_claims(claims)
+    terms = _fixed_policies(policies)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        paid.add_payments(batch.where("is_payment"), submissions, claims, batch_id)
-        exposure.add_reports(batch.where("NOT is_payment"), policies, batch_id)
+        linked = handed_in.for_batch(), incurred.for_batch()
+        paid.add_payments(batch.where("is_payment"), *linked, batch_id)
+        exposure.add_reports(batch.where("NOT is_payment"), terms.for_batch(), batch_id)
         published.write(report_from_cells(paid.cells(), exposure.lives(), while_arriving), batch_id)
 
     def read() -> DataFrame:

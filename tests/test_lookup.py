@@ -7,7 +7,7 @@ from lagbook import Book
 from lagbook.operators.payments import dated_payments
 from lagbook.sources.lookup import LISTED_KEYS, BatchKeys
 from lagbook.sources.schemas import LONG, schema_of
-from lagbook.sources.stored import KeyedTable, lookup_copy
+from lagbook.sources.stored import SCANS_BEFORE_COPY, FixedTable, KeyedTable, lookup_copy
 from lagbook.stores.ledgers import ClaimLedger
 from tests.support import assert_same_rows, physical_plan, scanned, tuples
 
@@ -28,6 +28,19 @@ def test_a_week_and_a_day_of_payments_read_a_part_of_each_table(as_if_large, lar
             assert 0 < scanned(found) < share * table.count()
 
 
+def test_a_fixed_table_is_scanned_at_first_and_searched_from_then_on(as_if_large, large_book):
+    payments, submissions, _ = Book(as_if_large, large_book).claim_tables
+    day = dated_payments(payments).where(F.col("recorded_at").between("2026-01-08", "2026-01-09"))
+    keys = BatchKeys(day, "submission_id")
+    fixed = FixedTable(submissions, "submission_id", "participant_id")
+    *direct, copy, again = (fixed.for_batch() for _ in range(SCANS_BEFORE_COPY + 2))
+    assert direct[-1].inputFiles() == submissions.inputFiles()
+    assert again.inputFiles() == copy.inputFiles()
+    before, after = (keys.rows_of(rows, "submission_id") for rows in (direct[-1], copy))
+    assert_same_rows(tuples(after), tuples(before))
+    assert 0 < scanned(after) < 0.2 * scanned(before)
+
+
 def test_the_first_layer_is_cut_into_ranges_of_keys(as_if_large, tmp_path):
     shuffled = as_if_large.range(0, 50_000, numPartitions=4).select(F.xxhash64("id").alias("id"))
     files = lookup_copy(shuffled, "id", str(tmp_path)).groupBy(F.input_file_name())
