@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lagbook.functions.measures import money_total, or_zero, total
 from lagbook.operators.payments import CHECK_ORDER
 
-COUNTED = "counted"
+AWAITING_SUBMISSION, AWAITING_CLAIM, COUNTED = "awaiting_submission", "awaiting_claim", "counted"
 
 
 def _ever(flag: str) -> Column:
@@ -82,8 +82,8 @@ def ledger_lines(payments: DataFrame, submissions: DataFrame, claims: DataFrame)
 def payment_status() -> Column:
     """For combined facts, what keeps the first payment out of the triangle, or else ``COUNTED``."""
     return (
-        F.when(~F.col("has_submission"), "awaiting_submission")
-        .when(~F.col("has_claim"), "awaiting_claim")
+        F.when(~F.col("has_submission"), AWAITING_SUBMISSION)
+        .when(~F.col("has_claim"), AWAITING_CLAIM)
         .when(F.col("incurred_date").isNull(), "undated_claim")
         .otherwise(COUNTED)
     )

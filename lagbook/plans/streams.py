@@ -14,6 +14,7 @@ from lagbook.operators.report import ReportOptions
 from lagbook.sources.book import Book
 from lagbook.sources.workspace import job_folder
 from lagbook.streaming import payments, report
+from lagbook.streaming.intake import ClaimIntake
 
 
 def stream_frequency_triangle(
@@ -82,6 +83,24 @@ def stream_late_claims(
     return report.live_suspense(*arriving, job_folder(spark, work_dir, "live-suspense")).finish()
 
 
+def stream_reported_claims(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Join the submission and claim streams, and count claims as soon as they are handed in.
+
+    Each row has a ``status``: ``reported``, or the half that its ids are still without.
+    """
+    book = Book(spark, data_dir)
+    arriving = (book.stream(name, files_per_batch) for name in ("submissions", "claims"))
+    intake = ClaimIntake(spark, job_folder(spark, work_dir, "live-intake"))
+    intake.follow(*arriving).finish()
+    return intake.counts()
+
+
 def stream_cohort_exposure(
     spark: SparkSession,
     data_dir: str,

@@ -28,6 +28,15 @@ LEFT JOIN submissions s ON s.submission_id = f.submission_id
 LEFT JOIN claims ON claim_id = f.submission_id
 GROUP BY ALL"""
 
+STREAM_REPORTED_CLAIMS_SQL = """
+SELECT CASE WHEN submission_id IS NULL THEN 'awaiting_submission'
+            WHEN claim_id IS NULL THEN 'awaiting_claim' ELSE 'reported' END AS status,
+       date_trunc('month', incurred_date)::DATE AS cohort,
+       date_trunc('month', received_at)::DATE AS received_month, count(*) AS claim_count
+FROM submissions FULL JOIN claims ON claim_id = submission_id
+WHERE coalesce(submission_id, claim_id) IS NOT NULL
+GROUP BY ALL"""
+
 STREAM_COHORT_EXPOSURE_SQL = f"WITH {EXPOSURE} SELECT effective_month, lives FROM exposure"
 
 STREAM_PAYMENT_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (recorded_at) FROM payment_requests"

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks
-from lagbook.sources.files import Folder
 from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.stored import KeyedTable
 from lagbook.sources.workspace import materialize
-from lagbook.streaming.live import LiveTable, checkpoint_folder, start
+from lagbook.streaming.live import LiveTable, saved_state, start
 from lagbook.streaming.report import FIRST_PAYMENT_SCHEMA
 
 ONLY_IN_STATE, ONLY_IN_TABLE, DIFFERENT = "only_in_state", "only_in_table", "different"
@@ -42,11 +41,9 @@ class AuditedFirstPayments:
 
     def state(self) -> DataFrame:
         """The first payments in the last complete batch's state, which a restart would load."""
-        checkpoint = checkpoint_folder(self.folder)
-        names = Folder(self.spark, f"{checkpoint}/commits").names()
-        if not (complete := [int(name) for name in names if name.isdigit()]):
+        saved = saved_state(self.spark, self.folder)
+        if saved is None:
             return self.table.read(before=0)
-        saved = self.spark.read.load(checkpoint, "statestore", batchId=max(complete))
         return _first_payments(saved.select("key.*", "value.count"), self.submissions)
 
     def audit(self) -> DataFrame:

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lagbook.sources.files import Folder
+from lagbook.sources.stored import SnapshotTable
+
 # State here never expires, so it is kept on disk, and each batch saves only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,6 +61,35 @@ def start(
         return writer.option("checkpointLocation", checkpoint_folder(folder)).start()
 
 
+def start_storing(
+    updates: DataFrame,
+    table: SnapshotTable,
+    write: Callable[..., None],
+    folder: str,
+    every: str | None,
+    mode: str = "update",
+) -> LiveTable:
+    """Have ``write`` put each batch of a stream with state into ``table``, once."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.is_replay(batch_id):
+            # The batch is stored already, but Spark saves its state only by running it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, version=batch_id)
+
+    return LiveTable(start(updates, on_batch, folder, every, mode), table.read)
+
+
+def saved_state(spark: SparkSession, folder: str, **options: str) -> DataFrame | None:
+    """The state that a restart in ``folder`` would load, or None if no batch is complete."""
+    checkpoint = checkpoint_folder(folder)
+    names = Folder(spark, f"{checkpoint}/commits").names()
+    if complete := [int(name) for name in names if name.isdigit()]:
+        return spark.read.load(checkpoint, "statestore", batchId=max(complete), **options)
+    return None
+
+
 def checkpoint_folder(folder: str) -> str:
     """Where the stream that was started in ``folder`` keeps its progress and its state."""
     return f"{folder}/checkpoint"

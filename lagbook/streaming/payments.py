@@ -17,34 +17,14 @@ from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import DATE, LONG, schema_of
 from lagbook.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from lagbook.stores.payment_changes import latest_changes
-from lagbook.streaming.live import LiveTable, start
+from lagbook.streaming.live import LiveTable, start, start_storing
 
 _VOLUME = schema_of(window_start=DATE, check_count=LONG, paid_amount=MONEY_TOTAL, late_count=LONG)
 
 
-def _stored(
-    updates: DataFrame,
-    table: SnapshotTable,
-    write: Callable[..., None],
-    folder: str,
-    every: str | None,
-    mode: str = "update",
-) -> LiveTable:
-    """Have ``write`` put each batch of a streaming aggregate into ``table``."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.is_replay(batch_id):
-            # The batch is stored already, but Spark saves its state only by running it.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, version=batch_id)
-
-    return LiveTable(start(updates, on_batch, folder, every, mode), table.read)
-
-
 def _upserted(updates: DataFrame, key: str, folder: str, every: str | None) -> LiveTable:
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, [key])
-    return _stored(updates, table, table.upsert, folder, every)
+    return start_storing(updates, table, table.upsert, folder, every)
 
 
 def live_distinct_payments(payments: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -95,7 +75,7 @@ def live_check_volume(
         windows = all_weeks.withColumn("window_start", F.explode(starts)).groupBy("window_start")
         table.write(windows.agg(*sums(*_VOLUME.names[1:])), version)
 
-    return _stored(weekly, table, publish, folder, every, "complete")
+    return start_storing(weekly, table, publish, folder, every, "complete")
 
 
 def live_overdue_submissions(

@@ -29,6 +29,7 @@ SENSITIVE_TO_NO_ROWS = [
     "stored_scope_claims",
     "stream_frequency_triangle",
     "stream_late_claims",
+    "stream_reported_claims",
     "tail_factor_fit",
     "triangle_extent",
     "valuation_snapshots",

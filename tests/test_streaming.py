@@ -6,11 +6,15 @@ from itertools import permutations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lagbook import Book
+from lagbook.defaults import EXTRACT_TIME
+from lagbook.operators.report import ReportOptions
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.plans import JOBS, streams
+from lagbook.sources.stored import SCANS_BEFORE_COPY
 from lagbook.stores.ledgers import SuspenseLedger
 from lagbook.streaming.payments import live_overdue_submissions
-from lagbook.streaming.report import live_cells
+from lagbook.streaming.report import live_cells, live_report
 from tests.books import awkward_tables
 from tests.support import add_file, assert_matches_sql, stated_sql, tuples, write_book
 
@@ -22,6 +26,7 @@ STREAMS = {
     "stream_first_payments": (["payment_requests"], "first_payments"),
     "stream_triangle_cells": (["payment_requests"], "claims/totals"),
     "stream_late_claims": (["payment_requests", "submissions", "claims"], "suspense/totals"),
+    "stream_reported_claims": (["submissions", "claims"], "table"),
     "stream_cohort_exposure": (["enrollment_reports"], "exposure/entries"),
     "stream_payment_dedup": (["payment_requests"], "table"),
     "stream_check_volume": (["payment_requests"], "table"),
@@ -70,6 +75,35 @@ def test_more_batches_than_are_kept_apart_give_the_batch_result(spark, tmp_path,
     assert_matches_sql(JOBS[name](session, book, files_per_batch=1), book, stated_sql(name))
 
 
+def test_a_long_run_no_longer_reads_the_files_of_its_fixed_tables(spark, tmp_path, awkward_book):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    tables, batches = awkward_tables(), SCANS_BEFORE_COPY + 2
+    streamed = ["enrollment_reports", "payment_requests"]
+    first = {table: tables[table][::batches] for table in streamed}
+    book = Book(session, write_book(tmp_path / "book", tables | first))
+
+    def arrive(part):
+        for table in streamed:
+            add_file(book.location, table, tables[table][part::batches])
+
+    for part in range(1, batches - 1):
+        arrive(part)
+    reports, payments = (book.stream(table, files_per_batch=1) for table in streamed)
+    inputs = reports, book["policies"], payments, book["submissions"], book["claims"]
+    live = live_report(*inputs, str(tmp_path), ReportOptions(EXTRACT_TIME), "200 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        for table in ("policies", "submissions", "claims"):
+            for file in (tmp_path / "book" / f"{table}.parquet").iterdir():
+                # Corrupted on purpose for the test: a batch that reads this file fails.
+                file.write_bytes(b"unreadable")
+        arrive(batches - 1)
+    finally:
+        report = live.finish()
+    assert_matches_sql(report, awkward_book, stated_sql("frequency_triangle"))
+
+
 def test_only_zero_lives_in_the_final_state_fail_the_live_report(spark, make_book, tmp_path):
     book = make_book(enrollment_reports=[(3, 2020, 2, 0, 0, 0, 0)])
     with pytest.raises(ZeroDivisionError, match=f"{ZERO_LIVES}: 2020-02-01"):
