@@ -20,7 +20,7 @@ from lagbook.sources.stored import lookup_copy
 from lagbook.sources.workspace import job_folder
 from lagbook.stores import enrollment_feed, history, payment_changes
 from lagbook.stores.cell_refresh import CellRefresher
-from lagbook.stores.claim_store import ClaimStore
+from lagbook.stores.claim_store import FIRST_LOAD, ClaimStore
 from lagbook.stores.claim_table import load_claims, number_claims
 from lagbook.stores.ledgers import ClaimLedger
 from lagbook.stores.monthly_close import MonthlyClose
@@ -54,6 +54,34 @@ def claim_ledger_store(
     return store.lines()
 
 
+def claim_store_append(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = EXTRACT_TIME - relativedelta(months=1),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Add the latest month's arrivals to the bucketed store, and show each cell before and after.
+
+    What arrived before ``since``, or at no known time, is stored first and is not rewritten. A
+    claim arrives with its submission.
+    """
+    folder = f"{job_folder(spark, work_dir, 'claim-store')}/{since:%Y%m%d-%H%M%S}"
+    payments, submissions, claims = Book(spark, data_dir).claim_tables
+    recorded, received = (
+        (F.col(arrival) >= local_time(since)).eqNullSafe(True)
+        for arrival in ("recorded_at", "received_at")
+    )
+    new, same_id = submissions.where(received), F.col("claim_id") == F.col("submission_id")
+    store, label = ClaimStore(spark, folder), f"since {since}"
+    earlier = submissions.where(~received), claims.join(new, same_id, "left_anti")
+    store.append(FIRST_LOAD, payments.where(~recorded), *earlier)
+    store.append(label, payments.where(recorded), new, claims.join(new, same_id, "left_semi"))
+    before = store.cells(before=label).withColumnRenamed("claim_count", "count_before")
+    after = store.cells().withColumnRenamed("claim_count", "count_after")
+    return before.join(after, ["cohort", "check_month"], "full").fillna(0)
+
+
 def stored_scope_claims(
     spark: SparkSession,
     data_dir: str,

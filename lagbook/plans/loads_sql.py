@@ -172,6 +172,22 @@ LEFT JOIN submissions s ON s.submission_id = i.submission_id
 LEFT JOIN claims ON claim_id = i.submission_id
 WHERE i.submission_id IS NOT NULL"""
 
+CLAIM_STORE_APPEND_SQL = f"""
+WITH first_rows AS (
+    SELECT is_whole, date_trunc('month', incurred_date)::DATE AS cohort,
+           date_trunc('month', check_date)::DATE AS check_month
+    FROM payment_requests JOIN submissions USING (submission_id)
+    JOIN claims ON claim_id = submission_id, (VALUES (false), (true)) t(is_whole)
+    WHERE check_date IS NOT NULL AND incurred_date IS NOT NULL
+      AND (is_whole OR (recorded_at >= {AS_OF} - INTERVAL 1 MONTH
+                        OR received_at >= {AS_OF} - INTERVAL 1 MONTH) IS NOT TRUE)
+    QUALIFY rank() OVER (PARTITION BY is_whole, submission_id
+                         ORDER BY check_date, request_id, policy_id NULLS FIRST) = 1
+)
+SELECT cohort, check_month, count(*) FILTER (NOT is_whole) AS count_before,
+       count(*) FILTER (is_whole) AS count_after
+FROM first_rows GROUP BY ALL"""
+
 STORED_SCOPE_CLAIMS_SQL = SCOPED_CLAIMS_SQL
 
 WEEKLY_CLAIM_MOVEMENTS_SQL = f"""

@@ -5,6 +5,9 @@ when they are stored, and never again to choose first payments or to join them.
 
 A bucket is read by one task. So the payments of a hot submission, and those without any, are kept
 in a partition of their own that is read as plain files, by as many tasks as its size calls for.
+
+New rows come as a further *load*: a partition with the same buckets, which counts only once the
+store's record names it. Adding one shuffles its own rows and rewrites no others.
 """
 
 import hashlib
@@ -13,6 +16,8 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import starmap
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +30,11 @@ from lagbook.operators.triangle import incremental_counts
 from lagbook.session import shuffle_partitions
 from lagbook.sources.book import CATALOG, Book
 from lagbook.sources.files import Folder
-from lagbook.sources.lookup import lookup_layout
+from lagbook.sources.lookup import BatchKeys, lookup_layout
 from lagbook.sources.schemas import TABLES
 
+FIRST_LOAD = "first"
+
 _PAYMENTS = "payment_requests"
 # Each table's submission id, followed by any other id that it is searched by.
 _KEYS = {
@@ -35,17 +42,22 @@ _KEYS = {
     "submissions": ("submission_id",),
     "claims": ("claim_id",),
 }
-_SPREAD = "is_spread"
+_LINKED = ("submissions", "claims")
+_LOAD, _SPREAD = "load_id", "is_spread"
 _EDITION_PROPERTY = "lagbook.edition"
 
 
 class _Edition(NamedTuple):
-    """One complete copy of the tables: its folder, its arrangement, and digests of its rows."""
+    """One complete copy of the tables: its folder, its arrangement, and digests of its rows.
+
+    ``loads`` has each load's label and the id of its partition, in the order in which they came.
+    """
 
     name: str
     buckets: int
     hot: list[int]
-    digests: dict[str, str]
+    digests: dict[str, list[int]]
+    loads: dict[str, str]
 
 
 class ClaimStore:
@@ -72,23 +84,50 @@ class ClaimStore:
         ``buckets`` stays as it was, and is at first the number of shuffle partitions. Submissions
         with about ``hot_rows`` payments or more are spread. A stop leaves the earlier tables.
         """
-        held = self._edition
-        buckets = buckets or (held.buckets if held else shuffle_partitions(self.spark))
-        digests = dict(reduce(DataFrame.union, (_digest(book, name) for name in _KEYS)).collect())
-        if held and (held.digests, held.buckets) == (digests, buckets):
+        held, tables = self._edition, dict(zip(_KEYS, book.claim_tables))
+        fresh, digests = self._empty_edition(buckets), _digests(tables)
+        if not held or (held.digests, held.buckets) != (digests, fresh.buckets):
+            self._add_load(fresh, FIRST_LOAD, tables, digests, hot_rows)
+
+    def append(
+        self,
+        label: str,
+        payments: DataFrame,
+        submissions: DataFrame,
+        claims: DataFrame,
+        hot_rows: int = HOT_GROUP_ROWS,
+    ) -> None:
+        """Add new rows to all three tables or to none, unless a load has this ``label`` already.
+
+        Payments may be for the submissions of any load, earlier or later. A submission or claim
+        that is stored already would count twice, and raises ``ValueError`` before any write.
+        """
+        if label in self.loads():
             return
-        self._named_editions()
-        hot = hot_keys(book[_PAYMENTS], "submission_id", hot_rows)
-        edition = _Edition(f"edition_{uuid.uuid4().hex[:12]}", buckets, hot, digests)
-        for name in _KEYS:
-            self._write(book[name], name, edition)
-        self._records.write_text(str(self._count), json.dumps(edition))
-        self._count += 1
-        self._name_tables(edition)
+        tables = dict(zip(_KEYS, (payments, submissions, claims)))
+        if self._edition:
+            for name in _LINKED:
+                self._refuse_stored_ids(tables[name], name)
+        edition = self._edition or self._empty_edition()
+        self._add_load(edition, label, tables, _digests(tables), hot_rows)
+
+    def compact(self, buckets: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> None:
+        """Rewrite all loads as one, and spread the submissions that have grown hot across them.
+
+        Their labels are remembered, so none of them can be added again.
+        """
+        tables, held = dict(zip(_KEYS, self.book.claim_tables)), self._edition
+        merged = self._written(self._empty_edition(buckets), FIRST_LOAD, tables, hot_rows)
+        loads = dict.fromkeys(held.loads, merged.loads[FIRST_LOAD])
+        self._publish(merged._replace(digests=held.digests, loads=loads))
+
+    def loads(self) -> list[str]:
+        """The labels of the stored loads, in the order in which they came."""
+        return list(self._edition.loads) if self._edition else []
 
     @property
     def book(self) -> Book:
-        """The stored tables, for any job that needs only these three."""
+        """The stored tables, for any batch job that needs only these three."""
         if self._edition is None:
             raise LookupError(f"nothing is stored in {self.folder}")
         return Book(self.spark, CATALOG + self.database)
@@ -97,24 +136,31 @@ class ClaimStore:
         """Each submission's ledger line."""
         return self.by_submission(ledger_lines)
 
-    def cells(self) -> DataFrame:
-        """The incremental triangle. Only the cells' partial totals are shuffled."""
-        return incremental_counts(self.by_submission(first_paid_claims))
+    def cells(self, before: str | None = None) -> DataFrame:
+        """The incremental triangle, now or ``before`` a load. Only cell totals are shuffled."""
+        return incremental_counts(self.by_submission(first_paid_claims, before))
 
-    def by_submission(self, operator: Callable[..., DataFrame]) -> DataFrame:
+    def by_submission(
+        self, operator: Callable[..., DataFrame], before: str | None = None
+    ) -> DataFrame:
         """Run an ``operator`` of payments, submissions and claims that treats each id alone.
 
-        It runs on the buckets, and again on the hot submissions if there are any.
+        It runs on the buckets, and again on the hot submissions if there are any. With the label of
+        a load as ``before``, only the earlier loads are read.
         """
-        book, hot = self.book, self._edition.hot
-        bucketed = self.spark.table(self._table(_PAYMENTS)).where(~F.col(_SPREAD)).drop(_SPREAD)
-        linked = [(book[name], F.col(_KEYS[name][0]).isin(hot)) for name in list(_KEYS)[1:]]
-        result = operator(bucketed, *(rows.where(~is_hot) for rows, is_hot in linked))
+        loads, hot = self._load_ids(before), self._edition.hot
+        payments, *linked = (
+            self.spark.table(self._table(name)).where(F.col(_LOAD).isin(loads)).drop(_LOAD)
+            for name in _KEYS
+        )
+        tables = payments.where(~F.col(_SPREAD)).drop(_SPREAD), *linked
+        marked = [(rows, F.col(keys[0]).isin(hot)) for rows, keys in zip(tables, _KEYS.values())]
+        result = operator(*(rows.where(~is_hot) for rows, is_hot in marked))
         if not hot:
             return result
-        path = f"{self._path(self._edition, _PAYMENTS)}/{_SPREAD}=true"
-        spread = self.spark.read.schema(TABLES[_PAYMENTS]).parquet(path)
-        return result.union(operator(spread, *(rows.where(is_hot) for rows, is_hot in linked)))
+        # A submission that turned hot in a later load has its earlier payments in the buckets.
+        earlier, *hot_linked = (rows.where(is_hot) for rows, is_hot in marked)
+        return result.union(operator(self._spread_payments(loads).union(earlier), *hot_linked))
 
     def rows_of(self, submission_ids: Sequence[int]) -> dict[str, DataFrame]:
         """Each table's rows for a few submissions. Only their buckets and pages are read."""
@@ -129,8 +175,59 @@ class ClaimStore:
         """The rows of a few requests. Bloom filters skip the row groups that have none of them."""
         return self.book[_PAYMENTS].where(F.col("request_id").isin(list(request_ids)))
 
-    def _write(self, rows: DataFrame, name: str, edition: _Edition) -> None:
-        key, draft = _KEYS[name][0], self._table(f"{name}_{edition.name}")
+    def _empty_edition(self, buckets: int | None = None) -> _Edition:
+        usual = self._edition.buckets if self._edition else shuffle_partitions(self.spark)
+        digests = {name: [0, 0] for name in _KEYS}
+        return _Edition(_new_name("edition"), buckets or usual, [], digests, {})
+
+    def _refuse_stored_ids(self, rows: DataFrame, name: str) -> None:
+        (key,) = _KEYS[name]
+        if stored := BatchKeys(rows, key).rows_of(self.book[name].select(key), key).first():
+            raise ValueError(f"{key} {stored[key]} is stored already")
+
+    def _load_ids(self, before: str | None) -> list[str]:
+        """The partitions of all loads, or of those that came ``before`` one."""
+        labels = self.loads()
+        if not labels or before not in (None, *labels):
+            raise LookupError(f"{self.folder} has no load {before or 'at all'}")
+        loads = self._edition.loads
+        if before is None:
+            return sorted(set(loads.values()))
+        earlier = {loads[label] for label in labels[: labels.index(before)]}
+        if loads[before] in earlier:
+            raise LookupError(f"{before} has been compacted with the loads before it")
+        return sorted(earlier)
+
+    def _spread_payments(self, loads: Sequence[str]) -> DataFrame:
+        table = Folder(self.spark, self._path(self._edition, _PAYMENTS))
+        parts = filter(table.holds, (f"{_LOAD}={load}/{_SPREAD}=true" for load in loads))
+        paths = (f"{table.path}/{part}" for part in parts)
+        return self.spark.read.schema(TABLES[_PAYMENTS]).parquet(*paths)
+
+    def _add_load(
+        self,
+        edition: _Edition,
+        label: str,
+        tables: dict[str, DataFrame],
+        digests: dict[str, list[int]],
+        hot_rows: int,
+    ) -> None:
+        totals = {name: list(map(add, edition.digests[name], digests[name])) for name in _KEYS}
+        self._publish(self._written(edition, label, tables, hot_rows)._replace(digests=totals))
+
+    def _written(
+        self, edition: _Edition, label: str, tables: dict[str, DataFrame], hot_rows: int
+    ) -> _Edition:
+        """The edition with one more load, whose files are written but not yet seen by anyone."""
+        self._named_editions()
+        hot = sorted({*edition.hot, *hot_keys(tables[_PAYMENTS], "submission_id", hot_rows)})
+        edition = edition._replace(hot=hot, loads={**edition.loads, label: _new_name("load")})
+        for name, rows in tables.items():
+            self._write(rows.to(TABLES[name]), name, edition, edition.loads[label])
+        return edition
+
+    def _write(self, rows: DataFrame, name: str, edition: _Edition, load: str) -> None:
+        key, draft = _KEYS[name][0], self._table(f"{name}_{load}")
         if name == _PAYMENTS:
             marked = rows.withColumn(_SPREAD, F.col(key).isNull() | F.col(key).isin(edition.hot))
             bucketed = marked.where(~F.col(_SPREAD)).repartition(edition.buckets, key)
@@ -139,29 +236,37 @@ class ClaimStore:
         else:
             writer = rows.repartition(edition.buckets, key).write
         writer = writer.bucketBy(edition.buckets, key).sortBy(key)
-        options = {"path": self._path(edition, name), **lookup_layout(*_KEYS[name])}
+        path = f"{self._path(edition, name)}/{_LOAD}={load}"
         # Spark writes buckets only into a table. This one is external, so its files outlive it.
-        writer.saveAsTable(draft, "parquet", **options)
+        writer.saveAsTable(draft, "parquet", path=path, **lookup_layout(*_KEYS[name]))
         self.spark.sql(f"DROP TABLE {draft}")
 
+    def _publish(self, edition: _Edition) -> None:
+        self._records.write_text(str(self._count), json.dumps(edition))
+        self._count += 1
+        self._name_tables(edition)
+
     def _name_tables(self, edition: _Edition) -> None:
-        """Point the catalog's names at an edition, unless they are there already."""
+        """Point the catalog's names at an edition, and give them any loads that they lack."""
         for name, named in self._named_editions().items():
             table, key = self._table(name), _KEYS[name][0]
-            if named == edition.name:
-                continue
-            partitioning = f"PARTITIONED BY ({_SPREAD} BOOLEAN)" if name == _PAYMENTS else ""
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(
-                f"CREATE TABLE {table} ({TABLES[name].toDDL()}) USING parquet {partitioning} "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {edition.buckets} BUCKETS "
-                f"LOCATION :path TBLPROPERTIES ('{_EDITION_PROPERTY}' = '')",
-                args={"path": self._path(edition, name)},
-            )
-            if partitioning:
-                self.spark.catalog.recoverPartitions(table)
-            finished = f"'{_EDITION_PROPERTY}' = '{edition.name}'"
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({finished})")
+            columns = f"{_LOAD} STRING"
+            parts = [f"{_LOAD} = '{load}'" for load in sorted(set(edition.loads.values()))]
+            if name == _PAYMENTS:
+                columns += f", {_SPREAD} BOOLEAN"
+                flags = (f"{_SPREAD} = false", f"{_SPREAD} = true")
+                parts = [f"{part}, {flag}" for part in parts for flag in flags]
+            if named != edition.name:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({TABLES[name].toDDL()}) USING parquet "
+                    f"PARTITIONED BY ({columns}) "
+                    f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {edition.buckets} BUCKETS "
+                    f"LOCATION :path TBLPROPERTIES ('{_EDITION_PROPERTY}' = '{edition.name}')",
+                    args={"path": self._path(edition, name)},
+                )
+            added = " ".join(f"PARTITION ({part})" for part in parts)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
         self._edition = edition
 
     def _named_editions(self) -> dict[str, str | None]:
@@ -184,9 +289,18 @@ class ClaimStore:
         return f"{self.folder}/{edition.name}/{name}"
 
 
-def _digest(book: Book, name: str) -> DataFrame:
-    """A table's name, and a digest of its rows that their order does not change."""
-    rows = book[name]
-    # A hash passes over nulls, so it is also told where they are.
-    hashes = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)"))
-    return rows.agg(F.lit(name), F.concat_ws(":", F.count("*"), hashes))
+def _new_name(kind: str) -> str:
+    return f"{kind}_{uuid.uuid4().hex[:12]}"
+
+
+def _digests(tables: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """Each table's count of rows and the sum of their hashes. Those of its loads add up to it."""
+
+    def digest(name: str, given: DataFrame) -> DataFrame:
+        rows = given.to(TABLES[name])
+        # A hash passes over nulls, so it is also told where they are.
+        hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)")
+        return rows.agg(F.lit(name), F.count("*"), F.zeroifnull(F.sum(hashes)))
+
+    found = reduce(DataFrame.union, starmap(digest, tables.items())).collect()
+    return {name: [count, int(hashes)] for name, count, hashes in found}

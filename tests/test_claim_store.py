@@ -110,6 +110,65 @@ def test_other_rows_replace_all_tables_or_none(spark, make_book, tmp_path, stop_
     assert_matches_sql(store.lines(), book.location, stated_sql("claim_ledger_store"))
 
 
+def test_a_load_rewrites_nothing_and_keeps_the_plan_free_of_shuffles(
+    as_if_large, make_book, tmp_path, stop_before_commit
+):
+    arrivals = {
+        "payment_requests": [(70, 7, 4, "2020-03-01"), (120, 12, 1, "2020-06-06")],
+        "submissions": [(11, 5), (12, 6)],
+        "claims": [(12, "2020-05-05")],
+    }
+    book, new = make_book(), Book(as_if_large, make_book(**arrivals).location)
+    store = ClaimStore(as_if_large, str(tmp_path))
+    store.store(Book(as_if_large, book.location), buckets=2)
+    files = files_under(tmp_path)
+    stop_before_commit(f"{store.folder}/_editions")
+    with pytest.raises(InterruptedError):
+        store.append("june", *new.claim_tables)
+    as_if_large.sql(f"DROP TABLE {store.database}.payment_requests")
+    store = ClaimStore(as_if_large, str(tmp_path))
+    assert store.book["payment_requests"].count() == book["payment_requests"].count()
+
+    store.append("june", *new.claim_tables)
+    assert files.items() < files_under(tmp_path).items()
+    assert_matches_sql(store.cells(before="june"), book.location, stated_sql("incremental_counts"))
+    for name, rows in arrivals.items():
+        add_file(book.location, name, rows)
+    assert_matches_sql(store.lines(), book.location, stated_sql("claim_ledger_store"))
+    assert_same_rows(tuples(store.book["payment_requests"]), tuples(book["payment_requests"]))
+    assert exchange_keys(store.lines()) == [] and exchange_keys(store.cells()) == ["cohort"]
+
+    files = files_under(tmp_path)
+    store.append("june", *new.claim_tables)
+    store.store(book)
+    with pytest.raises(ValueError, match="submission_id 1[12] is stored already"):
+        store.append("july", *new.claim_tables)
+    assert files_under(tmp_path) == files and store.loads() == ["first", "june"]
+
+
+def test_a_submission_that_turns_hot_keeps_its_earlier_payments_also_when_compacted(
+    spark, make_book, tmp_path
+):
+    flood = [(1000 + n, 1, 1, "2020-09-09", "1.00") for n in range(60)]
+    book, new = make_book(), make_book(payment_requests=flood, submissions=[], claims=[])
+    store = ClaimStore(spark, str(tmp_path))
+    store.store(book, buckets=2)
+    store.append("flood", *new.claim_tables, hot_rows=50)
+    assert_matches_sql(store.cells(before="flood"), book.location, stated_sql("incremental_counts"))
+    add_file(book.location, "payment_requests", flood)
+
+    def spread_rows():
+        assert_matches_sql(store.lines(), book.location, stated_sql("claim_ledger_store"))
+        return spark.table(f"{store.database}.payment_requests").where("is_spread").count()
+
+    assert spread_rows() == len(flood)
+    store.compact(hot_rows=50)
+    store.append("flood", *new.claim_tables)
+    assert spread_rows() == book["payment_requests"].where("submission_id = 1").count() > len(flood)
+    with pytest.raises(LookupError, match="compacted"):
+        store.cells(before="flood")
+
+
 def test_a_table_of_someone_else_is_not_taken_over(spark, make_book, tmp_path):
     spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}/database'")
     spark.range(3).write.saveAsTable("occupied.claims")

@@ -13,6 +13,7 @@ EXACT_JOBS = [name for name in JOBS if stated_sql(name)]
 SENSITIVE_TO_NO_ROWS = [
     *(name for name in JOBS if name not in EXACT_JOBS),
     "claim_ledger_store",
+    "claim_store_append",
     "constraint_check",
     "development_factors",
     "frequency_change_attribution",
