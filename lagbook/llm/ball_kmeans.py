@@ -29,14 +29,15 @@ def reassign(points: np.ndarray, entries: np.ndarray, balls: np.ndarray) -> Assi
 
     ``balls`` is the entry that each point had. Any will do, but a near one saves comparisons.
     """
-    nearest, errors = balls.copy(), _squared_lengths(points - entries[balls])
+    nearest, errors = balls.copy(), _squared_lengths(points - entries.take(balls, axis=0))
     reaches = 4 * errors
     neighbours, borders = _neighbourhoods(entries, balls, reaches)
     outside, comparisons = np.arange(len(points)), 0
     for ring in range(neighbours.shape[1]):
         outside = outside[reaches[outside] >= borders[balls[outside], ring]]
         rivals = neighbours[balls[outside], ring]
-        distances, held = _squared_lengths(points[outside] - entries[rivals]), errors[outside]
+        offsets = points.take(outside, axis=0) - entries.take(rivals, axis=0)
+        distances, held = _squared_lengths(offsets), errors[outside]
         wins = (distances < held) | ((distances == held) & (rivals < nearest[outside]))
         nearest[outside[wins]], errors[outside[wins]] = rivals[wins], distances[wins]
         comparisons += len(outside)

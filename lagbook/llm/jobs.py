@@ -203,11 +203,11 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_vectors(vectors, codebooks).withColumn("label", F.array("label"))
     codes = materialize(encoded.select("vec_id", "label", "code", "error"), "codes")
     by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
-    in_hex = F.transform("code", lambda entry: F.format_string("%02x", entry))
+    in_hex = F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0"))
     components = ",".join(map(str, codebooks.entries.ravel().tolist()))
     return join_splittable(codes, by_label, "label").select(
         "vec_id",
-        F.array_join(in_hex, "").alias("code"),
+        F.lower(F.array_join(in_hex, "")).alias("code"),
         "error",
         "label_error",
         F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),

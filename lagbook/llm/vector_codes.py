@@ -1,10 +1,11 @@
 """Product quantisation: a vector is cut into parts, and each becomes the number of a near entry.
 
 Components are scaled to integers first. All sums are then exact, so neither partitioning nor a
-repeated task can change a codebook. Training reads every vector in every pass and shuffles only
-the sums per entry.
+repeated task can change a codebook. Training packs the vectors into blocks once. Each pass assigns
+and totals every block in one step, and shuffles only the sums per entry.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,12 +16,17 @@ from pyspark.sql import functions as F
 
 from lagbook.llm.ball_kmeans import reassign
 from lagbook.llm.spans import bounds_of
-from lagbook.llm.texts import with_fields
+from lagbook.llm.texts import bounded_runs, with_fields
 from lagbook.sources.workspace import materialize
 
 MAX_ENTRIES = 256
 
 _ENCODING = "struct<code: array<smallint>, error: bigint>"
+# Packed points, their entry in each part, and for each entry the sums and count of its points.
+_BLOCK = "points binary, balls binary, totals array<bigint>"
+_COMPONENT, _BALL = np.dtype("<i4"), np.dtype("<i2")
+# A megabyte. So few components of 30 bits also add up exactly in floating point.
+_BLOCK_COMPONENTS = 1 << 18
 # A lost executor costs at most so many passes over its vectors.
 _PASSES_PER_CHECKPOINT = 8
 
@@ -36,15 +42,16 @@ class Codebooks:
     def dimension(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]
 
-    def encode(self, points: Column, previous: Column | None = None) -> Column:
-        """The ``code`` and ``error`` of integer vectors. Their ``previous`` codes save work."""
-        if previous is None:
-            previous = F.array_repeat(F.lit(0).cast("smallint"), len(self.entries))
+    def encode(self, vector: Column | str) -> Column:
+        """The ``code`` and ``error`` of vectors with ``dimension`` finite components."""
 
-        def assign(points: pa.Array, codes: pa.Array) -> pa.Array:
-            return self._assign(points, codes)
+        def assign(vectors: pa.Array) -> pa.Array:
+            balls, errors = self._assign(self._points(vectors))
+            bounds = np.arange(len(vectors) + 1) * len(self.entries)
+            code = pa.ListArray.from_arrays(bounds, balls.ravel())
+            return pa.StructArray.from_arrays([code, errors], ["code", "error"])
 
-        return F.arrow_udf(assign, _ENCODING)(points, previous)
+        return F.arrow_udf(assign, _ENCODING)(vector)
 
     def decode(self, code: Column | str) -> Column:
         """The vector that a code stands for, in the units of the original."""
@@ -58,17 +65,53 @@ class Codebooks:
 
         return F.arrow_udf(look_up, "array<double>")(code)
 
-    def _assign(self, vectors: pa.Array, codes: pa.Array) -> pa.Array:
+    def first_pass(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows with an ``embedding`` into assigned blocks."""
+        for batch in batches:
+            for some in bounded_runs(np.full(len(batch), self.dimension), _BLOCK_COMPONENTS):
+                yield self._block(self._points(batch["embedding"][some]))
+
+    def next_pass(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Assign blocks anew, starting from the balls of the pass before."""
+        n_parts, _, width = self.entries.shape
+        for batch in batches:
+            for block in batch.to_pylist():
+                points = np.frombuffer(block["points"], _COMPONENT).reshape(n_parts, -1, width)
+                balls = np.frombuffer(block["balls"], _BALL).reshape(-1, n_parts)
+                yield self._block(points.astype(np.int64), balls)
+
+    def _points(self, vectors: pa.Array) -> np.ndarray:
+        """The scaled components by part, vector and place."""
         n_parts, _, width = self.entries.shape
-        points = vectors.flatten().to_numpy().reshape(len(vectors), n_parts, width)
-        if np.square(points, dtype=float).sum(axis=(1, 2)).max() * (16 + 2 * n_parts) >= 2**63:
+        components = vectors.flatten().cast(pa.float64()).to_numpy()
+        points = np.floor(components * self.scale).reshape(len(vectors), n_parts, width)
+        if np.square(points).sum(axis=(1, 2)).max(initial=0) * (16 + 2 * n_parts) >= 2**63:
             raise OverflowError("a vector is too long for 64-bit distances; choose a lower scale")
-        balls = codes.flatten().to_numpy().reshape(len(vectors), n_parts)
-        parts = list(map(reassign, points.swapaxes(0, 1), self.entries, balls.T))
-        nearest = np.column_stack([part.nearest for part in parts]).ravel()
-        code = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_parts, nearest)
-        error = sum(part.errors for part in parts)
-        return pa.StructArray.from_arrays([code, error], ["code", "error"])
+        return points.swapaxes(0, 1).astype(np.int64, order="C")
+
+    def _assign(
+        self, points: np.ndarray, balls: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest entry in each part, and its error. Earlier ``balls`` save work."""
+        if balls is None:
+            balls = np.zeros((points.shape[1], len(points)), _BALL)
+        parts = list(map(reassign, points, self.entries, balls.T.astype(np.intp, order="C")))
+        nearest = np.column_stack([part.nearest for part in parts]).astype(_BALL)
+        return nearest, sum(part.errors for part in parts)
+
+    def _block(self, points: np.ndarray, balls: np.ndarray | None = None) -> pa.RecordBatch:
+        balls, _ = self._assign(points, balls)
+        totals = [
+            np.bincount(nearest, weights, minlength=self.entries.shape[1])
+            for nearest, part in zip(balls.T, points)
+            for weights in (*part.T, None)
+        ]
+        block = {
+            "points": [points.astype(_COMPONENT).tobytes()],
+            "balls": [balls.tobytes()],
+            "totals": [np.concatenate(totals).astype(np.int64)],
+        }
+        return pa.record_batch(block)
 
 
 def train_codebooks(
@@ -94,10 +137,11 @@ def train_codebooks(
     if usual.length % parts:
         raise ValueError(f"vectors of {usual.length} components have no {parts} equal parts")
 
-    points = _usable(vectors, usual.length).select("vec_id", _scaled(scale).alias("point"))
-    seeds = points.orderBy(F.asc_nulls_last("vec_id"), "point").take(entries)
-    first = np.array([seed.point for seed in seeds]).reshape(len(seeds), parts, -1)
-    return _refined(Codebooks(first.swapaxes(0, 1), scale), points.select("point"), passes)
+    usable = _usable(vectors, usual.length).select("vec_id", "embedding")
+    seeds = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").take(entries)
+    first = np.floor(np.array([seed.embedding for seed in seeds], float) * scale).astype(np.int64)
+    codebooks = Codebooks(first.reshape(len(seeds), parts, -1).swapaxes(0, 1), scale)
+    return _refined(codebooks, usable.select("embedding"), passes)
 
 
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
@@ -106,54 +150,46 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     The error is in scaled units. Rows that training would leave out are dropped. Other columns are
     kept, unless they have the name of an added one.
     """
-    encoding = codebooks.encode(_scaled(codebooks.scale))
-    return with_fields(_usable(vectors, codebooks.dimension), encoding)
+    return with_fields(_usable(vectors, codebooks.dimension), codebooks.encode("embedding"))
 
 
 def _is_finite() -> Column:
-    all_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
-    return (F.size("embedding") > 0) & all_finite
+    # NaN sorts above infinity. A search that meets a null component gives null, and not false.
+    is_bounded_above = F.array_max("embedding") < float("inf")
+    return is_bounded_above & ~F.array_contains("embedding", float("-inf"))
 
 
 def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
     return vectors.where(_is_finite() & (F.size("embedding") == dimension))
 
 
-def _scaled(scale: int) -> Column:
-    return F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-
-
-def _refined(codebooks: Codebooks, points: DataFrame, passes: int) -> Codebooks:
+def _refined(codebooks: Codebooks, vectors: DataFrame, passes: int) -> Codebooks:
     """Run the passes. Each keeps its codes beside the points, as the balls of the next."""
-    cached = []
+    blocks, cached = vectors.mapInArrow(codebooks.first_pass, _BLOCK), []
     try:
         for number in range(1, passes + 1):
-            encoding = codebooks.encode(F.col("point"), F.col("code") if number > 1 else None)
-            points = points.select("point", encoding["code"].alias("code"))
             if number % _PASSES_PER_CHECKPOINT == 0:
-                points = materialize(points, "balls")
-            cached.append(points.persist())
-            entries = _means(points, codebooks.entries)
+                blocks = materialize(blocks, "balls")
+            cached.append(blocks.persist())
+            entries = _means(blocks, codebooks.entries)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             if np.array_equal(entries, codebooks.entries):
                 break
             codebooks = replace(codebooks, entries=entries)
+            blocks = blocks.drop("totals").mapInArrow(codebooks.next_pass, _BLOCK)
     finally:
         for rows in cached:
             rows.unpersist()
     return codebooks
 
 
-def _means(points: DataFrame, entries: np.ndarray) -> np.ndarray:
-    """Move each used entry to its points' mean. One row for each of its components is collected."""
-    width = entries.shape[2]
-    components = points.select("code", F.posexplode("point").alias("place", "value"))
-    entry = F.get("code", F.floor(F.col("place") / width).cast("int"))
-    totals = components.groupBy("place", entry).agg(
-        F.sum(F.col("value").cast("decimal(19)")), F.count("*")
-    )
-    moved = entries.copy()
-    for place, entry, total, count in totals.collect():
-        moved[place // width, entry, place % width] = int(total) // count
-    return moved
+def _means(blocks: DataFrame, entries: np.ndarray) -> np.ndarray:
+    """Move each used entry to its points' mean. Only each entry's sums and count are collected."""
+    n_parts, n_entries, _ = entries.shape
+    by_place = blocks.select(F.posexplode("totals").alias("place", "total")).groupBy("place")
+    rows = sorted(by_place.agg(F.sum(F.col("total").cast("decimal(19)"))).collect())
+    totals = np.array([int(total) for _, total in rows], object)
+    totals = totals.reshape(n_parts, -1, n_entries).swapaxes(1, 2)
+    sums, counts = totals[..., :-1], totals[..., -1:]
+    return np.where(counts > 0, sums // np.maximum(counts, 1), entries).astype(np.int64)
