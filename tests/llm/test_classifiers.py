@@ -179,6 +179,22 @@ def test_the_url_model_learns_from_hosts_and_paths_apart(spark):
     assert ((judged.verdict == BLOCK) == judged.blocked).mean() > 0.97
 
 
+def test_a_corpus_with_labels_and_rules_judges_its_held_out_pages(spark, large_book, tmp_path):
+    # The labels and the rule are made up for the test. Held-out pages share the labelled hosts.
+    pages = spark.read.parquet(f"{large_book}/pages.parquet").select("page_id", "url")
+    labelled = pages.withColumn("blocked", F.col("url").rlike("://[^/]*(casino|bets|pills)"))
+    is_held_out = F.crc32(F.col("url").cast("binary")) % 3 == 0
+    labelled.where(~is_held_out).write.parquet(f"{tmp_path}/url_labels.parquet")
+    pages.where(is_held_out).write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, [(BLOCK, "org", "/")], RULE_SCHEMA).write.parquet(f"{tmp_path}/rules.parquet")
+    verdicts = jobs.page_verdicts(spark, str(tmp_path), rules="rules")
+    judged = frame(verdicts.join(labelled.drop("url"), "page_id"))
+    is_blocked, by_rule = judged.verdict == BLOCK, judged.rule.notna()
+    assert by_rule.any() and is_blocked[by_rule].all()
+    assert is_blocked[~by_rule & judged.blocked].mean() > 0.9
+    assert is_blocked[~by_rule & ~judged.blocked].mean() < 0.02
+
+
 def test_without_labelled_urls_everything_is_allowed(spark):
     model = train_url_classifier(table(spark, [], "url string, blocked boolean"))
     assert judge_urls(table(spark, [("a://b/c",)], "url string"), model).first().verdict == ALLOW

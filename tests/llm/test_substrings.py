@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lagbook.llm import jobs
+from lagbook.llm import jobs, joins
 from lagbook.llm.hashing import shingle_hashes, word_hashes
 from lagbook.llm.jobs_sql import REPEATED_PASSAGES_SQL
 from lagbook.llm.substrings import remove_repeated_passages, tuned_partitioner
@@ -140,6 +140,17 @@ def test_very_long_and_periodic_texts_are_searched_to_their_ends(spark):
     assert_equals_brute_force(spark, rows, 13)
 
 
+def test_too_many_repeats_to_broadcast_give_the_same_rows_and_split_a_flood(
+    spark, splits, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rng = random.Random(4)
+    passage = prose(rng, 20)
+    rows = [(n, f"{prose(rng, 5)} {passage}") for n in range(100)] + [(500, passage)] * 3000
+    assert_equals_brute_force(spark, rows, 13)
+    assert splits(remove_repeated_passages(table(spark, rows).repartition(8)))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_rows_or_words(spark, rows):
