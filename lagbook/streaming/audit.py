@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks
 from lagbook.sources.lookup import BatchKeys
-from lagbook.sources.stored import KeyedTable
+from lagbook.sources.stored import FixedTable, KeyedTable
 from lagbook.sources.workspace import materialize
 from lagbook.streaming.live import LiveTable, saved_state, start
 from lagbook.streaming.report import FIRST_PAYMENT_SCHEMA
@@ -30,6 +30,7 @@ class AuditedFirstPayments:
     def __init__(self, submissions: DataFrame, folder: str):
         self.spark, self.folder = submissions.sparkSession, folder
         self.submissions = submissions.select("submission_id", "participant_id")
+        self._handed_in = FixedTable(submissions, *self.submissions.columns)
         self.table = KeyedTable(
             self.spark, f"{folder}/first_payments", FIRST_PAYMENT_SCHEMA, ["submission_id"]
         )
@@ -79,7 +80,9 @@ class AuditedFirstPayments:
         """
         weights = materialize(batch, "check-weights")
         keys = BatchKeys(weights, "submission_id") if self.table.exists() else None
-        known = keys.rows_of(self.submissions, "submission_id") if keys else self.submissions
+        known = self._handed_in.for_batch()
+        if keys:
+            known = keys.rows_of(known, "submission_id")
         self.table.merge(_first_payments(weights, known), _lowest_and_heaviest, keys=keys)
 
 
