@@ -24,12 +24,14 @@ _CELLS = schema_of(cohort=DATE, received_month=DATE, claim_count=LONG)
 class ClaimIntake:
     """Reported claims by incurred and received month, with state and ``table`` in a folder.
 
-    A claim is reported once both its halves have come. A missing date gives a null month.
+    A claim is reported once both its halves have come. A missing date gives a null month. The
+    stream counts in totals of its own, so the next batch undoes any edit to the published table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.table = SnapshotTable(spark, f"{folder}/table", _CELLS)
+        self._totals = SnapshotTable(spark, f"{folder}/totals", _CELLS)
 
     def follow(
         self, submissions: DataFrame, claims: DataFrame, every: str | None = None
@@ -39,7 +41,7 @@ class ClaimIntake:
         incurred = claims.select("claim_id", month_start("incurred_date")).toDF(*received.columns)
         pairs = received.join(incurred, "submission_id").select(incurred.month, received.month)
         cells = pairs.toDF(*_CELL)
-        return start_storing(cells, self.table, self._add, self.folder, every, "append")
+        return start_storing(cells, self._totals, self._add, self.folder, every, "append")
 
     def unmatched(self) -> DataFrame:
         """Each id of which only one half has come, with its ``status`` and that half's month."""
@@ -63,8 +65,10 @@ class ClaimIntake:
         return cells.where("state_count != table_count")
 
     def _add(self, pairs: DataFrame, version: int) -> None:
-        counted = self.table.read().union(pairs.select(*_CELL, F.lit(1)))
-        self.table.write(counted.groupBy(*_CELL).agg(*sums("claim_count")), version)
+        """Publish first: a replay does that again from the same totals until they have moved."""
+        counted = self._totals.read().union(pairs.select(*_CELL, F.lit(1)))
+        self.table.write(counted.groupBy(*_CELL).agg(*sums("claim_count")))
+        self._totals.write(self.table.read(), version)
 
     def _halves(self) -> DataFrame:
         status = (

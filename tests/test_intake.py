@@ -52,7 +52,7 @@ def test_either_half_waits_through_restarts_for_the_other(spark, tmp_path, early
     assert [state.operatorName for state in progress.stateOperators] == ["symmetricHashJoin"]
 
 
-def test_the_audit_finds_edited_cells_and_writes_nothing(spark, tmp_path):
+def test_the_audit_finds_edited_cells_and_the_next_batch_undoes_the_edit(spark, tmp_path):
     undated = {"submissions": [(2, 8), (3, 9)], "claims": [(2, None)]}
     tables = {name: HALVES[name] + undated[name] for name in HALVES}
     book, intake = open_intake(spark, tmp_path, tables)
@@ -66,3 +66,7 @@ def test_the_audit_finds_edited_cells_and_writes_nothing(spark, tmp_path):
     expected = [(JANUARY, MARCH, 1, 5), (MARCH, MARCH, 0, 1), (None, None, 1, 0)]
     assert_same_rows(intake.audit().collect(), expected)
     assert files_under(tmp_path) == files
+
+    add_file(book.location, "claims", [(3, None)])
+    catch_up(book, intake)
+    assert_same_rows(intake.table.read().collect(), [(JANUARY, MARCH, 1), (None, None, 2)])

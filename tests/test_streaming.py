@@ -26,7 +26,7 @@ STREAMS = {
     "stream_first_payments": (["payment_requests"], "first_payments"),
     "stream_triangle_cells": (["payment_requests"], "claims/totals"),
     "stream_late_claims": (["payment_requests", "submissions", "claims"], "suspense/totals"),
-    "stream_reported_claims": (["submissions", "claims"], "table"),
+    "stream_reported_claims": (["submissions", "claims"], "totals"),
     "stream_cohort_exposure": (["enrollment_reports"], "exposure/entries"),
     "stream_payment_dedup": (["payment_requests"], "table"),
     "stream_check_volume": (["payment_requests"], "table"),
