@@ -36,6 +36,12 @@ def incurred_claims(claims: DataFrame, *extra: str) -> DataFrame:
     return dated.select(F.col("claim_id").alias("submission_id"), "incurred_date", *extra)
 
 
+def countable_claims(submissions: DataFrame, claims: DataFrame) -> DataFrame:
+    """The ``submission_id`` and ``cohort`` of each claim that counts as soon as it has a check."""
+    handed_in = incurred_claims(claims).join(submissions, "submission_id", "left_semi")
+    return handed_in.select("submission_id", month_start("incurred_date").alias("cohort"))
+
+
 def earliest_checks(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce weighted checks to the first one of each submission, adding the weights of equals.
 
@@ -48,9 +54,14 @@ def earliest_checks(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return first.select(*keys, "first.*")
 
 
+def first_checks(payments: DataFrame) -> DataFrame:
+    """The first check of every submission that the payments name, with its weight."""
+    return earliest_checks(dated_payments(payments).withColumn("weight", F.lit(1)))
+
+
 def first_payments(payments: DataFrame, submissions: DataFrame) -> DataFrame:
     """The first check of every known submission, with its participant and weight."""
-    first = earliest_checks(dated_payments(payments).withColumn("weight", F.lit(1)))
+    first = first_checks(payments)
     return first.join(submissions, "submission_id").select(
         "submission_id", "participant_id", "request_id", "policy_id", "check_date", "weight"
     )

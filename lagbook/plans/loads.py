@@ -6,6 +6,8 @@ are never changed.
 """
 
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
 
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lagbook.defaults import EXTRACT_TIME
 from lagbook.functions.months import local_time, month_starts
-from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.payments import countable_claims, first_paid_claims
 from lagbook.sources.book import Book
 from lagbook.sources.schemas import TIERS
 from lagbook.sources.stored import lookup_copy
@@ -24,6 +26,7 @@ from lagbook.stores.claim_store import FIRST_LOAD, ClaimStore
 from lagbook.stores.claim_table import load_claims, number_claims
 from lagbook.stores.ledgers import ClaimLedger
 from lagbook.stores.monthly_close import MonthlyClose
+from lagbook.stores.movable import MovableChecks
 from lagbook.stores.policy_claims import BLOCKS, PolicyClaims
 from lagbook.stores.request_history import RequestHistory
 
@@ -131,6 +134,36 @@ def weekly_claim_movements(
     return ledger.movements(1)
 
 
+def weekly_cell_movements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = EXTRACT_TIME - relativedelta(weeks=3),
+    weeks: int = 3,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Take in the latest payments week by week, and show the cells that each week changed.
+
+    The payments recorded before ``since`` are stored first. A week then reads only the claims that
+    are unpaid or recent enough for it to move. A run with more ``weeks`` adds just the new ones.
+    """
+    if weeks < 1:
+        raise ValueError("at least one week must be taken in")
+    folder = f"{job_folder(spark, work_dir, 'cell-movements')}/{since:%Y%m%d-%H%M%S}"
+    payments, *linked = Book(spark, data_dir).claim_tables
+    ledger, recorded = ClaimLedger(spark, folder), F.col("recorded_at")
+    if not ledger.totals.exists():
+        ledger.add_payments(payments.where(recorded < local_time(since)), *linked, version=0)
+    movable = MovableChecks(ledger.entries, countable_claims(*linked), f"{folder}/movable")
+    bounds, moved = [local_time(since + relativedelta(weeks=n)) for n in range(weeks + 1)], []
+    for week, (start, end) in enumerate(pairwise(bounds), 1):
+        if week > ledger.totals.latest_version():
+            movable.merge(payments.where((recorded >= start) & (recorded < end)), week)
+            ledger.settle()
+        moved.append(ledger.cell_movements(week).select(start.alias("week_start"), "*"))
+    return reduce(DataFrame.union, moved)
+
+
 def enrollment_feed_load(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

@@ -214,3 +214,19 @@ SELECT submission_id, p.cohort,
 FROM placed p LEFT JOIN old USING (submission_id)
 WHERE p.place = 1
   AND submission_id IN (SELECT submission_id FROM checks WHERE weight > old_weight)"""
+
+WEEKLY_CELL_MOVEMENTS_SQL = f"""
+WITH weeks AS (SELECT {AS_OF} - to_weeks(n::INT) AS week_start FROM range(1, 4) t(n)),
+first_rows AS (
+    SELECT week_start, is_after, date_trunc('month', incurred_date)::DATE AS cohort,
+           date_trunc('month', check_date)::DATE AS check_month
+    FROM payment_requests JOIN submissions USING (submission_id)
+    JOIN claims ON claim_id = submission_id, weeks, (VALUES (false), (true)) t(is_after)
+    WHERE check_date IS NOT NULL AND incurred_date IS NOT NULL
+      AND recorded_at < week_start + to_weeks(is_after::INT)
+    QUALIFY rank() OVER (PARTITION BY week_start, is_after, submission_id
+                         ORDER BY check_date, request_id, policy_id NULLS FIRST) = 1
+)
+SELECT week_start, cohort, check_month, count(*) FILTER (NOT is_after) AS count_before,
+       count(*) FILTER (is_after) AS count_after
+FROM first_rows GROUP BY ALL HAVING count_before <> count_after"""

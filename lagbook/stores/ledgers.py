@@ -40,18 +40,19 @@ class Ledger(ABC):
     def replace(self, keys: BatchKeys, entries: DataFrame, version: int | None = None) -> None:
         """Withdraw whatever is stored for ``keys``, and put ``entries`` in its place."""
         self.entries.upsert(entries, removed=self.entries.lookup(keys), version=version)
-        self._settle()
+        self.settle()
 
-    @abstractmethod
-    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
-        """The totals after adding ``sign`` times each entry."""
-
-    def _settle(self) -> None:
+    def settle(self) -> None:
+        """Move the totals by each update of the entries that they have not taken in yet."""
         sign = F.when(F.col(REMOVED), -1).otherwise(1)
         for version in range(self.totals.latest_version() + 1, self.entries.latest_version() + 1):
             moved = self._moved(self.totals.read(), self.entries.changes(version), sign)
             self.totals.write(moved, version)
 
+    @abstractmethod
+    def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
+        """The totals after adding ``sign`` times each entry."""
+
 
 class ClaimLedger(Ledger):
     """Each submission's first payment, and the claim count of each cell."""
@@ -86,7 +87,7 @@ class ClaimLedger(Ledger):
             submissions, claims = linked_to(keys, submissions, claims)
         arrivals = first_paid_claims(payments, submissions, claims)
         self.entries.merge(arrivals, earliest_checks, version, keys)
-        self._settle()
+        self.settle()
 
     def movements(self, version: int) -> DataFrame:
         """For each claim that one batch of payments named, what it did to the first payment."""
@@ -109,6 +110,15 @@ class ClaimLedger(Ledger):
             "weight",
         )
 
+    def cell_movements(self, version: int) -> DataFrame:
+        """Each cell whose count one batch of payments changed, before and after that batch."""
+        before, after = (
+            self.totals.read(before=limit).withColumnRenamed("claim_count", name)
+            for limit, name in ((version, "count_before"), (version + 1, "count_after"))
+        )
+        cells = before.join(after, ["cohort", "check_month"], "full").fillna(0)
+        return cells.where(F.col("count_before") != F.col("count_after"))
+
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         moves = entries.select("cohort", month_start("check_date"), sign * F.col("weight"))
         cells = totals.union(moves).groupBy("cohort", "check_month").agg(*sums("claim_count"))
@@ -159,7 +169,7 @@ class SuspenseLedger(Ledger):
     def add_facts(self, facts: DataFrame, version: int | None = None) -> None:
         """Take in :func:`submission_facts`. Giving a ``version`` a second time changes nothing."""
         self.entries.merge(combine_facts(facts), combine_facts, version)
-        self._settle()
+        self.settle()
 
     def _paid(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("check_date").isNotNull()).withColumn("status", payment_status())
@@ -209,7 +219,7 @@ class ExposureLedger(Ledger):
         summaries = exposure.summarize_reports(exposure.dated_reports(reports))
         arrivals = summaries.join(exposure.contract_terms(policies), "policy_id")
         self.entries.merge(arrivals, exposure.merge_summaries, version, keys)
-        self._settle()
+        self.settle()
 
     def _moved(self, totals: DataFrame, entries: DataFrame, sign: Column) -> DataFrame:
         measures = totals.columns[1:]

@@ -1,10 +1,11 @@
 """The report and its parts, kept current from streams of payments and enrollment reports.
 
 Each batch is reduced by the same operators as a table would be, and is then merged with the
-stored state of only the submissions or policies that it names. Tables that are not streamed are
-taken as fixed for the length of a run.
+stored state of only the submissions or policies that it can change. Tables that are not streamed
+are taken as fixed for the length of a run.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 
 from lagbook.functions.labels import labelled_month
 from lagbook.operators.facts import submission_facts
-from lagbook.operators.payments import CHECK_ORDER, dated_payments, earliest_checks, first_payments
+from lagbook.operators.payments import (
+    CHECK_ORDER,
+    countable_claims,
+    dated_payments,
+    earliest_checks,
+    first_payments,
+)
 from lagbook.operators.report import ReportOptions, report_from_cells
 from lagbook.operators.triangle import ZERO_LIVES
 from lagbook.sources.lookup import BatchKeys
 from lagbook.sources.schemas import LONG, TIME, report_schema, schema_of
-from lagbook.sources.stored import FixedTable, KeyedTable, SnapshotTable
+from lagbook.sources.stored import SCANS_BEFORE_COPY, FixedTable, KeyedTable, SnapshotTable
+from lagbook.sources.workspace import new_folder
 from lagbook.stores.ledgers import ClaimLedger, ExposureLedger, SuspenseLedger
+from lagbook.stores.movable import MovableChecks
 from lagbook.streaming.live import LiveTable, start
 
 FIRST_PAYMENT_SCHEMA = schema_of(
@@ -30,18 +39,45 @@ FIRST_PAYMENT_SCHEMA = schema_of(
     weight=LONG,
 )
 
+_OnBatch = Callable[[DataFrame, int], None]
+
+
+class _PaymentRun:
+    """Merges a run's first few batches into a ``table`` of first checks ``by_key``.
+
+    A run that goes on makes a copy in the working space, and merges the rest through that by time.
+    No copy is used by a later run, which thus sees the ``known`` submissions as they are by then.
+    """
+
+    def __init__(self, table: KeyedTable, known: DataFrame, by_key: _OnBatch):
+        self._table, self._known, self._merge, self._batches = table, known, by_key, 0
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self._batches == SCANS_BEFORE_COPY:
+            folder = new_folder(self._table.spark, "movable-checks")
+            self._merge = MovableChecks(self._table, self._known, folder).merge
+        self._batches += 1
+        self._merge(batch, batch_id)
+
 
 def _checks(payments: DataFrame) -> DataFrame:
     """Narrow the stream at its source, since nothing is pushed down from within a batch."""
     return dated_payments(payments).select("submission_id", *CHECK_ORDER)
 
 
-def _fixed_submissions(submissions: DataFrame) -> FixedTable:
-    return FixedTable(submissions, "submission_id", "participant_id")
+def _paying_into(ledger: ClaimLedger, submissions: DataFrame, claims: DataFrame) -> _OnBatch:
+    """What takes each of a run's batches of payments into the ledger."""
 
+    def by_key(batch: DataFrame, batch_id: int) -> None:
+        ledger.add_payments(batch, submissions, claims, batch_id)
 
-def _fixed_claims(claims: DataFrame) -> FixedTable:
-    return FixedTable(claims, "claim_id", "incurred_date")
+    run = _PaymentRun(ledger.entries, countable_claims(submissions, claims), by_key)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        run.merge(batch, batch_id)
+        ledger.settle()
+
+    return on_batch
 
 
 def _fixed_policies(policies: DataFrame) -> FixedTable:
@@ -55,16 +91,15 @@ def live_first_payments(
     table = KeyedTable(
         payments.sparkSession, f"{folder}/first_payments", FIRST_PAYMENT_SCHEMA, ["submission_id"]
     )
-    handed_in = _fixed_submissions(submissions)
+    handed_in = submissions.select("submission_id", "participant_id")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def by_key(batch: DataFrame, batch_id: int) -> None:
         keys = BatchKeys(batch, "submission_id") if table.exists() else None
-        known = handed_in.for_batch()
-        if keys:
-            known = keys.rows_of(known, "submission_id")
+        known = keys.rows_of(handed_in, "submission_id") if keys else handed_in
         table.merge(first_payments(batch, known), earliest_checks, batch_id, keys)
 
-    return LiveTable(start(_checks(payments), on_batch, folder, every), table.read)
+    run = _PaymentRun(table, handed_in, by_key)
+    return LiveTable(start(_checks(payments), run.merge, folder, every), table.read)
 
 
 def live_cells(
@@ -76,11 +111,7 @@ def live_cells(
 ) -> LiveTable:
     """The incremental triangle. A displaced first payment is withdrawn from its old cell."""
     ledger = ClaimLedger(payments.sparkSession, f"{folder}/claims")
-    handed_in, incurred = _fixed_submissions(submissions), _fixed_claims(claims)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.add_payments(batch, handed_in.for_batch(), incurred.for_batch(), batch_id)
-
+    on_batch = _paying_into(ledger, submissions, claims)
     return LiveTable(start(_checks(payments), on_batch, folder, every), ledger.cells)
 
 
@@ -136,12 +167,10 @@ def live_report(
     exposure = ExposureLedger(spark, f"{folder}/exposure", options.unknown_term_extra)
     published = SnapshotTable(spark, f"{folder}/report", report_schema(options.horizon))
     while_arriving = replace(options, allow_zero_lives=True)
-    handed_in, incurred = _fixed_submissions(submissions), _fixed_claims(claims)
-    terms = _fixed_policies(policies)
+    add_payments, terms = _paying_into(paid, submissions, claims), _fixed_policies(policies)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        linked = handed_in.for_batch(), incurred.for_batch()
-        paid.add_payments(batch.where("is_payment"), *linked, batch_id)
+        add_payments(batch.where("is_payment"), batch_id)
         exposure.add_reports(batch.where("NOT is_payment"), terms.for_batch(), batch_id)
         published.write(report_from_cells(paid.cells(), exposure.lives(), while_arriving), batch_id)
 
