@@ -19,6 +19,7 @@ from lagbook.operators.triangle import incremental_counts, to_long
 from lagbook.sources.book import Book
 from lagbook.sources.spreadsheet import export_report, import_report
 from lagbook.sources.workspace import job_folder
+from lagbook.stores.policy_claims import SegmentClaims
 from lagbook.stores.saved_reports import SavedQueries, SavedReports
 from lagbook.stores.staged_report import StagedReport
 
@@ -93,6 +94,28 @@ def saved_query_triangles(
     return published.publish(SavedQueries.of(Book(spark, data_dir), query_id, user_id))
 
 
+def stored_query_triangles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query_id: int | None = None,
+    user_id: int | None = None,
+    as_of: datetime = EXTRACT_TIME,
+    reuse: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store first-paid claims by segment and year, and run the saved queries' reports on them.
+
+    With ``reuse``, the claims that ``work_dir`` holds are not worked out again. A call for one
+    ``query_id`` of a ``user_id`` then reads only the segments and years that it selects.
+    """
+    book = Book(spark, data_dir)
+    stored = SegmentClaims(book["policies"], job_folder(spark, work_dir, "segment-claims"))
+    if not (reuse and stored.table.exists()):
+        stored.store(first_paid_claims(*book.claim_tables))
+    return SavedQueries.of(book, query_id, user_id, stored).reports(report.ReportOptions(as_of))
+
+
 def sql_report_call(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

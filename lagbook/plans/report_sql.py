@@ -65,6 +65,8 @@ SAVED_QUERY_TRIANGLES_SQL = _report(
     filled(_IN_SAVED_QUERIES, "query_id, user_id, cohort"), by="query_id, user_id,"
 )
 
+STORED_QUERY_TRIANGLES_SQL = SAVED_QUERY_TRIANGLES_SQL
+
 SQL_REPORT_CALL_SQL = f"""
 FROM (SELECT DISTINCT q.query_id, u.user_id FROM saved_queries q, saved_queries u
       WHERE u.user_id IS NOT NULL)

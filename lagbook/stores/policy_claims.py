@@ -10,16 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagbook.functions.labels import category
 from lagbook.operators.scope import apply_scope, count_listings, scoped_counts
 from lagbook.sources.schemas import DATE, INT, LONG, schema_of
-from lagbook.sources.stored import PartitionedTable
+from lagbook.sources.stored import PartitionedTable, SnapshotTable
 
 BLOCKS = 32
+# Several times the usual number of segments and years, so that few of them share a block.
+SEGMENT_BLOCKS = 256
 
 _BLOCK = "policy_block"
 _SCHEMA = schema_of(
     submission_id=LONG, policy_id=LONG, cohort=DATE, check_month=DATE, weight=LONG, **{_BLOCK: INT}
 )
+_PLACE_SCHEMA = schema_of(policy_id=LONG, **{_BLOCK: INT})
 
 
 class PolicyClaims:
@@ -31,24 +35,62 @@ class PolicyClaims:
 
     def store(self, claims: DataFrame) -> None:
         """Replace all claims at once. The block of a hot policy is written by many tasks."""
-        dealt = claims.select(*_SCHEMA.names[:-1], self._block()).hint("rebalance", _BLOCK)
-        self.table.replace(range(self.blocks), dealt.sortWithinPartitions(_BLOCK, "policy_id"))
+        self._replace(self._with_blocks(claims))
 
     def claims(
         self, scope: DataFrame, by: Sequence[str] = (), dedupe_scope: bool = False
     ) -> DataFrame:
         """:func:`apply_scope` on the stored claims."""
-        return apply_scope(self._blocks_of(scope), scope, by, dedupe_scope)
+        return apply_scope(self.blocks_of(scope), scope, by, dedupe_scope)
 
     def counts(self, scope: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """:func:`scoped_counts` of the stored claims: the cells of the scope's report."""
-        return scoped_counts(self._blocks_of(scope), count_listings(scope, by), by)
+        return scoped_counts(self.blocks_of(scope), count_listings(scope, by), by)
 
-    def _blocks_of(self, scope: DataFrame) -> DataFrame:
+    def blocks_of(self, scope: DataFrame) -> DataFrame:
+        """All claims in the blocks that hold a policy of the scope. No other block is read."""
         # Spark prunes by a join only if its other side has a filter and is broadcast. That side
         # has at most one row for each block, however large the scope is.
-        wanted = scope.groupBy(self._block()).agg(F.count("policy_id").alias("n")).where("n > 0")
+        blocks = self._with_blocks(scope.select("policy_id")).groupBy(_BLOCK)
+        wanted = blocks.agg(F.count("policy_id").alias("n")).where("n > 0")
         return self.table.read().join(F.broadcast(wanted), _BLOCK, "left_semi").drop(_BLOCK)
 
-    def _block(self) -> Column:
-        return F.pmod(F.hash(F.col("policy_id").cast("long")), F.lit(self.blocks)).alias(_BLOCK)
+    def _replace(self, claims: DataFrame) -> None:
+        dealt = claims.select(*_SCHEMA.names).hint("rebalance", _BLOCK)
+        self.table.replace(range(self.blocks), dealt.sortWithinPartitions(_BLOCK, "policy_id"))
+
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BLOCK, self._block(F.col("policy_id").cast("long")))
+
+    def _block(self, *values: Column) -> Column:
+        return F.pmod(F.hash(*values), F.lit(self.blocks))
+
+
+class SegmentClaims(PolicyClaims):
+    """The same, with the ``policies`` of one segment and effective year together in a block.
+
+    Saved queries filter on those two, so one reads only its own part of the book however many
+    policies it lists. Each policy's block is stored with the claims. They are therefore still found
+    after its segment or date has been corrected.
+    """
+
+    def __init__(self, policies: DataFrame, folder: str, blocks: int = SEGMENT_BLOCKS):
+        spark, folder = policies.sparkSession, f"{folder}/by-segment"
+        super().__init__(spark, folder, blocks)
+        self._policies = policies
+        self._places = SnapshotTable(spark, f"{folder}/{blocks}-places", _PLACE_SCHEMA)
+
+    def store(self, claims: DataFrame) -> None:
+        """Replace all claims at once. The policies' new blocks count only when the claims do."""
+        block = self._block(category("segment"), F.year("effective_date"))
+        places = self._policies.withColumn(_BLOCK, block)
+        self._places.write(places, version=self.table.latest_version() + 1)
+        self._replace(_placed(claims, self._places.read()))
+
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        return _placed(rows, self._places.read(before=self.table.latest_version() + 1))
+
+
+def _placed(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add each row's block. The policies that have no place share the first."""
+    return rows.join(places, "policy_id", "left").fillna({_BLOCK: 0})

@@ -15,6 +15,7 @@ from lagbook.sources.book import Book
 from lagbook.sources.schemas import LONG, report_schema
 from lagbook.sources.stored import PartitionedTable
 from lagbook.sources.workspace import materialize
+from lagbook.stores.policy_claims import PolicyClaims
 
 _OWNER = ["query_id", "user_id"]
 
@@ -29,8 +30,17 @@ class SavedQueries(NamedTuple):
     lives: DataFrame
 
     @classmethod
-    def of(cls, book: Book, query_id: int | None = None, user_id: int | None = None) -> Self:
-        """All queries, those of a user, or one that the user must own, in one pass over claims."""
+    def of(
+        cls,
+        book: Book,
+        query_id: int | None = None,
+        user_id: int | None = None,
+        claims: PolicyClaims | None = None,
+    ) -> Self:
+        """All queries, those of a user, or one that the user must own, in one pass over claims.
+
+        Given stored ``claims``, only the queries' blocks of them are read, and no payment is.
+        """
         chosen = book["saved_queries"]
         if query_id is not None:
             chosen = chosen.where(F.col("query_id") == query_id)
@@ -41,7 +51,8 @@ class SavedQueries(NamedTuple):
         if query_id is not None and not ids:
             raise LookupError(f"user {user_id} has no saved query {query_id}")
         listings = saved_listings(chosen, book["query_scopes"], book["policies"])
-        counts = scoped_counts(first_paid_claims(*book.claim_tables), listings, _OWNER)
+        paid = claims.blocks_of(listings) if claims else first_paid_claims(*book.claim_tables)
+        counts = scoped_counts(paid, listings, _OWNER)
         return cls(ids, counts, cohort_exposure(project_policies(*book.exposure_tables)))
 
     def stored(self) -> Self:

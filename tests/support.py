@@ -78,13 +78,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scanned(rows: DataFrame, metric: str = "numOutputRows") -> int:
-    """Run a query in a session without adaptive execution, and total a metric of its scans."""
+def scanned(rows: DataFrame, metric: str = "numOutputRows", column: str | None = None) -> int:
+    """Run a query in a session without adaptive execution, and total a metric of its scans.
+
+    With a ``column``, only the scans that read it count.
+    """
     rows = rows.select("*")
     rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(number) for number in range(leaves.size())]
     scans = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    scans = (scan for scan in scans if not column or column in list(scan.schema().fieldNames()))
     return sum(scan.metrics().apply(metric).value() for scan in scans)
 
 

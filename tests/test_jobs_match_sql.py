@@ -27,6 +27,7 @@ SENSITIVE_TO_NO_ROWS = [
     "saved_report_reconciliation",
     "sql_report_call",
     "staged_report_run",
+    "stored_query_triangles",
     "stored_scope_claims",
     "stream_frequency_triangle",
     "stream_late_claims",
@@ -34,6 +35,7 @@ SENSITIVE_TO_NO_ROWS = [
     "tail_factor_fit",
     "triangle_extent",
     "valuation_snapshots",
+    "weekly_cell_movements",
     "weekly_claim_movements",
 ]
 
