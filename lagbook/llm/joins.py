@@ -1,4 +1,11 @@
-"""Bringing narrow decisions back to wide rows, without moving the texts where that is possible."""
+"""Bringing narrow decisions back to wide rows, without moving the texts where that is possible.
+
+Few decisions are broadcast. For more, a bitmap of bounded size is broadcast in their place, with a
+bit set for each, and only the rows whose bit is set are shuffled to meet them. Rows that share a
+bit by chance are shuffled in vain, which changes no result.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +13,10 @@ from pyspark.sql import functions as F
 from lagbook.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
+# Sixteen megabytes. Ten million decisions set 7% of these bits, and a hundred million half of them.
+BITMAP_BITS = 1 << 27
 
+_BITS_PER_DECISION = 64
 # What a row takes in a broadcast hash table, beside its columns.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -24,29 +34,66 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def stored_side(rows: DataFrame, purpose: str, variable_bytes: Column | None = None) -> DataFrame:
-    """Store one side of a join and measure it: it is broadcast if small, and shuffled otherwise.
+def stored_side(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a join's side of fixed-width columns: it is broadcast if small, and else shuffled."""
+    stored = materialize(rows, purpose)
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def join_decisions(
+    rows: DataFrame,
+    keys: Sequence[Column],
+    decisions: DataFrame,
+    how: str = "left",
+    variable_bytes: Column | None = None,
+) -> DataFrame:
+    """Join ``rows`` by their integer ``keys`` to the first columns of ``decisions``.
 
-    A row counts its overhead, eight bytes for each column, and its ``variable_bytes``.
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``. The two sides must share no column name.
+    A decision counts its overhead, eight bytes for each column, and its ``variable_bytes``.
     """
-    stored = materialize(rows, purpose)
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
-    if variable_bytes is not None:
-        row_bytes += variable_bytes
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    stored = materialize(decisions, "decisions")
+    decided = [F.col(name) for name in stored.columns[: len(keys)]]
+    same_keys = [ours == theirs for ours, theirs in zip(keys, decided)]
+    if _is_small(stored, variable_bytes):
+        return rows.join(F.broadcast(stored), same_keys, how)
+    marked, unmarked = _split_by_bitmap(rows, keys, stored, decided)
+    joined = marked.join(stored, same_keys, how)
+    return joined if how == "left_semi" else joined.unionByName(unmarked, allowMissingColumns=True)
 
 
 def keep_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` is in the one column of ``keys``."""
-    return _filter_rows(rows, key, keys, "left_semi")
+    return join_decisions(rows, [key], keys.toDF(spare_name(rows, "listed_key")), "left_semi")
 
 
 def drop_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` is null or not in the one column of ``keys``."""
-    return _filter_rows(rows, key, keys, "left_anti")
+    return join_decisions(rows, [key], keys.toDF(spare_name(rows, "listed_key")), "left_anti")
 
 
-def _filter_rows(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    listed = spare_name(rows, "listed_key")
-    return rows.join(stored_side(keys.toDF(listed), "keys"), key == F.col(listed), how)
+def _is_small(stored: DataFrame, variable_bytes: Column | None = None) -> bool:
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(stored.columns))
+    if variable_bytes is not None:
+        row_bytes += variable_bytes
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _split_by_bitmap(
+    rows: DataFrame, keys: Sequence[Column], decisions: DataFrame, decided: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a decision, and those that surely have none."""
+    size = min(BITMAP_BITS, _BITS_PER_DECISION * (decisions.count() + 1))
+    page, bits = spare_name(rows, "bitmap_page"), spare_name(rows, "bitmap")
+
+    def address(columns: Sequence[Column]) -> tuple[Column, Column]:
+        number = F.pmod(F.xxhash64(*(column.cast("long") for column in columns)), F.lit(size)) + 1
+        return F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+
+    addresses = decisions.select(*address(decided)).toDF(page, "place")
+    bitmap = addresses.groupBy(page).agg(F.bitmap_construct_agg("place").alias(bits))
+    own_page, place = address(keys)
+    paged = rows.join(F.broadcast(bitmap), own_page == F.col(page), "left")
+    byte = F.hex(F.substring(bits, F.shiftright(place, 3).cast("int") + 1, 1))
+    is_set = F.getbit(F.conv(byte, 16, 10).cast("int"), (place % 8).cast("int")).eqNullSafe(1)
+    return paged.where(is_set).drop(page, bits), paged.where(~is_set).drop(page, bits)

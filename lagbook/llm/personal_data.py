@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lagbook.llm.entities import find_mentions
 from lagbook.llm.formats import Format, widened
-from lagbook.llm.joins import row_key, spare_name, stored_side
+from lagbook.llm.joins import join_decisions, row_key, spare_name
 from lagbook.llm.names import WITHIN_NAME
 from lagbook.llm.surrogates import EXCHANGED_KINDS, Surrogates, write_like
 from lagbook.llm.texts import map_text
@@ -182,9 +182,9 @@ def _with_corrections(
     needed = needed.union(recognized.select("row", "pair", "known.kind")).distinct()
     row = spare_name(documents, "corrected_row")
     by_row = needed.toDF("row", "digest", "value").groupBy("row")
-    lists = by_row.agg(F.collect_list(F.struct("digest", "value")))
-    side = stored_side(lists.toDF(row, name), "corrections", F.octet_length(F.to_json(name)))
-    return documents.join(side, row_key() == F.col(row), "left").drop(row)
+    lists = by_row.agg(F.collect_list(F.struct("digest", "value"))).toDF(row, name)
+    list_bytes = F.octet_length(F.to_json(name))
+    return join_decisions(documents, [row_key()], lists, "left", list_bytes).drop(row)
 
 
 def _rewrite(surrogates: Surrogates, text: str, corrections: list[dict] | None) -> tuple:

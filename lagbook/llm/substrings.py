@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.llm.hashing import run_starts, shingle_hashes
-from lagbook.llm.joins import spare_name, stored_side
+from lagbook.llm.joins import join_decisions, spare_name
 from lagbook.llm.spans import SpacedWords
 from lagbook.llm.super_kmers import MINIMISER_WORDS, REPEAT, SHIPMENT, Partitioner, hashed
 from lagbook.llm.texts import content, map_slices, slices, with_fields
@@ -51,11 +51,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13) -> Da
     keys = [F.col("doc_id").cast("long"), _variant(documents)]
     texts = documents.select(*keys, content("text")).toDF("doc_id", "variant", "text").dropna()
     ranges = repeated_windows(texts, tuned_partitioner(texts, window_words))
-    stored = stored_side(ranges, "repeats", 8 * F.size("starts") + 32)
 
     names = [spare_name(documents, f"repeat_{name}") for name in ranges.columns]
-    same_row = [key == F.col(name) for key, name in zip(keys, names)]
-    marked = documents.join(stored.toDF(*names), same_row, "left")
+    marked = join_decisions(documents, keys, ranges.toDF(*names), "left", 8 * F.size(names[2]) + 32)
     outcome = map_slices(lambda *given: _cut(*given, window_words), _OUTCOME, "text", *names[2:])
     return with_fields(marked, outcome).drop(*names)
 

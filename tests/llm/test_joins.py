@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagbook.llm import joins
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.mark.parametrize("choose", [joins.keep_rows, joins.drop_rows])
@@ -12,3 +13,28 @@ def test_a_flood_of_one_row_is_split_when_the_keys_are_too_many_to_broadcast(
     ids = spark.range(0, 30_000, numPartitions=4)
     rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "md5(string(id)) AS text")
     assert splits(choose(rows, F.col("doc_id"), spark.range(0, 30_000, 2)))
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("bits", "count"), [(1, 900), (700, 900), (1 << 27, 900), (1 << 27, 0)])
+def test_no_size_of_bitmap_changes_a_join(spark, monkeypatch, how, bits, count):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BITMAP_BITS", bits)
+    own = "int(nullif(id % 1000, 3)) AS doc_id", "id % 7 AS bitmap", "'kept' AS Bitmap_Page"
+    rows, keys = spark.range(-500, 2500).selectExpr(*own), [F.col("doc_id"), F.col("bitmap")]
+    decisions = spark.range(count).selectExpr("id - 50 AS a", "id % 3 AS b", "string(id) AS c")
+    expected = rows.join(decisions, F.expr("doc_id = a AND bitmap = b"), how)
+    found = joins.join_decisions(rows, keys, decisions, how)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(tuples(found), tuples(expected))
+
+
+def test_hardly_a_row_without_a_decision_is_shuffled(as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    rows = as_if_large.range(0, 50_000, numPartitions=3)
+    decisions = as_if_large.range(0, 50_000, 10).toDF("decided")
+    joined = joins.join_decisions(rows, [F.col("id")], decisions)
+    # The tasks of the shuffled join come first in the union, and the three of the scan last.
+    tasks = sorted(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(count for _, count in tasks) == 50_000
+    assert 44_000 < sum(count for _, count in tasks[-3:]) <= 45_000
