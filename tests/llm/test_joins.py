@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagbook.llm import joins
+from lagbook.llm.personal_data import replace_personal_data
+from tests.llm.support import table
 from tests.support import assert_same_rows, tuples
 
 
@@ -38,3 +40,14 @@ def test_hardly_a_row_without_a_decision_is_shuffled(as_if_large, monkeypatch):
     tasks = sorted(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(count for _, count in tasks) == 50_000
     assert 44_000 < sum(count for _, count in tasks[-3:]) <= 45_000
+
+
+def test_a_name_from_another_text_is_replaced_without_a_broadcast(spark, monkeypatch):
+    # The person and the key are made up for the test.
+    rows = [(1, "Ask Mrs. Zelda Voss."), (2, "Zelda Voss called"), (3, None), (None, "no one")]
+    documents, key = table(spark, rows), b"made up"
+    broadcast = tuples(replace_personal_data(documents, key))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    shuffled = tuples(replace_personal_data(documents, key))
+    assert_same_rows(shuffled, broadcast)
+    assert "Zelda" not in str(shuffled)
