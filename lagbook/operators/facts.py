@@ -5,10 +5,13 @@ in any order and any grouping, so the same steps serve whole tables and the batc
 Being aggregates, they also combine before any shuffle, which an outer join would not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.measures import money_total, or_zero, total
+from lagbook.operators import sizing, skew
 from lagbook.operators.payments import CHECK_ORDER
 
 AWAITING_SUBMISSION, AWAITING_CLAIM, COUNTED = "awaiting_submission", "awaiting_claim", "counted"
@@ -47,19 +50,36 @@ def submission_facts(payments: DataFrame, submissions: DataFrame, claims: DataFr
     return facts.where(F.col("submission_id").isNotNull())
 
 
-def combine_facts(facts: DataFrame) -> DataFrame:
+def combine_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce facts to one for each submission, which has its first check and that check's weight.
 
     Only the check's columns and ``weight`` are needed; of the others, any that are there combine.
+    Facts that differ in the ``by`` columns stay apart.
     """
     others = [how(name).alias(name) for name, how in _COMBINERS.items() if name in facts.columns]
-    by_check = facts.groupBy("submission_id", *CHECK_ORDER)
+    by_check = facts.groupBy("submission_id", *by, *CHECK_ORDER)
     checks = by_check.agg(F.sum("weight").alias("weight"), *others)
     dated = F.when(F.col("check_date").isNotNull(), F.struct(*CHECK_ORDER, "weight"))
-    combined = checks.groupBy("submission_id").agg(*others, F.min(dated).alias("first"))
+    combined = checks.groupBy("submission_id", *by).agg(*others, F.min(dated).alias("first"))
     return combined.select("*", "first.*").drop("first")
 
 
+def combine_in_tasks(
+    facts: DataFrame, tasks: int | None, hot_rows: int = skew.HOT_GROUP_ROWS
+) -> DataFrame:
+    """:func:`combine_facts` in so many ``tasks``, each of which holds an even share of the facts.
+
+    Submissions with about ``hot_rows`` facts or more are first reduced by all the tasks together.
+    """
+    if not tasks:
+        return combine_facts(facts)
+    if hot := skew.hot_keys(facts, "submission_id", hot_rows, tasks):
+        is_hot = F.col("submission_id").isin(hot)
+        large = sizing.spread_copies(facts.where(is_hot), tasks, "submission_id", *CHECK_ORDER)
+        facts = facts.where(~is_hot).unionByName(combine_facts(large, [sizing.ORIGIN]), True)
+    return combine_facts(sizing.spread(facts, tasks, "submission_id"))
+
+
 def ledger_lines(payments: DataFrame, submissions: DataFrame, claims: DataFrame) -> DataFrame:
     """One line for each submission id in any table: who, when, and what was asked and paid.
 

@@ -45,17 +45,19 @@ def join_splittable(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_GROUP_ROWS) -> list:
+def hot_keys(
+    rows: DataFrame, key: str, min_rows: int = HOT_GROUP_ROWS, tasks: int | None = None
+) -> list:
     """The non-null values of ``key`` with about ``min_rows`` rows or more, going by a thin sample.
 
     The list only decides which route a group takes, never what the result is. It is no longer
-    than the number of shuffle partitions, since a group outside that many largest ones holds at
-    most one task's fair share of the rows.
+    than the number of ``tasks``, by default the shuffle partitions, since a group outside that many
+    largest ones holds at most one task's fair share of the rows.
     """
     fraction = min(1.0, _SIGHTINGS / min_rows)
     sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"), key)
-    return [row[key] for row in largest.take(shuffle_partitions(rows.sparkSession))]
+    return [row[key] for row in largest.take(tasks or shuffle_partitions(rows.sparkSession))]
 
 
 def fold_earlier_rows(

@@ -212,11 +212,16 @@ class KeyedTable(SnapshotTable):
         self._file_options = lookup_layout(self.keys[0])
 
     def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        version: int | None = None,
+        tasks: int | None = None,
     ) -> None:
         """Drop the keys of the ``removed`` rows, then let each of ``rows`` replace its key.
 
-        Both have the table's columns and at most one row per key.
+        Both have the table's columns and at most one row per key. For a large change, give the
+        number of ``tasks`` that are to sort and write a range of keys each.
         """
         if self.is_replay(version):
             return
@@ -234,7 +239,10 @@ class KeyedTable(SnapshotTable):
         changes = tagged(rows, False)
         if removed is not None:
             changes = changes.union(tagged(removed, True))
-        if not self.exists():
+        if tasks:
+            # Drawing the ranges takes a pass of its own, which would compute the changes twice.
+            changes = materialize(changes, "changes").repartitionByRange(tasks, *self.keys)
+        elif not self.exists():
             changes = changes.repartitionByRange(*self.keys)
         layer = self._store(changes.sortWithinPartitions(*self.keys), version)
         self._stack(layer, version, self.fold_after, fold)
@@ -260,14 +268,16 @@ class KeyedTable(SnapshotTable):
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
         keys: BatchKeys | None = None,
+        tasks: int | None = None,
     ) -> None:
         """Upsert ``arrivals``, one row per key, combined with the stored rows of their keys.
 
         ``combine`` takes both kinds of row and returns one for each key. Columns that it leaves
         out get the arrival's values. Pass ``keys`` that cover the arrivals if they are at hand.
+        ``tasks`` is as for :meth:`upsert`.
         """
         if not self.exists():
-            self.upsert(arrivals, version=version)
+            self.upsert(arrivals, version=version, tasks=tasks)
         elif not self.is_replay(version):
             arrivals = materialize(self._fitted(arrivals), "arrivals")
             stored = self.lookup(keys or BatchKeys(arrivals, self.keys[0]))
@@ -275,7 +285,7 @@ class KeyedTable(SnapshotTable):
             merged = combine(stored.unionByName(arrivals))
             if rest := [name for name in arrivals.columns if name not in merged.columns]:
                 merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
-            self.upsert(merged, stored, version)
+            self.upsert(merged, stored, version, tasks)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote and removed, told apart by the ``REMOVED`` column."""

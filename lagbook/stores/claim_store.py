@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lagbook.operators.facts import ledger_lines
 from lagbook.operators.payments import first_paid_claims
+from lagbook.operators.sizing import tasks_for
 from lagbook.operators.skew import HOT_GROUP_ROWS, hot_keys
 from lagbook.operators.triangle import incremental_counts
 from lagbook.session import shuffle_partitions
@@ -81,11 +82,13 @@ class ClaimStore:
     def store(self, book: Book, buckets: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> None:
         """Hold the book's three tables, whole. If those rows are here, nothing is written.
 
-        ``buckets`` stays as it was, and is at first the number of shuffle partitions. Submissions
-        with about ``hot_rows`` payments or more are spread. A stop leaves the earlier tables.
+        ``buckets`` stays as it was. At first it is the number of shuffle partitions, or more if the
+        rows need more tasks. Submissions with about ``hot_rows`` payments or more are spread. A
+        stop leaves the earlier tables.
         """
         held, tables = self._edition, dict(zip(_KEYS, book.claim_tables))
-        fresh, digests = self._empty_edition(buckets), _digests(tables)
+        digests = _digests(tables)
+        fresh = self._empty_edition(digests, buckets)
         if not held or (held.digests, held.buckets) != (digests, fresh.buckets):
             self._add_load(fresh, FIRST_LOAD, tables, digests, hot_rows)
 
@@ -108,8 +111,9 @@ class ClaimStore:
         if self._edition:
             for name in _LINKED:
                 self._refuse_stored_ids(tables[name], name)
-        edition = self._edition or self._empty_edition()
-        self._add_load(edition, label, tables, _digests(tables), hot_rows)
+        digests = _digests(tables)
+        edition = self._edition or self._empty_edition(digests)
+        self._add_load(edition, label, tables, digests, hot_rows)
 
     def compact(self, buckets: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> None:
         """Rewrite all loads as one, and spread the submissions that have grown hot across them.
@@ -117,7 +121,8 @@ class ClaimStore:
         Their labels are remembered, so none of them can be added again.
         """
         tables, held = dict(zip(_KEYS, self.book.claim_tables)), self._edition
-        merged = self._written(self._empty_edition(buckets), FIRST_LOAD, tables, hot_rows)
+        fresh = self._empty_edition(held.digests, buckets)
+        merged = self._written(fresh, FIRST_LOAD, tables, hot_rows)
         loads = dict.fromkeys(held.loads, merged.loads[FIRST_LOAD])
         self._publish(merged._replace(digests=held.digests, loads=loads))
 
@@ -175,8 +180,11 @@ class ClaimStore:
         """The rows of a few requests. Bloom filters skip the row groups that have none of them."""
         return self.book[_PAYMENTS].where(F.col("request_id").isin(list(request_ids)))
 
-    def _empty_edition(self, buckets: int | None = None) -> _Edition:
-        usual = self._edition.buckets if self._edition else shuffle_partitions(self.spark)
+    def _empty_edition(self, coming: dict[str, list[int]], buckets: int | None = None) -> _Edition:
+        """An edition without rows. A store's first is sized by the digests of those ``coming``."""
+        tasks = tasks_for(self.spark, sum(count for count, _ in coming.values()))
+        first = max(shuffle_partitions(self.spark), tasks or 1)
+        usual = self._edition.buckets if self._edition else first
         digests = {name: [0, 0] for name in _KEYS}
         return _Edition(_new_name("edition"), buckets or usual, [], digests, {})
 

@@ -7,6 +7,7 @@ writes is made good by the next update.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 from lagbook.defaults import UNKNOWN_TERM_EXTRA
 from lagbook.functions.measures import sums
 from lagbook.functions.months import month_start
-from lagbook.operators import exposure
-from lagbook.operators.facts import COUNTED, combine_facts, payment_status
+from lagbook.operators import exposure, sizing
+from lagbook.operators.facts import COUNTED, combine_in_tasks, payment_status
 from lagbook.operators.payments import (
     CHECK_ORDER,
     dated_payments,
@@ -168,7 +169,10 @@ class SuspenseLedger(Ledger):
 
     def add_facts(self, facts: DataFrame, version: int | None = None) -> None:
         """Take in :func:`submission_facts`. Giving a ``version`` a second time changes nothing."""
-        self.entries.merge(combine_facts(facts), combine_facts, version)
+        if not self.entries.is_replay(version):
+            tasks = sizing.tasks_for(facts.sparkSession, facts.count())
+            combine = partial(combine_in_tasks, tasks=tasks)
+            self.entries.merge(combine(facts), combine, version, tasks=tasks)
         self.settle()
 
     def _paid(self, entries: DataFrame) -> DataFrame:
