@@ -7,12 +7,12 @@ as that check's weight.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagbook.functions.measures import or_zero
 from lagbook.functions.months import development_period, month_start
-from lagbook.operators import skew
+from lagbook.operators import sizing, skew
 
 # The ids settle ties between checks cut at the same time. A null policy sorts first.
 CHECK_ORDER = ("check_date", "request_id", "policy_id")
@@ -98,24 +98,30 @@ def payment_sequence(
     """Number each known submission's checks and give the days since the one before.
 
     Ordinary submissions take a single shuffle. Those with about ``hot_rows`` rows or more are
-    numbered in pieces by many tasks.
+    numbered in pieces by many tasks. Both tables are counted first, to give every shuffle as many
+    tasks as its rows need.
     """
     key = ["submission_id"]
+    check = [*key, *CHECK_ORDER]
     dated = dated_payments(payments)
+    tasks = sizing.tasks_for(payments.sparkSession, payments.count() + submissions.count())
 
-    def checks_of(rows: DataFrame, known: DataFrame) -> DataFrame:
-        matched = rows.join(known, key, "left_semi")
-        return matched.groupBy(*key, *CHECK_ORDER).agg(F.count("*").alias("weight"))
+    def checks_of(rows: DataFrame, weight: Column, known: DataFrame) -> DataFrame:
+        # A join before the grouping would be pushed below the shuffle, and lose its task count.
+        return rows.groupBy(*check).agg(weight.alias("weight")).join(known, key, "left_semi")
 
     earlier = {"checks_before": (skew.SUM, F.lit(1)), "previous": (skew.MAX, F.col("check_date"))}
-    hot = skew.hot_keys(dated, "submission_id", hot_rows)
+    hot = skew.hot_keys(dated, "submission_id", hot_rows, tasks)
     is_hot = F.col("submission_id").isin(hot)
-    ordinary = checks_of(dated.where(~is_hot).repartition(*key), submissions)
-    checks = skew.fold_earlier_rows(ordinary, key, CHECK_ORDER, earlier)
+    paid, known = (sizing.spread(rows, tasks, *key) for rows in (dated.where(~is_hot), submissions))
+    checks = skew.fold_earlier_rows(checks_of(paid, F.count("*"), known), key, CHECK_ORDER, earlier)
     if hot:
-        # There is at most one hot id per shuffle partition, which bounds the broadcast.
-        large = checks_of(dated.where(is_hot), F.broadcast(submissions.where(is_hot)))
-        pieces = skew.cut_into_pieces(large, key, CHECK_ORDER)
+        copies = sizing.spread_copies(dated.where(is_hot), tasks, *check)
+        tallies = sizing.spread(copies.groupBy(*check, sizing.ORIGIN).count(), tasks, *check)
+        # There is at most one hot id per task, which bounds the broadcast.
+        large = checks_of(tallies, F.sum("count"), F.broadcast(submissions.where(is_hot)))
+        pieces = skew.cut_into_pieces(large, key, CHECK_ORDER, tasks)
+        pieces = sizing.spread(pieces, tasks, *key, skew.PIECE)
         checks = checks.union(skew.fold_across_pieces(pieces, key, CHECK_ORDER, earlier))
     return checks.select(
         "submission_id",

@@ -73,13 +73,16 @@ def fold_earlier_rows(
     )
 
 
-def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def cut_into_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Add a ``PIECE`` number that cuts each group into consecutive ranges of ``order``.
 
     Range partitioning makes the pieces even, however the values are spread. It draws the cuts
-    anew on each evaluation, so they are stored.
+    anew on each evaluation, so they are stored. There is a range for each of the ``tasks``, by
+    default the shuffle partitions.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(tasks or shuffle_partitions(rows.sparkSession), *keys, *order)
     return materialize(ranged.withColumn(PIECE, F.spark_partition_id()), "pieces")
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lagbook import Book
 from lagbook.operators.facts import combine_facts, combine_in_tasks, submission_facts
 from lagbook.operators.sizing import TASK_ROWS, spread_copies, tasks_for
-from lagbook.plans import loads, streams
+from lagbook.plans import claims, loads, streams
 from lagbook.sources.stored import REMOVED
 from lagbook.stores.ledgers import SuspenseLedger
-from tests.support import assert_matches_sql, assert_same_rows, stated_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, connect, stated_sql, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -79,3 +79,18 @@ def test_a_large_claim_store_gets_more_buckets(one_partition, make_book, tmp_pat
     add_many_payments(book)
     lines = loads.claim_ledger_store(one_partition, book.location, work_dir=str(tmp_path))
     assert lines.count() == PAYMENTS and largest_share(lines, F.spark_partition_id()) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("submission_id", ["id div 2", "0L", "if(id % 3 = 0, 0, id)"])
+def test_many_checks_are_numbered_by_many_tasks(one_partition, make_book, tmp_path, submission_id):
+    book = make_book(payment_requests=[], submissions=[])
+    add_many_payments(book, submission_id)
+    known = book.spark.range(PAYMENTS).toDF("submission_id").where("submission_id != 7")
+    known.write.parquet(f"{book.location}/submissions.parquet", mode="append")
+    claims.payment_sequence(one_partition, book.location).write.parquet(f"{tmp_path}/checks")
+    numbered = book.spark.read.parquet(f"{tmp_path}/checks")
+    assert largest_share(numbered, F.input_file_name()) <= TASK_ROWS
+    found, expected = f"(FROM '{tmp_path}/checks/*.parquet')", f"({stated_sql('payment_sequence')})"
+    with connect(book.location) as database:
+        for left, right in ((found, expected), (expected, found)):
+            assert database.sql(f"{left} EXCEPT ALL {right}").limit(1).fetchall() == []
