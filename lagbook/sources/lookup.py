@@ -42,19 +42,22 @@ class BatchKeys:
     """The distinct values of a batch's integer ``column``, and a few ranges that hold them all.
 
     The ranges leave out the widest gaps. The recent keys that make up most of a batch thus share
-    one, and the old ones that straggle in get narrow ones of their own.
+    one, and the old ones that straggle in get narrow ones of their own. For a large batch, give the
+    number of ``tasks`` that are to find its keys.
     """
 
-    def __init__(self, batch: DataFrame, column: str):
-        keys = batch.select(column).toDF("batch_key").dropna().distinct()
+    def __init__(self, batch: DataFrame, column: str, tasks: int | None = None):
+        keys = batch.select(column).toDF("batch_key").dropna()
+        keys = (keys.repartition(tasks, "batch_key") if tasks else keys).distinct()
         self._listed = sorted(key for (key,) in keys.take(LISTED_KEYS + 1))
-        self._joined = None
+        self._joined, self._needs_shuffle = None, False
         bins = list(zip(self._listed, self._listed))
         if len(self._listed) > LISTED_KEYS:
             keys = materialize(keys, "keys")
             ends = F.min("batch_key"), F.max("batch_key")
             count, low, high = keys.agg(F.count("*"), *ends).first()
-            self._joined = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+            self._needs_shuffle = count > BROADCAST_KEYS
+            self._joined = keys if self._needs_shuffle else F.broadcast(keys)
             bin_of_key = F.shiftright("batch_key", max(0, (high - low).bit_length() - _BIN_BITS))
             bins = sorted(row[1:] for row in keys.groupBy(bin_of_key).agg(*ends).collect())
         self.ranges = _without_widest_gaps(bins) if bins else []
@@ -65,12 +68,20 @@ class BatchKeys:
         The ranges and any list are plain filters that reach the scan, which skips the files, row
         groups and pages without them. That pays most on a table with the :func:`lookup_layout`.
         """
-        ranges = (f"`{column}` BETWEEN {low} AND {high}" for low, high in self.ranges)
-        nearby = table.where(" OR ".join(ranges) or "false")
+        nearby = self._in_ranges(table, column)
         if self._joined is not None:
             return nearby.join(self._joined, F.col(column) == F.col("batch_key"), "left_semi")
         return nearby.where(f"`{column}` IN ({', '.join(map(str, self._listed)) or 'NULL'})")
 
+    def candidates(self, table: DataFrame, column: str) -> DataFrame:
+        """The :meth:`rows_of` the keys, and any others that only a shuffle would rule out."""
+        narrow = self._in_ranges if self._needs_shuffle else self.rows_of
+        return narrow(table, column)
+
+    def _in_ranges(self, table: DataFrame, column: str) -> DataFrame:
+        ranges = (f"`{column}` BETWEEN {low} AND {high}" for low, high in self.ranges)
+        return table.where(" OR ".join(ranges) or "false")
+
 
 def _without_widest_gaps(bins: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     lows, highs = zip(*bins)

@@ -14,10 +14,11 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lagbook.operators.sizing import spread, tasks_for
 from lagbook.sources.evolution import evolved
 from lagbook.sources.files import Folder
 from lagbook.sources.lookup import BatchKeys, lookup_layout
@@ -274,14 +275,14 @@ class KeyedTable(SnapshotTable):
 
         ``combine`` takes both kinds of row and returns one for each key. Columns that it leaves
         out get the arrival's values. Pass ``keys`` that cover the arrivals if they are at hand.
-        ``tasks`` is as for :meth:`upsert`.
+        ``tasks`` is as for :meth:`upsert`, and at least as many look up the stored rows.
         """
         if not self.exists():
             self.upsert(arrivals, version=version, tasks=tasks)
         elif not self.is_replay(version):
             arrivals = materialize(self._fitted(arrivals), "arrivals")
-            stored = self.lookup(keys or BatchKeys(arrivals, self.keys[0]))
-            stored = materialize(stored.join(arrivals, self.keys, "left_semi"), "displaced")
+            keys = keys or BatchKeys(arrivals, self.keys[0], tasks)
+            stored = materialize(self._displaced(arrivals, keys, tasks), "displaced")
             merged = combine(stored.unionByName(arrivals))
             if rest := [name for name in arrivals.columns if name not in merged.columns]:
                 merged = merged.join(arrivals.select(*self.keys, *rest), self.keys)
@@ -299,6 +300,21 @@ class KeyedTable(SnapshotTable):
         """The rows whose first key is ``wanted``. Only the ranges of those keys are read."""
         return self._applied(self._state(before).layers, wanted)
 
+    def _displaced(self, arrivals: DataFrame, wanted: BatchKeys, tasks: int | None) -> DataFrame:
+        """The stored rows of the arrivals' keys. More ``tasks`` are taken if the table needs it."""
+        if not tasks:
+            return self.lookup(wanted).join(arrivals, self.keys, "left_semi")
+        held = wanted.candidates(self._scan(self._state().layers, None), self.keys[0])
+        tasks = max(tasks, tasks_for(self.spark, held.count()) or 1)
+        named = spread(arrivals.select(*self.keys), tasks, *self.keys)
+        # A semi join would be pushed below the shuffle, and lose its task count.
+        held = spread(held, tasks, *self.keys).join(named, self.keys)
+        place = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last(_RECENCY)))
+        return self._live(held.withColumn(_RECENCY, place).where(F.col(_RECENCY) == 1))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+
     def _scan(self, layers: Sequence[_Layer], wanted: BatchKeys | None) -> DataFrame:
         rows = self._load(layers, self._tagged_schema)
         return wanted.rows_of(rows, self.keys[0]) if wanted else rows
@@ -310,16 +326,13 @@ class KeyedTable(SnapshotTable):
         return self._scan(layers, wanted).groupBy(*self.keys).agg(*latest)
 
     def _applied(self, layers: Sequence[_Layer], wanted: BatchKeys | None = None) -> DataFrame:
-        def live(rows: DataFrame) -> DataFrame:
-            return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
-
-        base, later = live(self._scan(layers[:1], wanted)), layers[1:]
+        base, later = self._live(self._scan(layers[:1], wanted)), layers[1:]
         if not later:
             return base
         changes = self._scan(later, wanted)
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
         newest = changes if len(later) == 1 else self._net_changes(later, wanted)
-        return live(newest).unionByName(untouched)
+        return self._live(newest).unionByName(untouched)
 
 
 def lookup_copy(rows: DataFrame, key: str, path: str) -> DataFrame:

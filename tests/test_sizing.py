@@ -9,7 +9,8 @@ from lagbook import Book
 from lagbook.operators.facts import combine_facts, combine_in_tasks, submission_facts
 from lagbook.operators.sizing import TASK_ROWS, spread_copies, tasks_for
 from lagbook.plans import claims, loads, streams
-from lagbook.sources.stored import REMOVED
+from lagbook.sources.schemas import LONG, schema_of
+from lagbook.sources.stored import REMOVED, KeyedTable
 from lagbook.stores.ledgers import SuspenseLedger
 from tests.support import assert_matches_sql, assert_same_rows, connect, stated_sql, tuples
 
@@ -74,6 +75,30 @@ def test_large_batches_of_late_claims_are_shared_out(one_partition, make_book, t
     assert_matches_sql(counts, book.location, stated_sql("stream_late_claims"))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
+def test_a_large_merge_finds_its_stored_rows_in_many_tasks(
+    spark, configure, monkeypatch, tmp_path, broadcast_keys
+):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("lagbook.operators.sizing.TASK_ROWS", 2500)
+    monkeypatch.setattr("lagbook.sources.lookup.BROADCAST_KEYS", broadcast_keys)
+
+    def rows(start, stop, amount):
+        return spark.range(start, stop, numPartitions=1).withColumn("amount", F.lit(amount))
+
+    def add_up(both):
+        assert largest_share(both.where("amount < 100"), F.input_file_name()) <= 2500
+        return both.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    table = KeyedTable(spark, f"{tmp_path}/table", schema_of(id=LONG, amount=LONG), ["id"])
+    table.write(rows(0, 6000, 1))
+    table.upsert(rows(0, 5, 10), removed=rows(0, 8, 1))
+    table.upsert(rows(4, 6, 20))
+    table.merge(rows(0, 6010, 100).where("id != 2"), add_up, tasks=1)
+    amounts = dict(table.read().groupBy("amount").count().collect())
+    assert amounts == {10: 1, 110: 3, 120: 2, 101: 5992, 100: 12}
+
+
 def test_a_large_claim_store_gets_more_buckets(one_partition, make_book, tmp_path):
     book = make_book(payment_requests=[])
     add_many_payments(book)
