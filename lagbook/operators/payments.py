@@ -7,10 +7,10 @@ as that check's weight.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagbook.functions.measures import or_zero
+from lagbook.functions.measures import or_zero, sums
 from lagbook.functions.months import development_period, month_start
 from lagbook.operators import sizing, skew
 
@@ -42,13 +42,23 @@ def countable_claims(submissions: DataFrame, claims: DataFrame) -> DataFrame:
     return handed_in.select("submission_id", month_start("incurred_date").alias("cohort"))
 
 
-def earliest_checks(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def earliest_checks(
+    checks: DataFrame, by: Sequence[str] = (), few_copies: bool = False
+) -> DataFrame:
     """Reduce weighted checks to the first one of each submission, adding the weights of equals.
 
     The result can be fed back in together with further checks. Both steps combine rows before
     they shuffle, so neither a huge submission nor a huge run of copies gathers in one task.
+
+    Where no check has a huge run of copies, ``few_copies`` makes do with one shuffle. A huge
+    submission is still safe, since each task sends only the lowest check that it has of it.
     """
     keys = ["submission_id", *by]
+    if few_copies:
+        place = F.rank().over(Window.partitionBy(*keys).orderBy(*CHECK_ORDER))
+        lowest = checks.withColumn("place", place).where(F.col("place") == 1).groupBy(*keys)
+        first = lowest.agg(F.min(F.struct(*CHECK_ORDER)).alias("first"), *sums("weight"))
+        return first.select(*keys, "first.*", "weight")
     distinct = checks.groupBy(*keys, *CHECK_ORDER).agg(F.sum("weight").alias("weight"))
     first = distinct.groupBy(*keys).agg(F.min(F.struct(*CHECK_ORDER, "weight")).alias("first"))
     return first.select(*keys, "first.*")

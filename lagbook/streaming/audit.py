@@ -87,7 +87,8 @@ class AuditedFirstPayments:
 
 
 def _first_payments(counts: DataFrame, submissions: DataFrame) -> DataFrame:
-    first = earliest_checks(counts.withColumnRenamed("count", "weight"))
+    # The stream has counted the copies already, so each check has one row.
+    first = earliest_checks(counts.withColumnRenamed("count", "weight"), few_copies=True)
     return first.join(submissions, "submission_id").select(*FIRST_PAYMENT_SCHEMA.names)
 
 

@@ -1,5 +1,6 @@
 """Checking a stream's published table against its checkpoint."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,15 @@ from pyspark.sql import functions as F
 from lagbook import Book
 from lagbook.streaming.audit import AuditedFirstPayments
 from tests.books import WORKED_EXAMPLE, awkward_tables
-from tests.support import add_file, assert_matches_sql, files_under, stated_sql, tuples, write_book
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    files_under,
+    physical_plan,
+    stated_sql,
+    tuples,
+    write_book,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -72,3 +81,12 @@ def test_planted_edits_are_found_outlast_a_resume_and_can_be_undone(spark, tmp_p
     stream.repair()
     assert stream.audit().isEmpty()
     assert_matches_sql(stream.table.read(), book.location, stated_sql("first_payment"))
+
+
+def test_the_counted_checks_are_shuffled_only_by_submission(spark, tmp_path):
+    _, stream, catch_up = stream_over(spark, tmp_path, WORKED_EXAMPLE)
+    catch_up()
+    plan = physical_plan(stream.audit())
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert shuffled_by and all(re.fullmatch(r"submission_id#\w+", keys) for keys in shuffled_by)
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
