@@ -64,14 +64,25 @@ def earliest_checks(
     return first.select(*keys, "first.*")
 
 
-def first_checks(payments: DataFrame) -> DataFrame:
-    """The first check of every submission that the payments name, with its weight."""
-    return earliest_checks(dated_payments(payments).withColumn("weight", F.lit(1)))
+def first_checks(payments: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """The first check of every submission that the payments name, with its weight.
+
+    With ``hot_rows``, a job first looks for the submissions that have about that many rows or
+    more. Only those can hold a huge run of copies, so all others take one shuffle and not two.
+    """
+    checks = dated_payments(payments).withColumn("weight", F.lit(1))
+    if hot_rows is None:
+        return earliest_checks(checks)
+    checks = checks.select("submission_id", *CHECK_ORDER, "weight")
+    shrunk = skew.shrink_hot_groups(checks, "submission_id", earliest_checks, hot_rows)
+    return earliest_checks(shrunk, few_copies=True)
 
 
-def first_payments(payments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The first check of every known submission, with its participant and weight."""
-    first = first_checks(payments)
+def first_payments(
+    payments: DataFrame, submissions: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
+    """The :func:`first_checks` of the known submissions, with their participants."""
+    first = first_checks(payments, hot_rows)
     return first.join(submissions, "submission_id").select(
         "submission_id", "participant_id", "request_id", "policy_id", "check_date", "weight"
     )
@@ -97,9 +108,11 @@ def claim_months(first: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def first_paid_claims(payments: DataFrame, submissions: DataFrame, claims: DataFrame) -> DataFrame:
+def first_paid_claims(
+    payments: DataFrame, submissions: DataFrame, claims: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
     """:func:`claim_months` of all :func:`first_payments`; one partitioning serves both joins."""
-    return claim_months(first_payments(payments, submissions), claims)
+    return claim_months(first_payments(payments, submissions, hot_rows), claims)
 
 
 def payment_sequence(

@@ -1,7 +1,7 @@
 """Row-level work on groups that are too large for one task.
 
 Most operators meet a hot key by aggregating before they shuffle. These helpers serve the few
-whose result keeps every row of the group.
+whose result keeps every row of the group, or that save a shuffle by gathering it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -60,6 +60,22 @@ def hot_keys(
     return [row[key] for row in largest.take(tasks or shuffle_partitions(rows.sparkSession))]
 
 
+def shrink_hot_groups(
+    rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame], hot_rows: int
+) -> DataFrame:
+    """Replace the rows of the :func:`hot_keys` by the few that ``shrink`` makes of them.
+
+    Any group of the result can be left to one task. Rows without a key are a group like any other.
+    """
+    # Unlike the key, its hash is never null.
+    group = F.xxhash64(key)
+    hot = hot_keys(rows.select(group.alias(key)), key, hot_rows)
+    if not hot:
+        return rows
+    is_hot = group.isin(hot)
+    return rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
+
+
 def fold_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from lagbook.operators.exposure import cohort_exposure, project_policies
 from lagbook.operators.payments import first_paid_claims
 from lagbook.operators.report import ReportOptions, counted_cells, report_from_cells
 from lagbook.operators.scope import saved_listings, scoped_counts
+from lagbook.operators.skew import HOT_GROUP_ROWS
 from lagbook.sources.book import Book
 from lagbook.sources.schemas import LONG, report_schema
 from lagbook.sources.stored import PartitionedTable
@@ -51,7 +52,10 @@ class SavedQueries(NamedTuple):
         if query_id is not None and not ids:
             raise LookupError(f"user {user_id} has no saved query {query_id}")
         listings = saved_listings(chosen, book["query_scopes"], book["policies"])
-        paid = claims.blocks_of(listings) if claims else first_paid_claims(*book.claim_tables)
+        if claims:
+            paid = claims.blocks_of(listings)
+        else:
+            paid = first_paid_claims(*book.claim_tables, hot_rows=HOT_GROUP_ROWS)
         counts = scoped_counts(paid, listings, _OWNER)
         return cls(ids, counts, cohort_exposure(project_policies(*book.exposure_tables)))
 

@@ -1,11 +1,16 @@
 """Every way to a submission's first check gives the same one. All rows are made up."""
 
+import re
 from datetime import datetime
 
 import pytest
 
-from lagbook.operators.payments import earliest_checks
-from tests.support import assert_same_rows
+from lagbook import Book
+from lagbook.operators.payments import earliest_checks, first_checks, first_payments
+from lagbook.operators.skew import HOT_GROUP_ROWS
+from lagbook.plans.claims_sql import FIRST_PAYMENT_SQL
+from lagbook.stores.saved_reports import SavedQueries
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -31,3 +36,31 @@ def test_nulls_sort_first_and_equal_checks_add_up(spark, few_copies):
     expected = [(1, EARLY, 12, None, 7), (2, LATE, 12, 7, 1), (None, EARLY, None, 7, 6)]
     assert_same_rows(first.collect(), expected)
     assert earliest_checks(checks.where("weight > 9"), few_copies=few_copies).isEmpty()
+
+
+@pytest.mark.parametrize("hot_rows", [3, HOT_GROUP_ROWS])
+def test_hot_and_ordinary_submissions_get_the_same_first_payment(
+    spark, awkward_book, empty_book, hot_rows
+):
+    for location in (awkward_book, empty_book):
+        book = Book(spark, location)
+        first = first_payments(book["payment_requests"], book["submissions"], hot_rows)
+        assert_matches_sql(first, location, FIRST_PAYMENT_SQL)
+
+
+def test_a_flood_of_copies_is_counted_before_it_is_ranked(spark):
+    payments = spark.range(100_000).selectExpr(
+        "if(id < 60000, 0, id) AS submission_id",
+        "TIMESTAMP_NTZ '2024-01-05 00:00:00' AS check_date",
+        "submission_id AS request_id",
+        "1L AS policy_id",
+    )
+    first = first_checks(payments, HOT_GROUP_ROWS)
+    assert re.search(r"(?s)Window.*Union.*partial_sum", physical_plan(first))
+    assert sorted(tuples(first.groupBy("weight").count())) == [(1, 40_000), (60_000, 1)]
+
+
+def test_saved_queries_shuffle_the_payments_once(as_if_large, awkward_book):
+    plan = physical_plan(SavedQueries.of(Book(as_if_large, awkward_book)).counts)
+    assert len(re.findall(r"Exchange hashpartitioning\(submission_id", plan)) == 3
+    assert re.search(r"WindowGroupLimit.*Partial", plan)

@@ -40,6 +40,15 @@ def test_only_hot_keys_are_listed(lopsided):
     assert len(skew.hot_keys(lopsided, "key", min_rows=1)) == 8
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_only_hot_groups_are_shrunk_be_it_that_of_null(lopsided, hot_key):
+    key = F.when(F.col("key") > 0, F.col("key")).otherwise(hot_key)
+    rows = lopsided.select(key.alias("key"), F.lit(1).alias("count"))
+    shrunk = skew.shrink_hot_groups(rows, "key", lambda hot: hot.groupBy("key").count(), 20_000)
+    assert tuples(shrunk.where("count > 1")) == [(hot_key, 30_012)]
+    assert shrunk.count() == 90_000 - 30_012 + 1
+
+
 def test_folding_in_pieces_agrees_with_one_window(lopsided):
     measures = {
         "rows": (skew.SUM, F.lit(1)),
