Shuffle payments once in payment_reconciliation

Symptom: payment_reconciliation shuffled 158 MB for 69 MB of input (2.2 million payment rows).
Evidence: Totals by check (61 MB) and then by submission (85 MB) left 1.9 of the 2.2 million rows, and each step made the rows wider.
Fix: The narrow rows are shuffled once by submission, and one sort serves the ranking and both joins. Hot submissions and a hot null id, found in a thin sample of the ids, are totalled beforehand; at most one row per shuffle partition is broadcast for that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 484 s, shuffle 1.66 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.06 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 1422 -> 1412 s, shuffle 10.47 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 6.37 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 417 -> 419 s, shuffle 1.52 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.03 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -1,11 +1,12 @@
 """What the report leaves out, and what it counts but perhaps should not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagbook.defaults import HORIZON
 from lagbook.functions.measures import money_total, sums, total
 from lagbook.functions.months import contract_end, development_period, is_calendar_month
+from lagbook.operators import skew
 from lagbook.operators.exposure import tier_total
 from lagbook.operators.payments import CHECK_ORDER, dated_payments
 from lagbook.sources.schemas import TIERS
@@ -43,54 +44,67 @@ def broken_links(payments: DataFrame, submissions: DataFrame, claims: DataFrame)
     )
 
 
+def _merged_parts(payments: DataFrame) -> DataFrame:
+    """Total each hot submission's undated rows, first check and later checks into one row each."""
+    check = F.struct(*CHECK_ORDER)
+    firsts = dated_payments(payments).groupBy("submission_id").agg(F.min(check).alias("first"))
+    # There is at most one hot id per task, which bounds the broadcast.
+    marked = payments.join(F.broadcast(firsts), "submission_id", "left")
+    parts = marked.groupBy("submission_id", F.isnull("check_date"), check == F.col("first"))
+    merged = parts.agg(F.min(check).alias("check"), *sums("rows", "amount"))
+    return merged.select("submission_id", "check.*", "rows", "amount")
+
+
+def _with_parts(payments: DataFrame) -> DataFrame:
+    """Name each row's ``part`` of its submission, and flag the one row that ``opens`` each part."""
+    dated_first = F.asc_nulls_last("check_date"), *CHECK_ORDER[1:]
+    in_order = Window.partitionBy("submission_id").orderBy(*dated_first)
+    part = (
+        F.when(F.isnull("check_date"), "undated")
+        .when(F.rank().over(in_order) == 1, "first")
+        .otherwise("later")
+    )
+    opens = ~F.lag("part").over(in_order).eqNullSafe(F.col("part"))
+    return payments.withColumn("part", part).withColumn("opens", opens)
+
+
 def reconcile_payments(
-    payments: DataFrame, submissions: DataFrame, claims: DataFrame, horizon: int = HORIZON
+    payments: DataFrame,
+    submissions: DataFrame,
+    claims: DataFrame,
+    horizon: int = HORIZON,
+    hot_rows: int = skew.HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Total all payment rows by ``outcome``: counted in the triangle, or why not.
 
-    A submission's rows fall into at most three outcomes: its undated rows, its first check and
-    its later ones. Each submission is therefore reduced to one row before anything is looked up.
+    A submission's rows fall into at most three parts: its undated rows, its first check and its
+    later ones. One shuffle by submission serves to tell them apart and to look up the links. A job
+    first finds the submissions with about ``hot_rows`` rows or more, which are totalled beforehand.
     """
-    checks = payments.groupBy("submission_id", *CHECK_ORDER).agg(
-        F.count("*").alias("rows"), total("amount").alias("amount")
-    )
-    is_dated = F.col("check_date").isNotNull()
-
-    def tally(condition: Column) -> Column:
-        return F.struct(*(total(F.when(condition, F.col(c))).alias(c) for c in ("rows", "amount")))
-
-    summaries = checks.groupBy("submission_id").agg(
-        tally(~is_dated).alias("undated"),
-        tally(is_dated).alias("dated"),
-        F.min(F.when(is_dated, F.struct(*CHECK_ORDER, "rows", "amount"))).alias("first"),
-    )
+    rows = payments.select("submission_id", *CHECK_ORDER, F.lit(1).alias("rows"), "amount")
+    rows = skew.shrink_hot_groups(rows, "submission_id", _merged_parts, hot_rows)
     lost = (
         F.when(~F.col("has_submission"), "no_submission")
         .when(~F.col("has_claim"), "no_claim")
         .when(~F.col("has_incurred_date"), "no_incurred_date")
     )
-    period = development_period("incurred_date", "first.check_date")
+    is_later = F.col("part") == "later"
+    period = development_period("incurred_date", "check_date")
     placed = (
-        F.when(period < 1, "before_period_1")
+        F.when(is_later, "not_first")
+        .when(period < 1, "before_period_1")
         .when(period > horizon, f"after_period_{horizon}")
         .otherwise("in_triangle")
     )
-
-    def split(measure: str) -> Column:
-        undated, dated, first = (F.col(part)[measure] for part in ("undated", "dated", "first"))
-        leading = F.when(lost.isNull(), first).otherwise(dated)
-        return F.array(undated, leading, dated - leading).alias(measure)
-
-    outcomes = F.array(F.lit("unpaid"), F.coalesce(lost, placed), F.lit("not_first"))
-    parts = F.arrays_zip(outcomes.alias("outcome"), split("rows"), split("amount"))
+    outcome = F.when(F.col("part") == "undated", "unpaid").otherwise(F.coalesce(lost, placed))
+    # A lost submission's later checks share the outcome of its first, where it is counted already.
+    opens_outcome = F.col("opens") & ~(is_later & lost.isNotNull())
     return (
-        _with_links(summaries, submissions, claims)
-        .select("submission_id", F.inline(parts))
-        .where(F.col("rows") > 0)
-        .groupBy("outcome")
+        _with_links(_with_parts(rows), submissions, claims)
+        .groupBy(outcome.alias("outcome"))
         .agg(
             F.sum("rows").alias("payment_rows"),
-            F.count("submission_id").alias("submission_count"),
+            F.count(F.when(opens_outcome, F.col("submission_id"))).alias("submission_count"),
             money_total("amount").alias("amount"),
         )
     )

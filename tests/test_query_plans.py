@@ -18,7 +18,7 @@ SHUFFLES = {
     "policy_triangles": 5,
     "paid_amount_triangle": 6,
     "reserve_standard_errors": 8,
-    "payment_reconciliation": 5,
+    "payment_reconciliation": 4,
     "payment_lag_percentiles": 5,
     "top_claimants": 7,
     "tier_mix": 1,
