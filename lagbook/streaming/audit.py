@@ -82,8 +82,11 @@ class AuditedFirstPayments:
         keys = BatchKeys(weights, "submission_id") if self.table.exists() else None
         known = self._handed_in.for_batch()
         if keys:
-            known = keys.rows_of(known, "submission_id")
-        self.table.merge(_first_payments(weights, known), _lowest_and_heaviest, keys=keys)
+            first = _first_payments(weights, keys.rows_of(known, "submission_id"))
+        else:
+            # A new table samples its rows for key ranges, which would rank and join them twice.
+            first = materialize(_first_payments(weights, known), "first-payments")
+        self.table.merge(first, _lowest_and_heaviest, keys=keys)
 
 
 def _first_payments(counts: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -90,3 +90,20 @@ def test_the_counted_checks_are_shuffled_only_by_submission(spark, tmp_path):
     shuffled_by = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
     assert shuffled_by and all(re.fullmatch(r"submission_id#\w+", keys) for keys in shuffled_by)
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("has_payments", [True, False])
+def test_the_first_batch_is_ranked_and_joined_once(spark, tmp_path, monkeypatch, has_payments):
+    tables = awkward_tables()
+    if not has_payments:
+        tables["payment_requests"] = []
+    book, stream, catch_up = stream_over(spark, tmp_path, tables)
+    plans, upsert = [], stream.table.upsert
+
+    def watched_upsert(rows, *args, **kwargs):
+        plans.append(physical_plan(rows))
+        upsert(rows, *args, **kwargs)
+
+    monkeypatch.setattr(stream.table, "upsert", watched_upsert)
+    assert_matches_sql(catch_up(), book.location, stated_sql("first_payment"))
+    assert not re.search(r"Exchange|Window|Join", plans[0])
